@@ -1,0 +1,172 @@
+"""Exact nearest-neighbour and chain-of-neighbours searches over dated places, without comparing all pairs.
+
+Both work on a grid. Places are compared one by one only in cells that hold few of them. A crowded
+cell is split, again and again, and its parts are followed only where they can still matter.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions import geo
+from skyledger.operators.components import connected_components
+from skyledger.operators.ranking import top_per_group
+from skyledger.session import materialize
+
+CELL_CAPACITY = 64
+# Boxes are only used to rule places out, and this margin keeps rounding from ruling out too much.
+MARGIN_KM = 1e-6
+
+
+def nearest_within(
+    targets: DataFrame, donors: DataFrame, name: str, radius_km: float, count: int, capacity: int = CELL_CAPACITY
+) -> DataFrame:
+    """For each target, the up to `count` nearest donors of the same date within the radius; ties go by name.
+
+    Both sides have `name`, `date`, `latitude` and `longitude`, one row per name and date. The result
+    has the target's name and date, the donor's row as the struct `donor`, `distance_km` and `position`.
+    """
+    reach = geo.chord_km(radius_km) + MARGIN_KM
+    side, point = 2 * reach, geo.surface_point("latitude", "longitude")
+    donors = donors.select("date", point.alias("site"), F.struct("*").alias("donor"))
+    probes = targets.select(name, "date", "latitude", "longitude", point.alias("point"), F.lit(reach).alias("reach"))
+    probes = _with_cells(probes, *_grown(F.col("point"), F.col("point"), reach), side, "cell")
+    slot, found = ["date", "cell"], []
+    while True:
+        donors = donors.withColumn("cell", geo.cell_of(F.col("site"), side))
+        crowded = materialize(_crowded_cells(donors, max(capacity, count)), "crowded-cells")
+        if crowded.isEmpty():
+            found.append(probes.join(donors, slot))
+            break
+        found.append(probes.join(donors.join(crowded, slot, "left_anti"), slot))
+        side /= 4
+        probes = materialize(_descend(probes.join(crowded, slot), name, side), "probes")
+        # No split separates donors at the very same site, but only the first few by name can win.
+        first_names = top_per_group(donors.join(crowded, slot, "left_semi"), ["date", "site"], [f"donor.{name}"], count)
+        donors = materialize(first_names.drop("position"), "donors")
+
+    distance = geo.distance_km(*map(F.col, ("latitude", "longitude", "donor.latitude", "donor.longitude")))
+    candidates = reduce(DataFrame.unionByName, found).select(name, "date", "donor", distance.alias("distance_km"))
+    near = candidates.where(F.col("distance_km") <= radius_km)
+    return top_per_group(near, [name, "date"], ["distance_km", f"donor.{name}"], count)
+
+
+def with_cluster(rows: DataFrame, radius_km: float, day: Column | None = None, capacity: int = CELL_CAPACITY) -> DataFrame:
+    """Add a `cluster` number shared by exactly the rows that a chain of links joins.
+
+    Two rows are linked if their `latitude` and `longitude` are within the radius and their `day`
+    numbers, if given, differ by at most one. Cells are so small that all rows of a cell and day are
+    linked, so the graph has one node for each, however many rows crowd it.
+    """
+    reach = geo.chord_km(radius_km)
+    side = (reach - MARGIN_KM) / math.sqrt(3)
+    place = {"_point": geo.surface_point("latitude", "longitude"), "_day": F.lit(0) if day is None else day}
+    placed = materialize(rows.withColumns(place).withColumn("node", _node_id(side)), "placed")
+    components = connected_components(_links(placed.select("node", *place).distinct(), reach, side, capacity))
+    return placed.join(components, "node", "left").select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
+
+
+def _crowded_cells(donors: DataFrame, capacity: int) -> DataFrame:
+    """The cells with more donors on a date than `capacity`, with the box around those."""
+    low, high = (geo.per_axis(lambda axis, extreme=extreme: extreme(f"site.{axis}")) for extreme in (F.min, F.max))
+    cells = donors.groupBy("date", "cell").agg(F.count("*").alias("donors"), low.alias("low"), high.alias("high"))
+    return cells.where(F.col("donors") > capacity).drop("donors")
+
+
+def _descend(probes: DataFrame, name: str, side: float) -> DataFrame:
+    """Move probes from crowded cells to their parts. Such a cell has enough donors within its far corner."""
+    point, low, high, reach = map(F.col, ("point", "low", "high", "reach"))
+    far_corner = geo.length(lambda axis: F.greatest(point[axis] - low[axis], high[axis] - point[axis])) + MARGIN_KM
+    narrowed = probes.withColumn("reach", F.min(F.least(reach, far_corner)).over(Window.partitionBy(name, "date")))
+    parts = _with_cells(narrowed.where(geo.gap_between(point, point, low, high) <= reach), low, high, side, "cell")
+    return parts.where(geo.gap_between(point, point, *_cube(F.col("cell"), side)) <= reach).drop("low", "high")
+
+
+def _node_id(side: float) -> Column:
+    """One integer for a day and cell. Ids ascend with the day, and nearby cells get nearby ids."""
+    width = 2 * math.ceil(geo.EARTH_RADIUS_KM / side) + 2
+    cell = geo.cell_of(F.col("_point"), side)
+    return reduce(lambda number, axis: number * width + cell[axis], geo.AXES, F.col("_day").cast("long"))
+
+
+def _links(points: DataFrame, reach: float, side: float, capacity: int) -> DataFrame:
+    """The pairs of nodes `a` < `b` that have points within `reach` of each other on the same or adjacent days.
+
+    Two cells are linked if their samples are, and apart if their boxes are or if the samples were all
+    they had. Otherwise the question passes to the pairs of their halves.
+    """
+    a, b = F.col("of_a"), F.col("of_b")
+    may_touch = geo.gap_between(a["low"], a["high"], b["low"], b["high"]) <= reach + MARGIN_KM
+    touch = F.exists(a["sample"], lambda p: F.exists(b["sample"], lambda q: geo.length(lambda i: p[i] - q[i]) <= reach))
+    pairs, links = _adjacent_cells(_sampled_cells(points, side, capacity), reach, side), []
+    while True:
+        verdicts = pairs.where(may_touch).select(
+            "a",
+            "b",
+            a["cell"].alias("cell_a"),
+            b["cell"].alias("cell_b"),
+            touch.alias("linked"),
+            (a["whole"] & b["whole"]).alias("whole"),
+        )
+        verdicts = materialize(verdicts, "cell-pairs")
+        links.append(verdicts.where("linked").select("a", "b"))
+        undecided = verdicts.where("NOT linked AND NOT whole").join(links[-1], ["a", "b"], "left_anti")
+        if undecided.isEmpty():
+            return reduce(DataFrame.union, links)
+        side /= 2
+        open_nodes = undecided.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        points = materialize(points.join(open_nodes, "node", "left_semi"), "open-points")
+        parent = geo.per_axis(lambda axis: F.shiftright(f"summary.cell.{axis}", 1))
+        halves = _sampled_cells(points, side, capacity).select("node", parent, "summary")
+        pairs = undecided.join(halves.toDF("a", "cell_a", "of_a"), ["a", "cell_a"])
+        pairs = pairs.join(halves.toDF("b", "cell_b", "of_b"), ["b", "cell_b"])
+
+
+def _sampled_cells(points: DataFrame, side: float, capacity: int) -> DataFrame:
+    """A `summary` of each cell of a node: a `sample` of points, whether that is the `whole` cell, and a box."""
+    celled = points.withColumn("cell", geo.cell_of(F.col("_point"), side))
+    whole = F.count("*") <= capacity
+
+    def corner(extreme: str, of_cube: Column) -> Column:
+        return F.when(whole, geo.per_axis(lambda axis: F.expr(f"{extreme}(_point.{axis})"))).otherwise(of_cube)
+
+    cube_low, cube_high = _cube(F.col("cell"), side)
+    summary = F.struct(
+        "cell",
+        F.collect_list("_point").alias("sample"),
+        whole.alias("whole"),
+        corner("min", cube_low).alias("low"),
+        corner("max", cube_high).alias("high"),
+    )
+    sampled = top_per_group(celled, ["node", "cell"], [F.xxhash64("_point"), "_point"], capacity + 1)
+    return sampled.groupBy("node", "_day", "cell").agg(summary.alias("summary"))
+
+
+def _adjacent_cells(cells: DataFrame, reach: float, side: float) -> DataFrame:
+    """Pair cells through blocks of 4 x 4 x 4, so that each meets a fixed number of others at most."""
+    low, high = _grown(F.col("summary.low"), F.col("summary.high"), reach + MARGIN_KM)
+    visitors = _with_cells(cells, low, high, 4 * side, "block").select(
+        F.explode(F.array("_day", F.col("_day") + 1)), "block", "node", "summary"
+    )
+    residents = cells.select("_day", geo.per_axis(lambda axis: F.shiftright(f"cell.{axis}", 2)), "node", "summary")
+    meeting = ["day", "block"]
+    return visitors.toDF(*meeting, "a", "of_a").join(residents.toDF(*meeting, "b", "of_b"), meeting).where("a < b")
+
+
+def _with_cells(rows: DataFrame, low: Column, high: Column, side: float, name: str) -> DataFrame:
+    """Repeat each row for every cell that its box overlaps."""
+    for axis in geo.AXES:
+        rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(F.floor(low[axis] / side), F.floor(high[axis] / side))))
+    return rows.withColumn(name, geo.per_axis(lambda axis: F.col(f"_{axis}"))).drop(*[f"_{axis}" for axis in geo.AXES])
+
+
+def _grown(low: Column, high: Column, by: float) -> tuple[Column, Column]:
+    return geo.per_axis(lambda axis: low[axis] - by), geo.per_axis(lambda axis: high[axis] + by)
+
+
+def _cube(cell: Column, side: float) -> tuple[Column, Column]:
+    return geo.per_axis(lambda axis: cell[axis] * side), geo.per_axis(lambda axis: (cell[axis] + 1) * side)
