@@ -1,0 +1,205 @@
+"""Streams of raw rows: staged days, 7-day metrics, anomaly alerts and dry spells, corrected by late rows.
+
+Each job holds the winning row of every city and date by the rule of the staging model, so its
+result is the batch model's, whatever the order of arrival.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.operators.ranges import covered_days, covered_months, replace_ranges
+from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, WEEK_DAYS, with_metrics
+from skyledger.plans.spells import anomaly_kind
+from skyledger.plans.staging import CITY_DAYS, LOAD_PRECEDENCE, WET_DAY_MM, finite_measures, staged_columns
+from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, LONG, RAW, TEXT, schema
+from skyledger.session import materialize
+from skyledger.sources.tables import Table
+from skyledger.sources.warehouse import BY_CITY, BY_MONTH, Warehouse
+from skyledger.streaming.batches import start, upsert
+
+ALERT_SCORE = 3.0
+
+ROLLING = schema(city=TEXT, date=DATE, is_missing_day=FLAG, temp_mean_ma_7d_c=DOUBLE, precip_rolling_7d_mm=DOUBLE)
+ALERTS = schema(
+    city=TEXT,
+    date=DATE,
+    kind=TEXT,
+    is_forecast=FLAG,
+    temp_mean_c=DOUBLE,
+    temp_anomaly_c=DOUBLE,
+    temp_anomaly_zscore=DOUBLE,
+)
+DRY_SPELLS = schema(city=TEXT, last_observed_date=DATE, last_wet_date=DATE, current_dry_spell_days=LONG)
+_SPANS = schema(city=TEXT, first_date=DATE, last_date=DATE)
+
+
+def follow_staged_days(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Upsert arriving rows into the table `latest_days`, which `read_staged_days` presents as staged rows."""
+    held = _held_days(warehouse, "latest")
+    return start(stream, warehouse, "latest_days", lambda batch, _: _hold(held, batch), every)
+
+
+def read_staged_days(warehouse: Warehouse, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
+    """The staging model of everything that `follow_staged_days` has seen. Reading it takes no shuffle."""
+    return staged_columns(_held_days(warehouse, "latest").read(), wet_day_mm)
+
+
+def rolling_table(warehouse: Warehouse) -> Table:
+    """The 7-day mean temperature and precipitation total of every city and calendar day."""
+    return warehouse.table("rolling_metrics", ROLLING, BY_MONTH)
+
+
+def follow_rolling_metrics(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep `rolling_table` current: a day corrects the seven windows that contain it."""
+    update = _window_updater(warehouse, "rolling_metrics", rolling_table(warehouse), WEEK_DAYS - 1, lambda days: days)
+    return start(stream, warehouse, "rolling_metrics", update, every)
+
+
+def alerts_table(warehouse: Warehouse) -> Table:
+    """The standing alerts for extreme temperature anomalies."""
+    return warehouse.table("anomaly_alerts", ALERTS, BY_MONTH)
+
+
+def follow_anomaly_alerts(
+    stream: DataFrame, warehouse: Warehouse, every: str | None = None, min_score: float = ALERT_SCORE
+) -> StreamingQuery:
+    """Raise and update alerts in `alerts_table`, and withdraw those whose day or baseline is revised away."""
+
+    def alerts(days: DataFrame) -> DataFrame:
+        return days.withColumn("kind", anomaly_kind(min_score)).dropna(subset="kind")
+
+    update = _window_updater(warehouse, "anomaly_alerts", alerts_table(warehouse), MONTH_DAYS, alerts)
+    return start(stream, warehouse, "anomaly_alerts", update, every)
+
+
+def dry_spells_table(warehouse: Warehouse) -> Table:
+    """Each observed city's last observed day, last wet day and current dry spell."""
+    return warehouse.table("dry_spells", DRY_SPELLS, BY_CITY)
+
+
+def follow_dry_spells(
+    stream: DataFrame, warehouse: Warehouse, every: str | None = None, wet_day_mm: float = WET_DAY_MM
+) -> StreamingQuery:
+    """Keep `dry_spells_table` current for the cities that have new rows.
+
+    A spell has no greatest length, so a revision can reach back any distance. To spare reading every
+    day again, each city's month is kept as a one-row digest, and the digests are chained.
+    """
+    held, output = _held_days(warehouse, "dry_spells"), dry_spells_table(warehouse)
+
+    def update(batch: DataFrame, _: int) -> None:
+        months = _hold(held, batch)
+        fresh = _month_digests(staged_columns(held.read(months), wet_day_mm))
+        digests = warehouse.table("dry_spells_months", fresh.schema)
+        digests.replace(digests.read().where(~BY_MONTH.label().isin(list(months))).unionByName(fresh))
+
+        cities = materialize(batch.select("city").distinct(), "touched-cities")
+        buckets = output.partitions_of(cities)
+        spells = _chain_digests(digests.read().join(cities, "city", "left_semi"))
+        output.replace(output.read(buckets).join(cities, "city", "left_anti").unionByName(spells), buckets)
+
+    return start(stream, warehouse, "dry_spells", update, every)
+
+
+def _held_days(warehouse: Warehouse, job: str) -> Table:
+    return warehouse.table(f"{job}_days", RAW, BY_MONTH)
+
+
+def _hold(held: Table, batch: DataFrame) -> set[str]:
+    return upsert(held, finite_measures(batch), DAY_KEY, LOAD_PRECEDENCE)
+
+
+def _window_updater(
+    warehouse: Warehouse, job: str, output: Table, reach: int, derive: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that rewrites `output` with `derive` of the metrics, wherever arriving rows can change them.
+
+    `reach` is the number of later days whose windows contain a day.
+    """
+    held, spans = _held_days(warehouse, job), warehouse.table(f"{job}_spans", _SPANS)
+
+    def update(batch: DataFrame, _: int) -> None:
+        _hold(held, batch)
+        stale = materialize(_stale_ranges(batch, spans.read(), reach), "stale-ranges")
+        needed = stale.withColumns(
+            {"stale_from": F.col("first_date"), "first_date": F.greatest("series_first", F.date_sub("first_date", reach))}
+        )
+        known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
+        # Held days can outnumber any broadcast, however small their files look.
+        days = covered_days(needed).join(known.hint("merge"), list(DAY_KEY), "left")
+        metrics = with_metrics(days, MIN_MONTH_VALUES, day_number=F.datediff("date", "series_first") + 1)
+        current = metrics.withColumn("is_missing_day", F.col("is_forecast").isNull()).where("date >= stale_from")
+        months = output.partitions_of(covered_months(stale))
+        rows = derive(current).select(*output.schema.names)
+        output.replace(replace_ranges(output.read(months), stale, rows, ["city"]), months)
+
+        # Committed last, so that a repeated batch still sees by how much it extends each series.
+        extended = stale.select("city", "series_first", "series_last").toDF(*_SPANS.names)
+        spans.replace(spans.read().join(stale, "city", "left_anti").unionByName(extended))
+
+    return update
+
+
+def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
+    """Per city of the batch: its new series bounds, and the range of days whose metrics can have changed.
+
+    Besides the windows around the arriving days, these are the days by which the calendar grows at
+    either end, and the windows that were hidden while the series started later.
+    """
+    earliest, latest, old_first, old_last = (F.col(name) for name in ("first_date", "last_date", "old_first", "old_last"))
+    series_last = F.greatest(latest, old_last)
+    changed_until = F.greatest(latest, F.when(earliest < old_first, old_first))
+    return (
+        CITY_DAYS.spans(batch)
+        .join(spans.toDF("city", "old_first", "old_last"), "city", "left")
+        .select(
+            "city",
+            F.least(earliest, old_first).alias("series_first"),
+            series_last.alias("series_last"),
+            F.least(earliest, F.date_add(old_last, 1)).alias("first_date"),
+            F.least(F.date_add(changed_until, reach), series_last).alias("last_date"),
+        )
+    )
+
+
+def _month_digests(staged: DataFrame) -> DataFrame:
+    """Per city and month: the last wet day and the dry days after it, by its end and by its last observed day."""
+    month = Window.partitionBy("city", "month")
+    wet, day, observed_on = F.col("is_wet_day"), F.col("date"), F.col("observed_on")
+    horizons = {"by_end": F.lit(True), "by_observation": day <= observed_on}
+
+    def tail(name: str, within: Column) -> Column:
+        after_wet = F.col(name).isNull() | (day > F.col(name))
+        return F.struct(F.max(name).alias("wet_on"), F.count_if(~wet & within & after_wet).alias("dry_days")).alias(name)
+
+    return (
+        staged.withColumn("month", F.trunc("date", "month"))
+        .withColumn("observed_on", F.max(F.when(~F.col("is_forecast"), day)).over(month))
+        .withColumns({name: F.max(F.when(wet & within, day)).over(month) for name, within in horizons.items()})
+        .groupBy("city", "month", "observed_on")
+        .agg(
+            F.max((day == observed_on) & wet.isNotNull()).alias("observation_is_known"),
+            *[tail(name, within) for name, within in horizons.items()],
+        )
+        .withColumnRenamed("month", "date")
+    )
+
+
+def _chain_digests(digests: DataFrame) -> DataFrame:
+    """Add up the dry days from the month of each city's last wet day to that of its last observation."""
+    is_last_month = F.col("observed_on") == F.col("last_observed_date")
+    since_wet = F.col("last_wet_date").isNull() | (F.last_day("date") >= F.col("last_wet_date"))
+    dry_days = F.sum(F.when(since_wet, F.col("tail.dry_days")))
+    return (
+        digests.withColumn("last_observed_date", F.max("observed_on").over(CITY_DAYS.whole()))
+        .where(F.col("date") <= F.col("last_observed_date"))
+        .withColumn("tail", F.when(is_last_month, F.col("by_observation")).otherwise(F.col("by_end")))
+        .withColumn("last_wet_date", F.max("tail.wet_on").over(CITY_DAYS.whole()))
+        .groupBy("city", "last_observed_date", "last_wet_date")
+        .agg(F.when(F.max(is_last_month & F.col("observation_is_known")), dry_days).alias("current_dry_spell_days"))
+    )
