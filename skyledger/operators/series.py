@@ -46,9 +46,16 @@ class DailySeries:
         """
         if days < 1 or lag < 0:
             raise ValueError(f"A trailing window needs days >= 1 and lag >= 0, not {days} and {lag}.")
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        frame = f"RANGE BETWEEN {days + lag - 1} PRECEDING AND {lag} PRECEDING"
-        return F.expr(f"{aggregate} OVER (PARTITION BY {keys} ORDER BY `{self.date}` {frame})")
+        return self._over_days(aggregate, f"{days + lag - 1} PRECEDING", f"{lag} PRECEDING")
+
+    def rolling_count(self, count: str, days: int, lag: int = 0) -> Column:
+        """`rolling` for a `count` or `count_if`, as the difference of two running counts.
+
+        Spark aggregates a sliding frame anew for every row, but a growing one only once. Sums do not
+        take this short cut, as one huge value would blur all later differences.
+        """
+        until_end, until_start = (self._over_days(count, "UNBOUNDED PRECEDING", f"{n} PRECEDING") for n in (lag, lag + days))
+        return until_end - until_start
 
     def day_number(self) -> Column:
         """The row's calendar day within its series, counted from 1."""
@@ -131,7 +138,7 @@ class DailySeries:
                 F.lit(measure).alias("measure"),
                 F.lit(days).alias("window_days"),
                 F.least(self.day_number(), F.lit(days)).cast("long").alias("calendar_days"),
-                self.rolling(f"count(`{measure}`)", days).alias("value_count"),
+                self.rolling_count(f"count(`{measure}`)", days).alias("value_count"),
                 self.rolling(f"sum(`{measure}`)", days).alias("total"),
                 self.rolling(f"min(`{measure}`)", days).alias("minimum"),
                 self.rolling(f"max(`{measure}`)", days).alias("maximum"),
@@ -143,3 +150,7 @@ class DailySeries:
             .select(*self.keys, self.date, F.inline_outer("_statistics"))
             .withColumn("mean", F.try_divide("total", "value_count"))
         )
+
+    def _over_days(self, aggregate: str, start: str, end: str) -> Column:
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"{aggregate} OVER (PARTITION BY {keys} ORDER BY `{self.date}` RANGE BETWEEN {start} AND {end})")

@@ -112,17 +112,17 @@ def describe_months(metrics: DataFrame) -> DataFrame:
 
 def _window_totals() -> dict[str, Column]:
     """The aggregates behind the metrics. Added together, they take a single pass over each series."""
-    rolling = CITY_DAYS.rolling
+    rolling, count = CITY_DAYS.rolling, CITY_DAYS.rolling_count
     wet_so_far = F.count_if("is_wet_day").over(CITY_DAYS.so_far())
     return {
-        "values_7d": rolling("count(temp_mean_c)", WEEK_DAYS),
+        "values_7d": count("count(temp_mean_c)", WEEK_DAYS),
         "_temp_7d": rolling("sum(temp_mean_c)", WEEK_DAYS),
         "_precip_7d": rolling("sum(precipitation_mm)", WEEK_DAYS),
-        "values_30d": rolling("count(temp_mean_c)", MONTH_DAYS),
+        "values_30d": count("count(temp_mean_c)", MONTH_DAYS),
         "_temp_30d": rolling("sum(temp_mean_c)", MONTH_DAYS),
         "_precip_30d": rolling("sum(precipitation_mm)", MONTH_DAYS),
-        "_wet_30d": rolling("count_if(is_wet_day)", MONTH_DAYS),
-        "_baseline_values": rolling("count(temp_mean_c)", MONTH_DAYS, lag=1),
+        "_wet_30d": count("count_if(is_wet_day)", MONTH_DAYS),
+        "_baseline_values": count("count(temp_mean_c)", MONTH_DAYS, lag=1),
         "_baseline_total": rolling("sum(temp_mean_c)", MONTH_DAYS, lag=1),
         "_baseline_deviation": rolling("stddev_samp(temp_mean_c)", MONTH_DAYS, lag=1),
         "wet_day_group": wet_so_far,

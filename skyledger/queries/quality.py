@@ -42,6 +42,12 @@ def check_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing.select("weather_key", *DAY_KEY, "precipitation_mm", "precip_rolling_7d_mm", "precip_rolling_30d_mm")
 
 
+def check_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wet days with a dry spell and the dry days without one. Only a fault in the model lists any."""
+    failing = reported_day_metrics(spark, data_dir).where(quality.breaks_dry_spell())
+    return failing.select("weather_key", *DAY_KEY, "is_wet_day", "dry_spell_length_days")
+
+
 def check_cities_summarized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that have daily metrics but no summary row."""
     metrics = reported_day_metrics(spark, data_dir)

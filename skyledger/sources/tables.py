@@ -57,6 +57,7 @@ class Table:
         self.schema = schema
         self.partitioning = partitioning
         self._files = Files(spark, path)
+        self._last_committed = Version()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -70,7 +71,11 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one. Version 0 is the empty table."""
         number = self._latest_number() if number is None else number
-        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+        if not number:
+            return Version()
+        if number != self._last_committed.number:
+            return Version(**json.loads(self._files.read_text(self._version_file(number))))
+        return self._last_committed
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -101,7 +106,8 @@ class Table:
     def commit(self, draft: Version, **notes: Any) -> None:
         """Publish a draft together with updated notes. Raises `FileExistsError` if another got there first."""
         version = Version(draft.number, draft.folders, draft.notes | notes | {"schema": self.schema.jsonValue()})
-        self._files.create_text(self._version_file(draft.number), json.dumps(asdict(version), indent=1))
+        self._files.create_text(self._version_file(draft.number), json.dumps(asdict(version)))
+        self._last_committed = version
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
         """Replace some partitions, by default the whole table, in one commit."""
@@ -124,8 +130,12 @@ class Table:
         latest = self._latest_number()
         kept = [self.version(number) for number in range(latest, max(latest - keep_versions, 0), -1)]
         used = {folder for version in kept for folders in version.folders.values() for folder in folders}
-        written = [self._partition_folders(f"data/{name}") for name in self._files.names(f"{self.path}/data")]
-        return [f"{self.path}/{folder}" for folders in written for folder in folders.values() if folder not in used]
+        unused = []
+        for name in self._files.names(f"{self.path}/data"):
+            written = f"data/{name}"
+            partitions = [f"{written}/{part}" for part in self._files.names(f"{self.path}/{written}") if "=" in part]
+            unused += [folder for folder in (partitions if used & set(partitions) else [written]) if folder not in used]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         rows = rows.select(*self.schema.names)

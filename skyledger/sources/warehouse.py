@@ -46,9 +46,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def open(self, name: str) -> Table:
+        """Any table that has been written, for reading."""
+        return Table.open(self.spark, f"{self.root}/{name}")
+
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that has been written."""
-        return Table.open(self.spark, f"{self.root}/{name}").read()
+        return self.open(name).read()
 
     @cached_property
     def responses(self) -> Table:

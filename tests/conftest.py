@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from skyledger.session import build_session
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -44,3 +47,23 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which a job is killed just before its n-th commit, as a lost process would be."""
+
+    @contextmanager
+    def stopping(number: int):
+        commit, calls = Table.commit, count(1)
+
+        def commit_or_stop(table, draft, **notes):
+            if next(calls) == number:
+                raise InterruptedError("stopped for the test")
+            commit(table, draft, **notes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Table, "commit", commit_or_stop)
+            yield
+
+    return stopping
