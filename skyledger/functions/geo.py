@@ -23,7 +23,9 @@ def distance_km(latitude_a: Column, longitude_a: Column, latitude_b: Column, lon
     """
     apart = F.abs(longitude_a - longitude_b)
     north, east = (F.sin(F.radians(angle) / 2) for angle in (latitude_a - latitude_b, F.least(apart, 360 - apart)))
-    haversine = north * north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east * east
+    # The cosine of the latitude, in a form that is exactly 0 at a pole.
+    ring_a, ring_b = (F.sin(F.radians(90 - F.abs(latitude))) for latitude in (latitude_a, latitude_b))
+    haversine = north * north + ring_a * ring_b * east * east
     return F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
 
 

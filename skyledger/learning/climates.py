@@ -36,12 +36,11 @@ def climate_features(staged: DataFrame, min_days: int = 30) -> DataFrame:
 
 def train_climates(warehouse: Warehouse, features: DataFrame, clusters: int = 5) -> None:
     """Save the features' `means` and `scales`, and the scaled `centres` of the best of a few k-means starts."""
-    moments = features.agg(F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES)))
-    cities, means, deviations = moments.first()
+    means, deviations = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
     means = [mean or 0.0 for mean in means]
     scales = [1 / deviation if (deviation or 0.0) > CONSTANT_BELOW else 0.0 for deviation in deviations]
     centres = [[0.0] * len(FEATURES)]
-    if cities > 1:
+    if any(scales):
         points = features.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
         # With one seeding step per cluster, even a handful of distinct cities gives enough distinct seeds.
         kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -111,3 +113,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = np.flatnonzero(np.where(got_null | want_null, got_null != want_null, ~equal))
         shown = [table.take(wrong[:1]).to_pylist() for table in (actual, expected)]
         assert not len(wrong), f"{name} differs in {len(wrong)} rows: {shown[0]} instead of {shown[1]}"
+
+
+def groups_of(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group_of = {node: {node} for node in nodes}
+    for a, b in edges:
+        smaller, larger = sorted((group_of[a], group_of[b]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+
+
+def observed_days(data_dir: str, name: str = "stage_daily") -> pd.DataFrame:
+    """The rows of a statement that are no forecasts, in date order."""
+    rows = stated(data_dir, name).to_pandas()
+    return rows[~rows.is_forecast].sort_values(["city", "date"])
