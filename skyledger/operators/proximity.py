@@ -50,8 +50,12 @@ def nearest_within(
         donors = materialize(first_names.drop("position"), "donors")
 
     distance = geo.distance_km(*map(F.col, ("latitude", "longitude", "donor.latitude", "donor.longitude")))
-    candidates = reduce(DataFrame.unionByName, found).select(name, "date", "donor", distance.alias("distance_km"))
-    near = candidates.where(F.col("distance_km") <= radius_km)
+    near = (
+        reduce(DataFrame.unionByName, found)
+        .where(geo.length(lambda axis: F.col("point")[axis] - F.col("site")[axis]) <= F.col("reach"))
+        .select(name, "date", "donor", distance.alias("distance_km"))
+        .where(F.col("distance_km") <= radius_km)
+    )
     return top_per_group(near, [name, "date"], ["distance_km", f"donor.{name}"], count)
 
 

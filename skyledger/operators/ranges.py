@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number, month_start
+from skyledger.session import spread
 
 
 def join_ranges(
@@ -45,8 +46,9 @@ def covered_months(ranges: DataFrame) -> DataFrame:
 
 def covered_days(ranges: DataFrame) -> DataFrame:
     """Repeat each range for every `date` in it. A range that ends before it starts has none."""
-    days = F.when(F.col("first_date") <= F.col("last_date"), F.sequence(F.lit(0), F.datediff("last_date", "first_date")))
-    return ranges.withColumn("date", F.explode(days)).withColumn("date", F.date_add("first_date", "date"))
+    last_offset = F.datediff("last_date", "first_date")
+    offsets = F.when(last_offset >= 0, F.sequence(F.lit(0), last_offset))
+    return spread(ranges).withColumn("date", F.explode(offsets)).withColumn("date", F.date_add("first_date", "date"))
 
 
 def _months() -> Column:

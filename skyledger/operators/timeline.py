@@ -1,111 +1,128 @@
-"""Operators over timestamped rows whose keys may each hold a large share of the table.
+"""Operators over timestamped rows in which one key may hold a large share of the table.
 
-A plain window would sort such a key in one task. These operators cut every key's timeline into
-slices, work inside the slices, and pass only a row or two per slice along the whole key.
+A plain window would sort such a key in one task. If there is one, time is cut into slices with
+equally many rows; the operators work inside the slices and pass only a row or two per slice along
+the whole key. Without such a key they are plain windows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
-
-SLICE_SECONDS = 600
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
-    """Add `value` of the key's previous row by `time`, null for the first. Times must differ within a key."""
-    return _with_adjacent(rows, keys, time, value, name, offset=1)
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
-    """Add `value` of the key's next row by `time`, null for the last. Times must differ within a key."""
-    return _with_adjacent(rows, keys, time, value, name, offset=-1)
-
-
-def join_greatest_as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add to each probe the greatest `value` among the facts of its key at or before its `time`.
-
-    With a struct that starts with the fact's time as the value, this is the usual as-of join. Facts
-    and probes are sorted together, so no probe is paired with more than one fact.
-    """
-    facts = facts.select(*keys, time, value, _slice(time).alias("_slice"))
-    probes = probes.withColumns({"_slice": _slice(time), "_is_probe": F.lit(True)})
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # What earlier slices knew enters each probed slice as a fact without a time, which sorts first.
-    carried = (
-        facts.unionByName(probes.select(*keys, "_slice", "_is_probe"), allowMissingColumns=True)
-        .groupBy(*keys, "_slice")
-        .agg(F.max(value).alias(value), F.max("_is_probe").alias("_probed"))
-        .withColumn(value, F.max(value).over(earlier_slices))
-        .where("_probed")
-        .drop("_probed")
-    )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        probes.unionByName(facts, allowMissingColumns=True)
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, F.max(value).over(so_far))
-        .where("_is_probe")
-        .drop("_slice", "_is_probe")
-    )
-
-
-def join_latest_earlier_day(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Like `join_greatest_as_of`, but only with facts whose `date` lies before the probe's `date`.
-
-    `value` is a struct that starts with the fact's `date`. Usually nothing is known yet of the probe's
-    own day or later ones, and the plain join settles it. The other probes use that one day number is
-    below another exactly if, at the highest bit where they differ, it has the 0: they are joined once
-    per bit, on the bits above it.
-    """
-    joined = materialize(join_greatest_as_of(probes, facts, keys, time, value), "as-of")
-    overtaken = F.coalesce(F.col(f"{value}.date") >= F.col("date"), F.lit(False))
-    unsettled = joined.where(overtaken).drop(value)
-    last_day = unsettled.agg(F.max(F.unix_date("date"))).first()[0]
-    if last_day is None:
-        return joined
-
-    facts = facts.join(unsettled.select(*keys).distinct(), list(keys), "left_semi")
-    first_day = facts.agg(F.min(F.unix_date(f"{value}.date"))).first()[0]
-    bits = F.lit(list(range(max(last_day - first_day, 1).bit_length())))
-
-    def per_bit(rows: DataFrame, date: str, bit_value: int) -> DataFrame:
+from skyledger.session import materialize, shuffle_partitions
+
+MIN_SLICES, MAX_SLICES = 32, 4096
+# A key with fewer rows is not worth slicing, whatever its share.
+MIN_HOT_ROWS = 1000
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Names the key and time columns, and the instants (microseconds since 1970) at which slices start."""
+
+    keys: tuple[str, ...]
+    time: str
+    cuts: tuple[int, ...] = ()
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Timeline:
+        """Sketch `rows` for their largest key, and cut at quantiles of time if it would overfill a slice."""
+        slices = min(max(shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
+        events = rows.select(F.xxhash64(*keys).alias("key"), F.unix_micros(time).alias("micros"))
+        total, largest = events.selectExpr("count(*)", "array_max(approx_top_k(key, 1).count)").first()
+        if (largest or 0) <= max(total / slices, MIN_HOT_ROWS):
+            return cls(tuple(keys), time)
+        quantiles = events.approxQuantile("micros", [n / slices for n in range(1, slices)], 0.25 / slices)
+        return cls(tuple(keys), time, tuple(sorted(set(map(int, quantiles)))))
+
+    def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add `value` of the key's previous row, null for the first. Times must differ within a key."""
+        return self._with_adjacent(rows, value, name, offset=1)
+
+    def with_next(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add `value` of the key's next row, null for the last. Times must differ within a key."""
+        return self._with_adjacent(rows, value, name, offset=-1)
+
+    def join_greatest(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
+        """Add to each probe the greatest `value` among the facts of its key at or before its time.
+
+        With a struct that starts with the fact's time as the value, this is the usual as-of join.
+        Facts and probes are sorted together, so no probe is ever paired with more than one fact.
+        """
+        facts = facts.select(*self.keys, self.time, value)
+        events = probes.withColumn("_is_probe", F.lit(True)).unionByName(facts, allowMissingColumns=True)
+        groups = self.keys
+        if self.cuts:
+            events, groups = self._with_slice(events), (*self.keys, "_slice")
+            earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+            carried = events.groupBy(*groups).agg(F.max(F.max(value)).over(earlier).alias(value))
+            # What earlier slices knew enters each slice as a fact without a time, which sorts first.
+            events = events.unionByName(carried, allowMissingColumns=True)
+        so_far = Window.partitionBy(*groups).orderBy(self.time, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
+        return events.withColumn(value, F.max(value).over(so_far)).where("_is_probe").select(*probes.columns, value)
+
+    def join_latest_earlier_day(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
+        """Like `join_greatest`, but only with facts of a date before the probe's `date`.
+
+        `value` is a struct that starts with the fact's `date`. Usually nothing is known yet of the
+        probe's own day or later ones, and the plain join settles it.
+        """
+        joined = materialize(self.join_greatest(probes, facts, value), "as-of")
+        overtaken = F.coalesce(F.col(f"{value}.date") >= F.col("date"), F.lit(False))
+        unsettled = joined.where(overtaken).drop(value)
+        if unsettled.isEmpty():
+            return joined
+        question = [*self.keys, "date", self.time]
+        relevant = facts.join(unsettled.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        answers = self._search_earlier_days(unsettled.select(*question).distinct(), relevant, value)
+        return joined.where(~overtaken).unionByName(unsettled.join(answers, question, "left"))
+
+    def _search_earlier_days(self, probes: DataFrame, facts: DataFrame, value: str) -> DataFrame:
+        """One day number is below another exactly if it has the 0 at the highest bit where they differ.
+
+        So the condition on dates becomes one plain as-of join per bit, keyed by the bits above it.
+        """
+        first_day = facts.agg(F.min(F.unix_date(f"{value}.date"))).first()[0]
+        last_day = probes.agg(F.max(F.unix_date("date"))).first()[0]
+        bits = F.lit(list(range(max(last_day - first_day, 1).bit_length())))
+
+        def per_bit(rows: DataFrame, date: str, bit_value: int) -> DataFrame:
+            return (
+                rows.where(F.unix_date(date).between(first_day, last_day))
+                .select("*", (F.unix_date(date) - first_day).alias("_day"), F.explode(bits).alias("_bit"))
+                .where(F.bit_get("_day", "_bit") == bit_value)
+                .withColumn("_above", F.expr("shiftright(_day, _bit + 1)"))
+            )
+
+        by_bit = replace(self, keys=(*self.keys, "_bit", "_above"))
+        found = by_bit.join_greatest(per_bit(probes, "date", 1), per_bit(facts, f"{value}.date", 0), value)
+        return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
+
+    def _with_adjacent(self, rows: DataFrame, value: Column, name: str, offset: int) -> DataFrame:
+        def window(*groups: Column | str) -> WindowSpec:
+            return Window.partitionBy(*self.keys, *groups).orderBy(self.time)
+
+        adjacent = F.lag(value, offset)
+        if not self.cuts:
+            return rows.withColumn(name, adjacent.over(window()))
+
+        # The first and last rows of a key's slices meet in one group; all other rows stay with their slice.
+        inside, across = window("_slice"), window(F.when(~F.col("_at_edge"), F.col("_slice")))
+        looks_outside = F.lag(self.time, offset).over(inside).isNull()
+        at_edge = looks_outside | F.lag(self.time, -offset).over(inside).isNull()
         return (
-            rows.where(F.unix_date(date).between(first_day, last_day))
-            .select("*", (F.unix_date(date) - first_day).alias("_day"), F.explode(bits).alias("_bit"))
-            .where(F.bit_get("_day", "_bit") == bit_value)
-            .withColumn("_above", F.expr("shiftright(_day, _bit + 1)"))
+            self._with_slice(rows)
+            .withColumns({name: adjacent.over(inside), "_looks_outside": looks_outside, "_at_edge": at_edge})
+            .withColumn(name, F.when(F.col("_looks_outside"), adjacent.over(across)).otherwise(F.col(name)))
+            .select(*rows.columns, name)
         )
 
-    identity = [*keys, "date", time]
-    questions = per_bit(unsettled.select(*identity).distinct(), "date", 1)
-    answers = join_greatest_as_of(questions, per_bit(facts, f"{value}.date", 0), [*keys, "_bit", "_above"], time, value)
-    best = answers.groupBy(*identity).agg(F.max(value).alias(value))
-    return joined.where(~overtaken).unionByName(unsettled.join(best, identity, "left"))
-
-
-def _with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, offset: int) -> DataFrame:
-    inside = Window.partitionBy(*keys, "_slice").orderBy(time)
-    # The first and last rows of a key's slices form one group; all other rows stay with their slice.
-    across = Window.partitionBy(*keys, F.when(~F.col("_at_edge"), F.col("_slice"))).orderBy(time)
-    looks_outside = F.lag(time, offset).over(inside).isNull()
-    return (
-        rows.withColumns({"_slice": _slice(time), "_value": value})
-        .withColumns(
-            {
-                name: F.lag("_value", offset).over(inside),
-                "_looks_outside": looks_outside,
-                "_at_edge": looks_outside | F.lag(time, -offset).over(inside).isNull(),
-            }
-        )
-        .withColumn(name, F.when(F.col("_looks_outside"), F.lag("_value", offset).over(across)).otherwise(F.col(name)))
-        .drop("_slice", "_value", "_looks_outside", "_at_edge")
-    )
-
-
-def _slice(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / SLICE_SECONDS)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_micros", outputCol="_slice")
+        return slicer.transform(rows.withColumn("_micros", F.unix_micros(self.time))).drop("_micros")

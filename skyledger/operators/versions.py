@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
 from skyledger.operators.ranking import greatest_per_key
-from skyledger.operators.timeline import with_next, with_previous
+from skyledger.operators.timeline import Timeline
 
 
 def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
@@ -24,8 +24,9 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
     is_open = F.col("valid_to").isNull()
     open_versions = history.where(is_open)
     current = current.where(F.col(key).isNotNull())
+    # Spark judges a side by its compressed files, and would broadcast a whole table of days if those are small.
     judged = (
-        open_versions.join(current.select(key, state.alias("_current")), key, "left")
+        open_versions.join(current.select(key, state.alias("_current")).hint("merge"), key, "left")
         .withColumn("valid_to", F.when(F.col("_current") != state, moment))
         .drop("_current")
     )
@@ -40,9 +41,9 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
 
 def versions_from_readings(readings: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
     """Build a history from one reading per key and time: each change in `tracked` starts a version."""
-    state = F.struct(*tracked)
-    changes = with_previous(readings, keys, time, state, "_before").where(~state.eqNullSafe(F.col("_before")))
-    return with_next(changes.drop("_before"), keys, time, F.col(time), "valid_to").withColumnRenamed(time, "valid_from")
+    state, timeline = F.struct(*tracked), Timeline.measure(readings, keys, time)
+    changes = timeline.with_previous(readings, state, "_before").where(~state.eqNullSafe(F.col("_before")))
+    return timeline.with_next(changes.drop("_before"), F.col(time), "valid_to").withColumnRenamed(time, "valid_from")
 
 
 def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
@@ -64,5 +65,6 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
             "last_closed": end.isNotNull() & next_start.isNull(),
         }
     )
-    chained = with_next(history.select(key, start, end), [key], "valid_from", start, "next_valid_from")
+    timeline = Timeline.measure(history, [key], "valid_from")
+    chained = timeline.with_next(history.select(key, start, end), start, "next_valid_from")
     return chained.withColumn("problem", problem).dropna(subset="problem")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, is_observed
 from skyledger.plans.staging import CITY_DAYS
-from skyledger.session import materialize
+from skyledger.session import materialize, spread
 
 # A city's series gets one copy, under its own join key, for this many pairs that name it.
 PAIRS_PER_COPY = 256
@@ -23,8 +23,7 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
     lists = requests.groupBy(F.sort_array(F.array_distinct(F.array_compact("cities"))).alias("names")).count()
     later_names = F.slice("names", F.col("index") + 2, F.array_size("names"))
     return (
-        lists.select("*", F.posexplode("names").alias("index", "city_a"))
-        .repartition("names", "index")
+        spread(lists.select("*", F.posexplode("names").alias("index", "city_a")))
         .withColumn("city_b", F.explode(later_names))
         .groupBy("city_a", "city_b")
         .agg(F.sum("count").alias("requests"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import utc_date
 from skyledger.functions.values import finite, round2
 from skyledger.operators.ranking import with_rank
-from skyledger.operators.timeline import join_latest_earlier_day, with_previous
+from skyledger.operators.timeline import Timeline
 from skyledger.plans.staging import WET_DAY_MM
 from skyledger.session import materialize
 
@@ -100,16 +100,17 @@ def wet_day_skill(pairs: DataFrame, wet_day_mm: float = WET_DAY_MM) -> DataFrame
 
 def skill_vs_persistence(history: DataFrame) -> DataFrame:
     """Per lead time, compare forecasts with repeating the last earlier day observed when they were issued."""
-    forecasts = temperature_pairs(history).select("city", "date", "issued_at", "lead_days", "observed_temp_c", "temp_error_c")
+    forecasts = temperature_pairs(history).select(
+        "city", "date", F.col("issued_at").alias("valid_from"), "lead_days", "observed_temp_c", "temp_error_c"
+    )
     observations = history.where(~F.col("is_forecast") & finite("temp_mean_c").isNotNull()).select(
-        "city",
-        F.col("valid_from").alias("issued_at"),
-        F.struct("date", "valid_from", "weather_key", "temp_mean_c").alias("known"),
+        "city", "valid_from", F.struct("date", "valid_from", "weather_key", "temp_mean_c").alias("known")
     )
     forecast_mae = F.avg(F.abs("temp_error_c"))
     persistence_mae = F.avg(F.abs(F.col("known.temp_mean_c") - F.col("observed_temp_c")))
     return (
-        join_latest_earlier_day(forecasts, observations, ["city"], "issued_at", "known")
+        Timeline.measure(history, ["city"], "valid_from")
+        .join_latest_earlier_day(forecasts, observations, "known")
         .where(F.col("known").isNotNull())
         .groupBy("lead_days")
         .agg(
@@ -134,7 +135,8 @@ def revisions(history: DataFrame, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
     correction = ~before["is_forecast"] & ~now["is_forecast"]
     jump = F.abs(now["temp"] - before["temp"])
     return (
-        with_previous(versions, ["weather_key"], "valid_from", now, "before")
+        Timeline.measure(versions, ["weather_key"], "valid_from")
+        .with_previous(versions, now, "before")
         .groupBy("city")
         .agg(
             F.count_distinct("weather_key").alias("day_keys"),

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import profiling, quality
+from skyledger.plans.metrics import calendar_metrics, reported_metrics
 from skyledger.plans.summary import city_summary
 from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
 from skyledger.schemas import DAY_KEY
+from skyledger.session import materialize
 from skyledger.sources.inputs import read_input
 
 NEXT_RUN_DATE = date(2026, 7, 1)
@@ -80,10 +82,12 @@ def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _relations(spark: SparkSession, data_dir: str) -> quality.Relations:
+    """The relations under test. Those that several tests start from are computed once."""
+    staged = materialize(staged_days(spark, data_dir), "staging")
     return quality.Relations(
         raw=read_input(spark, data_dir, "weather_daily"),
-        staging=staged_days(spark, data_dir),
-        metrics=all_day_metrics(spark, data_dir),
-        summary=city_summary(reported_day_metrics(spark, data_dir)),
+        staging=staged,
+        metrics=calendar_metrics(staged),
+        summary=city_summary(reported_metrics(staged)),
         codes=read_input(spark, data_dir, "weather_codes"),
     )

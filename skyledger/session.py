@@ -33,6 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal few rows out to all tasks before a step that multiplies them.
+
+    Spark sizes tasks by their input, and would otherwise leave such a step to one or two of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -41,7 +41,7 @@ def follow_responses(
     latest claim on a day wins. A late, older response thus fills only days that no newer one covers.
     """
     raw, claims = warehouse.raw, warehouse.table("response_claims", _CLAIMS, BY_MONTH)
-    claim_key = [*DAY_KEY, "response_id"]
+    claim_key, precedence = [*DAY_KEY, "response_id"], ["fetched_at", "response_id"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         screened = screen_responses(distinct_responses(batch), cities)
@@ -49,8 +49,9 @@ def follow_responses(
         append_once(warehouse.table("unusable_responses", unusable.schema), unusable, batch_id)
 
         usable = screened.where(F.col("reason").isNull())
-        ranges = usable.withColumns({"first_date": F.array_min("dates"), "last_date": F.array_max("dates")})
-        months = upsert(claims, covered_days(ranges).select(*_CLAIMS.names), DAY_KEY, ["fetched_at", "response_id"])
+        bounds = F.array_min("dates").alias("first_date"), F.array_max("dates").alias("last_date")
+        claimed = covered_days(usable.select("city", *precedence, *bounds)).select(*_CLAIMS.names)
+        months = upsert(claims, claimed, DAY_KEY, precedence)
         won = claims.read(months).join(usable, "response_id", "left_semi")
         records = flatten(usable, "response_id", "fetched_at").join(won, claim_key, "left_semi")
         rows = to_raw_rows(records, F.col("run_id"), F.col("fetched_at"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from skyledger.operators.components import connected_components
 from skyledger.operators.ranking import MAP_SIDE_LIMIT, top_per_group, with_rank
 from skyledger.operators.series import DailySeries
-from skyledger.operators.timeline import join_greatest_as_of, join_latest_earlier_day, with_next, with_previous
+from skyledger.operators.timeline import Timeline
 from tests.support import assert_same_rows, day, groups_of, moment, values_of
 
+SLICED = Timeline(("key",), "at", tuple(int(moment(0, n / 4).timestamp() * 1e6) for n in range(400)))
+
 
 def test_top_rows_beyond_the_map_side_limit(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") >= 10)
@@ -42,18 +45,27 @@ def test_series_take_any_key_and_date_columns(spark):
         series.rolling("sum(x)", 0)
 
 
+def test_only_a_hot_key_gets_its_time_cut_and_then_evenly_however_dense_it_is(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id < 30000, 0, id) AS key", "timestamp_micros(id + key * 99999) AS at")
+    assert Timeline.measure(rows, ["id"], "at").cuts == ()
+    cuts = [cut for cut in Timeline.measure(rows, ["key"], "at").cuts if cut < 30_000]
+    assert max(end - start for start, end in pairwise([0, *cuts, 30_000])) < 90_000 / 16
+
+
 def test_previous_and_next_equal_a_plain_window_inside_and_across_slices(spark):
     random = Random(0)
     seconds = {"dense": random.sample(range(5000), 800), "sparse": random.sample(range(10**6), 200), "lone": [0]}
     events = [(key, moment(0) + timedelta(seconds=n), n % 3 or None) for key, times in seconds.items() for n in times]
-    rows, window = spark.createDataFrame(events, "key string, at timestamp, x int"), Window.partitionBy("key").orderBy("at")
-    actual = with_next(with_previous(rows, ["key"], "at", F.col("x"), "before"), ["key"], "at", F.col("x"), "after")
+    rows = spark.createDataFrame(events, "key string, at timestamp, x int")
+    actual = SLICED.with_next(SLICED.with_previous(rows, F.col("x"), "before"), F.col("x"), "after")
+    window = Window.partitionBy("key").orderBy("at")
     assert_same_rows(actual, rows.withColumns({"before": F.lag("x").over(window), "after": F.lead("x").over(window)}))
 
 
-@pytest.mark.parametrize("join", [join_greatest_as_of, join_latest_earlier_day])
-def test_as_of_joins_equal_a_search_through_all_facts(spark, join):
-    random = Random(0)
+@pytest.mark.parametrize("timeline", [SLICED, Timeline(("key",), "at")])
+@pytest.mark.parametrize("any_day", [True, False])
+def test_as_of_joins_equal_a_search_through_all_facts(spark, timeline, any_day):
+    random, join = Random(0), timeline.join_greatest if any_day else timeline.join_latest_earlier_day
 
     def events(keys, days):
         return [(n, random.choice(keys), moment(0, random.randrange(90) / 20), day(random.choice(days))) for n in range(300)]
@@ -61,10 +73,9 @@ def test_as_of_joins_equal_a_search_through_all_facts(spark, join):
     facts, probes = events("ab", range(20, 90)), events("abc", range(100))
     columns = "id int, key string, at timestamp, date date"
     known = spark.createDataFrame(facts, columns).select("key", "at", F.struct("date", "id").alias("known"))
-    joined = join(spark.createDataFrame(probes, columns), known, ["key"], "at", "known")
+    joined = join(spark.createDataFrame(probes, columns), known, "known")
 
     def best(key, at, date):
-        any_day = join is join_greatest_as_of
         usable = [(d, n) for n, k, t, d in facts if k == key and t <= at and (any_day or d < date)]
         return max(usable)[1] if usable else None
 
