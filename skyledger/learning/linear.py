@@ -58,5 +58,5 @@ def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label:
         return LinearModel()
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     fitted = estimator.fit(rows.withColumns({"features": vector, "label": label.cast("double")}))
-    weights = {name: round(float(weight), WEIGHT_DECIMALS) for name, weight in zip(features, fitted.coefficients.toArray())}
+    weights = dict(zip(features, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
     return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), weights)

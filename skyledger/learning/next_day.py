@@ -85,7 +85,8 @@ def predict_wet_day(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
 def _on_day(offset: int, value: Column) -> Column:
     """The value on the calendar day after (1) or before (-1) the row's, null if that day has no row."""
     ordered = CITY_DAYS.ordered()
-    return F.when(F.datediff(F.lead("date", offset).over(ordered), "date") == offset, F.lead(value, offset).over(ordered))
+    is_adjacent = F.datediff(F.lead("date", offset).over(ordered), "date") == offset
+    return F.when(is_adjacent, F.lead(value, offset).over(ordered))
 
 
 def _next_date() -> Column:

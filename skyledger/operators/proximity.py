@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.ranking import top_per_group
 from skyledger.session import materialize
 
@@ -40,9 +41,9 @@ def nearest_within(
         donors = donors.withColumn("cell", geo.cell_of(F.col("site"), side))
         crowded = materialize(_crowded_cells(donors, max(capacity, count)), "crowded-cells")
         if crowded.isEmpty():
-            found.append(probes.join(donors, slot))
+            found.append(probes.join(never_broadcast(donors), slot))
             break
-        found.append(probes.join(donors.join(crowded, slot, "left_anti"), slot))
+        found.append(probes.join(never_broadcast(donors.join(crowded, slot, "left_anti")), slot))
         side /= 4
         probes = materialize(_descend(probes.join(crowded, slot), name, side), "probes")
         # No split separates donors at the very same site, but only the first few by name can win.
@@ -59,7 +60,9 @@ def nearest_within(
     return top_per_group(near, [name, "date"], ["distance_km", f"donor.{name}"], count)
 
 
-def with_cluster(rows: DataFrame, radius_km: float, day: Column | None = None, capacity: int = CELL_CAPACITY) -> DataFrame:
+def with_cluster(
+    rows: DataFrame, radius_km: float, day: Column | None = None, capacity: int = CELL_CAPACITY
+) -> DataFrame:
     """Add a `cluster` number shared by exactly the rows that a chain of links joins.
 
     Two rows are linked if their `latitude` and `longitude` are within the radius and their `day`
@@ -71,7 +74,8 @@ def with_cluster(rows: DataFrame, radius_km: float, day: Column | None = None, c
     place = {"_point": geo.surface_point("latitude", "longitude"), "_day": F.lit(0) if day is None else day}
     placed = materialize(rows.withColumns(place).withColumn("node", _node_id(side)), "placed")
     components = connected_components(_links(placed.select("node", *place).distinct(), reach, side, capacity))
-    return placed.join(components, "node", "left").select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
+    cluster = F.coalesce("component", "node")
+    return placed.join(components, "node", "left").select(*rows.columns, cluster.alias("cluster"))
 
 
 def _crowded_cells(donors: DataFrame, capacity: int) -> DataFrame:
@@ -158,7 +162,8 @@ def _adjacent_cells(cells: DataFrame, reach: float, side: float) -> DataFrame:
     )
     residents = cells.select("_day", geo.per_axis(lambda axis: F.shiftright(f"cell.{axis}", 2)), "node", "summary")
     meeting = ["day", "block"]
-    return visitors.toDF(*meeting, "a", "of_a").join(residents.toDF(*meeting, "b", "of_b"), meeting).where("a < b")
+    pairs = never_broadcast(visitors.toDF(*meeting, "a", "of_a")).join(residents.toDF(*meeting, "b", "of_b"), meeting)
+    return pairs.where("a < b")
 
 
 def _with_cells(rows: DataFrame, low: Column, high: Column, side: float, name: str) -> DataFrame:

@@ -54,7 +54,8 @@ class DailySeries:
         Spark aggregates a sliding frame anew for every row, but a growing one only once. Sums do not
         take this short cut, as one huge value would blur all later differences.
         """
-        until_end, until_start = (self._over_days(count, "UNBOUNDED PRECEDING", f"{n} PRECEDING") for n in (lag, lag + days))
+        until_end = self._over_days(count, "UNBOUNDED PRECEDING", f"{lag} PRECEDING")
+        until_start = self._over_days(count, "UNBOUNDED PRECEDING", f"{lag + days} PRECEDING")
         return until_end - until_start
 
     def day_number(self) -> Column:
@@ -67,18 +68,27 @@ class DailySeries:
             F.min(self.date).alias("first_date"), F.max(self.date).alias("last_date"), *aggregates
         )
 
-    def fill_gaps(self, rows: DataFrame, flag: str, carry: Sequence[str] = ()) -> DataFrame:
-        """Add a row for every absent day between a series' first and last date, marked by `flag`.
+    def fill_gaps(
+        self, rows: DataFrame, flag: str, carry: Sequence[str] = (), bounds: tuple[str, str] | None = None
+    ) -> DataFrame:
+        """Add a row, marked by `flag`, for every absent day of a series.
 
-        Added rows repeat the `carry` columns of the row before them and are null elsewhere. Each
-        row emits the days up to the next one, so there is no calendar to join and no length limit.
+        A series runs from its first to its last date, or between the two columns named in `bounds`,
+        which must enclose those. Added rows repeat the `carry` columns of an adjacent row and are null
+        elsewhere. Each row emits the days up to the next, so there is no join and no length limit.
         """
+        start, end = bounds or (self.date, self.date)
         kept = {*self.keys, self.date, *carry}
-        days_to_next = F.datediff(F.lead(self.date).over(self.ordered()), self.date)
+        is_first = F.lag(self.date).over(self.ordered()).isNull()
+        until = F.coalesce(F.date_sub(F.lead(self.date).over(self.ordered()), 1), end)
+        reach = {
+            "_from": F.when(is_first, F.datediff(start, self.date)).otherwise(0),
+            "_to": F.datediff(until, self.date),
+        }
         present = F.col("_offset") == 0
         return (
-            rows.withColumn("_days", F.coalesce(days_to_next, F.lit(1)))
-            .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
+            rows.withColumns(reach)
+            .withColumn("_offset", F.explode(F.sequence("_from", "_to")))
             .withColumns(
                 {
                     **{name: F.when(present, F.col(name)) for name in rows.columns if name not in kept},
@@ -86,7 +96,7 @@ class DailySeries:
                     flag: ~present,
                 }
             )
-            .drop("_days", "_offset")
+            .drop("_from", "_to", "_offset")
         )
 
     def gaps(self, rows: DataFrame) -> DataFrame:

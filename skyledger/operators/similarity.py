@@ -88,7 +88,8 @@ def _search_pass(points: DataFrame, total: int, count: int, settings: SearchSett
     filed = materialize(filed, "filed-vectors").withColumn("pivot", F.explode(F.slice("pivots", 1, settings.copies)))
     order = ["pivot", "pivots", F.xxhash64(F.lit(seed), "id")]
     search = partial(_search_blocks, count, settings.block_rows)
-    return filed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "vector").mapInArrow(search, _PAIRS)
+    ordered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.select("id", "vector").mapInArrow(search, _PAIRS)
 
 
 def _draw(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +136,9 @@ def _scan_for(
         yield _pairs(query_ids, queries, ids, vectors, _nearest(queries, vectors, count))
 
 
-def _add_nearest_pivots(pivots: np.ndarray, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_nearest_pivots(
+    pivots: np.ndarray, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_rows):
         nearest = _nearest(_unpack(block)[1], pivots, _SORT_PIVOTS)
         yield block.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int64())))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.timeline import Timeline
 
@@ -24,9 +25,8 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
     is_open = F.col("valid_to").isNull()
     open_versions = history.where(is_open)
     current = current.where(F.col(key).isNotNull())
-    # Spark judges a side by its compressed files, and would broadcast a whole table of days if those are small.
     judged = (
-        open_versions.join(current.select(key, state.alias("_current")).hint("merge"), key, "left")
+        open_versions.join(never_broadcast(current.select(key, state.alias("_current"))), key, "left")
         .withColumn("valid_to", F.when(F.col("_current") != state, moment))
         .drop("_current")
     )

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.ranges import covered_days
 from skyledger.operators.ranking import top_per_group
 from skyledger.plans.staging import CITY_DAYS
@@ -75,8 +76,7 @@ def serve_requests(
         _points_of_all_cities(requests.where(~names_cities), spans, limit)
     )
     value = F.coalesce(*[F.when(F.col("chart") == name, F.col(chart.metric)) for name, chart in CHARTS.items()])
-    # Both sides are far larger than the files that they derive from, so neither must be broadcast.
-    return metrics.join(points.hint("merge"), list(DAY_KEY)).select(
+    return metrics.join(never_broadcast(points), list(DAY_KEY)).select(
         "request_id", "chart", "date", "city", value.cast("double").alias("value")
     )
 
@@ -94,7 +94,8 @@ def _points_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -
         )
         .where(F.col("first_date") <= F.col("last_date"))
     )
-    cut = ranges.join(_dates_of_limit(ranges, limit), "request_id").withColumn("last_date", F.least("last_date", "full_on"))
+    limited = ranges.join(_dates_of_limit(ranges, limit), "request_id")
+    cut = limited.withColumn("last_date", F.least("last_date", "full_on"))
     points = covered_days(cut).select("request_id", "chart", *DAY_KEY)
     return top_per_group(points, ["request_id"], ["date", "city"], limit).drop("position")
 
@@ -148,4 +149,4 @@ def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) ->
     needed = city_days.join(days.select("date").distinct(), "date", "left_semi")
     slots = days.withColumn("position", F.explode(F.sequence(F.lit(1), "cities")))
     occupants = top_per_group(needed, ["date"], ["city"], limit)
-    return slots.join(occupants, ["date", "position"]).select("request_id", "chart", *DAY_KEY)
+    return slots.join(never_broadcast(occupants), ["date", "position"]).select("request_id", "chart", *DAY_KEY)

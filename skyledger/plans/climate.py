@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.samples import bind, sample_deviation, sample_mean, sigma_clip
 from skyledger.functions.values import round2
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.staging import CITY_DAYS
 
 DAYS_PER_YEAR = 365.25
@@ -86,7 +87,7 @@ def category_outlook(staged: DataFrame, codes: DataFrame, days_ahead: int = 7) -
     )
     chains = (
         staged.where(~F.col("is_forecast"))
-        .join(codes, "weather_code")
+        .join(broadcast_if_small(codes), "weather_code")
         .withColumn("next_category", F.when(follows, F.lead("category").over(tomorrow)))
         .groupBy("city", "category", "next_category")
         .agg(F.count("next_category").alias("moves"), F.max("date").alias("date"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, is_observed
 from skyledger.plans.staging import CITY_DAYS
@@ -53,7 +54,7 @@ def compare_pairs(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
         joined = joined.join(_for_side(copies, side), f"city_{side}")
         joined = joined.withColumn(f"copy_{side}", F.pmod(F.xxhash64("city_a", "city_b"), f"copies_{side}"))
     for side in SIDES:
-        joined = joined.join(_for_side(series, side).hint("merge"), [f"city_{side}", f"copy_{side}"], "left")
+        joined = joined.join(never_broadcast(_for_side(series, side)), [f"city_{side}", f"copy_{side}"], "left")
 
     a, b = F.col("a"), F.col("b")
     anomalies = (a["temp_anomaly_c"], b["temp_anomaly_c"])
@@ -74,7 +75,8 @@ def anomaly_profiles(metrics: DataFrame, days: int = MONTH_DAYS, min_values: int
     """Each city's observed anomalies over the `days` up to the newest observation anywhere, 0 where absent."""
     observed = metrics.where(is_observed())
     by_age = F.map_from_entries(F.collect_list(F.struct("age", "temp_anomaly_c")))
-    profile = F.transform(F.sequence(F.lit(days - 1), F.lit(0)), lambda age: F.coalesce(F.col("by_age")[age], F.lit(0.0)))
+    ages = F.sequence(F.lit(days - 1), F.lit(0))
+    profile = F.transform(ages, lambda age: F.coalesce(F.col("by_age")[age], F.lit(0.0)))
     return (
         observed.withColumn("age", F.datediff(observed.agg(F.max("date")).scalar(), "date"))
         .where((F.col("age") < days) & F.col("temp_anomaly_c").isNotNull())
@@ -94,7 +96,8 @@ def similar_cities(metrics: DataFrame, count: int = 5) -> DataFrame:
 def _packed_series(metrics: DataFrame) -> DataFrame:
     """One row per city with an element for each calendar day of its span, null unless the day is observed."""
     day = F.when(is_observed(), F.struct("temp_mean_c", "temp_anomaly_c", "is_wet_day"))
-    return CITY_DAYS.spans(metrics, F.sort_array(F.collect_list(F.struct("date", day.alias("day"))))["day"].alias("days"))
+    in_order = F.sort_array(F.collect_list(F.struct("date", day.alias("day"))))
+    return CITY_DAYS.spans(metrics, in_order["day"].alias("days"))
 
 
 def _for_side(rows: DataFrame, side: str) -> DataFrame:

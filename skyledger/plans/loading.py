@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ranges import join_ranges, replace_ranges
 from skyledger.operators.series import DailySeries
 from skyledger.plans.staging import finite_measures, latest_rows
@@ -52,7 +53,8 @@ def conform(batches: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
             "unknown_run": F.col("started_at").isNull(),
         }
     )
-    judged = batches.join(runs.select("run_id", "started_at"), "run_id", "left").withColumn("reason", reason)
+    starts = broadcast_if_small(runs.select("run_id", "started_at"))
+    judged = batches.join(starts, "run_id", "left").withColumn("reason", reason)
     accepted = to_raw_rows(judged.where(F.col("reason").isNull()), F.col("run_id"), F.col("started_at"))
     return accepted, judged.dropna(subset="reason").drop("started_at")
 
@@ -92,8 +94,7 @@ def screen_runs(ranges: DataFrame, runs: DataFrame) -> DataFrame:
 
 def committed_rows(batches: DataFrame, screened: DataFrame) -> DataFrame:
     """The raw rows of the screened runs that can commit."""
-    stamped = batches.join(screened.where(F.col("outcome") == COMMITTED).select("run_id", "started_at"), "run_id")
-    return to_raw_rows(stamped, F.col("run_id"), F.col("started_at"))
+    return to_raw_rows(_committed_records(batches, screened), F.col("run_id"), F.col("started_at"))
 
 
 def run_ranges(rows: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
     """
     committed = F.col("outcome") == COMMITTED
     stored = raw.select(*DAY_KEY).distinct()
-    inserted = batches.join(screened.where(committed).select("run_id", "turn"), "run_id").select(*DAY_KEY, "turn")
+    inserted = _committed_records(batches, screened).select(*DAY_KEY, "turn")
     rows = stored.withColumn("since", F.lit(0)).unionByName(inserted.withColumnRenamed("turn", "since"))
     ranges = DailySeries(("city", "turn")).spans(inserted)
     deleted = (
@@ -199,6 +200,10 @@ def _record_faults() -> dict[str, Column]:
     }
 
 
+def _committed_records(batches: DataFrame, screened: DataFrame) -> DataFrame:
+    return batches.join(broadcast_if_small(screened.where(F.col("outcome") == COMMITTED)), "run_id")
+
+
 def _load_order() -> Column:
     return F.struct("loaded_at", "load_run_id")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_label, weather_key
 from skyledger.functions.values import round2
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.staging import CITY_DAYS
 from skyledger.schemas import METRICS, PLACE
 
@@ -83,14 +84,11 @@ def reported_metrics(staged: DataFrame, min_values: int = MIN_MONTH_VALUES) -> D
 
 
 def with_weather_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the description and category of `weather_code`, null for a code that the lookup lacks.
-
-    There is no join hint: Spark broadcasts the lookup after checking its size.
-    """
+    """Add the description and category of `weather_code`, null for a code that the lookup lacks."""
     labels = codes.select(
         "weather_code", F.col("description").alias("weather_description"), F.col("category").alias("weather_category")
     )
-    return rows.join(labels, "weather_code", "left")
+    return rows.join(broadcast_if_small(labels), "weather_code", "left")
 
 
 def daily_metrics(staged: DataFrame, codes: DataFrame, min_values: int = MIN_MONTH_VALUES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import finite
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.runs import MAX_PAST_DAYS
 from skyledger.plans.staging import CITY_DAYS
 from skyledger.schemas import DAY_KEY, MEASURES
@@ -36,7 +37,7 @@ def unknown_codes(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """The weather codes that the lookup lacks, with the days, cities and dates on which they occur."""
     return (
         staged.dropna(subset="weather_code")
-        .join(codes, "weather_code", "left_anti")
+        .join(broadcast_if_small(codes), "weather_code", "left_anti")
         .groupBy("weather_code")
         .agg(
             F.count("*").alias("days"),

@@ -34,8 +34,9 @@ def dry_regions(metrics: DataFrame, min_dry_days: int = 7, radius_km: float = NE
     A region is named after its first city. Cities that are not dry never bridge two regions.
     """
     spell = F.col("dry_spell_length_days")
-    dry = with_last_observed_date(metrics).where((F.col("date") == F.col("last_observed_date")) & (spell >= min_dry_days))
-    members = with_cluster(dry.select("city", "latitude", "longitude", spell.alias("current_dry_spell_days")), radius_km)
+    latest = with_last_observed_date(metrics).where(F.col("date") == F.col("last_observed_date"))
+    dry = latest.where(spell >= min_dry_days).withColumn("current_dry_spell_days", spell)
+    members = with_cluster(dry.select("city", "latitude", "longitude", "current_dry_spell_days"), radius_km)
     regions = members.groupBy("cluster").agg(F.min("city").alias("region"), F.count("*").alias("region_cities"))
     return members.join(regions, "cluster").select("city", "region", "region_cities", "current_dry_spell_days")
 
@@ -43,7 +44,8 @@ def dry_regions(metrics: DataFrame, min_dry_days: int = 7, radius_km: float = NE
 def rain_systems(days: DataFrame, heavy_mm: float = 10.0, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """One row per system of observed heavy-rain days that neighbour each other in place and date."""
     heavy = days.where(~F.col("is_forecast") & (F.col("precipitation_mm") >= heavy_mm))
-    members = with_cluster(heavy.select(*DAY_KEY, "latitude", "longitude", "precipitation_mm"), radius_km, F.unix_date("date"))
+    placed = heavy.select(*DAY_KEY, "latitude", "longitude", "precipitation_mm")
+    members = with_cluster(placed, radius_km, day=F.unix_date("date"))
     return (
         members.groupBy("cluster")
         .agg(

@@ -47,7 +47,8 @@ def registry_problems(registry: DataFrame, min_cities: int = MIN_CITIES) -> Data
             "bad_longitude": _coordinate("longitude").isNull(),
         }
     )
-    of_entries = registry.join(repeated, "city", "left").select("entry_id", F.explode(problems).alias("problem"), "city")
+    counted = registry.join(repeated, "city", "left")
+    of_entries = counted.select("entry_id", F.explode(problems).alias("problem"), "city")
     of_list = registry.groupBy().count().where(F.col("count") < min_cities)
     return of_entries.unionByName(of_list.select(F.lit("too_few_cities").alias("problem")), allowMissingColumns=True)
 

@@ -18,7 +18,8 @@ WITH tested AS (
     FROM (SELECT relation, unnest(map_entries(cells)) AS cell FROM tested)
     GROUP BY ALL
 ), results AS (
-    SELECT relation, 'not_null_' || name AS test, sum(copies) FILTER (content IS NULL) AS found FROM counted GROUP BY ALL
+    SELECT relation, 'not_null_' || name AS test, sum(copies) FILTER (content IS NULL) AS found FROM counted
+    GROUP BY ALL
     UNION ALL
     SELECT relation, 'unique_' || name, count(content) FILTER (copies > 1) FROM counted
     WHERE name LIKE 'weather%' OR (relation = 'summary' AND name = 'city')

@@ -13,5 +13,6 @@ WITH finite AS (
 )
 SELECT
     concat(city, '|', date) AS weather_key, city, date, temp_max_c, temp_min_c, temp_mean_c, precipitation_mm,
-    is_forecast, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY city, date ORDER BY fetched_at) AS valid_to
+    is_forecast, fetched_at AS valid_from,
+    lead(fetched_at) OVER (PARTITION BY city, date ORDER BY fetched_at) AS valid_to
 FROM changes

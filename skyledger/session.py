@@ -5,11 +5,15 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -26,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, which `settings` override."""
@@ -66,9 +72,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, label)
     rows.write.parquet(folder)
+    _materialized.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made inside. Their DataFrames must not be used after."""
+    token = _materialized.set([])
+    try:
+        yield
+    finally:
+        folders = _materialized.get()
+        _materialized.reset(token)
+        for folder in folders:
+            Files(spark, folder).remove(folder)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so workers need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,4 +1,4 @@
-"""The few file-system calls that tables need, made through Hadoop so that any cluster store works."""
+"""The few file-system calls that the library needs, made through Hadoop so that any cluster store works."""
 
 from __future__ import annotations
 
@@ -24,6 +24,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path(folder)))
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all that is in it."""
+        self._store.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._store.open(self._path(path))

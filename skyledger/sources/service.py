@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.joins import never_broadcast
 from skyledger.operators.ranking import top_per_group
 from skyledger.schemas import FLAG, HTTP_OK, INSTANT, INT, LONG, TEXT, VARIABLES, schema
 from skyledger.session import ship_with_tasks
@@ -99,8 +100,7 @@ def with_logged_replies(requests: DataFrame, log: DataFrame, policy: CallPolicy
         .groupBy("run_id", "city")
         .agg(F.collect_list(F.struct("attempt", "response_id", "status", "body")).alias(_LOGGED))
     )
-    # Bodies compress well, so their files look much smaller than a broadcast of them would be.
-    return requests.join(replies.hint("merge"), ["run_id", "city"], "left")
+    return requests.join(never_broadcast(replies), ["run_id", "city"], "left")
 
 
 def call_service(requests: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:

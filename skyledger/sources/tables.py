@@ -26,10 +26,14 @@ UNPARTITIONED = "all"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are spread over folders named `<name>=<label>`. Labels are few, plain and never null."""
+    """How rows are spread over folders named `<name>=<label>`. Labels are few, plain and never null.
+
+    A write shuffles its rows by label, unless they are known to come `grouped` into tasks by it.
+    """
 
     name: str
     label: Callable[[], Column]
+    grouped: bool = False
 
 
 @dataclass(frozen=True)
@@ -145,8 +149,9 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         if self.partitioning:
             name = self.partitioning.name
+            rows = rows.withColumn(name, self.partitioning.label())
             # Rebalancing splits a large partition over many tasks and packs small ones together.
-            writer = rows.withColumn(name, self.partitioning.label()).hint("rebalance", name).write.partitionBy(name)
+            writer = (rows if self.partitioning.grouped else rows.hint("rebalance", name)).write.partitionBy(name)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{folder}")

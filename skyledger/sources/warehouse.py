@@ -20,8 +20,9 @@ CITY_BUCKETS = 32
 BY_MONTH = Partitioning("month", lambda: month_label("date"))
 # The history is matched on its key, so the key decides the partition.
 BY_KEY_MONTH = Partitioning("month", key_month)
-# A revised day can change all of its city's metrics, so those are replaced city by city.
-BY_CITY = Partitioning("bucket", lambda: F.pmod(F.xxhash64("city"), CITY_BUCKETS).cast("string"))
+# A revised day can change all of its city's metrics, so those are replaced city by city. Buckets use
+# the hash by which Spark has already shuffled the cities, which spares the write a shuffle of its own.
+BY_CITY = Partitioning("bucket", lambda: F.pmod(F.hash("city"), CITY_BUCKETS).cast("string"), grouped=True)
 
 
 @dataclass(frozen=True)

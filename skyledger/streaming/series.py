@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.ranges import covered_days, covered_months, replace_ranges
-from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, WEEK_DAYS, with_metrics
+from skyledger.operators.ranges import covered_months, replace_ranges
+from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
 from skyledger.plans.staging import CITY_DAYS, LOAD_PRECEDENCE, WET_DAY_MM, finite_measures, staged_columns
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, LONG, RAW, TEXT, schema
@@ -126,16 +126,8 @@ def _window_updater(
     def update(batch: DataFrame, _: int) -> None:
         _hold(held, batch)
         stale = materialize(_stale_ranges(batch, spans.read(), reach), "stale-ranges")
-        needed = stale.withColumns(
-            {"stale_from": F.col("first_date"), "first_date": F.greatest("series_first", F.date_sub("first_date", reach))}
-        )
-        known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
-        # Held days can outnumber any broadcast, however small their files look.
-        days = covered_days(needed).join(known.hint("merge"), list(DAY_KEY), "left")
-        metrics = with_metrics(days, MIN_MONTH_VALUES, day_number=F.datediff("date", "series_first") + 1)
-        current = metrics.withColumn("is_missing_day", F.col("is_forecast").isNull()).where("date >= stale_from")
         months = output.partitions_of(covered_months(stale))
-        rows = derive(current).select(*output.schema.names)
+        rows = derive(_recomputed_metrics(held, stale, reach)).select(*output.schema.names)
         output.replace(replace_ranges(output.read(months), stale, rows, ["city"]), months)
 
         # Committed last, so that a repeated batch still sees by how much it extends each series.
@@ -145,13 +137,24 @@ def _window_updater(
     return update
 
 
+def _recomputed_metrics(held: Table, stale: DataFrame, reach: int) -> DataFrame:
+    """The metrics of every calendar day in the stale ranges, from those days and the `reach` days before."""
+    bounds = ("first_date", "last_date")
+    context_from = F.greatest("series_first", F.date_sub("first_date", reach))
+    needed = stale.withColumns({"stale_from": F.col("first_date"), "first_date": context_from})
+    known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
+    context = known.join(needed, "city").where(F.col("date").between(*map(F.col, bounds)))
+    days = CITY_DAYS.fill_gaps(context, "is_missing_day", ["series_first", "stale_from"], bounds)
+    return with_metrics(days, day_number=F.datediff("date", "series_first") + 1).where("date >= stale_from")
+
+
 def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
     """Per city of the batch: its new series bounds, and the range of days whose metrics can have changed.
 
     Besides the windows around the arriving days, these are the days by which the calendar grows at
     either end, and the windows that were hidden while the series started later.
     """
-    earliest, latest, old_first, old_last = (F.col(name) for name in ("first_date", "last_date", "old_first", "old_last"))
+    earliest, latest, old_first, old_last = map(F.col, ("first_date", "last_date", "old_first", "old_last"))
     series_last = F.greatest(latest, old_last)
     changed_until = F.greatest(latest, F.when(earliest < old_first, old_first))
     return (
@@ -175,7 +178,8 @@ def _month_digests(staged: DataFrame) -> DataFrame:
 
     def tail(name: str, within: Column) -> Column:
         after_wet = F.col(name).isNull() | (day > F.col(name))
-        return F.struct(F.max(name).alias("wet_on"), F.count_if(~wet & within & after_wet).alias("dry_days")).alias(name)
+        dry_days = F.count_if(~wet & within & after_wet)
+        return F.struct(F.max(name).alias("wet_on"), dry_days.alias("dry_days")).alias(name)
 
     return (
         staged.withColumn("month", F.trunc("date", "month"))

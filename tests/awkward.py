@@ -163,7 +163,7 @@ def _body(random: Random) -> str | None:
     daily = content["daily"]
     for variable in VARIABLES:
         daily[variable] = [random.choice([None, 3, 12.5, 13.0, -2.5, 1e-7]) for _ in numbers]
-    content |= random.choice([{}, {"timezone": "UTC"}, {"timezone": "UTC"}, {"timezone": None}, {"timezone": LONG_NAME}])
+    content |= random.choice([{}, *[{"timezone": zone} for zone in ("UTC", "UTC", None, LONG_NAME)]])
     content |= random.choice([{}, *[{"utc_offset_seconds": offset} for offset in (-1, -90000, "-1", -1.5, None, [])]])
     if random.random() < 0.3:
         count, variable = len(numbers), random.choice(list(VARIABLES))

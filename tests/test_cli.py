@@ -10,7 +10,18 @@ import pytest
 from skyledger.cli import main
 from skyledger.queries.catalog import all_queries
 from skyledger.sources import service
-from tests.support import assert_same_rows, day, payload, raw_row, record, response, run_row, stated, values_of, write_inputs
+from tests.support import (
+    assert_same_rows,
+    day,
+    payload,
+    raw_row,
+    record,
+    response,
+    run_row,
+    stated,
+    values_of,
+    write_inputs,
+)
 
 
 @pytest.fixture

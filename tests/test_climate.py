@@ -54,7 +54,8 @@ def test_clipped_normals(spark, data_dir):
                 break
             kept, passes = inside, passes + 1
         spread = rounded(statistics.stdev(kept)) if len(kept) > 1 else None
-        expected.append((city, month, len(kept), len(values) - len(kept), passes, rounded(statistics.fmean(kept)), spread))
+        normal = rounded(statistics.fmean(kept))
+        expected.append((city, month, len(kept), len(values) - len(kept), passes, normal, spread))
     result = climate.clipped_temperature_normals(spark, data_dir)
     assert_same_rows(result, like(result, expected))
 

@@ -16,7 +16,12 @@ from skyledger.queries.catalog import all_queries
 from skyledger.sources.inputs import read_input
 from tests.support import write_inputs
 
-ROWS_WITHOUT_INPUT = {"check_city_registry": 1, "monthly_climate_rollup": 1, "quality_test_suite": 22, "refresh_models": 5}
+ROWS_WITHOUT_INPUT = {
+    "check_city_registry": 1,
+    "monthly_climate_rollup": 1,
+    "quality_test_suite": 22,
+    "refresh_models": 5,
+}
 # Joins without a key, Python called row by row, and sorting all rows in one task.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ranking import MAP_SIDE_LIMIT, top_per_group, with_rank
 from skyledger.operators.series import DailySeries
 from skyledger.operators.timeline import Timeline
@@ -20,6 +21,12 @@ from tests.support import assert_same_rows, day, groups_of, moment, values_of
 SLICED = Timeline(("key",), "at", tuple(int(moment(0, n / 4).timestamp() * 1e6) for n in range(400)))
 
 
+def test_a_lookup_is_marked_for_broadcast_only_up_to_the_limit(spark):
+    lookup = spark.range(100)
+    assert broadcast_if_small(lookup, max_rows=100) is not lookup
+    assert broadcast_if_small(lookup, max_rows=99) is lookup
+
+
 def test_top_rows_beyond_the_map_side_limit(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") >= 10)
     top = top_per_group(rows, ["hot"], [F.desc("id")], MAP_SIDE_LIMIT + 1)
@@ -46,7 +53,8 @@ def test_series_take_any_key_and_date_columns(spark):
 
 
 def test_only_a_hot_key_gets_its_time_cut_and_then_evenly_however_dense_it_is(spark):
-    rows = spark.range(90_000).selectExpr("id", "if(id < 30000, 0, id) AS key", "timestamp_micros(id + key * 99999) AS at")
+    keyed = spark.range(90_000).withColumn("key", F.expr("if(id < 30000, 0, id)"))
+    rows = keyed.withColumn("at", F.expr("timestamp_micros(id + key * 99999)"))
     assert Timeline.measure(rows, ["id"], "at").cuts == ()
     cuts = [cut for cut in Timeline.measure(rows, ["key"], "at").cuts if cut < 30_000]
     assert max(end - start for start, end in pairwise([0, *cuts, 30_000])) < 90_000 / 16
@@ -68,7 +76,9 @@ def test_as_of_joins_equal_a_search_through_all_facts(spark, timeline, any_day):
     random, join = Random(0), timeline.join_greatest if any_day else timeline.join_latest_earlier_day
 
     def events(keys, days):
-        return [(n, random.choice(keys), moment(0, random.randrange(90) / 20), day(random.choice(days))) for n in range(300)]
+        return [
+            (n, random.choice(keys), moment(0, random.randrange(90) / 20), day(random.choice(days))) for n in range(300)
+        ]
 
     facts, probes = events("ab", range(20, 90)), events("abc", range(100))
     columns = "id int, key string, at timestamp, date date"

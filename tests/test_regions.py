@@ -42,7 +42,8 @@ def nearest_three(target, dated_donors):
 def clusters(rows):
     """The rows, grouped by chains of links on the same or adjacent dates."""
     dated = by_date(row | {"index": index} for index, row in enumerate(rows))
-    pairs = (pair for n, today in dated.items() for pair in (*combinations(today, 2), *product(today, dated.get(n + 1, []))))
+    pairs = [pair for today in dated.values() for pair in combinations(today, 2)]
+    pairs += [pair for number, today in dated.items() for pair in product(today, dated.get(number + 1, []))]
     links = [(a["index"], b["index"]) for a, b in pairs if distance_km(a, b) <= 50]
     return [[rows[index] for index in group] for group in groups_of(range(len(rows)), links)]
 
@@ -59,7 +60,8 @@ def crowds():
     ]
     places += [(90, east) for east in range(-180, 180, 12)] + [(10, 0.1), (10, 0.2), (10, 0.3)] * 6
     return [
-        raw_row(f"P{index}", random.choice([1, 2, 4]), latitude=Decimal(f"{north:.6f}"), longitude=Decimal(f"{east:.6f}"))
+        raw_row(f"P{index}", random.choice([1, 2, 4]))
+        | {"latitude": Decimal(f"{north:.6f}"), "longitude": Decimal(f"{east:.6f}")}
         for index, (north, east) in enumerate(places)
     ]
 

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1.0], [1.0001]), ([1.0, None], [1.0, math.nan]), (["a", "a", "b"], ["a", "b", "b"]), ([1], [1, 1]), ([""], [None])],
+    [([1.0], [1.0001]), ([1.0, None], [1.0, math.nan]), (list("aab"), list("abb")), ([1], [1, 1]), ([""], [None])],
 )
 def test_different_rows_are_noticed(one, other):
     with pytest.raises(AssertionError):

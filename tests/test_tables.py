@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.schemas import RAW
-from skyledger.session import work_folder
+from skyledger.session import discarding_intermediates, materialize, work_folder
 from skyledger.sources.warehouse import Warehouse
 from tests.support import frame, raw_row, values_of
 
@@ -85,3 +86,12 @@ def test_work_folders_follow_the_setting_and_are_never_local_on_a_cluster():
     assert work_folder(configured, "x").startswith("hdfs:///shared/skyledger/app/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_only_the_intermediates_made_inside_a_scope_are_discarded(spark, table):
+    outside = materialize(table.read(), "outside")
+    with discarding_intermediates(spark):
+        inside = materialize(outside, "inside")
+        table.append(inside)
+    assert not Path(urlsplit(inside.inputFiles()[0]).path).parent.exists()
+    assert (outside.count(), table.read().count()) == (2, 4)
