@@ -22,7 +22,7 @@ from skyledger.plans import charts, runs
 from skyledger.plans.loading import COMMITTED
 from skyledger.plans.registry import valid_cities
 from skyledger.queries.catalog import all_queries
-from skyledger.session import build_session
+from skyledger.session import build_session, discarding_intermediates
 from skyledger.sources import service
 from skyledger.sources.codes import read_codes, standard_codes
 from skyledger.sources.inputs import stream_files

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_around_hot_keys
 from skyledger.sources.warehouse import Warehouse
 
 BIAS_MODEL = "forecast_bias_model"
@@ -29,4 +30,5 @@ def correct_forecasts(warehouse: Warehouse, forecasts: DataFrame) -> DataFrame:
     model = warehouse.read(BIAS_MODEL)
     overall = model.where(F.col("city").isNull()).first().bias_c
     corrected = F.col("forecast_temp_c") - F.coalesce("bias_c", F.lit(overall))
-    return forecasts.join(model, "city", "left").select(*forecasts.columns, corrected.alias("corrected_temp_c"))
+    with_bias = join_around_hot_keys(forecasts, model, ["city"], "left")
+    return with_bias.select(*forecasts.columns, corrected.alias("corrected_temp_c"))

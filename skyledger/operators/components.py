@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ordered = edges.select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
     edges = materialize(ordered, "edges")
     tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    parts = edges.repartitionByRange(tasks, "a", "b").mapInArrow(_merge_edges, "node long, component long")
+    merged_shares = edges.repartitionByRange(tasks, "a", "b").mapInArrow(_merge_edges, "node long, component long")
+    parts = materialize(merged_shares, "parts")
     if tasks == 1:
         return parts
 
-    parts = materialize(parts, "parts")
     least = parts.groupBy("node").agg(F.min("component").alias("b"))
     bridges = parts.join(least, "node").select(F.col("component").alias("a"), "b").where("a != b").distinct()
     merged = connected_components(bridges, edges_per_task).withColumnRenamed("node", "b")

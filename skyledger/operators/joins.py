@@ -1,11 +1,18 @@
-"""Choosing how a side of a join travels."""
+"""Choosing how the sides of a join travel: checked broadcasts, and a way around hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 100_000
+MIN_SHARES, MAX_SHARES = 32, 4096
+# A key with fewer rows is no burden to a task, whatever its share.
+MIN_HOT_ROWS = 1000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -19,3 +26,35 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a side that grows with the data, and is far larger than the compressed files by which Spark sizes it."""
     return rows.hint("merge")
+
+
+def fair_shares(spark: SparkSession) -> int:
+    """Into how many equal shares a table should fall for the session's tasks to be evenly loaded."""
+    return min(max(shuffle_partitions(spark), MIN_SHARES), MAX_SHARES)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each key with more than a fair share of the rows, from one sketch of the key columns."""
+    shares = fair_shares(rows.sparkSession)
+    sketch = F.expr(f"approx_top_k(key, {shares}, {16 * shares})")
+    total, frequent = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), sketch).first()
+    return [key for key, count in frequent if count > max(total / shares, MIN_HOT_ROWS)]
+
+
+def join_around_hot_keys(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str | Callable[..., DataFrame] = "inner"
+) -> DataFrame:
+    """Join rows of which a key may have any number to rows of which it has few.
+
+    The rows of hot keys stay where they are and get their partners by broadcast; there are at most
+    `MAX_SHARES` such keys. The rest are joined as usual. Spark's own skew handling does not apply when
+    a side is aggregated by the join key, as `few` often is. `how` is the name of an inner or left join,
+    or a function of both sides. The key columns must have the same types on both.
+    """
+    join = how if callable(how) else lambda left, right: left.join(right, list(keys), how)
+    hashes = hot_keys(many, keys)
+    if not hashes:
+        return join(many, few)
+    is_hot = F.xxhash64(*keys).isin(hashes)
+    hot = join(many.where(is_hot), F.broadcast(few.where(is_hot)))
+    return join(many.where(~is_hot), few.where(~is_hot)).unionByName(hot)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import join_around_hot_keys, never_broadcast
 from skyledger.operators.ranking import top_per_group
-from skyledger.session import materialize
+from skyledger.session import materialize, spread
 
 CELL_CAPACITY = 64
 # Boxes are only used to rule places out, and this margin keeps rounding from ruling out too much.
@@ -55,9 +55,9 @@ def nearest_within(
         reduce(DataFrame.unionByName, found)
         .where(geo.length(lambda axis: F.col("point")[axis] - F.col("site")[axis]) <= F.col("reach"))
         .select(name, "date", "donor", distance.alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
     )
-    return top_per_group(near, [name, "date"], ["distance_km", f"donor.{name}"], count)
+    nearest = top_per_group(near, [name, "date"], ["distance_km", f"donor.{name}"], count)
+    return nearest.where(F.col("distance_km") <= radius_km)
 
 
 def with_cluster(
@@ -75,7 +75,7 @@ def with_cluster(
     placed = materialize(rows.withColumns(place).withColumn("node", _node_id(side)), "placed")
     components = connected_components(_links(placed.select("node", *place).distinct(), reach, side, capacity))
     cluster = F.coalesce("component", "node")
-    return placed.join(components, "node", "left").select(*rows.columns, cluster.alias("cluster"))
+    return join_around_hot_keys(placed, components, ["node"], "left").select(*rows.columns, cluster.alias("cluster"))
 
 
 def _crowded_cells(donors: DataFrame, capacity: int) -> DataFrame:
@@ -90,7 +90,8 @@ def _descend(probes: DataFrame, name: str, side: float) -> DataFrame:
     point, low, high, reach = map(F.col, ("point", "low", "high", "reach"))
     far_corner = geo.length(lambda axis: F.greatest(point[axis] - low[axis], high[axis] - point[axis])) + MARGIN_KM
     narrowed = probes.withColumn("reach", F.min(F.least(reach, far_corner)).over(Window.partitionBy(name, "date")))
-    parts = _with_cells(narrowed.where(geo.gap_between(point, point, low, high) <= reach), low, high, side, "cell")
+    in_reach = spread(narrowed.where(geo.gap_between(point, point, low, high) <= reach))
+    parts = _with_cells(in_reach, low, high, side, "cell")
     return parts.where(geo.gap_between(point, point, *_cube(F.col("cell"), side)) <= reach).drop("low", "high")
 
 
@@ -127,7 +128,7 @@ def _links(points: DataFrame, reach: float, side: float, capacity: int) -> DataF
             return reduce(DataFrame.union, links)
         side /= 2
         open_nodes = undecided.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        points = materialize(points.join(open_nodes, "node", "left_semi"), "open-points")
+        points = materialize(join_around_hot_keys(points, open_nodes, ["node"], "left_semi"), "open-points")
         parent = geo.per_axis(lambda axis: F.shiftright(f"summary.cell.{axis}", 1))
         halves = _sampled_cells(points, side, capacity).select("node", parent, "summary")
         pairs = undecided.join(halves.toDF("a", "cell_a", "of_a"), ["a", "cell_a"])

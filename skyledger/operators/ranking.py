@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_around_hot_keys
+
 # Up to this limit Spark cuts every group inside the map tasks, before the shuffle.
 MAP_SIDE_LIMIT = 1000
 SALTS = 1024
@@ -63,7 +65,7 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     counts = rows.groupBy(value).agg(F.count("*").alias("_rows"))
     block = F.floor(F.asinh(value) * 16)
     ranks = with_total_before(counts, value, "_rows", block, name).select(value, (F.col(name) + 1).alias(name))
-    return rows.join(ranks, value, "left").select(*rows.columns, name)
+    return join_around_hot_keys(rows, ranks, [value], "left").select(*rows.columns, name)
 
 
 def _first_rows(

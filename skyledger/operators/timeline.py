@@ -15,11 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize, shuffle_partitions
-
-MIN_SLICES, MAX_SLICES = 32, 4096
-# A key with fewer rows is not worth slicing, whatever its share.
-MIN_HOT_ROWS = 1000
+from skyledger.operators.joins import fair_shares, hot_keys, join_around_hot_keys
+from skyledger.session import materialize
 
 
 @dataclass(frozen=True)
@@ -32,13 +29,11 @@ class Timeline:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Timeline:
-        """Sketch `rows` for their largest key, and cut at quantiles of time if it would overfill a slice."""
-        slices = min(max(shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
-        events = rows.select(F.xxhash64(*keys).alias("key"), F.unix_micros(time).alias("micros"))
-        total, largest = events.selectExpr("count(*)", "array_max(approx_top_k(key, 1).count)").first()
-        if (largest or 0) <= max(total / slices, MIN_HOT_ROWS):
+        """Cut at quantiles of time if `rows` has a hot key, and otherwise not at all."""
+        if not hot_keys(rows, keys):
             return cls(tuple(keys), time)
-        quantiles = events.approxQuantile("micros", [n / slices for n in range(1, slices)], 0.25 / slices)
+        slices, times = fair_shares(rows.sparkSession), rows.select(F.unix_micros(time).alias("micros"))
+        quantiles = times.approxQuantile("micros", [n / slices for n in range(1, slices)], 0.25 / slices)
         return cls(tuple(keys), time, tuple(sorted(set(map(int, quantiles)))))
 
     def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -79,7 +74,7 @@ class Timeline:
         if unsettled.isEmpty():
             return joined
         question = [*self.keys, "date", self.time]
-        relevant = facts.join(unsettled.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        relevant = join_around_hot_keys(facts, unsettled.select(*self.keys).distinct(), self.keys, "left_semi")
         answers = self._search_earlier_days(unsettled.select(*question).distinct(), relevant, value)
         return joined.where(~overtaken).unionByName(unsettled.join(answers, question, "left"))
 

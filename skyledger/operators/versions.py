@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import join_around_hot_keys, never_broadcast
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.timeline import Timeline
 
@@ -25,8 +25,9 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
     is_open = F.col("valid_to").isNull()
     open_versions = history.where(is_open)
     current = current.where(F.col(key).isNotNull())
+    current_states = never_broadcast(current.select(key, state.alias("_current")))
     judged = (
-        open_versions.join(never_broadcast(current.select(key, state.alias("_current"))), key, "left")
+        join_around_hot_keys(open_versions, current_states, [key], "left")
         .withColumn("valid_to", F.when(F.col("_current") != state, moment))
         .drop("_current")
     )
@@ -39,6 +40,16 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
     return history.where(~is_open).unionByName(judged).unionByName(opened)
 
 
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The keys that differ between two states, with the `compared` columns as structs `old` and `new`.
+
+    Each state holds a key once. The struct of a state that lacks the key is null.
+    """
+    before = old.select(*keys, F.struct(*compared).alias("old"))
+    after = new.select(*keys, F.struct(*compared).alias("new"))
+    return before.join(after, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
 def versions_from_readings(readings: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
     """Build a history from one reading per key and time: each change in `tracked` starts a version."""
     state, timeline = F.struct(*tracked), Timeline.measure(readings, keys, time)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import join_around_hot_keys, never_broadcast
 from skyledger.operators.ranges import covered_days
 from skyledger.operators.ranking import top_per_group
 from skyledger.plans.staging import CITY_DAYS
@@ -83,8 +83,7 @@ def serve_requests(
 
 def _points_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
     ranges = (
-        requests.withColumn("city", F.explode(F.array_distinct("cities")))
-        .join(spans, "city")
+        join_around_hot_keys(requests.withColumn("city", F.explode(F.array_distinct("cities"))), spans, ["city"])
         .select(
             "request_id",
             "chart",
@@ -146,7 +145,8 @@ def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) ->
         .select("*", F.posexplode(F.slice("calendar", 1, F.col("taken.days"))).alias("index", "day"))
         .select("request_id", "chart", "day.date", (F.col("day.count") - excess).cast("int").alias("cities"))
     )
-    needed = city_days.join(days.select("date").distinct(), "date", "left_semi")
+    # The calendar bounds the distinct dates, however many cities and requests there are.
+    needed = city_days.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
     slots = days.withColumn("position", F.explode(F.sequence(F.lit(1), "cities")))
     occupants = top_per_group(needed, ["date"], ["city"], limit)
     return slots.join(never_broadcast(occupants), ["date", "position"]).select("request_id", "chart", *DAY_KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import join_around_hot_keys, never_broadcast
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, is_observed
 from skyledger.plans.staging import CITY_DAYS
@@ -51,7 +51,7 @@ def compare_pairs(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     )
     joined = pairs
     for side in SIDES:
-        joined = joined.join(_for_side(copies, side), f"city_{side}")
+        joined = join_around_hot_keys(joined, _for_side(copies, side), [f"city_{side}"])
         joined = joined.withColumn(f"copy_{side}", F.pmod(F.xxhash64("city_a", "city_b"), f"copies_{side}"))
     for side in SIDES:
         joined = joined.join(never_broadcast(_for_side(series, side)), [f"city_{side}", f"copy_{side}"], "left")

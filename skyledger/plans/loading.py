@@ -6,13 +6,16 @@ its last batch date, so a stored day that the batch skips disappears.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
-from skyledger.operators.joins import broadcast_if_small
-from skyledger.operators.ranges import join_ranges, replace_ranges
+from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys
+from skyledger.operators.ranges import join_ranges
 from skyledger.operators.series import DailySeries
+from skyledger.operators.versions import differences
 from skyledger.plans.staging import finite_measures, latest_rows
 from skyledger.schemas import COORDINATE, DAY_KEY, MAX_NAME_LENGTH, MAX_RUN_ID_LENGTH, RAW, READINGS
 
@@ -106,7 +109,7 @@ def run_ranges(rows: DataFrame) -> DataFrame:
 def apply_runs(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """Load the stamped rows of many runs in one pass, with the same result as loading them one by one."""
     ranges = run_ranges(rows)
-    return replace_ranges(finite_measures(raw), ranges, _surviving(rows, ranges), ["city"])
+    return finite_measures(_filter_by_ranges(raw, ranges, "left_anti")).unionByName(_surviving(rows, ranges))
 
 
 def preview(raw: DataFrame, batches: DataFrame) -> DataFrame:
@@ -170,23 +173,17 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
 def pending_changes(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """The `changes` that loading stamped `rows` would make. Only stored rows in their ranges are shuffled."""
     ranges = run_ranges(rows)
-    return changes(latest_rows(join_ranges(raw, ranges, ["city"], "left_semi")), _surviving(rows, ranges))
+    return changes(latest_rows(_filter_by_ranges(raw, ranges, "left_semi")), _surviving(rows, ranges))
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The city-days inserted, deleted or updated between two states. A new stamp or position is no update."""
-    before, after = F.col("old"), F.col("new")
-    change = first_label({"insert": before.isNull(), "delete": after.isNull(), "update": before != after})
+    change = first_label({"insert": F.col("old").isNull(), "delete": F.col("new").isNull(), "update": F.lit(True)})
     shown = ("temp_mean_c", "precipitation_mm", "is_forecast")
-    return (
-        old.select(*DAY_KEY, F.struct(*READINGS).alias("old"))
-        .join(new.select(*DAY_KEY, F.struct(*READINGS).alias("new")), list(DAY_KEY), "full")
-        .select(
-            *DAY_KEY,
-            change.alias("change"),
-            *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in shown for side in ("old", "new")],
-        )
-        .dropna(subset="change")
+    return differences(old, new, DAY_KEY, READINGS).select(
+        *DAY_KEY,
+        change.alias("change"),
+        *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in shown for side in ("old", "new")],
     )
 
 
@@ -209,4 +206,9 @@ def _load_order() -> Column:
 
 
 def _surviving(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    return join_ranges(rows, ranges, ["city"], "left_anti", also=F.col("load_order") > _load_order())
+    return _filter_by_ranges(rows, ranges, "left_anti", also=F.col("load_order") > _load_order())
+
+
+def _filter_by_ranges(rows: DataFrame, ranges: DataFrame, how: str, also: Column | None = None) -> DataFrame:
+    """For rows that still hold their repeats, so that one city can have a large share of them."""
+    return join_around_hot_keys(rows, ranges, ["city"], partial(join_ranges, keys=["city"], how=how, also=also))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_around_hot_keys
 from skyledger.operators.proximity import nearest_within, with_cluster
 from skyledger.plans.summary import with_last_observed_date
 from skyledger.schemas import DAY_KEY
@@ -38,7 +39,8 @@ def dry_regions(metrics: DataFrame, min_dry_days: int = 7, radius_km: float = NE
     dry = latest.where(spell >= min_dry_days).withColumn("current_dry_spell_days", spell)
     members = with_cluster(dry.select("city", "latitude", "longitude", "current_dry_spell_days"), radius_km)
     regions = members.groupBy("cluster").agg(F.min("city").alias("region"), F.count("*").alias("region_cities"))
-    return members.join(regions, "cluster").select("city", "region", "region_cities", "current_dry_spell_days")
+    named = join_around_hot_keys(members, regions, ["cluster"])
+    return named.select("city", "region", "region_cities", "current_dry_spell_days")
 
 
 def rain_systems(days: DataFrame, heavy_mm: float = 10.0, radius_km: float = NEIGHBOUR_KM) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import all_labels
+from skyledger.operators.joins import join_around_hot_keys
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.plans.staging import LOAD_PRECEDENCE
 from skyledger.schemas import COORDINATE
@@ -47,7 +48,7 @@ def registry_problems(registry: DataFrame, min_cities: int = MIN_CITIES) -> Data
             "bad_longitude": _coordinate("longitude").isNull(),
         }
     )
-    counted = registry.join(repeated, "city", "left")
+    counted = join_around_hot_keys(registry, repeated, ["city"], "left")
     of_entries = counted.select("entry_id", F.explode(problems).alias("problem"), "city")
     of_list = registry.groupBy().count().where(F.col("count") < min_cities)
     return of_entries.unionByName(of_list.select(F.lit("too_few_cities").alias("problem")), allowMissingColumns=True)

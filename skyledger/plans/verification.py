@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_date
 from skyledger.functions.values import finite, round2
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import join_around_hot_keys, never_broadcast
 from skyledger.operators.ranking import with_rank
 from skyledger.operators.timeline import Timeline
 from skyledger.plans.staging import WET_DAY_MM
@@ -30,8 +30,7 @@ def forecast_pairs(history: DataFrame) -> DataFrame:
         )
     )
     return (
-        history.where("is_forecast")
-        .join(never_broadcast(observations), "weather_key")
+        join_around_hot_keys(history.where("is_forecast"), never_broadcast(observations), ["weather_key"])
         .where(F.col("valid_from") < F.col("observed_at"))
         .select(
             "weather_key",

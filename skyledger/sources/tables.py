@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Files
@@ -90,6 +89,9 @@ class Table:
         folders = (version or self.version()).folders
         labels = folders if partitions is None else sorted(folders.keys() & set(partitions))
         paths = [f"{self.path}/{folder}" for label in labels for folder in folders[label]]
+        if not paths:
+            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:

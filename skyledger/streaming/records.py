@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import SECONDS_PER_DAY, weather_key
 from skyledger.functions.values import finite
+from skyledger.operators.joins import join_around_hot_keys
 from skyledger.operators.versions import versions_from_readings
 from skyledger.plans.staging import filled_mean_temperature, finite_measures
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, INSTANT, TEXT, TRACKED, TRACKED_TYPES, schema
@@ -49,9 +50,10 @@ def follow_versions(stream: DataFrame, warehouse: Warehouse, every: str | None =
         arrived = finite_measures(batch).withColumn("temp_mean_c", filled_mean_temperature()).select(*_READINGS.names)
         months = upsert(readings, arrived, [*DAY_KEY, "fetched_at"], TRACKED)
         touched = batch.select(*DAY_KEY).distinct()
-        held = readings.read(months).join(touched, list(DAY_KEY), "left_semi")
+        held = join_around_hot_keys(readings.read(months), touched, DAY_KEY, "left_semi")
         rebuilt = versions_from_readings(held, DAY_KEY, "fetched_at", TRACKED).withColumn("weather_key", weather_key())
-        versions.replace(versions.read(months).join(touched, list(DAY_KEY), "left_anti").unionByName(rebuilt), months)
+        kept = join_around_hot_keys(versions.read(months), touched, DAY_KEY, "left_anti")
+        versions.replace(kept.unionByName(rebuilt), months)
 
     return start(stream, warehouse, "record_versions", update, every)
 

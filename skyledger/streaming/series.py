@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.values import first_label
 from skyledger.operators.ranges import covered_months, replace_ranges
+from skyledger.operators.versions import differences
 from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
 from skyledger.plans.staging import CITY_DAYS, LOAD_PRECEDENCE, WET_DAY_MM, finite_measures, staged_columns
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, LONG, RAW, TEXT, schema
 from skyledger.session import materialize
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, Version
 from skyledger.sources.warehouse import BY_CITY, BY_MONTH, Warehouse
-from skyledger.streaming.batches import start, upsert
+from skyledger.streaming.batches import append_once, start, upsert
 
 ALERT_SCORE = 3.0
 
@@ -56,8 +58,12 @@ def rolling_table(warehouse: Warehouse) -> Table:
 
 def follow_rolling_metrics(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `rolling_table` current: a day corrects the seven windows that contain it."""
-    update = _window_updater(warehouse, "rolling_metrics", rolling_table(warehouse), WEEK_DAYS - 1, lambda days: days)
-    return start(stream, warehouse, "rolling_metrics", update, every)
+    table = rolling_table(warehouse)
+
+    def publish(stale: DataFrame, metrics: DataFrame, _: int) -> None:
+        table.commit(_draft_ranges(table, stale, metrics))
+
+    return _follow_windows(stream, warehouse, "rolling_metrics", WEEK_DAYS - 1, publish, every)
 
 
 def alerts_table(warehouse: Warehouse) -> Table:
@@ -68,13 +74,21 @@ def alerts_table(warehouse: Warehouse) -> Table:
 def follow_anomaly_alerts(
     stream: DataFrame, warehouse: Warehouse, every: str | None = None, min_score: float = ALERT_SCORE
 ) -> StreamingQuery:
-    """Raise and update alerts in `alerts_table`, and withdraw those whose day or baseline is revised away."""
+    """Keep `alerts_table` current as days and baselines are revised.
+
+    Every change is also appended to `alert_events`, as 'raised', 'updated' or 'withdrawn'.
+    """
+    table = alerts_table(warehouse)
 
-    def alerts(days: DataFrame) -> DataFrame:
-        return days.withColumn("kind", anomaly_kind(min_score)).dropna(subset="kind")
+    def publish(stale: DataFrame, metrics: DataFrame, batch_id: int) -> None:
+        draft = _draft_ranges(table, stale, metrics.withColumn("kind", anomaly_kind(min_score)).dropna(subset="kind"))
+        months = draft.changed_since(table.version())
+        events = _alert_events(table.read(months), table.read(months, draft), batch_id)
+        # The events go first: once the alerts are committed, a repeated batch finds no difference.
+        append_once(warehouse.table("alert_events", events.schema), events, batch_id)
+        table.commit(draft)
 
-    update = _window_updater(warehouse, "anomaly_alerts", alerts_table(warehouse), MONTH_DAYS, alerts)
-    return start(stream, warehouse, "anomaly_alerts", update, every)
+    return _follow_windows(stream, warehouse, "anomaly_alerts", MONTH_DAYS, publish, every)
 
 
 def dry_spells_table(warehouse: Warehouse) -> Table:
@@ -114,27 +128,47 @@ def _hold(held: Table, batch: DataFrame) -> set[str]:
     return upsert(held, finite_measures(batch), DAY_KEY, LOAD_PRECEDENCE)
 
 
-def _window_updater(
-    warehouse: Warehouse, job: str, output: Table, reach: int, derive: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that rewrites `output` with `derive` of the metrics, wherever arriving rows can change them.
+def _follow_windows(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    reach: int,
+    publish: Callable[[DataFrame, DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """For each micro-batch, `publish` the date ranges that it makes stale, their new metrics and the batch id.
 
     `reach` is the number of later days whose windows contain a day.
     """
     held, spans = _held_days(warehouse, job), warehouse.table(f"{job}_spans", _SPANS)
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         _hold(held, batch)
         stale = materialize(_stale_ranges(batch, spans.read(), reach), "stale-ranges")
-        months = output.partitions_of(covered_months(stale))
-        rows = derive(_recomputed_metrics(held, stale, reach)).select(*output.schema.names)
-        output.replace(replace_ranges(output.read(months), stale, rows, ["city"]), months)
+        publish(stale, _recomputed_metrics(held, stale, reach), batch_id)
 
         # Committed last, so that a repeated batch still sees by how much it extends each series.
         extended = stale.select("city", "series_first", "series_last").toDF(*_SPANS.names)
         spans.replace(spans.read().join(stale, "city", "left_anti").unionByName(extended))
 
-    return update
+    return start(stream, warehouse, job, update, every)
+
+
+def _draft_ranges(table: Table, ranges: DataFrame, rows: DataFrame) -> Version:
+    """A draft in which `rows` replace the cities' date ranges."""
+    months = table.partitions_of(covered_months(ranges))
+    return table.draft(replace_ranges(table.read(months), ranges, rows.select(*table.schema.names), ["city"]), months)
+
+
+def _alert_events(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """The alerts that differ between two states. A withdrawn one shows its last values."""
+    before, after = F.col("old"), F.col("new")
+    event = first_label({"raised": before.isNull(), "withdrawn": after.isNull(), "updated": F.lit(True)})
+    return (
+        differences(old, new, DAY_KEY, [name for name in ALERTS.names if name not in DAY_KEY])
+        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "event": event, "alert": F.coalesce(after, before)})
+        .select("batch_id", "event", *DAY_KEY, "alert.*")
+    )
 
 
 def _recomputed_metrics(held: Table, stale: DataFrame, reach: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import broadcast_if_small, hot_keys, join_around_hot_keys
 from skyledger.operators.ranking import MAP_SIDE_LIMIT, top_per_group, with_rank
 from skyledger.operators.series import DailySeries
 from skyledger.operators.timeline import Timeline
@@ -27,6 +27,14 @@ def test_a_lookup_is_marked_for_broadcast_only_up_to_the_limit(spark):
     assert broadcast_if_small(lookup, max_rows=99) is lookup
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joining_around_hot_keys_changes_no_result(spark, how):
+    key = "CASE id % 6 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id END AS key"
+    many, few = spark.range(12_000).selectExpr("id", key), spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS x")
+    assert len(hot_keys(many, ["key"])) == 3
+    assert_same_rows(join_around_hot_keys(many, few, ["key"], how), many.join(few, "key", how))
+
+
 def test_top_rows_beyond_the_map_side_limit(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") >= 10)
     top = top_per_group(rows, ["hot"], [F.desc("id")], MAP_SIDE_LIMIT + 1)

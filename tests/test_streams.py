@@ -19,7 +19,7 @@ from tests.support import arrow_table, assert_same_rows, day, moment, raw_row, r
 JOBS = {
     "stream_stage_daily": ("weather_daily", series.follow_staged_days, None, 1),
     "stream_rolling_metrics": ("weather_daily", series.follow_rolling_metrics, "rolling_metrics", 3),
-    "stream_anomaly_alerts": ("weather_daily", series.follow_anomaly_alerts, "anomaly_alerts", 3),
+    "stream_anomaly_alerts": ("weather_daily", series.follow_anomaly_alerts, "anomaly_alerts", 4),
     "stream_current_dry_spell": ("weather_daily", series.follow_dry_spells, "dry_spells", 3),
     "stream_ingest_responses": ("api_responses", responses.follow_responses, "raw", 3),
     "stream_fetch_health": ("api_responses", responses.follow_fetch_health, "fetch_health", 1),
@@ -86,12 +86,16 @@ def test_days_far_outside_a_series_extend_its_calendar_and_reveal_hidden_windows
     assert values_of(table.read().where("temp_mean_ma_7d_c = 10"), "date") == [day(n) for n in range(1, 8)]
 
 
-def test_an_alert_is_withdrawn_when_the_far_end_of_its_baseline_is_revised(warehouse, deliver):
+def test_an_alert_follows_its_day_and_the_far_end_of_its_baseline(warehouse, deliver, stop_before_commit):
     calm = [raw_row("A", n, temp_mean_c=n % 2) for n in range(5, 35)]
     deliver(series.follow_anomaly_alerts, [*calm, raw_row("A", 35, temp_mean_c=9)])
     assert values_of(warehouse.read("anomaly_alerts"), "date", "kind") == [(day(35), "warm")]
+    with stop_before_commit(3):
+        deliver(series.follow_anomaly_alerts, [raw_row("A", 35, temp_mean_c=10, loaded_at=moment(39))])
     deliver(series.follow_anomaly_alerts, [raw_row("A", 5, temp_mean_c=60, loaded_at=moment(40))])
     assert warehouse.read("anomaly_alerts").isEmpty()
+    events = [(0, "raised", 8.5), (1, "updated", 9.5), (2, "withdrawn", 9.5)]
+    assert values_of(warehouse.read("alert_events"), "batch_id", "event", "temp_anomaly_c") == events
 
 
 def test_a_dry_spell_follows_revisions_of_earlier_months(warehouse, deliver):
