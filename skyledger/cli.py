@@ -21,7 +21,7 @@ from skyledger.jobs.daily import daily_run
 from skyledger.plans import charts, runs
 from skyledger.plans.loading import COMMITTED
 from skyledger.plans.registry import valid_cities
-from skyledger.queries.catalog import all_queries
+from skyledger.queries.catalog import Query, all_queries
 from skyledger.session import build_session, discarding_intermediates
 from skyledger.sources import service
 from skyledger.sources.codes import read_codes, standard_codes
@@ -111,7 +111,7 @@ def refresh_models(options: Options) -> int:
     codes, settings = _codes(warehouse, options), _settings(options)
     if options.set_aside_failing:
         return int(not refresh.refresh_passing(warehouse, codes, options.at, settings=settings).isEmpty())
-    return _exit_code([], refresh.refresh(warehouse, codes, options.at, settings=settings))
+    return _exit_code([], refresh.refresh(warehouse, codes, options.at, settings=settings).failed_tests)
 
 
 def update_metrics(options: Options) -> None:
@@ -159,13 +159,20 @@ def list_unused(options: Options) -> None:
 
 def run_query(options: Options) -> None:
     """Run a ready-made query over a folder of input tables."""
-    _deliver(all_queries()[options.name](_session(), options.data), options)
+    query = all_queries()[options.name]
+    defaults, arguments = _parameters(query), {}
+    for name, text in options.set:
+        if name not in defaults:
+            raise SystemExit(f"{options.name} has no parameter {name}, only {list(defaults)}.")
+        kind = type(defaults[name])
+        arguments[name] = {datetime: _instant, date: date.fromisoformat}.get(kind, kind)(text)
+    _deliver(query(_session(), options.data, **arguments), options)
 
 
 def list_queries(_: Options) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries with their parameters."""
     for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}: {inspect.getdoc(query)}", *[f"[{key} {value}]" for key, value in _parameters(query).items()])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -228,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("query", run_query, _output_options)
     add("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
     add("--data", required=True, help="folder of input tables")
+    add("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"), help="may be repeated")
     command("queries", list_queries)
     return parser
 
@@ -270,6 +278,12 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _parameters(query: Query) -> dict[str, date | float]:
+    """The defaults of a query's parameters that can be given as text."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, date | int | float)}
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -109,8 +109,8 @@ def follow_dry_spells(
     def update(batch: DataFrame, _: int) -> None:
         months = _hold(held, batch)
         fresh = _month_digests(staged_columns(held.read(months), wet_day_mm))
-        digests = warehouse.table("dry_spells_months", fresh.schema)
-        digests.replace(digests.read().where(~BY_MONTH.label().isin(list(months))).unionByName(fresh))
+        digests = warehouse.table("dry_spells_months", fresh.schema, BY_MONTH)
+        digests.replace(fresh, months)
 
         cities = materialize(batch.select("city").distinct(), "touched-cities")
         buckets = output.partitions_of(cities)

@@ -98,3 +98,11 @@ def test_queries_are_listed_with_their_purpose_and_run_by_name(spark, awkward_di
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "series_coverage", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated(awkward_dir, "series_coverage"))
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_dir, tmp_path):
+    gaps = ["query", "missing_day_ranges", "--data", awkward_dir, "--output", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="run_date"):
+        main([*gaps, "--set", "today", "2030-01-01"])
+    main([*gaps, "--set", "run_date", "2030-01-01"])
+    assert set(values_of(spark.read.parquet(str(tmp_path / "out")), "refetchable_days")) == {0}

@@ -11,7 +11,7 @@ import pytest
 from skyledger.functions.values import round2
 from skyledger.plans.metrics import calendar_metrics, reported_metrics
 from skyledger.plans.staging import latest_rows, stage
-from skyledger.plans.summary import city_summary
+from skyledger.plans.summary import city_summary, stored_city_summary
 from skyledger.queries.inputs import staged_days
 from skyledger.schemas import RAW
 from tests.support import assert_same_rows, day, frame, moment, raw_row, values_of
@@ -52,8 +52,9 @@ def test_windows_appear_when_the_series_is_as_long_as_they_are(ramp):
     assert {name: [rows[n - 1][name] for n in (6, 7, 30, 31, 34)] for name in expected} == expected
 
 
-def test_summary_separates_history_recent_days_latest_day_and_forecast(ramp):
-    summary = city_summary(ramp, built_at=moment(40))
+@pytest.mark.parametrize("summarize", [city_summary, stored_city_summary])
+def test_summary_separates_history_recent_days_latest_day_and_forecast(ramp, summarize):
+    summary = summarize(ramp, built_at=moment(40))
     history, recent = ("A", day(1), day(32), 32), (30, 17.5, 37.0, -2.0, 12.0, 6)
     latest, forecast = (29.0, 15.5, 2, 4), (3, 34.0, 40.0, 2.0, 4)
     assert values_of(summary, *summary.columns) == [(*history, *recent, *latest, *forecast, moment(40))]
