@@ -51,7 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     with nullcontext() if options.command is list_queries else discarding_intermediates(_session()):
-        return options.command(options) or 0
+        try:
+            return options.command(options) or 0
+        except (FileNotFoundError, refresh.DataQualityError) as error:
+            raise SystemExit(str(error)) from error
 
 
 def run_daily(options: Options) -> int:

@@ -1,10 +1,11 @@
-"""Choosing how the sides of a join travel: checked broadcasts, and a way around hot keys."""
+"""Choosing how the sides of a join travel: checked broadcasts, and ways around hot keys."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
@@ -58,3 +59,19 @@ def join_around_hot_keys(
     is_hot = F.xxhash64(*keys).isin(hashes)
     hot = join(many.where(is_hot), F.broadcast(few.where(is_hot)))
     return join(many.where(~is_hot), few.where(~is_hot)).unionByName(hot)
+
+
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column) -> DataFrame:
+    """An inner join in which the keys that `is_hot` marks may have many rows on both sides.
+
+    Such a key gets a square grid of tasks. Each left row goes to one line of it and each right row
+    to one column, so every pair meets exactly once.
+    """
+    width = F.when(is_hot, math.isqrt(fair_shares(left.sparkSession))).otherwise(1).cast("long")
+
+    def salted(rows: DataFrame, drawn: str, repeated: str) -> DataFrame:
+        placed = rows.withColumn(drawn, F.pmod(F.xxhash64(*rows.columns), width))
+        return placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), width - 1)))
+
+    grid = ["_line", "_column"]
+    return salted(left, *grid).join(salted(right, *reversed(grid)), [*keys, *grid]).drop(*grid)

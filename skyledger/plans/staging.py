@@ -30,6 +30,15 @@ def latest_rows(raw: DataFrame) -> DataFrame:
     return greatest_per_key(finite_measures(raw), DAY_KEY, LOAD_PRECEDENCE)
 
 
+def blank_readings_after(raw: DataFrame, last_needed: str) -> DataFrame:
+    """Set the readings after `last_needed` to null, so that Spark neither reads nor shuffles them.
+
+    They only decide between rows that agree up to there, so the needed ones are staged the same.
+    """
+    unneeded = READINGS[READINGS.index(last_needed) + 1 :]
+    return raw.withColumns({name: F.lit(None).cast(raw.schema[name].dataType) for name in unneeded})
+
+
 def filled_mean_temperature() -> Column:
     """The reported mean temperature, or else the midpoint of the day's maximum and minimum."""
     return F.coalesce("temp_mean_c", (F.col("temp_max_c") + F.col("temp_min_c")) / 2)

@@ -33,7 +33,8 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each city's final response in a run: failed call, broken JSON, bad lists or dates, or usable."""
-    return _judged(spark, data_dir).select("run_id", "city", "response_id", "status", "verdict", "excerpt")
+    judged = responses.judge(_deciding(spark, data_dir))
+    return judged.select("run_id", "city", "response_id", "status", "verdict", "excerpt")
 
 
 def check_response_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +44,19 @@ def check_response_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per run, city and date of the usable responses, with forecasts flagged by local time."""
-    return responses.flatten(responses.with_listed_position(_judged(spark, data_dir), listed_cities(spark, data_dir)))
+    located = responses.with_listed_position(_deciding(spark, data_dir), listed_cities(spark, data_dir))
+    return responses.flatten(responses.judge(located))
 
 
 def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the requested days arrived for each run and listed city, so short fetches can be redone."""
     requests = service_requests(runs_at(spark, data_dir, FETCHED), listed_cities(spark, data_dir))
-    return responses.coverage(requests, _judged(spark, data_dir))
+    return responses.coverage(requests, responses.judge(_deciding(spark, data_dir)))
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final responses that an ingest sets aside, each with its reason."""
-    deciding = responses.deciding_responses(read_input(spark, data_dir, "api_responses"))
-    return rejections(screen_responses(deciding, listed_cities(spark, data_dir)))
+    return rejections(screen_responses(_deciding(spark, data_dir), listed_cities(spark, data_dir)))
 
 
 def ingest_fetched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +67,5 @@ def ingest_fetched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.judge(responses.deciding_responses(read_input(spark, data_dir, "api_responses")))
+def _deciding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.deciding_responses(read_input(spark, data_dir, "api_responses"))

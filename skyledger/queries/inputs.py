@@ -10,7 +10,8 @@ from skyledger.jobs.load import repair
 from skyledger.plans.metrics import calendar_metrics, reported_metrics
 from skyledger.plans.registry import valid_cities
 from skyledger.plans.runs import waiting_runs
-from skyledger.plans.staging import stage
+from skyledger.plans.staging import blank_readings_after, stage
+from skyledger.schemas import READINGS
 from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
 
@@ -18,14 +19,14 @@ from skyledger.sources.warehouse import Warehouse
 SNAPSHOT_TIME = datetime(2026, 6, 30, 18, tzinfo=UTC)
 
 
-def staged_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging model of `weather_daily`."""
-    return stage(read_input(spark, data_dir, "weather_daily"))
+def staged_days(spark: SparkSession, data_dir: str, last_needed: str = READINGS[-1]) -> DataFrame:
+    """The staging model of `weather_daily`, with the readings up to `last_needed`."""
+    return stage(blank_readings_after(read_input(spark, data_dir, "weather_daily"), last_needed))
 
 
-def all_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlabelled daily metrics of every calendar day."""
-    return calendar_metrics(staged_days(spark, data_dir))
+def all_day_metrics(spark: SparkSession, data_dir: str, last_needed: str = READINGS[-1]) -> DataFrame:
+    """The unlabelled daily metrics of every calendar day, from the readings up to `last_needed`."""
+    return calendar_metrics(staged_days(spark, data_dir, last_needed))
 
 
 def reported_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

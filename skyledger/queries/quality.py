@@ -34,13 +34,13 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_temperature_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged days whose minimum temperature is above their maximum."""
-    failing = staged_days(spark, data_dir).where(quality.breaks_temperature_order())
+    failing = staged_days(spark, data_dir, last_needed="temp_min_c").where(quality.breaks_temperature_order())
     return failing.select("weather_key", *DAY_KEY, "temp_min_c", "temp_max_c")
 
 
 def check_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with negative precipitation, or with rolling totals that contradict each other."""
-    failing = all_day_metrics(spark, data_dir).where(quality.breaks_rainfall())
+    failing = all_day_metrics(spark, data_dir, last_needed="precipitation_mm").where(quality.breaks_rainfall())
     return failing.select("weather_key", *DAY_KEY, "precipitation_mm", "precip_rolling_7d_mm", "precip_rolling_30d_mm")
 
 

@@ -26,24 +26,25 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean temperature over 7 and 30 calendar days, with incomplete windows hidden."""
     averages = ("values_7d", "values_30d", "temp_mean_ma_7d_c", "temp_mean_ma_30d_c")
-    return all_day_metrics(spark, data_dir).select(*DAY_KEY, *averages)
+    return all_day_metrics(spark, data_dir, last_needed="temp_mean_c").select(*DAY_KEY, *averages)
 
 
 def temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperature against the 30 days before it, in degrees and in standard deviations."""
     anomaly = ("temp_baseline_30d_c", "temp_anomaly_c", "temp_anomaly_zscore")
-    return all_day_metrics(spark, data_dir).select(*DAY_KEY, *anomaly)
+    return all_day_metrics(spark, data_dir, last_needed="temp_mean_c").select(*DAY_KEY, *anomaly)
 
 
 def rolling_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's precipitation over 7 and 30 calendar days, and its recent wet days."""
     totals = ("precip_rolling_7d_mm", "precip_rolling_30d_mm", "wet_days_30d")
-    return all_day_metrics(spark, data_dir).select(*DAY_KEY, *totals)
+    return all_day_metrics(spark, data_dir, last_needed="precipitation_mm").select(*DAY_KEY, *totals)
 
 
 def dry_spell_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city and day, the dry days since the last wet one."""
-    return all_day_metrics(spark, data_dir).select(*DAY_KEY, "is_wet_day", "wet_day_group", "dry_spell_length_days")
+    spell = ("is_wet_day", "wet_day_group", "dry_spell_length_days")
+    return all_day_metrics(spark, data_dir, last_needed="precipitation_mm").select(*DAY_KEY, *spell)
 
 
 def rolling_window_stats(
@@ -60,7 +61,7 @@ def rolling_window_stats(
 
 def smoothed_temperature(spark: SparkSession, data_dir: str, span_days: int = WEEK_DAYS) -> DataFrame:
     """An exponentially weighted temperature level per city, as quick as a `span_days` mean, that outlasts gaps."""
-    days = calendar_days(staged_days(spark, data_dir)).select(*DAY_KEY, "temp_mean_c")
+    days = calendar_days(staged_days(spark, data_dir, last_needed="temp_mean_c")).select(*DAY_KEY, "temp_mean_c")
     return with_smoothed(days, CITY_DAYS, "temp_mean_c", 2 / (span_days + 1), "smoothed_c")
 
 

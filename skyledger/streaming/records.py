@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.dates import SECONDS_PER_DAY, weather_key
 from skyledger.functions.values import finite
-from skyledger.operators.joins import join_around_hot_keys
+from skyledger.operators.joins import hot_keys, join_around_hot_keys, join_salted
 from skyledger.operators.versions import versions_from_readings
 from skyledger.plans.staging import filled_mean_temperature, finite_measures
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, INSTANT, TEXT, TRACKED, TRACKED_TYPES, schema
@@ -74,15 +74,17 @@ def follow_forecast_errors(
         arrived = batch.where(finite("temp_mean_c").isNotNull()).select(*_TEMPERATURES.names)
         held = temperatures.read(temperatures.partitions_of(arrived))
         fresh = materialize(arrived.distinct().join(held, _TEMPERATURES.names, "left_anti"), "fresh-temperatures")
-        with_fresh_forecast = _match(fresh, held.unionByName(fresh), max_wait_days)
+        known = held.unionByName(fresh)
+        is_hot = F.xxhash64(*DAY_KEY).isin(hot_keys(known, DAY_KEY))
+        pairs = _match(fresh, known, max_wait_days, is_hot).unionByName(_match(held, fresh, max_wait_days, is_hot))
         # The pairs go first: once the rows are held, a repeated batch no longer finds them fresh.
-        append_once(errors, with_fresh_forecast.unionByName(_match(held, fresh, max_wait_days)), batch_id)
+        append_once(errors, pairs, batch_id)
         temperatures.append(fresh)
 
     return start(stream, warehouse, "forecast_errors", update, every)
 
 
-def _match(forecasts_in: DataFrame, observations_in: DataFrame, max_wait_days: int) -> DataFrame:
+def _match(forecasts_in: DataFrame, observations_in: DataFrame, max_wait_days: int, is_hot: Column) -> DataFrame:
     """Join on periods as long as the wait as well, so a forecast meets only its own period and the next."""
     max_wait = max_wait_days * SECONDS_PER_DAY * 1_000_000
     period = F.floor(F.unix_micros("fetched_at") / max_wait)
@@ -99,7 +101,7 @@ def _match(forecasts_in: DataFrame, observations_in: DataFrame, max_wait_days: i
         F.col("temp_mean_c").alias("observed_temp_c"),
     )
     return (
-        forecasts.join(observations, [*DAY_KEY, "period"])
+        join_salted(forecasts, observations, [*DAY_KEY, "period"], is_hot)
         .where((F.unix_micros("observed_at") - F.unix_micros("forecast_at")).between(1, max_wait))
         .withColumn("temp_error_c", F.col("forecast_temp_c") - F.col("observed_temp_c"))
     )

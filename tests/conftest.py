@@ -19,8 +19,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny plans, too briefly for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         # Far from UTC and off the hour, so that anything that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -106,3 +106,8 @@ def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_dir,
         main([*gaps, "--set", "today", "2030-01-01"])
     main([*gaps, "--set", "run_date", "2030-01-01"])
     assert set(values_of(spark.read.parquet(str(tmp_path / "out")), "refetchable_days")) == {0}
+
+
+def test_an_unknown_table_is_a_plain_message(call):
+    with pytest.raises(SystemExit, match="No table at"):
+        call("show", "nothing")

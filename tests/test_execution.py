@@ -59,10 +59,11 @@ def test_metrics_and_summary_take_two_shuffles_and_drop_repeats_before_the_first
         assert re.search(r"WindowGroupLimit .* Partial", map_side)
 
 
-def test_a_city_filter_reaches_the_scan_and_unused_windows_are_dropped(spark, sample_dir):
+def test_a_city_filter_reaches_the_scan_and_unused_windows_and_readings_are_dropped(spark, sample_dir):
     plan = plan_of(series.rolling_precipitation(spark, sample_dir).where("city = 'A'"))
     assert "EqualTo(city,A)" in plan
     assert "stddev" not in plan
+    assert "wind_speed" not in plan.split("FileScan")[1]
 
 
 def test_gaps_are_found_from_the_key_columns_alone(spark, sample_dir):
