@@ -28,7 +28,7 @@ from skyledger.sources.codes import read_codes, standard_codes
 from skyledger.sources.inputs import stream_files
 from skyledger.sources.registry import read_registry
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import records, responses, series
+from skyledger.streaming import days, records, responses, spells, windows
 
 Options = argparse.Namespace
 
@@ -36,10 +36,10 @@ Options = argparse.Namespace
 STREAMS = {
     "responses": (responses.follow_responses, schemas.RESPONSES),
     "fetch-health": (responses.follow_fetch_health, schemas.RESPONSES),
-    "staged-days": (series.follow_staged_days, schemas.RAW),
-    "rolling-metrics": (series.follow_rolling_metrics, schemas.RAW),
-    "anomaly-alerts": (series.follow_anomaly_alerts, schemas.RAW),
-    "dry-spells": (series.follow_dry_spells, schemas.RAW),
+    "staged-days": (days.follow_staged_days, schemas.RAW),
+    "rolling-metrics": (windows.follow_rolling_metrics, schemas.RAW),
+    "anomaly-alerts": (windows.follow_anomaly_alerts, schemas.RAW),
+    "dry-spells": (spells.follow_dry_spells, schemas.RAW),
     "versions": (records.follow_versions, schemas.BATCHES),
     "forecast-errors": (records.follow_forecast_errors, schemas.BATCHES),
 }
@@ -60,7 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run_daily(options: Options) -> int:
     """Fetch every city from the live service, ingest, rebuild and test the models, and snapshot."""
     warehouse = _warehouse(options)
-    registry, run, fetched = _fetch(warehouse, options)
+    registry = read_registry(warehouse.spark, options.cities)
+    if options.strict and ingest.report_entries(warehouse, registry):
+        raise refresh.DataQualityError("Nothing was fetched; the table rejected_entries says what to mend.")
+    run, fetched = _fetch(warehouse, valid_cities(registry), options)
     codes, settings = _codes(warehouse, options), _settings(options)
     result = daily_run(warehouse, registry, fetched, run, codes, options.at, options.strict, settings)
     return _exit_code(result.loads, result.failed_tests)
@@ -68,7 +71,8 @@ def run_daily(options: Options) -> int:
 
 def fetch_responses(options: Options) -> None:
     """Fetch every city from the live service into the table `responses`, without loading anything."""
-    _fetch(_warehouse(options), options)
+    warehouse = _warehouse(options)
+    _fetch(warehouse, ingest.read_cities(warehouse, options.cities), options)
 
 
 def ingest_responses(options: Options) -> int:
@@ -154,6 +158,13 @@ def show_table(options: Options) -> None:
     _deliver(_warehouse(options).read(options.table), options)
 
 
+def run_sql(options: Options) -> None:
+    """Run Spark SQL over the views weather_raw, _staging, _codes, _metrics, _summary and _history."""
+    warehouse = _warehouse(options)
+    refresh.publish_views(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def list_unused(options: Options) -> None:
     """List a table's folders that its latest versions do not read. Nothing is deleted."""
     for folder in _warehouse(options).open(options.table).unused_folders(options.keep_versions):
@@ -231,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("show", show_table, _warehouse_option, _output_options)
     add("table")
+    add = command("sql", run_sql, _warehouse_option, _output_options)
+    add("statement")
     add = command("unused-folders", list_unused, _warehouse_option)
     add("table")
     add("--keep-versions", type=int, default=2)
@@ -307,14 +320,13 @@ def _settings(options: Options) -> refresh.ModelSettings:
     return refresh.ModelSettings(options.wet_day_mm, options.min_values)
 
 
-def _fetch(warehouse: Warehouse, options: Options) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fetch one run, and return the city list, the run and its responses."""
-    registry = read_registry(warehouse.spark, options.cities)
+def _fetch(warehouse: Warehouse, cities: DataFrame, options: Options) -> tuple[DataFrame, DataFrame]:
+    """Fetch one run, and return the run and its responses."""
     run_id = options.run_id or f"daily-{options.at.astimezone(UTC):%Y-%m-%d}"
     row = (run_id, "manual" if options.run_id else "scheduled", options.at, options.past_days, options.forecast_days)
     run = warehouse.spark.createDataFrame([(*row, runs.FETCHED)], schemas.RUNS)
     live = service.HttpService(options.url)
-    return registry, run, ingest.fetch(warehouse, valid_cities(registry), run, live, tasks=options.tasks)
+    return run, ingest.fetch(warehouse, cities, run, live, tasks=options.tasks)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

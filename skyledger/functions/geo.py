@@ -1,4 +1,4 @@
-"""Distances on the globe, and boxes and grid cells in the space around it.
+"""Distances on the globe, and places as points in the space around it.
 
 A point is a struct of x, y and z in kilometres from the Earth's centre. In that space the date line
 and the poles are nothing special, and straight distances rank the same as great-circle ones.
@@ -50,13 +50,3 @@ def length(extent: Callable[[str], Column]) -> Column:
     """The length of a vector, given its extent along each axis."""
     x, y, z = map(extent, AXES)
     return F.sqrt(x * x + y * y + z * z)
-
-
-def gap_between(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
-    """The least distance between two boxes, each given by its lowest and highest corner."""
-    return length(lambda axis: F.greatest(low_a[axis] - high_b[axis], low_b[axis] - high_a[axis], F.lit(0.0)))
-
-
-def cell_of(point: Column, side: float) -> Column:
-    """The cell that holds a point, in a grid of cubes with the given side."""
-    return per_axis(lambda axis: F.floor(point[axis] / side))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.clusters import with_cluster
 from skyledger.operators.joins import join_around_hot_keys
-from skyledger.operators.proximity import nearest_within, with_cluster
+from skyledger.operators.nearest import nearest_within
 from skyledger.plans.summary import with_last_observed_date
 from skyledger.schemas import DAY_KEY
 from skyledger.session import materialize

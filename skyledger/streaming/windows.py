@@ -1,14 +1,14 @@
-"""Streams of raw rows: staged days, 7-day metrics, anomaly alerts and dry spells, corrected by late rows.
+"""Window metrics over a stream of raw rows: the 7-day figures, and alerts for extreme anomalies.
 
-Each job holds the winning row of every city and date by the rule of the staging model, so its
-result is the batch model's, whatever the order of arrival.
+A late or revised day changes only the windows that contain it, so each micro-batch recomputes one
+stretch of days per city and leaves the rest of the series alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +17,13 @@ from skyledger.operators.ranges import covered_months, replace_ranges
 from skyledger.operators.versions import differences
 from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
-from skyledger.plans.staging import CITY_DAYS, LOAD_PRECEDENCE, WET_DAY_MM, finite_measures, staged_columns
-from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, LONG, RAW, TEXT, schema
+from skyledger.plans.staging import CITY_DAYS, staged_columns
+from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, TEXT, schema
 from skyledger.session import materialize
 from skyledger.sources.tables import Table, Version
-from skyledger.sources.warehouse import BY_CITY, BY_MONTH, Warehouse
-from skyledger.streaming.batches import append_once, start, upsert
+from skyledger.sources.warehouse import BY_MONTH, Warehouse
+from skyledger.streaming.batches import append_once, start
+from skyledger.streaming.days import held_days, hold
 
 ALERT_SCORE = 3.0
 
@@ -36,21 +37,9 @@ ALERTS = schema(
     temp_anomaly_c=DOUBLE,
     temp_anomaly_zscore=DOUBLE,
 )
-DRY_SPELLS = schema(city=TEXT, last_observed_date=DATE, last_wet_date=DATE, current_dry_spell_days=LONG)
 _SPANS = schema(city=TEXT, first_date=DATE, last_date=DATE)
 
 
-def follow_staged_days(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert arriving rows into the table `latest_days`, which `read_staged_days` presents as staged rows."""
-    held = _held_days(warehouse, "latest")
-    return start(stream, warehouse, "latest_days", lambda batch, _: _hold(held, batch), every)
-
-
-def read_staged_days(warehouse: Warehouse, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
-    """The staging model of everything that `follow_staged_days` has seen. Reading it takes no shuffle."""
-    return staged_columns(_held_days(warehouse, "latest").read(), wet_day_mm)
-
-
 def rolling_table(warehouse: Warehouse) -> Table:
     """The 7-day mean temperature and precipitation total of every city and calendar day."""
     return warehouse.table("rolling_metrics", ROLLING, BY_MONTH)
@@ -91,43 +80,6 @@ def follow_anomaly_alerts(
     return _follow_windows(stream, warehouse, "anomaly_alerts", MONTH_DAYS, publish, every)
 
 
-def dry_spells_table(warehouse: Warehouse) -> Table:
-    """Each observed city's last observed day, last wet day and current dry spell."""
-    return warehouse.table("dry_spells", DRY_SPELLS, BY_CITY)
-
-
-def follow_dry_spells(
-    stream: DataFrame, warehouse: Warehouse, every: str | None = None, wet_day_mm: float = WET_DAY_MM
-) -> StreamingQuery:
-    """Keep `dry_spells_table` current for the cities that have new rows.
-
-    A spell has no greatest length, so a revision can reach back any distance. To spare reading every
-    day again, each city's month is kept as a one-row digest, and the digests are chained.
-    """
-    held, output = _held_days(warehouse, "dry_spells"), dry_spells_table(warehouse)
-
-    def update(batch: DataFrame, _: int) -> None:
-        months = _hold(held, batch)
-        fresh = _month_digests(staged_columns(held.read(months), wet_day_mm))
-        digests = warehouse.table("dry_spells_months", fresh.schema, BY_MONTH)
-        digests.replace(fresh, months)
-
-        cities = materialize(batch.select("city").distinct(), "touched-cities")
-        buckets = output.partitions_of(cities)
-        spells = _chain_digests(digests.read().join(cities, "city", "left_semi"))
-        output.replace(output.read(buckets).join(cities, "city", "left_anti").unionByName(spells), buckets)
-
-    return start(stream, warehouse, "dry_spells", update, every)
-
-
-def _held_days(warehouse: Warehouse, job: str) -> Table:
-    return warehouse.table(f"{job}_days", RAW, BY_MONTH)
-
-
-def _hold(held: Table, batch: DataFrame) -> set[str]:
-    return upsert(held, finite_measures(batch), DAY_KEY, LOAD_PRECEDENCE)
-
-
 def _follow_windows(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -140,10 +92,10 @@ def _follow_windows(
 
     `reach` is the number of later days whose windows contain a day.
     """
-    held, spans = _held_days(warehouse, job), warehouse.table(f"{job}_spans", _SPANS)
+    held, spans = held_days(warehouse, job), warehouse.table(f"{job}_spans", _SPANS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _hold(held, batch)
+        hold(held, batch)
         stale = materialize(_stale_ranges(batch, spans.read(), reach), "stale-ranges")
         publish(stale, _recomputed_metrics(held, stale, reach), batch_id)
 
@@ -154,34 +106,6 @@ def _follow_windows(
     return start(stream, warehouse, job, update, every)
 
 
-def _draft_ranges(table: Table, ranges: DataFrame, rows: DataFrame) -> Version:
-    """A draft in which `rows` replace the cities' date ranges."""
-    months = table.partitions_of(covered_months(ranges))
-    return table.draft(replace_ranges(table.read(months), ranges, rows.select(*table.schema.names), ["city"]), months)
-
-
-def _alert_events(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-    """The alerts that differ between two states. A withdrawn one shows its last values."""
-    before, after = F.col("old"), F.col("new")
-    event = first_label({"raised": before.isNull(), "withdrawn": after.isNull(), "updated": F.lit(True)})
-    return (
-        differences(old, new, DAY_KEY, [name for name in ALERTS.names if name not in DAY_KEY])
-        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "event": event, "alert": F.coalesce(after, before)})
-        .select("batch_id", "event", *DAY_KEY, "alert.*")
-    )
-
-
-def _recomputed_metrics(held: Table, stale: DataFrame, reach: int) -> DataFrame:
-    """The metrics of every calendar day in the stale ranges, from those days and the `reach` days before."""
-    bounds = ("first_date", "last_date")
-    context_from = F.greatest("series_first", F.date_sub("first_date", reach))
-    needed = stale.withColumns({"stale_from": F.col("first_date"), "first_date": context_from})
-    known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
-    context = known.join(needed, "city").where(F.col("date").between(*map(F.col, bounds)))
-    days = CITY_DAYS.fill_gaps(context, "is_missing_day", ["series_first", "stale_from"], bounds)
-    return with_metrics(days, day_number=F.datediff("date", "series_first") + 1).where("date >= stale_from")
-
-
 def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
     """Per city of the batch: its new series bounds, and the range of days whose metrics can have changed.
 
@@ -204,40 +128,29 @@ def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _month_digests(staged: DataFrame) -> DataFrame:
-    """Per city and month: the last wet day and the dry days after it, by its end and by its last observed day."""
-    month = Window.partitionBy("city", "month")
-    wet, day, observed_on = F.col("is_wet_day"), F.col("date"), F.col("observed_on")
-    horizons = {"by_end": F.lit(True), "by_observation": day <= observed_on}
+def _recomputed_metrics(held: Table, stale: DataFrame, reach: int) -> DataFrame:
+    """The metrics of every calendar day in the stale ranges, from those days and the `reach` days before."""
+    bounds = ("first_date", "last_date")
+    context_from = F.greatest("series_first", F.date_sub("first_date", reach))
+    needed = stale.withColumns({"stale_from": F.col("first_date"), "first_date": context_from})
+    known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
+    context = known.join(needed, "city").where(F.col("date").between(*map(F.col, bounds)))
+    days = CITY_DAYS.fill_gaps(context, "is_missing_day", ["series_first", "stale_from"], bounds)
+    return with_metrics(days, day_number=F.datediff("date", "series_first") + 1).where("date >= stale_from")
 
-    def tail(name: str, within: Column) -> Column:
-        after_wet = F.col(name).isNull() | (day > F.col(name))
-        dry_days = F.count_if(~wet & within & after_wet)
-        return F.struct(F.max(name).alias("wet_on"), dry_days.alias("dry_days")).alias(name)
 
-    return (
-        staged.withColumn("month", F.trunc("date", "month"))
-        .withColumn("observed_on", F.max(F.when(~F.col("is_forecast"), day)).over(month))
-        .withColumns({name: F.max(F.when(wet & within, day)).over(month) for name, within in horizons.items()})
-        .groupBy("city", "month", "observed_on")
-        .agg(
-            F.max((day == observed_on) & wet.isNotNull()).alias("observation_is_known"),
-            *[tail(name, within) for name, within in horizons.items()],
-        )
-        .withColumnRenamed("month", "date")
-    )
+def _draft_ranges(table: Table, ranges: DataFrame, rows: DataFrame) -> Version:
+    """A draft in which `rows` replace the cities' date ranges."""
+    months = table.partitions_of(covered_months(ranges))
+    return table.draft(replace_ranges(table.read(months), ranges, rows.select(*table.schema.names), ["city"]), months)
 
 
-def _chain_digests(digests: DataFrame) -> DataFrame:
-    """Add up the dry days from the month of each city's last wet day to that of its last observation."""
-    is_last_month = F.col("observed_on") == F.col("last_observed_date")
-    since_wet = F.col("last_wet_date").isNull() | (F.last_day("date") >= F.col("last_wet_date"))
-    dry_days = F.sum(F.when(since_wet, F.col("tail.dry_days")))
+def _alert_events(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """The alerts that differ between two states. A withdrawn one shows its last values."""
+    before, after = F.col("old"), F.col("new")
+    event = first_label({"raised": before.isNull(), "withdrawn": after.isNull(), "updated": F.lit(True)})
     return (
-        digests.withColumn("last_observed_date", F.max("observed_on").over(CITY_DAYS.whole()))
-        .where(F.col("date") <= F.col("last_observed_date"))
-        .withColumn("tail", F.when(is_last_month, F.col("by_observation")).otherwise(F.col("by_end")))
-        .withColumn("last_wet_date", F.max("tail.wet_on").over(CITY_DAYS.whole()))
-        .groupBy("city", "last_observed_date", "last_wet_date")
-        .agg(F.when(F.max(is_last_month & F.col("observation_is_known")), dry_days).alias("current_dry_spell_days"))
+        differences(old, new, DAY_KEY, [name for name in ALERTS.names if name not in DAY_KEY])
+        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "event": event, "alert": F.coalesce(after, before)})
+        .select("batch_id", "event", *DAY_KEY, "alert.*")
     )

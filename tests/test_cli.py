@@ -60,6 +60,13 @@ def test_a_daily_run_from_nothing_to_a_chart(spark, warehouse, call, cities, tmp
     assert values_of(spark.read.parquet(str(tmp_path / "chart")), "date", "city", "value") == [(day(2), "B", 63.0)]
 
 
+def test_a_strict_run_checks_the_city_list_before_any_call(warehouse, call, cities):
+    cities.write_text('[{"city": "Alone", "latitude": 0, "longitude": 0}]')
+    with pytest.raises(SystemExit, match="Nothing was fetched"):
+        call("run", "--cities", cities, "--strict", "--url", "https://weather.invalid")
+    assert not warehouse.responses.exists()
+
+
 def test_taking_over_a_table_with_repeated_keys(warehouse, call, cities, data, capsys):
     runs = ("--runs", data / "load_runs.parquet")
     load = ("load", "--records", data / "weather_batches.parquet", *runs)
@@ -72,6 +79,8 @@ def test_taking_over_a_table_with_repeated_keys(warehouse, call, cities, data, c
 
     call("show", "test_results", "--rows", 22)
     assert "city_coverage" in capsys.readouterr().out
+    call("sql", "SELECT count(*) || ' days' FROM weather_staging JOIN weather_metrics USING (weather_key)")
+    assert "4 days" in capsys.readouterr().out
     call("unused-folders", "raw")
     assert len(capsys.readouterr().out.splitlines()) == 3
 

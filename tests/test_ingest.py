@@ -95,7 +95,7 @@ def test_the_live_service_turns_failures_into_replies(error, reply):
     assert HttpService("https://weather.invalid", opener=opener)(REQUEST, 1) == reply
 
 
-def test_fetching_retries_logs_every_try_and_never_fetches_a_run_twice(spark, warehouse):
+def test_fetching_retries_logs_every_try_and_later_asks_only_for_what_is_missing(spark, warehouse):
     def service(request, attempt):
         first_success = {"quick": 1, "slow": 3, "down": 9}[request["city"]]
         return Reply(200, str(request["past_days"])) if attempt >= first_success else Reply(503, "busy")
@@ -104,9 +104,10 @@ def test_fetching_retries_logs_every_try_and_never_fetches_a_run_twice(spark, wa
     runs = [run_row("r1", 70, "fetched"), run_row("r2", 71, "fetched", past_days=3)]
     for known in (runs[:1], runs, runs):
         log = ingest.fetch(warehouse, cities, frame(spark, RUNS, known), service, CallPolicy(pause_seconds=0), tasks=2)
-    assert values_of(log.groupBy("city").count(), "city", "count") == [("down", 8), ("quick", 2), ("slow", 6)]
+    assert values_of(log.groupBy("city").count(), "city", "count") == [("down", 20), ("quick", 2), ("slow", 6)]
     assert values_of(log.where("city = 'quick'"), "run_id", "body") == [("r1", "90"), ("r2", "3")]
-    assert len(set(values_of(log, "response_id"))) == 16
+    assert len(set(values_of(log, "response_id"))) == 28
+    assert values_of(log.where("city = 'down' AND run_id = 'r2'"), "attempt") == list(range(1, 9))
 
 
 def test_fetching_pauses_between_tries_and_bounds_the_open_calls(spark, warehouse):

@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.proximity import nearest_within, with_cluster
+from skyledger.operators.clusters import with_cluster
+from skyledger.operators.nearest import nearest_within
 from skyledger.queries import climate
 from skyledger.schemas import RAW
 from tests.support import assert_same_rows, frame, groups_of, raw_row, stated, values_of

@@ -12,15 +12,15 @@ import pytest
 from skyledger.queries.inputs import listed_cities
 from skyledger.schemas import RAW, RESPONSES
 from skyledger.sources.inputs import INPUT_SCHEMAS, stream_files, stream_input
-from skyledger.streaming import records, responses, series
+from skyledger.streaming import days, records, responses, spells, windows
 from tests.support import arrow_table, assert_same_rows, day, moment, raw_row, response, stated, values_of
 
 # The statement of each job's result: its input, the job, its table, and its commits per micro-batch.
 JOBS = {
-    "stream_stage_daily": ("weather_daily", series.follow_staged_days, None, 1),
-    "stream_rolling_metrics": ("weather_daily", series.follow_rolling_metrics, "rolling_metrics", 3),
-    "stream_anomaly_alerts": ("weather_daily", series.follow_anomaly_alerts, "anomaly_alerts", 4),
-    "stream_current_dry_spell": ("weather_daily", series.follow_dry_spells, "dry_spells", 3),
+    "stream_stage_daily": ("weather_daily", days.follow_staged_days, None, 1),
+    "stream_rolling_metrics": ("weather_daily", windows.follow_rolling_metrics, "rolling_metrics", 3),
+    "stream_anomaly_alerts": ("weather_daily", windows.follow_anomaly_alerts, "anomaly_alerts", 4),
+    "stream_current_dry_spell": ("weather_daily", spells.follow_dry_spells, "dry_spells", 3),
     "stream_ingest_responses": ("api_responses", responses.follow_responses, "raw", 3),
     "stream_fetch_health": ("api_responses", responses.follow_fetch_health, "fetch_health", 1),
     "stream_version_history": ("weather_batches", records.follow_versions, "record_versions", 2),
@@ -62,7 +62,7 @@ def test_shuffled_repeated_files_and_a_crash(spark, warehouse, awkward_dir, inbo
     with stop_before_commit(2 * commits):
         run()
     run()
-    assert_same_rows(warehouse.read(table) if table else series.read_staged_days(warehouse), stated(awkward_dir, name))
+    assert_same_rows(warehouse.read(table) if table else days.read_staged_days(warehouse), stated(awkward_dir, name))
 
 
 def test_an_input_table_may_be_a_folder_of_files(spark, warehouse, awkward_dir, tmp_path):
@@ -74,13 +74,13 @@ def test_an_input_table_may_be_a_folder_of_files(spark, warehouse, awkward_dir,
 
 
 def test_days_far_outside_a_series_extend_its_calendar_and_reveal_hidden_windows(warehouse, deliver):
-    table = series.rolling_table(warehouse)
-    deliver(series.follow_rolling_metrics, [raw_row("A", 1, temp_mean_c=10)])
+    table = windows.rolling_table(warehouse)
+    deliver(windows.follow_rolling_metrics, [raw_row("A", 1, temp_mean_c=10)])
     assert values_of(table.read(), "temp_mean_ma_7d_c") == [None]
 
-    deliver(series.follow_rolling_metrics, [raw_row("A", -59)])
+    deliver(windows.follow_rolling_metrics, [raw_row("A", -59)])
     before = table.version()
-    deliver(series.follow_rolling_metrics, [raw_row("A", 40)])
+    deliver(windows.follow_rolling_metrics, [raw_row("A", 40)])
     assert table.version().changed_since(before) == {"2026-05", "2026-06"}
     assert values_of(table.read(), "date") == [day(n) for n in range(-59, 41)]
     assert values_of(table.read().where("temp_mean_ma_7d_c = 10"), "date") == [day(n) for n in range(1, 8)]
@@ -88,11 +88,11 @@ def test_days_far_outside_a_series_extend_its_calendar_and_reveal_hidden_windows
 
 def test_an_alert_follows_its_day_and_the_far_end_of_its_baseline(warehouse, deliver, stop_before_commit):
     calm = [raw_row("A", n, temp_mean_c=n % 2) for n in range(5, 35)]
-    deliver(series.follow_anomaly_alerts, [*calm, raw_row("A", 35, temp_mean_c=9)])
+    deliver(windows.follow_anomaly_alerts, [*calm, raw_row("A", 35, temp_mean_c=9)])
     assert values_of(warehouse.read("anomaly_alerts"), "date", "kind") == [(day(35), "warm")]
     with stop_before_commit(3):
-        deliver(series.follow_anomaly_alerts, [raw_row("A", 35, temp_mean_c=10, loaded_at=moment(39))])
-    deliver(series.follow_anomaly_alerts, [raw_row("A", 5, temp_mean_c=60, loaded_at=moment(40))])
+        deliver(windows.follow_anomaly_alerts, [raw_row("A", 35, temp_mean_c=10, loaded_at=moment(39))])
+    deliver(windows.follow_anomaly_alerts, [raw_row("A", 5, temp_mean_c=60, loaded_at=moment(40))])
     assert warehouse.read("anomaly_alerts").isEmpty()
     events = [(0, "raised", 8.5), (1, "updated", 9.5), (2, "withdrawn", 9.5)]
     assert values_of(warehouse.read("alert_events"), "batch_id", "event", "temp_anomaly_c") == events
@@ -102,12 +102,12 @@ def test_a_dry_spell_follows_revisions_of_earlier_months(warehouse, deliver):
     def state():
         return values_of(warehouse.read("dry_spells"), "city", "last_wet_date", "current_dry_spell_days")
 
-    days = [raw_row("A", n, precipitation_mm=5 if n in (1, 40, 72) else 0, is_forecast=n > 70) for n in range(1, 75)]
-    deliver(series.follow_dry_spells, [*days, raw_row("B", 1, precipitation_mm=0)])
+    rows = [raw_row("A", n, precipitation_mm=5 if n in (1, 40, 72) else 0, is_forecast=n > 70) for n in range(1, 75)]
+    deliver(spells.follow_dry_spells, [*rows, raw_row("B", 1, precipitation_mm=0)])
     assert state() == [("A", day(40), 30), ("B", None, 1)]
 
     revised = {"precipitation_mm": 0, "loaded_at": moment(80)}
-    deliver(series.follow_dry_spells, [raw_row("A", 40, **revised), raw_row("B", 1, is_forecast=True, **revised)])
+    deliver(spells.follow_dry_spells, [raw_row("A", 40, **revised), raw_row("B", 1, is_forecast=True, **revised)])
     assert state() == [("A", day(1), 69)]
 
 
