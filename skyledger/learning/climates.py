@@ -15,6 +15,8 @@ STARTS = 3
 MAX_ITERATIONS = 300
 # A feature that varies less than this between cities varies only by rounding error.
 CONSTANT_BELOW = 1e-9
+# A city with a feature this large would overflow the variance. It gets a cluster, but does not shape any.
+OVERFLOWS_FROM = 1e100
 
 
 def climate_features(staged: DataFrame, min_days: int = 30) -> DataFrame:
@@ -36,6 +38,7 @@ def climate_features(staged: DataFrame, min_days: int = 30) -> DataFrame:
 
 def train_climates(warehouse: Warehouse, features: DataFrame, clusters: int = 5) -> None:
     """Save the features' `means` and `scales`, and the scaled `centres` of the best of a few k-means starts."""
+    features = features.where(F.greatest(*map(F.abs, FEATURES)) < OVERFLOWS_FROM)
     means, deviations = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
     means = [mean or 0.0 for mean in means]
     scales = [1 / deviation if (deviation or 0.0) > CONSTANT_BELOW else 0.0 for deviation in deviations]

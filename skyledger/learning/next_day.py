@@ -18,6 +18,8 @@ TEMPERATURE_MODEL = "next_day_temperature_model"
 WET_DAY_MODEL = "wet_day_model"
 TEMPERATURE_FEATURES = ("to_month_mean", "to_week_mean", "to_day_before")
 WET_DAY_FEATURES = ("was_wet", "log_precipitation", "log_dry_spell", "wet_share_log_odds")
+# Temperatures this far apart are faulty readings, and a single one could dominate a least-squares fit.
+MAX_CHANGE_C = 50.0
 # A new city's share of wet days starts as if it had already seen these many of each kind.
 PRIOR_WET_DAYS, PRIOR_DRY_DAYS = 3, 7
 
@@ -42,7 +44,8 @@ def temperature_examples(metrics: DataFrame) -> DataFrame:
 def train_temperature(warehouse: Warehouse, examples: DataFrame) -> None:
     """Fit the change from one day's temperature to the next, and save the model."""
     change = F.col("actual_temp_c") - F.col("previous_temp_c")
-    fit_least_squares(examples, TEMPERATURE_FEATURES, change).save(warehouse, TEMPERATURE_MODEL)
+    plausible = examples.where(F.greatest(*map(F.abs, (change, *TEMPERATURE_FEATURES))) <= MAX_CHANGE_C)
+    fit_least_squares(plausible, TEMPERATURE_FEATURES, change).save(warehouse, TEMPERATURE_MODEL)
 
 
 def predict_temperature(warehouse: Warehouse, examples: DataFrame) -> DataFrame:

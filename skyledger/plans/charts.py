@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_around_hot_keys, never_broadcast
-from skyledger.operators.ranges import covered_days
+from skyledger.operators.ranges import covered_days, join_ranges
 from skyledger.operators.ranking import top_per_group
 from skyledger.plans.staging import CITY_DAYS
 from skyledger.schemas import DAY_KEY
@@ -93,14 +93,18 @@ def _points_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -
         )
         .where(F.col("first_date") <= F.col("last_date"))
     )
-    limited = ranges.join(_dates_of_limit(ranges, limit), "request_id")
-    cut = limited.withColumn("last_date", F.least("last_date", "full_on"))
-    points = covered_days(cut).select("request_id", "chart", *DAY_KEY)
-    return top_per_group(points, ["request_id"], ["date", "city"], limit).drop("position")
+    # On the date when a request fills up, the cities that come too late by name stop a day earlier.
+    full_on = F.col("full_on")
+    queue = F.count_if(full_on.between(F.col("first_date"), F.col("last_date")))
+    too_late = queue.over(Window.partitionBy("request_id").orderBy("city")) > F.col("places_left")
+    cut = ranges.join(_dates_of_limit(ranges, limit), "request_id").withColumn(
+        "last_date", F.least("last_date", F.date_sub(full_on, too_late.cast("int")))
+    )
+    return covered_days(cut).select("request_id", "chart", *DAY_KEY)
 
 
 def _dates_of_limit(ranges: DataFrame, limit: int) -> DataFrame:
-    """The date `full_on` which each request reaches its limit, null if it never does.
+    """The date `full_on` which each request reaches its limit, and the `places_left` that day; null if it never does.
 
     Between two dates on which ranges start or end, points accrue at the number of open ranges a day.
     """
@@ -108,7 +112,9 @@ def _dates_of_limit(ranges: DataFrame, limit: int) -> DataFrame:
     ends = F.struct((F.unix_date("last_date") + 1).alias("day"), F.lit(-1).alias("change"))
     so_far = Window.partitionBy("request_id").orderBy("day")
     day, open_ranges = F.col("day"), F.sum("change").over(so_far)
-    full_on = day + F.ceil(F.try_divide(limit - F.col("points_before"), "open_ranges")) - 1
+    before_last = limit - F.col("points_before") - 1
+    full_on = F.date_from_unix_date((day + F.floor(F.try_divide(before_last, "open_ranges"))).cast("int"))
+    places_left = F.try_mod(before_last, "open_ranges") + 1
     return (
         ranges.select("request_id", F.inline(F.array(starts, ends)))
         .groupBy("request_id", "day")
@@ -118,14 +124,15 @@ def _dates_of_limit(ranges: DataFrame, limit: int) -> DataFrame:
         )
         .where(F.col("points_before") < limit)
         .groupBy("request_id")
-        .agg(F.date_from_unix_date(F.max_by(full_on, "day").cast("int")).alias("full_on"))
+        .agg(F.max_by(full_on, "day").alias("full_on"), F.max_by(places_left, "day").alias("places_left"))
     )
 
 
 def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
     """Each request walks the number of cities per date, one entry a day, to find its (date, position) slots."""
-    city_days = covered_days(spans).select(*DAY_KEY)
-    calendar = city_days.groupBy("date").count().agg(F.sort_array(F.collect_list(F.struct("date", "count"))))
+    distinct_spans = spans.groupBy("first_date", "last_date").count()
+    cities_per_date = covered_days(distinct_spans).groupBy("date").agg(F.sum("count").alias("count"))
+    calendar = cities_per_date.agg(F.sort_array(F.collect_list(F.struct("date", "count"))))
 
     def in_range(day: Column) -> Column:
         start, end = F.col("start_date"), F.col("end_date")
@@ -146,7 +153,7 @@ def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) ->
         .select("request_id", "chart", "day.date", (F.col("day.count") - excess).cast("int").alias("cities"))
     )
     # The calendar bounds the distinct dates, however many cities and requests there are.
-    needed = city_days.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
+    needed = join_ranges(F.broadcast(days.select("date").distinct()), spans, keys=[]).select(*DAY_KEY)
     slots = days.withColumn("position", F.explode(F.sequence(F.lit(1), "cities")))
     occupants = top_per_group(needed, ["date"], ["city"], limit)
     return slots.join(never_broadcast(occupants), ["date", "position"]).select("request_id", "chart", *DAY_KEY)

@@ -109,7 +109,7 @@ def run_ranges(rows: DataFrame) -> DataFrame:
 def apply_runs(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """Load the stamped rows of many runs in one pass, with the same result as loading them one by one."""
     ranges = run_ranges(rows)
-    return finite_measures(_filter_by_ranges(raw, ranges, "left_anti")).unionByName(_surviving(rows, ranges))
+    return finite_measures(_join_city_ranges(raw, ranges, "left_anti")).unionByName(_surviving(rows, ranges))
 
 
 def preview(raw: DataFrame, batches: DataFrame) -> DataFrame:
@@ -146,12 +146,12 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
     The loads are not played through. A row is deleted by the first later run whose range covers it.
     """
     committed = F.col("outcome") == COMMITTED
-    stored = raw.select(*DAY_KEY).distinct()
+    stored = raw.select(*DAY_KEY)
     inserted = _committed_records(batches, screened).select(*DAY_KEY, "turn")
     rows = stored.withColumn("since", F.lit(0)).unionByName(inserted.withColumnRenamed("turn", "since"))
     ranges = DailySeries(("city", "turn")).spans(inserted)
     deleted = (
-        join_ranges(rows, ranges, ["city"], also=F.col("turn") > F.col("since"))
+        _join_city_ranges(rows, ranges, "inner", also=F.col("turn") > F.col("since"))
         .groupBy(*DAY_KEY, "since")
         .agg(F.min("turn").alias("turn"))
         .groupBy("turn")
@@ -163,7 +163,7 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
         .fillna(0, "deleted_rows")
         .withColumn("inserted_rows", F.when(committed, F.col("batch_rows")).otherwise(0))
         .withColumn("table_rows", growth)
-        .withColumn("table_rows", F.col("table_rows") + stored.groupBy().count().scalar())
+        .withColumn("table_rows", F.col("table_rows") + stored.distinct().groupBy().count().scalar())
         .select(
             "run_id", "outcome", "cities", "batch_rows", "forecast_rows", "deleted_rows", "inserted_rows", "table_rows"
         )
@@ -173,7 +173,7 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
 def pending_changes(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """The `changes` that loading stamped `rows` would make. Only stored rows in their ranges are shuffled."""
     ranges = run_ranges(rows)
-    return changes(latest_rows(_filter_by_ranges(raw, ranges, "left_semi")), _surviving(rows, ranges))
+    return changes(latest_rows(_join_city_ranges(raw, ranges, "left_semi")), _surviving(rows, ranges))
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -206,9 +206,9 @@ def _load_order() -> Column:
 
 
 def _surviving(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    return _filter_by_ranges(rows, ranges, "left_anti", also=F.col("load_order") > _load_order())
+    return _join_city_ranges(rows, ranges, "left_anti", also=F.col("load_order") > _load_order())
 
 
-def _filter_by_ranges(rows: DataFrame, ranges: DataFrame, how: str, also: Column | None = None) -> DataFrame:
+def _join_city_ranges(rows: DataFrame, ranges: DataFrame, how: str, also: Column | None = None) -> DataFrame:
     """For rows that still hold their repeats, so that one city can have a large share of them."""
     return join_around_hot_keys(rows, ranges, ["city"], partial(join_ranges, keys=["city"], how=how, also=also))

@@ -12,7 +12,7 @@ import pytest
 from skyledger.queries.inputs import listed_cities
 from skyledger.schemas import RAW, RESPONSES
 from skyledger.sources.inputs import INPUT_SCHEMAS, stream_files, stream_input
-from skyledger.streaming import days, records, responses, spells, windows
+from skyledger.streaming import batches, days, records, responses, spells, windows
 from tests.support import arrow_table, assert_same_rows, day, moment, raw_row, response, stated, values_of
 
 # The statement of each job's result: its input, the job, its table, and its commits per micro-batch.
@@ -65,6 +65,24 @@ def test_shuffled_repeated_files_and_a_crash(spark, warehouse, awkward_dir, inbo
     assert_same_rows(warehouse.read(table) if table else days.read_staged_days(warehouse), stated(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_rolling_metrics", "stream_anomaly_alerts", "stream_current_dry_spell"])
+def test_stretches_of_dates_in_any_order(warehouse, awkward_dir, deliver, name):
+    _, follow, table, _ = JOBS[name]
+    rows = pq.read_table(f"{awkward_dir}/weather_daily.parquet").to_pylist()
+    for first, last in ((12, 31), (50, 99), (-999, -15), (-14, 11), (32, 49)):
+        deliver(follow, [row for row in rows if day(first) <= row["date"] <= day(last)])
+    assert_same_rows(warehouse.read(table), stated(awkward_dir, name))
+
+
+def test_appends_are_made_once_and_do_not_pile_up_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FOLDERS", 3)
+    table = warehouse.table("log", spark.range(1).schema)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        batches.append_once(table, spark.range(batch_id, batch_id + 1), batch_id)
+    assert values_of(table.read(), "id") == [0, 1, 2, 3, 4]
+    assert [len(folders) for folders in table.version().folders.values()] == [2]
+
+
 def test_an_input_table_may_be_a_folder_of_files(spark, warehouse, awkward_dir, tmp_path):
     (tmp_path / "api_responses.parquet").mkdir()
     for name in ("a", "b"):
