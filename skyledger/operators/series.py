@@ -137,30 +137,6 @@ class DailySeries:
             .drop("_run")
         )
 
-    def rolling_stats(self, rows: DataFrame, settings: Sequence[tuple[str, int]]) -> DataFrame:
-        """Count, sum, mean, extremes and sample deviation per row and (measure, trailing days) setting.
-
-        All settings are computed in one pass and only then turned into rows.
-        """
-
-        def statistics(measure: str, days: int) -> Column:
-            return F.struct(
-                F.lit(measure).alias("measure"),
-                F.lit(days).alias("window_days"),
-                F.least(self.day_number(), F.lit(days)).cast("long").alias("calendar_days"),
-                self.rolling_count(f"count(`{measure}`)", days).alias("value_count"),
-                self.rolling(f"sum(`{measure}`)", days).alias("total"),
-                self.rolling(f"min(`{measure}`)", days).alias("minimum"),
-                self.rolling(f"max(`{measure}`)", days).alias("maximum"),
-                self.rolling(f"stddev_samp(`{measure}`)", days).alias("deviation"),
-            )
-
-        return (
-            rows.withColumn("_statistics", F.array(*[statistics(*setting) for setting in settings]))
-            .select(*self.keys, self.date, F.inline_outer("_statistics"))
-            .withColumn("mean", F.try_divide("total", "value_count"))
-        )
-
     def _over_days(self, aggregate: str, start: str, end: str) -> Column:
         keys = ", ".join(f"`{key}`" for key in self.keys)
         return F.expr(f"{aggregate} OVER (PARTITION BY {keys} ORDER BY `{self.date}` RANGE BETWEEN {start} AND {end})")

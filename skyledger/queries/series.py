@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.values import round2
+from skyledger.operators.rolling import rolling_stats
 from skyledger.operators.smoothing import with_smoothed
 from skyledger.plans import spells
 from skyledger.plans.metrics import WEEK_DAYS, calendar_days
@@ -51,12 +52,8 @@ def rolling_window_stats(
     spark: SparkSession, data_dir: str, settings: Sequence[tuple[str, int]] = ROLLING_SETTINGS
 ) -> DataFrame:
     """Count, sum, mean, extremes and deviation of any measures over any numbers of trailing days."""
-    figures = ("calendar_days", "value_count", "total", "mean", "minimum", "maximum", "deviation")
-    return (
-        CITY_DAYS.rolling_stats(calendar_days(staged_days(spark, data_dir)), settings)
-        .withColumns({name: round2(name) for name in ("total", "mean", "deviation")})
-        .select(*DAY_KEY, "measure", "window_days", *figures)
-    )
+    statistics = rolling_stats(calendar_days(staged_days(spark, data_dir)), CITY_DAYS, settings)
+    return statistics.withColumns({name: round2(name) for name in ("total", "mean", "deviation")})
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str, span_days: int = WEEK_DAYS) -> DataFrame:

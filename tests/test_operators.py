@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import broadcast_if_small, hot_keys, join_around_hot_keys
 from skyledger.operators.ranking import MAP_SIDE_LIMIT, top_per_group, with_rank
+from skyledger.operators.rolling import rolling_stats
 from skyledger.operators.series import DailySeries
 from skyledger.operators.timeline import Timeline
 from tests.support import assert_same_rows, day, groups_of, moment, values_of
@@ -53,13 +54,24 @@ def test_series_take_any_key_and_date_columns(spark):
     series = DailySeries(("river", "gauge id"), "read on")
     readings = [("Elbe", 1, day(1), 2.0), ("Elbe", 1, day(3), 4.0), ("Elbe", 1, day(4), 9.0), ("Elbe", 2, day(4), 1.0)]
     rows = spark.createDataFrame(readings, ["river", "gauge id", "read on", "level m"])
-    stats = series.rolling_stats(series.fill_gaps(rows, "absent"), [("level m", 3)])
+    stats = rolling_stats(series.fill_gaps(rows, "absent"), series, [("level m", 3)])
     expected = [(1, day(1), 1, 2.0), (1, day(2), 1, 2.0), (1, day(3), 2, 3.0), (1, day(4), 2, 6.5), (2, day(4), 1, 1.0)]
     assert values_of(stats, "gauge id", "read on", "value_count", "mean") == expected
     with pytest.raises(ValueError, match="days >= 1"):
         series.rolling("sum(x)", 0)
 
 
+@pytest.mark.parametrize("days", [1, 10, 11, 47, 365])
+def test_merged_blocks_equal_a_plain_sliding_window(spark, days):
+    value = "CASE WHEN id % 7 = 0 OR id BETWEEN 100 AND 160 THEN NULL WHEN id > 700 THEN 0.1 ELSE 1e4 + sin(id) END"
+    rows = spark.range(900).selectExpr("id < 800 AS key", "date_from_unix_date(int(id)) AS date", f"{value} AS x")
+    window = Window.partitionBy("key").orderBy("date").rowsBetween(1 - days, 0)
+    plain = {"value_count": F.count, "total": F.sum, "mean": F.avg, "minimum": F.min, "maximum": F.max}
+    expected = {name: function("x").over(window) for name, function in (plain | {"deviation": F.stddev}).items()}
+    stats = rolling_stats(rows, DailySeries(("key",)), [("x", days)])
+    assert_same_rows(stats.select("key", "date", *expected), rows.withColumns(expected).drop("x"))
+
+
 def test_only_a_hot_key_gets_its_time_cut_and_then_evenly_however_dense_it_is(spark):
     keyed = spark.range(90_000).withColumn("key", F.expr("if(id < 30000, 0, id)"))
     rows = keyed.withColumn("at", F.expr("timestamp_micros(id + key * 99999)"))
