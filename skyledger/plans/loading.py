@@ -18,6 +18,7 @@ from skyledger.operators.series import DailySeries
 from skyledger.operators.versions import differences
 from skyledger.plans.staging import finite_measures, latest_rows
 from skyledger.schemas import COORDINATE, DAY_KEY, MAX_NAME_LENGTH, MAX_RUN_ID_LENGTH, RAW, READINGS
+from skyledger.session import materialize
 
 COMMITTED = "committed"
 EMPTY = "empty"
@@ -79,7 +80,8 @@ def batch_ranges(batches: DataFrame) -> DataFrame:
 
 def screen_runs(ranges: DataFrame, runs: DataFrame) -> DataFrame:
     """Add each run's batch size, and the `outcome` that its `batch_ranges` let it have in a sound table."""
-    sums = ["batch_rows", "forecast_rows", "repeated_in_batch", *_record_faults()]
+    sizes = ["batch_rows", "forecast_rows"]
+    sums = [*sizes, "repeated_in_batch", *_record_faults()]
     totals = ranges.groupBy("run_id").agg(F.count("*").alias("cities"), *[F.sum(name).alias(name) for name in sums])
     refusal = first_label(
         {
@@ -91,7 +93,7 @@ def screen_runs(ranges: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         runs.join(totals, "run_id", "left")
         .fillna(0, ["cities", *sums])
-        .select(*runs.columns, F.coalesce(refusal, F.lit(COMMITTED)).alias("outcome"), "cities", *sums[:2])
+        .select(*runs.columns, F.coalesce(refusal, F.lit(COMMITTED)).alias("outcome"), "cities", *sizes)
     )
 
 
@@ -103,12 +105,11 @@ def committed_rows(batches: DataFrame, screened: DataFrame) -> DataFrame:
 def run_ranges(rows: DataFrame) -> DataFrame:
     """The date range of each city and run among stamped rows, with the run's `load_order`."""
     spans = DailySeries(("city", "loaded_at", "load_run_id")).spans(rows)
-    return spans.select("city", "first_date", "last_date", _load_order().alias("load_order"))
+    return materialize(spans.select("city", "first_date", "last_date", _load_order().alias("load_order")), "run-ranges")
 
 
-def apply_runs(raw: DataFrame, rows: DataFrame) -> DataFrame:
-    """Load the stamped rows of many runs in one pass, with the same result as loading them one by one."""
-    ranges = run_ranges(rows)
+def apply_runs(raw: DataFrame, rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Load the stamped rows of many runs, given their `run_ranges`, in one pass but as if one by one."""
     return finite_measures(_join_city_ranges(raw, ranges, "left_anti")).unionByName(_surviving(rows, ranges))
 
 
@@ -171,7 +172,7 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
 
 
 def pending_changes(raw: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `changes` that loading stamped `rows` would make. Only stored rows in their ranges are shuffled."""
+    """The `changes` that loading stamped `rows` would make. Only stored rows in their ranges are compared."""
     ranges = run_ranges(rows)
     return changes(latest_rows(_join_city_ranges(raw, ranges, "left_semi")), _surviving(rows, ranges))
 
@@ -206,9 +207,17 @@ def _load_order() -> Column:
 
 
 def _surviving(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    return _join_city_ranges(rows, ranges, "left_anti", also=F.col("load_order") > _load_order())
+    unreplaced = partial(join_ranges, keys=["city"], how="left_anti", also=F.col("load_order") > _load_order())
+    return join_around_hot_keys(rows, ranges, ["city"], unreplaced)
 
 
 def _join_city_ranges(rows: DataFrame, ranges: DataFrame, how: str, also: Column | None = None) -> DataFrame:
-    """For rows that still hold their repeats, so that one city can have a large share of them."""
-    return join_around_hot_keys(rows, ranges, ["city"], partial(join_ranges, keys=["city"], how=how, also=also))
+    """`join_ranges` for a whole raw table, in which one city can have a large share of the rows.
+
+    Ranges are recent, so most rows lie before all of them and are settled at the scan, without a shuffle.
+    """
+    first, last = ranges.agg(F.min("first_date"), F.max("last_date")).first()
+    in_reach = F.col("date").between(first, last) if first else F.lit(False)
+    join = partial(join_ranges, keys=["city"], how=how, also=also)
+    joined = join_around_hot_keys(rows.where(in_reach), ranges, ["city"], join)
+    return joined.unionByName(rows.where(~in_reach | F.isnull("date"))) if how == "left_anti" else joined

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from skyledger.plans.metrics import daily_metrics
 from skyledger.plans.summary import city_summary
-from skyledger.queries import inputs, quality, series
+from skyledger.queries import inputs, loads, quality, series
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.inputs import read_input
 from tests.support import write_inputs
@@ -26,9 +26,9 @@ ROWS_WITHOUT_INPUT = {
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode="simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -66,5 +66,10 @@ def test_a_city_filter_reaches_the_scan_and_unused_windows_and_readings_are_drop
     assert "wind_speed" not in plan.split("FileScan")[1]
 
 
+def test_the_change_feed_skips_stored_days_outside_all_ranges_at_the_scan(spark, sample_dir):
+    plan = plan_of(loads.load_change_feed(spark, sample_dir), mode="formatted")
+    assert "GreaterThanOrEqual(date," in plan
+
+
 def test_gaps_are_found_from_the_key_columns_alone(spark, sample_dir):
     assert "ReadSchema: struct<city:string,date:date>" in plan_of(quality.missing_day_ranges(spark, sample_dir))
