@@ -50,7 +50,7 @@ def train_climates(warehouse: Warehouse, features: DataFrame, clusters: int = 5)
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(STARTS)]
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
     model = {"means": F.lit(means), "scales": F.lit(scales), "centres": F.lit(sorted(centres))}
-    warehouse.publish(CLIMATE_MODEL, warehouse.spark.range(1, numPartitions=1).withColumns(model).drop("id"))
+    warehouse.publish_row(CLIMATE_MODEL, model)
 
 
 def assign_climates(warehouse: Warehouse, features: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ class LinearModel:
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Publish the model as a table of one row."""
-        columns = [F.lit(value).alias(term) for term, value in {"intercept": self.intercept, **self.weights}.items()]
-        warehouse.publish(name, warehouse.spark.range(1, numPartitions=1).select(*columns))
+        terms = {"intercept": self.intercept, **self.weights}
+        warehouse.publish_row(name, {term: F.lit(weight) for term, weight in terms.items()})
 
     def score(self) -> Column:
         """The weighted sum of a row's features."""

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.frequent import frequent_values
 from skyledger.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
@@ -35,11 +36,9 @@ def fair_shares(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each key with more than a fair share of the rows, from one sketch of the key columns."""
-    shares = fair_shares(rows.sparkSession)
-    sketch = F.expr(f"approx_top_k(key, {shares}, {16 * shares})")
-    total, frequent = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), sketch).first()
-    return [key for key, count in frequent if count > max(total / shares, MIN_HOT_ROWS)]
+    """The `xxhash64` of each key with a fair share of the rows or more, from one sketch of the key columns."""
+    frequent = frequent_values(rows, F.xxhash64(*keys), 1 / fair_shares(rows.sparkSession))
+    return [row.value for row in frequent.collect() if row.estimated_rows > MIN_HOT_ROWS]
 
 
 def join_around_hot_keys(

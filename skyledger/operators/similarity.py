@@ -57,7 +57,7 @@ def nearest_vectors(
     if count < 1:
         return best.withColumnRenamed("id", name)
 
-    truth = _true_reach(points, count, settings)
+    truth = _true_reach(points, total, count, settings)
     for number in range(1, settings.max_passes + 1):
         found = _search_pass(points, total, count, settings, seed=number)
         if number > 1:
@@ -72,9 +72,9 @@ def nearest_vectors(
     raise RuntimeError(f"{settings.max_passes} passes did not reach the recall; allow more, or larger blocks.")
 
 
-def _true_reach(points: DataFrame, count: int, settings: SearchSettings) -> dict[str, float]:
+def _true_reach(points: DataFrame, total: int, count: int, settings: SearchSettings) -> dict[str, float]:
     """For a sample of ids, the exact distance of the `count`-th nearest other vector."""
-    ids, vectors = _draw(points, settings.sample_rows, seed=0)
+    ids, vectors = _draw(points, total, settings.sample_rows, seed=0)
     # Each sampled vector also finds itself, at distance 0.
     scanned = points.mapInArrow(partial(_scan_for, ids, vectors, count + 1), _PAIRS)
     nearest = top_per_group(scanned, ["id"], ["distance"], count + 1)
@@ -82,7 +82,7 @@ def _true_reach(points: DataFrame, count: int, settings: SearchSettings) -> dict
 
 
 def _search_pass(points: DataFrame, total: int, count: int, settings: SearchSettings, seed: int) -> DataFrame:
-    _, pivots = _draw(points, min(total // settings.rows_per_pivot + 1, settings.max_pivots), seed)
+    _, pivots = _draw(points, total, min(total // settings.rows_per_pivot + 1, settings.max_pivots), seed)
     columns = "id string, vector array<double>, pivots array<bigint>"
     filed = points.mapInArrow(partial(_add_nearest_pivots, pivots, settings.block_rows), columns)
     filed = materialize(filed, "filed-vectors").withColumn("pivot", F.explode(F.slice("pivots", 1, settings.copies)))
@@ -92,9 +92,10 @@ def _search_pass(points: DataFrame, total: int, count: int, settings: SearchSett
     return ordered.select("id", "vector").mapInArrow(search, _PAIRS)
 
 
-def _draw(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A repeatable sample of at most `size` ids and their vectors."""
-    return _unpack(points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow())
+def _draw(points: DataFrame, total: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sample of at most `size` ids and their vectors. Thinning first keeps each task from sending `size` rows."""
+    ample = points.sample(min((2 * size + 100) / total, 1.0), seed=seed)
+    return _unpack(ample.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow())
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def publish_row(self, name: str, values: Mapping[str, Column]) -> None:
+        """Replace a table by one row of constants, such as the parameters of a model."""
+        self.publish(name, self.spark.range(1, numPartitions=1).withColumns(dict(values)).select(*values))
+
     def open(self, name: str) -> Table:
         """Any table that has been written, for reading."""
         return Table.open(self.spark, f"{self.root}/{name}")

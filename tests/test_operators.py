@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
+from skyledger.operators.frequent import frequent_values
 from skyledger.operators.joins import broadcast_if_small, hot_keys, join_around_hot_keys
 from skyledger.operators.ranking import MAP_SIDE_LIMIT, top_per_group, with_rank
 from skyledger.operators.rolling import rolling_stats
@@ -36,6 +37,13 @@ def test_joining_around_hot_keys_changes_no_result(spark, how):
     assert_same_rows(join_around_hot_keys(many, few, ["key"], how), many.join(few, "key", how))
 
 
+@pytest.mark.parametrize(("kept", "expected"), [(0, []), (3000, [(-1, 3000)]), (90_000, [(-1, 90_000)])])
+def test_frequent_values_merge_the_sketches_of_many_tasks_even_empty_ones(spark, kept, expected):
+    rows = spark.range(90_000, numPartitions=300).where(F.col("id") < kept)
+    frequent = frequent_values(rows, F.expr("if(id % 10 = 0, -1, id)"), min_share=0.05)
+    assert values_of(frequent, "value", "total_rows") == expected
+
+
 def test_top_rows_beyond_the_map_side_limit(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") >= 10)
     top = top_per_group(rows, ["hot"], [F.desc("id")], MAP_SIDE_LIMIT + 1)
