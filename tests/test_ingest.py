@@ -95,6 +95,16 @@ def test_the_live_service_turns_failures_into_replies(error, reply):
     assert HttpService("https://weather.invalid", opener=opener)(REQUEST, 1) == reply
 
 
+def test_the_live_service_is_called_from_the_executors(spark, warehouse):
+    def echo(url, timeout):
+        return addinfourl(io.BytesIO(url.encode()), {}, url, 200)
+
+    cities = valid_cities(frame(spark, REGISTRY, [entry(1, "A", "1e1", "-2.5")]))
+    service = HttpService("https://weather.invalid", opener=echo)
+    (url,) = values_of(ingest.fetch(warehouse, cities, frame(spark, RUNS, [run_row("r", 70)]), service), "body")
+    assert urlsplit(url).query.startswith("latitude=10.0&longitude=-2.5&timezone=auto&past_days=90&forecast_days=7&")
+
+
 def test_fetching_retries_logs_every_try_and_later_asks_only_for_what_is_missing(spark, warehouse):
     def service(request, attempt):
         first_success = {"quick": 1, "slow": 3, "down": 9}[request["city"]]

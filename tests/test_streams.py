@@ -83,6 +83,20 @@ def test_appends_are_made_once_and_do_not_pile_up_folders(spark, warehouse, monk
     assert [len(folders) for folders in table.version().folders.values()] == [2]
 
 
+def test_with_an_interval_a_job_waits_for_more_files(spark, warehouse, inbox, tmp_path):
+    query = days.follow_staged_days(stream_files(spark, str(inbox), RAW), warehouse, every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow_table(RAW, [raw_row("A", number)]), tmp_path / "arriving.parquet")
+            (tmp_path / "arriving.parquet").rename(inbox / f"{number}.parquet")
+            # The first wait can end on a listing that was made just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert days.read_staged_days(warehouse).count() == number
+    finally:
+        query.stop()
+
+
 def test_an_input_table_may_be_a_folder_of_files(spark, warehouse, awkward_dir, tmp_path):
     (tmp_path / "api_responses.parquet").mkdir()
     for name in ("a", "b"):
