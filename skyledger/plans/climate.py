@@ -76,6 +76,28 @@ def category_outlook(staged: DataFrame, codes: DataFrame, days_ahead: int = 7) -
     The chain is learnt from the city's consecutive observed days; a category never left stays as it is.
     It has one entry per pair of categories at most, so it is stepped within the city's row.
     """
+
+    def add_day(days: Column, _: Column) -> Column:
+        def chance_of(state: Column) -> Column:
+            arrivals = F.filter("moves", lambda move: move["target"] == state)
+            today = F.element_at(days, -1)
+            return F.aggregate(arrivals, F.lit(0.0), lambda total, move: total + today[move["origin"]] * move["chance"])
+
+        return F.concat(days, F.array(F.map_from_arrays("states", F.transform("states", chance_of))))
+
+    certain = F.map_from_arrays("states", F.transform("states", lambda state: (state == F.col("start")).cast("double")))
+    outlook = F.aggregate(F.sequence(F.lit(1), F.lit(days_ahead)), F.array(certain), add_day)
+    return (
+        _transition_chains(staged, codes)
+        .select("city", "from_date", F.posexplode(outlook).alias("days_ahead", "chances"))
+        .where(F.col("days_ahead") > 0)
+        .select("*", F.explode("chances").alias("weather_category", "probability"))
+        .select("city", "days_ahead", "weather_category", "from_date", "probability")
+    )
+
+
+def _transition_chains(staged: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per city: its `states`, the `moves` between them with their chances, and its `start` on `from_date`."""
     tomorrow = CITY_DAYS.ordered()
     follows = F.datediff(F.lead("date").over(tomorrow), "date") == 1
     departures = F.sum("moves").over(Window.partitionBy("city", "category"))
@@ -85,7 +107,7 @@ def category_outlook(staged: DataFrame, codes: DataFrame, days_ahead: int = 7) -
         F.coalesce("next_category", "category").alias("target"),
         F.when(stays, 1.0).otherwise(F.col("moves") / F.col("departures")).alias("chance"),
     )
-    chains = (
+    return (
         staged.where(~F.col("is_forecast"))
         .join(broadcast_if_small(codes), "weather_code")
         .withColumn("next_category", F.when(follows, F.lead("category").over(tomorrow)))
@@ -101,23 +123,6 @@ def category_outlook(staged: DataFrame, codes: DataFrame, days_ahead: int = 7) -
         )
     )
 
-    def add_day(days: Column, _: Column) -> Column:
-        def chance_of(state: Column) -> Column:
-            arrivals = F.filter("moves", lambda move: move["target"] == state)
-            today = F.element_at(days, -1)
-            return F.aggregate(arrivals, F.lit(0.0), lambda total, move: total + today[move["origin"]] * move["chance"])
-
-        return F.concat(days, F.array(F.map_from_arrays("states", F.transform("states", chance_of))))
-
-    certain = F.map_from_arrays("states", F.transform("states", lambda state: (state == F.col("start")).cast("double")))
-    outlook = F.aggregate(F.sequence(F.lit(1), F.lit(days_ahead)), F.array(certain), add_day)
-    return (
-        chains.select("city", "from_date", F.posexplode(outlook).alias("days_ahead", "chances"))
-        .where(F.col("days_ahead") > 0)
-        .select("*", F.explode("chances").alias("weather_category", "probability"))
-        .select("city", "days_ahead", "weather_category", "from_date", "probability")
-    )
-
 
 def _observed_temperatures(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("is_forecast") & F.col("temp_mean_c").isNotNull())
