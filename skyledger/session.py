@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import sys
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_WORK_VARIABLE = "SKYLEDGER_LOCAL_WORK_DIR"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,15 +58,14 @@ def spread(rows: DataFrame) -> DataFrame:
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    A local session may name the folder in the environment variable `SKYLEDGER_LOCAL_WORK_DIR` instead.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_WORK_VARIABLE)
     if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        root = context.getCheckpointDir()
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"{root.rstrip('/')}/skyledger/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
