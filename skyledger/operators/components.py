@@ -38,16 +38,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return least.join(merged, "b", "left").select("node", F.coalesce("component", "b").alias("component"))
 
 
-def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the greater root of every edge onto the lesser and flatten the trees, until no edge spans two."""
-    chunks = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.concatenate(chunks), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """The least node connected to each of 0 to `nodes` - 1, given an array with the two ends of each edge.
+
+    The greater root of every edge is hooked onto the lesser and the trees are flattened, until no edge spans two.
+    """
+    root = np.arange(nodes)
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if chunks:
+        nodes, ends = np.unique(np.concatenate(chunks), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[least_connected(ends.reshape(-1, 2), len(nodes))]})

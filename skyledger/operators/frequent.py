@@ -16,17 +16,26 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     """Each non-null `value` whose `estimated_rows` are at least `min_share` of the `total_rows`.
 
     Every map task builds a sketch. Those are merged in groups, so that no task receives them all, and
-    the groups' leading counts are added up.
+    the groups' leading counts are added up by value.
     """
     counters = math.ceil(1 / min_share) * COUNTERS_PER_VALUE
     leaders = F.expr(f"approx_top_k(value, {counters // 2}, {counters})")
-    return (
+    sketches = (
         rows.select(value.alias("value"), F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("rows"), leaders.alias("leaders"))
-        .agg(F.sum("rows").alias("total_rows"), F.flatten(F.collect_list("leaders")).alias("leaders"))
-        .select("total_rows", F.inline("leaders").alias("value", "rows"))
+    )
+    # The total travels as the count of the null value, so that both uses of `counts` share one pass over the rows.
+    total = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
+    entries = F.concat(F.filter("leaders", lambda leader: leader["item"].isNotNull()), F.array(total))
+    counts = (
+        sketches.select(F.inline(entries).alias("value", "rows"))
         .groupBy("value")
-        .agg(F.sum("rows").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
-        .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * min_share))
+        .agg(F.sum("rows").alias("estimated_rows"), F.bool_or(F.col("value").isNull()).alias("is_total"))
+    )
+    total_rows = counts.where("is_total").select("estimated_rows").scalar()
+    return (
+        counts.where(~F.col("is_total"))
+        .select("value", "estimated_rows", total_rows.alias("total_rows"))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )

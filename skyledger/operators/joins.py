@@ -46,8 +46,8 @@ def join_around_hot_keys(
 ) -> DataFrame:
     """Join rows of which a key may have any number to rows of which it has few.
 
-    The rows of hot keys stay where they are and get their partners by broadcast; there are at most
-    `MAX_SHARES` such keys. The rest are joined as usual. Spark's own skew handling does not apply when
+    The rows of hot keys stay where they are and get their partners by broadcast, once those are
+    counted. The rest are joined as usual. Spark's own skew handling does not apply when
     a side is aggregated by the join key, as `few` often is. `how` is the name of an inner or left join,
     or a function of both sides. The key columns must have the same types on both.
     """
@@ -56,7 +56,7 @@ def join_around_hot_keys(
     if not hashes:
         return join(many, few)
     is_hot = F.xxhash64(*keys).isin(hashes)
-    hot = join(many.where(is_hot), F.broadcast(few.where(is_hot)))
+    hot = join(many.where(is_hot), broadcast_if_small(few.where(is_hot)))
     return join(many.where(~is_hot), few.where(~is_hot)).unionByName(hot)
 
 

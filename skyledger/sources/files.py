@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._store.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full URI of `path`, by which a library other than Hadoop finds the same place."""
+        return self._store.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, none if it does not exist."""
         if not self.exists(folder):
