@@ -32,9 +32,9 @@ class SumIndex:
             for size in range(1, MAX_PARTNERS + 1):
                 self._ways[size, length:] += self._ways[size - 1, :-length]
 
-    def complete(self, length: int, gap: int) -> Counter[int] | None:
+    def complete(self, length: int, gap: int, max_partners: int) -> Counter[int] | None:
         """A piece of `length` with the fewest available partners that fill its gap exactly, if there are any."""
-        combinations = (self._fill(Counter([length]), gap, size) for size in range(MAX_PARTNERS + 1))
+        combinations = (self._fill(Counter([length]), gap, size) for size in range(max_partners + 1))
         return next(filter(None, combinations), None)
 
     def consume(self, copies: Counter[int]) -> int:
@@ -48,13 +48,14 @@ class SumIndex:
         return times
 
     def _fill(self, chosen: Counter[int], gap: int, size: int) -> Counter[int] | None:
-        """Add `size` lengths that sum to `gap`. Similar ones come first, which saves short pieces for tight gaps."""
+        """Add `size` lengths that sum to `gap`. Plentiful ones come first, which leaves later gaps a wide choice."""
         if not self._ways[size, gap]:
             return None
         if not size:
             return chosen
         lengths = np.flatnonzero((self.available[: gap + 1] > 0) & (self._ways[size - 1, gap::-1] > 0))
-        for length in lengths[np.argsort(abs(lengths * size - gap), kind="stable")].tolist():
+        supply = np.minimum(self.available[lengths], self.available[gap - lengths if size == 2 else lengths])
+        for length in lengths[np.argsort(-supply, kind="stable")].tolist():
             if self.available[length] > chosen[length]:
                 if filled := self._fill(chosen + Counter([length]), gap - length, size - 1):
                     return filled
@@ -62,13 +63,13 @@ class SumIndex:
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once: exact fills from the longest length down, then best fit for the rest."""
-    index = SumIndex(histogram, capacity)
-    exact = []
-    for length in sorted(histogram, reverse=True):
-        while index.available[length] and (copies := index.complete(length, capacity - length)):
-            exact.append(Pattern(copies, index.consume(copies)))
-    return [*exact, *best_fit({length: int(index.available[length]) for length in histogram}, capacity)]
+    """Patterns that use every piece once: exact fills from the longest length down, then best fit for the rest.
+
+    In a sparse histogram, pairs and triples can use up the short pieces that the rest would need. So a
+    plan is also made without triples and one without pairs, and that with the fewest sequences wins.
+    """
+    plans = (_plan(histogram, capacity, partners) for partners in range(MAX_PARTNERS, 0, -1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
@@ -86,3 +87,12 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
             if copies and filled < sequences:
                 insort(by_room, (room, copies, sequences - filled), key=room_of)
     return (Pattern(copies, sequences) for _, copies, sequences in by_room)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, max_partners: int) -> list[Pattern]:
+    index = SumIndex(histogram, capacity)
+    exact = []
+    for length in sorted(histogram, reverse=True):
+        while index.available[length] and (copies := index.complete(length, capacity - length, max_partners)):
+            exact.append(Pattern(copies, index.consume(copies)))
+    return [*exact, *best_fit({length: int(index.available[length]) for length in histogram}, capacity)]
