@@ -30,6 +30,10 @@ UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0x
 BYTE_SPELLING = [256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)]
 # An optional space and Latin or Cyrillic letters, in UTF-8: a word that the byte-level pattern does not split.
 PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8\xD0\xD1][\x80-\xBF])++")
+# The first bytes of those letters, which besides them only start × and ÷.
+IS_LETTER_LEAD = np.isin(np.arange(256), [*range(0xC3, 0xC9), 0xD0, 0xD1])
+# Punctuation that begins no contraction and is in no special token.
+IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-.:;=?@[]{}'))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -93,14 +97,17 @@ class WordEncoder(dict):
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern starts a match, and the matches before do not look past.
 
-    These are a space before a letter, a full stop or comma after one, and both sides of a lone line break.
+    These are a space before a letter or mark, a mark after a letter, and both sides of a lone line break.
     """
-    is_ascii_letter = (data | 0x20) - ord("a") < 26
-    starts_letter = is_ascii_letter | (data - 0xC3 <= 0xD1 - 0xC3)
+    is_ascii_letter, is_mark = (data | 0x20) - ord("a") < 26, IS_MARK[data]
+    starts_letter, ends_letter = is_ascii_letter.copy(), is_ascii_letter.copy()
+    is_wide_letter = IS_LETTER_LEAD[data[:-1]] & ((data[:-1] != 0xC3) | (data[1:] | 0x20 != 0xB7))
+    starts_letter[:-1] |= is_wide_letter
+    ends_letter[1:] |= is_wide_letter
     starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == ord(" ")) & starts_letter[1:]
-    starts[1:] |= is_ascii_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    lone_break = (data[:-2] - 0x21 < 0x7F - 0x21) & (data[1:-1] == ord("\n")) & starts_letter[2:]
+    starts[:-1] = (data[:-1] == ord(" ")) & (starts_letter | is_mark)[1:]
+    starts[1:] |= ends_letter[:-1] & is_mark[1:]
+    lone_break = (ends_letter | is_mark)[:-2] & (data[1:-1] == ord("\n")) & starts_letter[2:]
     starts[1:-1] |= lone_break
     starts[2:] |= lone_break
     return starts

@@ -18,7 +18,7 @@ from skyledger.llm.tokens import WordEncoder, token_pieces
 from skyledger.llm.vocabulary import read_vocabulary, vocabulary_path
 from tests.llm.corpora import documents, odd_rows, records, sample_rows, table_of
 
-FRAGMENTS = [*" \n\t\r.,'<aZé×ſѐ5😀 \u0085 ́\x1c\0", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'<#|aZé×÷ſѐ5😀 \u0085 ́\x1c\0", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 12))
 
 
