@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +51,6 @@ def row_key() -> list[Column]:
     ]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Spark would otherwise evaluate it for every element that a lambda visits."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indices(count: Column) -> Column:
     """The array 0 to `count` - 1, which is empty unless `count` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import NOT_SPACE, indices, let, or_empty, words
+from skyledger.functions.samples import bind
+from skyledger.llm.corpus import NOT_SPACE, indices, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…。！？]["'”»)]?[\x20\x09-\x0D]*\z"""
@@ -21,7 +22,7 @@ def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    counts = let(words(text), lambda in_words: let(lines, lambda in_lines: _counts(text, in_words, in_lines)))
+    counts = bind(words(text), lambda in_words: bind(lines, lambda in_lines: _counts(text, in_words, in_lines)))
     # As the output of a generator, the counts are not copied into every filter and projection that uses one.
     return docs.select(*carried, F.inline(F.array(counts)))
 
@@ -50,9 +51,9 @@ def _repeat_words(in_words: Column) -> Column:
         return F.slice(in_words, start + 1, REPEAT_WINDOW)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(window(start), " ")))
-    has_repeats = let(hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
+    has_repeats = bind(hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
     windows = F.transform(starts, lambda at: F.struct(F.array_join(window(at), " ").alias("words"), at.alias("at")))
-    return F.when(has_repeats, let(let(F.sort_array(windows), _repeated_starts), _covered_words)).otherwise(0)
+    return F.when(has_repeats, bind(bind(F.sort_array(windows), _repeated_starts), _covered_words)).otherwise(0)
 
 
 def _repeated_starts(ordered: Column) -> Column:

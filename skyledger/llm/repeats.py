@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.samples import bind
 from skyledger.llm.anchors import BLOCK_BYTES, anchor_segments
 from skyledger.llm.arrays import bounded_batches, flat_bytes, run_starts, whole_groups
-from skyledger.llm.corpus import ROW_KEY, let, or_empty, row_key
+from skyledger.llm.corpus import ROW_KEY, or_empty, row_key
 from skyledger.llm.lookup import salted_lookup
 from skyledger.llm.run_index import RunLengthIndex
 from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys
@@ -89,7 +90,7 @@ def _suspect_passages(texts: DataFrame, min_length: int) -> DataFrame:
         return F.transform("spans", lambda span: span.withField("bytes", _between(data, span["start"], span["end"])))
 
     joined = texts.drop("start").join(stretches, list(ROW_KEY))
-    return joined.select(*ROW_KEY, F.inline(let(F.col("bytes"), cut_out))).drop("end")
+    return joined.select(*ROW_KEY, F.inline(bind(F.col("bytes"), cut_out))).drop("end")
 
 
 def _even_shards(passages: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
@@ -149,7 +150,7 @@ def _union(start: Column, end: Column) -> Column:
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
     all_starts, all_ends = (F.sort_array(F.collect_list(edge)) for edge in (start, end))
-    return let(all_starts, lambda starts: let(all_ends, partial(merged, starts)))
+    return bind(all_starts, lambda starts: bind(all_ends, partial(merged, starts)))
 
 
 def _kept_bytes() -> Column:
@@ -158,7 +159,7 @@ def _kept_bytes() -> Column:
         ends = F.array_append("removed.start", F.length(data).cast("long"))
         return F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string"))
 
-    return F.array_join(let(F.col("bytes"), gaps), "").cast("binary")
+    return F.array_join(bind(F.col("bytes"), gaps), "").cast("binary")
 
 
 def _between(data: Column, start: Column, end: Column) -> Column:

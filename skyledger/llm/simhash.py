@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.samples import bind
 from skyledger.llm.arrays import bounded_ranges
-from skyledger.llm.corpus import ROW_KEY, ascii_lower, indices, let, or_empty, row_key, words
+from skyledger.llm.corpus import ROW_KEY, ascii_lower, indices, or_empty, row_key, words
 from skyledger.llm.hamming import BITS, BUCKET_ROWS, near_links
 from skyledger.llm.lookup import salted_lookup
 from skyledger.operators.components import connected_components
@@ -36,7 +37,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             indices(count), lambda at: F.xxhash64(F.array_join(F.slice(in_words, at + 1, shingle_words), " "))
         )
 
-    hashes = let(words(ascii_lower(or_empty("text"))), shingle_hashes)
+    hashes = bind(words(ascii_lower(or_empty("text"))), shingle_hashes)
     hashed = docs.select(F.col("doc_id").cast("long"), *row_key(), hashes.alias("hashes"))
     return hashed.mapInArrow(_vote, "doc_id long, id_key long, text_key long, fingerprint long")
 

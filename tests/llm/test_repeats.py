@@ -49,10 +49,10 @@ def assert_exact(spark, rows: list[tuple], length: int, **settings) -> None:
     assert Counter(found) == Counter(brute_force(rows, length))
 
 
-def test_the_transform_is_run_compressed():
+def test_the_transform_is_run_compressed_with_end_marks_sorting_last():
     index = index_of([b"banana"])
-    assert np.repeat(index.letters, index.lengths).tolist() == [*b"annb", END, *b"aa"]
-    assert (index.first.tolist(), index.last.tolist()) == ([6, 5, 1, 0, 4], [6, 3, 1, 0, 2])
+    assert np.repeat(index.letters, index.lengths).tolist() == [*b"bnn", END, *b"aaa"]
+    assert (index.first.tolist(), index.last.tolist()) == ([1, 3, 0, 2], [1, 5, 0, 6])
     passage = prose(1, 200).encode()
     assert len(index_of([passage] * 50).lengths) < len(index_of([passage]).lengths) + 60
 
