@@ -49,8 +49,3 @@ def row_key() -> list[Column]:
         F.coalesce("doc_id", F.lit(LAST_ID)).alias("id_key"),
         F.xxhash64(F.col("doc_id").isNull(), or_empty("text")).alias("text_key"),
     ]
-
-
-def indices(count: Column) -> Column:
-    """The array 0 to `count` - 1, which is empty unless `count` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.samples import bind
-from skyledger.llm.corpus import NOT_SPACE, indices, or_empty, words
+from skyledger.llm.corpus import NOT_SPACE, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…。！？]["'”»)]?[\x20\x09-\x0D]*\z"""
@@ -22,19 +24,22 @@ def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    counts = bind(words(text), lambda in_words: bind(lines, lambda in_lines: _counts(text, in_words, in_lines)))
+    marks = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(words(text).alias("words"), lines.alias("lines"), marks.alias("marks"))
+    counts = bind(parts, lambda part: _counts(part["words"], part["lines"], part["marks"]))
     # As the output of a generator, the counts are not copied into every filter and projection that uses one.
     return docs.select(*carried, F.inline(F.array(counts)))
 
 
-def _counts(text: Column, in_words: Column, in_lines: Column) -> Column:
+def _counts(in_words: Column, in_lines: Column, marks: Column) -> Column:
+    """`marks` is the text without a to z and spaces, which leaves little for three of the counts to search."""
     counts = {
         "n_words": F.size(in_words),
         "n_distinct_words": F.size(F.array_distinct(in_words)),
         "word_chars": F.length(F.array_join(in_words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+        "n_symbols": F.regexp_count(marks, F.lit(SYMBOLS)),
+        "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count(marks, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
         "n_lines": F.size(in_lines),
         "n_dup_lines": F.size(in_lines) - F.size(F.array_distinct(in_lines)),
         "n_closed_lines": F.size(F.filter(in_lines, lambda line: line.rlike(SENTENCE_END))),
@@ -45,17 +50,25 @@ def _counts(text: Column, in_words: Column, in_lines: Column) -> Column:
 
 def _repeat_words(in_words: Column) -> Column:
     """Hashes show that most texts repeat no window. Only the others have their windows sorted and compared."""
-    starts = indices(F.size(in_words) - REPEAT_WINDOW + 1)
-
-    def window(start: Column) -> Column:
-        return F.slice(in_words, start + 1, REPEAT_WINDOW)
-
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(window(start), " ")))
+    hashes = _windows(F.transform(in_words, lambda word: F.xxhash64(word)), REPEAT_WINDOW, F.xxhash64)
     has_repeats = bind(hashes, lambda each: F.size(F.array_distinct(each)) < F.size(each))
-    windows = F.transform(starts, lambda at: F.struct(F.array_join(window(at), " ").alias("words"), at.alias("at")))
+    joined = _windows(in_words, REPEAT_WINDOW, lambda left, right: F.concat_ws(" ", left, right))
+    windows = F.transform(joined, lambda window, at: F.struct(window.alias("words"), at.alias("at")))
     return F.when(has_repeats, bind(bind(F.sort_array(windows), _repeated_starts), _covered_words)).otherwise(0)
 
 
+def _windows(items: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each window of `width` items, a power of two, combined from its two halves."""
+    if width == 1:
+        return items
+
+    def pair_up(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count), lambda a, b: combine(a, b))
+
+    return bind(_windows(items, width // 2, combine), pair_up)
+
+
 def _repeated_starts(ordered: Column) -> Column:
     def equals_neighbour(window: Column, place: Column) -> Column:
         before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)

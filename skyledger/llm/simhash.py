@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.samples import bind
 from skyledger.llm.arrays import bounded_ranges
-from skyledger.llm.corpus import ROW_KEY, ascii_lower, indices, or_empty, row_key, words
+from skyledger.llm.corpus import ROW_KEY, ascii_lower, or_empty, row_key, words
 from skyledger.llm.hamming import BITS, BUCKET_ROWS, near_links
 from skyledger.llm.lookup import salted_lookup
 from skyledger.operators.components import connected_components
@@ -32,10 +32,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
 
     def shingle_hashes(in_words: Column) -> Column:
-        count = F.greatest(F.size(in_words) - shingle_words + 1, F.least(F.size(in_words), F.lit(1)))
-        return F.transform(
-            indices(count), lambda at: F.xxhash64(F.array_join(F.slice(in_words, at + 1, shingle_words), " "))
-        )
+        def shingle(start: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(in_words, start + place) for place in range(shingle_words)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(in_words) - shingle_words, F.lit(0)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(shingle(start)))
+        return F.when(F.size(in_words) > 0, hashes).otherwise(F.array())
 
     hashes = bind(words(ascii_lower(or_empty("text"))), shingle_hashes)
     hashed = docs.select(F.col("doc_id").cast("long"), *row_key(), hashes.alias("hashes"))
