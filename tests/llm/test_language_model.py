@@ -54,7 +54,8 @@ def counted_columns(rows: list[tuple]) -> list[tuple]:
 
 def assert_close(found: list[tuple], expected: list[tuple]) -> None:
     found, expected = (sorted(rows, key=lambda row: (str(row[:5]), round(row[-1], 3))) for rows in (found, expected))
-    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    assert [row[5:] for row in found] == [pytest.approx(row[5:], rel=1e-9) for row in expected]
 
 
 def test_the_forward_recursion_sums_all_segmentations():
