@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Half a unit of the ninth decimal, counted in hundredths.
 _NINTH_DECIMAL_SLACK = 5e-8
+# From here on, a double is too coarse for that slack to be added to it.
+_COARSE_FROM = 1e5
 
 
 def as_column(value: Column | str) -> Column:
@@ -29,11 +31,12 @@ def round2(value: Column | str) -> Column:
     """Round to nine decimals and then to two, halves away from zero.
 
     The first step absorbs floating-point noise, so the order of a sum cannot flip the last digit.
-    Both steps are one nudge in double arithmetic, which spares two decimal conversions per value.
-    Adding zero turns -0.0 into 0.0.
+    For all but huge values, both steps are one nudge in double arithmetic, which spares two decimal
+    conversions. Adding zero turns -0.0 into 0.0.
     """
     value = as_column(value)
-    return F.rint(value * 100 + F.signum(value) * _NINTH_DECIMAL_SLACK) / 100 + 0.0
+    nudged = F.rint(value * 100 + F.signum(value) * _NINTH_DECIMAL_SLACK) / 100 + 0.0
+    return F.when(F.abs(value) < _COARSE_FROM, nudged).otherwise(F.round(F.round(value, 9), 2))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

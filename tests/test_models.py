@@ -125,3 +125,9 @@ def test_rounding_agrees_with_decimal_arithmetic(spark):
     values += [-0.001, 1.005, 99_999.995, *[random.uniform(-1e4, 1e4) for _ in range(2000)]]
     rounded = spark.createDataFrame([(value,) for value in values], "x double").select(round2("x")).collect()
     assert [repr(row[0]) for row in rounded] == [repr(by_decimals(value)) for value in values]
+
+
+def test_huge_values_are_rounded_away_from_zero_or_left_alone(spark):
+    expected = {12345678.125: 12345678.13, -12345678.125: -12345678.13, 1e307: 1e307, -1.7e308: -1.7e308}
+    values = spark.createDataFrame([(value,) for value in expected], "x double")
+    assert dict(values.select("x", round2("x")).collect()) == expected
