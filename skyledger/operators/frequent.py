@@ -25,17 +25,19 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         .groupBy("group")
         .agg(F.count("*").alias("rows"), leaders.alias("leaders"))
     )
-    # The total travels as the count of the null value, so that both uses of `counts` share one pass over the rows.
+    # The total travels as the count of the null value. It is the greatest count, and few others can qualify.
     total = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
     entries = F.concat(F.filter("leaders", lambda leader: leader["item"].isNotNull()), F.array(total))
-    counts = (
+    return (
         sketches.select(F.inline(entries).alias("value", "rows"))
         .groupBy("value")
-        .agg(F.sum("rows").alias("estimated_rows"), F.bool_or(F.col("value").isNull()).alias("is_total"))
-    )
-    total_rows = counts.where("is_total").select("estimated_rows").scalar()
-    return (
-        counts.where(~F.col("is_total"))
-        .select("value", "estimated_rows", total_rows.alias("total_rows"))
-        .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .orderBy(F.desc("estimated_rows"))
+        .limit(2 * math.ceil(1 / min_share) + 1)
+        .agg(
+            F.max(F.when(F.isnull("value"), F.col("estimated_rows"))).alias("total_rows"),
+            F.collect_list(F.struct("value", "estimated_rows")).alias("leaders"),
+        )
+        .select(F.inline("leaders"), "total_rows")
+        .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * min_share))
     )
