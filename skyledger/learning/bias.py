@@ -11,13 +11,15 @@ from skyledger.sources.warehouse import Warehouse
 BIAS_MODEL = "forecast_bias_model"
 # A city's bias is drawn towards the overall one as if it had this many more pairs with that error.
 PRIOR_PAIRS = 3
-# A larger error is a faulty reading rather than bias, and counts as this much.
 MAX_ERROR_C = 10.0
 
 
-def train_bias(warehouse: Warehouse, pairs: DataFrame) -> None:
-    """Save each city's `bias_c`, and in a row without a city the one for cities that have no pairs yet."""
-    error = F.greatest(F.least("temp_error_c", F.lit(MAX_ERROR_C)), F.lit(-MAX_ERROR_C))
+def train_bias(warehouse: Warehouse, pairs: DataFrame, max_error_c: float = MAX_ERROR_C) -> None:
+    """Save each city's `bias_c`, and in a row without a city the one for cities that have no pairs yet.
+
+    An error beyond `max_error_c` is a faulty reading rather than bias, and counts as that much.
+    """
+    error = F.greatest(F.least("temp_error_c", F.lit(max_error_c)), F.lit(-max_error_c))
     known = pairs.where(F.col("temp_error_c").isNotNull())
     cities = known.groupBy("city").agg(F.sum(error).alias("total"), F.count("*").alias("pairs"))
     overall = cities.agg(F.coalesce(F.sum("total") / F.sum("pairs"), F.lit(0.0)).alias("bias_c"))

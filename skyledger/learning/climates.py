@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import finite
 from skyledger.sources.warehouse import Warehouse
 
 CLIMATE_MODEL = "climate_model"
@@ -15,8 +16,6 @@ STARTS = 3
 MAX_ITERATIONS = 300
 # A feature that varies less than this between cities varies only by rounding error.
 CONSTANT_BELOW = 1e-9
-# A city with a feature this large would overflow the variance. It gets a cluster, but does not shape any.
-OVERFLOWS_FROM = 1e100
 
 
 def climate_features(staged: DataFrame, min_days: int = 30) -> DataFrame:
@@ -37,29 +36,44 @@ def climate_features(staged: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def train_climates(warehouse: Warehouse, features: DataFrame, clusters: int = 5) -> None:
-    """Save the features' `means` and `scales`, and the scaled `centres` of the best of a few k-means starts."""
-    features = features.where(F.greatest(*map(F.abs, FEATURES)) < OVERFLOWS_FROM)
-    means, deviations = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
+    """Save the features' scaling over all cities, and the scaled `centres` of the best of a few k-means starts.
+
+    Each feature is first divided by its largest magnitude, so that no absurd value overflows the variance.
+    """
+    magnitudes = [value or 1.0 for value in features.agg(*(F.max(F.abs(finite(name))) for name in FEATURES)).first()]
+    shares = _shares(magnitudes)
+    means, deviations = features.agg(F.array(*map(F.avg, shares)), F.array(*map(F.stddev_pop, shares))).first()
     means = [mean or 0.0 for mean in means]
-    scales = [1 / deviation if (deviation or 0.0) > CONSTANT_BELOW else 0.0 for deviation in deviations]
+    scales = [
+        1 / deviation if (deviation or 0.0) * magnitude > CONSTANT_BELOW else 0.0
+        for deviation, magnitude in zip(deviations, magnitudes)
+    ]
     centres = [[0.0] * len(FEATURES)]
     if any(scales):
-        points = features.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
+        points = features.select(array_to_vector(F.array(*_scaled(magnitudes, means, scales))).alias("features"))
         # With one seeding step per cluster, even a handful of distinct cities gives enough distinct seeds.
         kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS)
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(STARTS)]
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
-    model = {"means": F.lit(means), "scales": F.lit(scales), "centres": F.lit(sorted(centres))}
-    warehouse.publish_row(CLIMATE_MODEL, model)
+    model = {"magnitudes": magnitudes, "means": means, "scales": scales, "centres": sorted(centres)}
+    warehouse.publish_row(CLIMATE_MODEL, {name: F.lit(values) for name, values in model.items()})
 
 
 def assign_climates(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Add the `cluster` of the nearest saved centre. Clusters are numbered from the coldest."""
     model = warehouse.read(CLIMATE_MODEL).first()
-    scaled = _scaled(model.means, model.scales)
+    scaled = _scaled(model.magnitudes, model.means, model.scales)
     distances = F.array(*[sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in model.centres])
     return features.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def _scaled(means: list[float], scales: list[float]) -> list[Column]:
-    return [(F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, means, scales)]
+def _shares(magnitudes: list[float]) -> list[Column]:
+    """Each feature over its largest finite magnitude. One that has overflowed counts as that magnitude."""
+    return [
+        F.coalesce(finite(name) / magnitude, F.when(F.col(name) < 0, -1.0).otherwise(1.0))
+        for name, magnitude in zip(FEATURES, magnitudes)
+    ]
+
+
+def _scaled(magnitudes: list[float], means: list[float], scales: list[float]) -> list[Column]:
+    return [(share - mean) * scale for share, mean, scale in zip(_shares(magnitudes), means, scales)]

@@ -43,9 +43,9 @@ class LinearModel:
         return sum((F.col(feature) * weight for feature, weight in self.weights.items()), F.lit(self.intercept))
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Fit by the normal equations, in one pass."""
-    return _fit(LinearRegression(solver="normal", regParam=PENALTY), rows, features, label)
+def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, weight: str) -> LinearModel:
+    """Fit by the weighted normal equations, in one pass."""
+    return _fit(LinearRegression(solver="normal", regParam=PENALTY, weightCol=weight), rows, features, label)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, weight: str) -> LinearModel:
@@ -54,7 +54,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, weight
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    if rows.isEmpty():
+    if rows.where(F.col(estimator.getWeightCol()) > 0).isEmpty():
         return LinearModel()
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     fitted = estimator.fit(rows.withColumns({"features": vector, "label": label.cast("double")}))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import finite
 from skyledger.learning.linear import LinearModel, fit_least_squares, fit_logistic
 from skyledger.plans.staging import CITY_DAYS
 from skyledger.schemas import DAY_KEY
@@ -18,8 +19,7 @@ TEMPERATURE_MODEL = "next_day_temperature_model"
 WET_DAY_MODEL = "wet_day_model"
 TEMPERATURE_FEATURES = ("to_month_mean", "to_week_mean", "to_day_before")
 WET_DAY_FEATURES = ("was_wet", "log_precipitation", "log_dry_spell", "wet_share_log_odds")
-# Temperatures this far apart are faulty readings, and a single one could dominate a least-squares fit.
-MAX_CHANGE_C = 50.0
+HALF_WEIGHT_C = 30.0
 # A new city's share of wet days starts as if it had already seen these many of each kind.
 PRIOR_WET_DAYS, PRIOR_DRY_DAYS = 3, 7
 
@@ -41,11 +41,19 @@ def temperature_examples(metrics: DataFrame) -> DataFrame:
     )
 
 
-def train_temperature(warehouse: Warehouse, examples: DataFrame) -> None:
-    """Fit the change from one day's temperature to the next, and save the model."""
+def train_temperature(warehouse: Warehouse, examples: DataFrame, half_weight_c: float = HALF_WEIGHT_C) -> None:
+    """Fit the change from one day's temperature to the next to all examples, and save the model.
+
+    One faulty reading could dominate a least-squares fit. So an example counts half if its largest
+    difference is `half_weight_c`, and beyond that its weight falls faster than its squared error grows.
+    """
     change = F.col("actual_temp_c") - F.col("previous_temp_c")
-    plausible = examples.where(F.greatest(*map(F.abs, (change, *TEMPERATURE_FEATURES))) <= MAX_CHANGE_C)
-    fit_least_squares(plausible, TEMPERATURE_FEATURES, change).save(warehouse, TEMPERATURE_MODEL)
+    differences = {"change": change, **{name: F.col(name) for name in TEMPERATURE_FEATURES}}
+    weight = 1 / (1 + F.pow(F.greatest(*map(F.abs, differences.values())) / half_weight_c, 4))
+    # A difference that has overflowed has weight zero, but would still turn the sums into NaN.
+    numbers = {name: F.coalesce(finite(value), F.lit(0.0)) for name, value in {**differences, "weight": weight}.items()}
+    model = fit_least_squares(examples.withColumns(numbers), TEMPERATURE_FEATURES, F.col("change"), "weight")
+    model.save(warehouse, TEMPERATURE_MODEL)
 
 
 def predict_temperature(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
