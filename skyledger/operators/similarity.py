@@ -1,17 +1,20 @@
 """Approximate nearest neighbours of vectors, with a recall that is measured rather than assumed.
 
-A pass draws some vectors as pivots, files every vector under its nearest few, sorts by pivot, and
-searches within blocks of consecutive rows. Blocks have a fixed size, so a pass is linear in the
-number of vectors however they cluster. Passes with new pivots are added until a sample of vectors,
-whose true neighbours are found by a full scan, has its share of them.
+A pass files every vector under a path of pivots, with as many levels as the data needs for small
+cells, and cuts the order of the paths into blocks. Each vector is compared with its block and with the
+neighbours that the block's members have found so far, and so meets its neighbours' neighbours. Passes
+with new pivots follow until a sample, whose true neighbours a full scan finds, has its share of them.
+A pass that gains little doubles the blocks, so the search always ends with that recall.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import top_per_group
-from skyledger.session import materialize, ship_with_tasks
+from skyledger.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "id string, neighbour string, distance double"
-# A pivot's vectors are sorted by this many of their nearest pivots, which keeps close ones together.
-_SORT_PIVOTS = 8
+_DISTANCES_AT_ONCE = 2**22
+_REFINEMENTS = 3
+# A pass should find at least this share of the sample's missing neighbours.
+_MIN_GAIN = 0.25
 
 
 @dataclass(frozen=True)
@@ -35,61 +40,78 @@ class SearchSettings:
     """The effort of one pass, and when to stop. Pivots and the sample are all that tasks share."""
 
     block_rows: int = 1024
-    rows_per_pivot: int = 64
-    max_pivots: int = 4096
-    copies: int = 3
+    rows_per_cell: int = 16
+    pivots_per_level: int = 16
+    training_rows: int = 4096
+    # Further neighbours that are kept between passes, only to lead to others.
+    spare_neighbours: int = 7
     sample_rows: int = 400
     recall: float = 0.97
-    max_passes: int = 64
 
 
 def nearest_vectors(
     rows: DataFrame, name: str, vector: str, count: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """For each `name`, `count` other ones as `neighbour`, with true Euclidean `distance` and `position`.
-
-    Raises if `settings.max_passes` passes do not reach the recall.
-    """
+    """For each `name`, `count` other ones as `neighbour`, with true Euclidean `distance` and `position`."""
     points = materialize(rows.select(F.col(name).alias("id"), F.col(vector).alias("vector")), "vectors")
     total = points.count()
     count = min(count, total - 1)
-    best = rows.sparkSession.createDataFrame([], f"{_PAIRS}, position int")
+    best = rows.sparkSession.createDataFrame([], f"{_PAIRS}, position int").limit(0)
     if count < 1:
         return best.withColumnRenamed("id", name)
 
-    truth = _true_reach(points, total, count, settings)
-    for number in range(1, settings.max_passes + 1):
-        found = _search_pass(points, total, count, settings, seed=number)
-        if number > 1:
-            found = found.unionByName(best.drop("position"))
+    kept, block_rows, recall = count + settings.spare_neighbours, settings.block_rows, 0.0
+    truth = _true_reach(points, total, count, settings) if block_rows < total else {}
+    for number in numbers(1):
+        blocks = _blocks(points, total, block_rows, settings, seed=number)
+        found = _search(blocks, best, kept).unionByName(best.drop("position"))
         distinct = found.repartition("id").groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
-        best = materialize(top_per_group(distinct, ["id"], ["distance", "neighbour"], count), "neighbours")
-        sampled = best.where(F.col("id").isin(list(truth))).collect()
-        recall = sum(row.distance <= truth[row.id] for row in sampled) / (len(truth) * count)
-        log.info("Pass %d has a recall of %.3f.", number, recall)
-        if recall >= settings.recall and best.count() == total * count:
-            return best.withColumnRenamed("id", name)
-    raise RuntimeError(f"{settings.max_passes} passes did not reach the recall; allow more, or larger blocks.")
+        best = materialize(top_per_group(distinct, ["id"], ["distance", "neighbour"], kept), "neighbours")
+        nearest = best.where(F.col("position") <= count)
+        if block_rows >= total:
+            break
+        sampled = nearest.where(F.col("id").isin(list(truth))).collect()
+        before, recall = recall, sum(row.distance <= truth[row.id] for row in sampled) / (len(truth) * count)
+        log.info("Pass %d with blocks of %d has a recall of %.3f.", number, block_rows, recall)
+        if recall >= settings.recall and nearest.count() == total * count:
+            break
+        if number > 1 and recall - before <= _MIN_GAIN * (1 - before):
+            block_rows *= 2
+    return nearest.withColumnRenamed("id", name)
 
 
 def _true_reach(points: DataFrame, total: int, count: int, settings: SearchSettings) -> dict[str, float]:
     """For a sample of ids, the exact distance of the `count`-th nearest other vector."""
     ids, vectors = _draw(points, total, settings.sample_rows, seed=0)
-    # Each sampled vector also finds itself, at distance 0.
-    scanned = points.mapInArrow(partial(_scan_for, ids, vectors, count + 1), _PAIRS)
-    nearest = top_per_group(scanned, ["id"], ["distance"], count + 1)
-    return dict(nearest.groupBy("id").max("distance").collect())
-
-
-def _search_pass(points: DataFrame, total: int, count: int, settings: SearchSettings, seed: int) -> DataFrame:
-    _, pivots = _draw(points, total, min(total // settings.rows_per_pivot + 1, settings.max_pivots), seed)
-    columns = "id string, vector array<double>, pivots array<bigint>"
-    filed = points.mapInArrow(partial(_add_nearest_pivots, pivots, settings.block_rows), columns)
-    filed = materialize(filed, "filed-vectors").withColumn("pivot", F.explode(F.slice("pivots", 1, settings.copies)))
-    order = ["pivot", "pivots", F.xxhash64(F.lit(seed), "id")]
-    search = partial(_search_blocks, count, settings.block_rows)
-    ordered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("id", "vector").mapInArrow(search, _PAIRS)
+    scanned = points.mapInArrow(partial(_scan_for, ids, vectors, count), _PAIRS)
+    return dict(top_per_group(scanned, ["id"], ["distance"], count).groupBy("id").max("distance").collect())
+
+
+def _blocks(points: DataFrame, total: int, block_rows: int, settings: SearchSettings, seed: int) -> DataFrame:
+    """Add each vector's `block`: a stretch of at most `block_rows` in the order of their paths."""
+    if block_rows >= total:
+        return points.withColumn("block", F.lit(0))
+    levels = math.ceil(math.log(total / settings.rows_per_cell + 1, settings.pivots_per_level))
+    pivots = _fit_pivots(_draw(points, total, settings.training_rows, seed)[1], levels, settings.pivots_per_level)
+    filed = points.mapInArrow(partial(_add_paths, pivots), "id string, vector array<double>, path array<bigint>")
+    order = ["path", F.xxhash64(F.lit(seed), "id")]
+    tasks = min(shuffle_partitions(points.sparkSession), math.ceil(total / block_rows / 8))
+    ordered = filed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    block = F.floor(F.monotonically_increasing_id() / block_rows)
+    return materialize(ordered.select("id", "vector", block.alias("block")), "blocks")
+
+
+def _search(blocks: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """Compare the members of each block with one another and with the neighbours that any of them has in `best`."""
+    invited = blocks.join(best, "id").select("block", F.col("neighbour").alias("id")).distinct()
+    guests = invited.join(blocks.withColumnRenamed("block", "home"), "id").where("block != home")
+    return (
+        blocks.withColumn("home", F.col("block"))
+        .unionByName(guests)
+        .repartition(shuffle_partitions(blocks.sparkSession), "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _search_block(block, count), _PAIRS)
+    )
 
 
 def _draw(points: DataFrame, total: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,56 +120,58 @@ def _draw(points: DataFrame, total: int, size: int, seed: int) -> tuple[np.ndarr
     return _unpack(ample.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow())
 
 
-def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return rows["id"].to_numpy(zero_copy_only=False), np.stack(rows["vector"].to_numpy(zero_copy_only=False))
+def _fit_pivots(sample: np.ndarray, levels: int, per_level: int) -> list[np.ndarray]:
+    """Each level's pivots are centres of what the levels before leave of the sample, and serve all their cells."""
+    fitted = []
+    for level in range(levels):
+        pivots = np.roll(sample, level * per_level, axis=0)[:per_level]
+        for _ in range(_REFINEMENTS):
+            chosen = _nearest(sample, pivots, 1)[:, 0]
+            pivots = np.array([sample[chosen == pivot].mean(axis=0) for pivot in np.unique(chosen)])
+        sample = sample - pivots[_nearest(sample, pivots, 1)[:, 0]]
+        fitted.append(pivots)
+    return fitted
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _add_paths(levels: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.slice(start, size)
+        rest, path = _unpack(batch)[1], []
+        for pivots in levels:
+            path.append(_nearest(rest, pivots, 1)[:, 0])
+            rest = rest - pivots[path[-1]]
+        yield batch.append_column("path", pa.array(list(np.column_stack(path)), pa.list_(pa.int64())))
 
 
-def _nearest(queries: np.ndarray, vectors: np.ndarray, count: int, skip_self: bool = False) -> np.ndarray:
-    """For each query, the indexes of up to `count` nearest vectors, nearest first."""
-    scores = np.einsum("ij,ij->i", vectors, vectors) - 2 * queries @ vectors.T
-    if skip_self:
-        np.fill_diagonal(scores, np.inf)
-    count = min(count, len(vectors) - skip_self)
-    chosen = np.argpartition(scores, max(count - 1, 0), axis=1)[:, :count]
-    return np.take_along_axis(chosen, np.take_along_axis(scores, chosen, axis=1).argsort(axis=1), axis=1)
+def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(zero_copy_only=False), np.stack(rows["vector"].to_numpy(zero_copy_only=False))
 
 
-def _pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, chosen: np.ndarray
-) -> pa.RecordBatch:
+def _nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """For each query, the indexes of up to `count` nearest vectors, in any order."""
+    count, norms = min(count, len(vectors)), np.einsum("ij,ij->i", vectors, vectors)
+    parts = np.array_split(queries, math.ceil(len(queries) * len(vectors) / _DISTANCES_AT_ONCE))
+    return np.vstack([np.argpartition(norms - 2 * part @ vectors.T, count - 1)[:, :count].copy() for part in parts])
+
+
+def _pairs(query_ids: np.ndarray, queries: np.ndarray, rows: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """Each query with at least its `count` nearest rows other than itself."""
+    ids, vectors = _unpack(rows)
+    chosen = _nearest(queries, vectors, count + 1)
+    asking, found = np.repeat(query_ids, chosen.shape[1]), ids[chosen].ravel()
     columns = {
-        "id": pa.array(np.repeat(query_ids, chosen.shape[1]), pa.string()),
-        "neighbour": pa.array(ids[chosen].ravel(), pa.string()),
+        "id": pa.array(asking, pa.string()),
+        "neighbour": pa.array(found, pa.string()),
         "distance": np.linalg.norm(vectors[chosen] - queries[:, None], axis=2).ravel(),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns).filter(asking != found)
 
 
 def _scan_for(
     query_ids: np.ndarray, queries: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, vectors = _unpack(batch)
-        yield _pairs(query_ids, queries, ids, vectors, _nearest(queries, vectors, count))
-
-
-def _add_nearest_pivots(
-    pivots: np.ndarray, block_rows: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_rows):
-        nearest = _nearest(_unpack(block)[1], pivots, _SORT_PIVOTS)
-        yield block.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int64())))
+    return (_pairs(query_ids, queries, batch, count) for batch in batches)
 
 
-def _search_blocks(count: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_rows):
-        ids, vectors = _unpack(block)
-        ids, first = np.unique(ids, return_index=True)
-        vectors = vectors[first]
-        yield _pairs(ids, vectors, ids, vectors, _nearest(vectors, vectors, count, skip_self=True))
+def _search_block(block: pa.Table, count: int) -> pa.Table:
+    members = block.filter(block["block"].to_numpy() == block["home"].to_numpy())
+    return pa.Table.from_batches([_pairs(*_unpack(members), block, count)])
