@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +12,24 @@ from skyledger.operators.joins import join_around_hot_keys
 
 # Up to this limit Spark cuts every group inside the map tasks, before the shuffle.
 MAP_SIDE_LIMIT = 1000
-SALTS = 1024
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str = "position"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    position: str = "position",
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Keep the first `limit` rows of each group, numbered from 1 in the column `position`.
 
-    For a limit too large for Spark's map-side cut, each group is first cut in salted slices.
+    For a limit too large for Spark's map-side cut, each group is first cut in salted slices: so many
+    that a slice of the `largest_group`, by default all rows, is as large as what the slices pass on.
     """
-    if limit > MAP_SIDE_LIMIT:
-        salt = F.pmod(F.xxhash64(*rows.columns), SALTS)
+    salts = math.isqrt((largest_group or rows.count()) // limit) if limit > MAP_SIDE_LIMIT else 1
+    if salts > 1:
+        salt = F.pmod(F.xxhash64(*rows.columns), salts)
         rows = _first_rows(rows, [*keys, salt], order, limit, position).drop(position)
     return _first_rows(rows, keys, order, limit, position)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import first_label
-from skyledger.operators.joins import join_around_hot_keys, never_broadcast
+from skyledger.operators.joins import broadcast_if_small, hot_keys
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.timeline import Timeline
+from skyledger.session import materialize
 
 
 def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
@@ -19,25 +20,18 @@ def merge_snapshot(history: DataFrame, current: DataFrame, key: str, tracked: Se
 
     An open version that differs from its key's current row in a tracked column is closed, and a
     current row that equals no open version opens one. Null equals only null. A key that is gone from
-    `current` stays open. Closed versions pass through without a shuffle.
+    `current` stays open. Closed versions pass through without a shuffle, and the rest is shuffled once.
     """
-    moment, state = F.lit(at), F.struct(*tracked)
     is_open = F.col("valid_to").isNull()
     open_versions = history.where(is_open)
-    current = current.where(F.col(key).isNotNull())
-    current_states = never_broadcast(current.select(key, state.alias("_current")))
-    judged = (
-        join_around_hot_keys(open_versions, current_states, [key], "left")
-        .withColumn("valid_to", F.when(F.col("_current") != state, moment))
-        .drop("_current")
-    )
-    held = open_versions.select(F.col(key).alias("_key"), state.alias("_state")).distinct()
-    opened = (
-        current.join(held, (F.col(key) == F.col("_key")) & (state == F.col("_state")), "left_anti")
-        .withColumns({"valid_from": moment, "valid_to": F.lit(None).cast("timestamp")})
-        .select(*history.columns)
-    )
-    return history.where(~is_open).unionByName(judged).unionByName(opened)
+    validity = {"valid_from": F.lit(at), "valid_to": F.lit(None).cast("timestamp")}
+    candidates = current.where(F.col(key).isNotNull()).withColumns(validity).select(*history.columns)
+    merged = history.where(~is_open)
+    if hashes := hot_keys(open_versions, [key]):
+        is_hot = F.xxhash64(key).isin(hashes)
+        merged = merged.unionByName(_merge_hot(open_versions.where(is_hot), candidates.where(is_hot), key, tracked, at))
+        open_versions, candidates = open_versions.where(~is_hot), candidates.where(~is_hot)
+    return merged.unionByName(_merge_by_key(open_versions, candidates, key, tracked, at))
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -79,3 +73,26 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
     timeline = Timeline.measure(history, [key], "valid_from")
     chained = timeline.with_next(history.select(key, start, end), start, "next_valid_from")
     return chained.withColumn("problem", problem).dropna(subset="problem")
+
+
+def _merge_by_key(held: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
+    """Sort a key's open versions and its candidate by state, so that the candidate follows any version equal to it."""
+    state, is_new = F.struct(*tracked), F.col("_is_new")
+    by_state = Window.partitionBy(key).orderBy(*tracked, is_new)
+    whole_key = by_state.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = {
+        "valid_to": F.when(F.max(F.when(is_new, state)).over(whole_key) != state, F.lit(at)),
+        "_is_held": is_new & state.eqNullSafe(F.lag(state).over(by_state)),
+    }
+    rows = held.withColumn("_is_new", F.lit(False)).unionByName(candidates.withColumn("_is_new", F.lit(True)))
+    return rows.withColumns(judged).where("NOT _is_held").select(*held.columns)
+
+
+def _merge_hot(held: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
+    """For the few keys with very many open versions: those stay where they are, and the candidates come to them."""
+    state = F.struct(*tracked)
+    candidates = materialize(candidates, "hot-candidates")
+    met = held.join(broadcast_if_small(candidates.select(key, state.alias("_new"))), key, "left")
+    closed = met.withColumn("valid_to", F.when(F.col("_new") != state, F.lit(at))).drop("_new")
+    unchanged = met.where(F.col("_new") == state).select(key).distinct()
+    return closed.unionByName(candidates.join(unchanged, key, "left_anti"))

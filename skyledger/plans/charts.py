@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_around_hot_keys, never_broadcast
+from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys, never_broadcast
 from skyledger.operators.ranges import covered_days, join_ranges
 from skyledger.operators.ranking import top_per_group
 from skyledger.plans.staging import CITY_DAYS
 from skyledger.schemas import DAY_KEY
+from skyledger.session import materialize
 
 ROW_LIMIT = 5000
 
@@ -67,21 +68,25 @@ def serve_requests(
     """Answer many chart requests at once, each with its first `limit` points by date and then city.
 
     A city has metrics for every day of its span, so the points are worked out from the `spans` alone
-    and then looked up by city and date. No request is ever compared with all the metrics.
+    and then looked up by city and date. No request is ever compared with all the metrics, and if those
+    are still to be computed, Spark computes them only for the cities that have points.
     """
-    spans = CITY_DAYS.spans(metrics) if spans is None else spans
+    spans = materialize(CITY_DAYS.spans(metrics) if spans is None else spans, "city-spans")
     requests = requests.where(F.col("chart").isin(list(CHARTS)))
     names_cities = F.coalesce(F.array_size("cities") > 0, F.lit(False))
-    points = _points_of_named_cities(requests.where(names_cities), spans, limit).unionByName(
-        _points_of_all_cities(requests.where(~names_cities), spans, limit)
+    ranges = _ranges_of_named_cities(requests.where(names_cities), spans, limit).unionByName(
+        _ranges_of_all_cities(requests.where(~names_cities), spans, limit)
     )
+    ranges = materialize(ranges, "chart-ranges")
+    points = covered_days(ranges).select("request_id", "chart", *DAY_KEY)
+    metrics = metrics.join(broadcast_if_small(ranges.select("city")), "city", "left_semi")
     value = F.coalesce(*[F.when(F.col("chart") == name, F.col(chart.metric)) for name, chart in CHARTS.items()])
     return metrics.join(never_broadcast(points), list(DAY_KEY)).select(
         "request_id", "chart", "date", "city", value.cast("double").alias("value")
     )
 
 
-def _points_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
+def _ranges_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
     ranges = (
         join_around_hot_keys(requests.withColumn("city", F.explode(F.array_distinct("cities"))), spans, ["city"])
         .select(
@@ -100,7 +105,7 @@ def _points_of_named_cities(requests: DataFrame, spans: DataFrame, limit: int) -
     cut = ranges.join(_dates_of_limit(ranges, limit), "request_id").withColumn(
         "last_date", F.least("last_date", F.date_sub(full_on, too_late.cast("int")))
     )
-    return covered_days(cut).select("request_id", "chart", *DAY_KEY)
+    return cut.select(*ranges.columns)
 
 
 def _dates_of_limit(ranges: DataFrame, limit: int) -> DataFrame:
@@ -128,7 +133,7 @@ def _dates_of_limit(ranges: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
+def _ranges_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
     """Each request walks the number of cities per date, one entry a day, to find its (date, position) slots."""
     distinct_spans = spans.groupBy("first_date", "last_date").count()
     cities_per_date = covered_days(distinct_spans).groupBy("date").agg(F.sum("count").alias("count"))
@@ -152,8 +157,10 @@ def _points_of_all_cities(requests: DataFrame, spans: DataFrame, limit: int) ->
         .select("*", F.posexplode(F.slice("calendar", 1, F.col("taken.days"))).alias("index", "day"))
         .select("request_id", "chart", "day.date", (F.col("day.count") - excess).cast("int").alias("cities"))
     )
-    # The calendar bounds the distinct dates, however many cities and requests there are.
-    needed = join_ranges(F.broadcast(days.select("date").distinct()), spans, keys=[]).select(*DAY_KEY)
+    days = materialize(days, "chart-days")
+    needed = join_ranges(broadcast_if_small(days.select("date").distinct()), spans, keys=[]).select(*DAY_KEY)
     slots = days.withColumn("position", F.explode(F.sequence(F.lit(1), "cities")))
-    occupants = top_per_group(needed, ["date"], ["city"], limit)
-    return slots.join(never_broadcast(occupants), ["date", "position"]).select("request_id", "chart", *DAY_KEY)
+    occupants = top_per_group(needed, ["date"], ["city"], limit, largest_group=spans.count())
+    return slots.join(never_broadcast(occupants), ["date", "position"]).select(
+        "request_id", "chart", "city", F.col("date").alias("first_date"), F.col("date").alias("last_date")
+    )

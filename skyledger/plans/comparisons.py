@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_around_hot_keys, never_broadcast
+from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys, never_broadcast
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.plans.metrics import MIN_MONTH_VALUES, MONTH_DAYS, is_observed
 from skyledger.plans.staging import CITY_DAYS
@@ -43,8 +43,9 @@ def compare_pairs(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(F.ceil(F.count("*") / PAIRS_PER_COPY).alias("copies"))
     )
+    copies = materialize(copies, "series-copies")
     series = (
-        _packed_series(metrics)
+        _packed_series(metrics.join(broadcast_if_small(copies), "city", "left_semi"))
         .join(copies, "city")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .drop("copies")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import profiling, quality
-from skyledger.plans.metrics import calendar_metrics, reported_metrics
+from skyledger.plans.metrics import calendar_metrics
 from skyledger.plans.summary import city_summary
 from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
 from skyledger.schemas import DAY_KEY
@@ -84,10 +84,11 @@ def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _relations(spark: SparkSession, data_dir: str) -> quality.Relations:
     """The relations under test. Those that several tests start from are computed once."""
     staged = materialize(staged_days(spark, data_dir), "staging")
+    metrics = calendar_metrics(staged)
     return quality.Relations(
         raw=read_input(spark, data_dir, "weather_daily"),
         staging=staged,
-        metrics=calendar_metrics(staged),
-        summary=city_summary(reported_metrics(staged)),
+        metrics=metrics,
+        summary=city_summary(metrics),
         codes=read_input(spark, data_dir, "weather_codes"),
     )
