@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import climate, regions
+from skyledger.plans import climate, indices, regions
 from skyledger.plans.metrics import calendar_days, reported_days
 from skyledger.queries.inputs import reported_day_metrics, staged_days
 from skyledger.sources.inputs import read_input
@@ -38,3 +38,13 @@ def seasonal_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each weather category for seven days ahead, from each city's own day-to-day transitions."""
     return climate.category_outlook(staged_days(spark, data_dir), read_input(spark, data_dir, "weather_codes"))
+
+
+def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's yearly frost, ice and summer days, tropical nights, wet spells and heavy precipitation."""
+    return indices.annual_indices(staged_days(spark, data_dir))
+
+
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each city warms or cools over the years, undisturbed by seasons, gaps and faulty spikes."""
+    return indices.temperature_trends(staged_days(spark, data_dir))
