@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.ingest import ingest, rejections, screen_responses
 from skyledger.plans import registry, responses
-from skyledger.plans.runs import FETCHED, service_requests
+from skyledger.plans.runs import FETCHED, of_runs, service_requests
 from skyledger.queries.inputs import listed_cities, repaired_warehouse, runs_at
 from skyledger.sources import service
 from skyledger.sources.inputs import read_input
@@ -26,9 +26,9 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make and save one request per fetched run and city, with retries, against a replay of the response log."""
     requests = service_requests(runs_at(spark, data_dir, FETCHED), listed_cities(spark, data_dir))
-    replayable = service.with_logged_replies(requests, read_input(spark, data_dir, "api_responses"))
-    tries = service.call_service(replayable, service.replay, service.REPLAY_POLICY)
-    return Warehouse.scratch(spark).publish("fetched", service.last_tries(tries))
+    log = read_input(spark, data_dir, "api_responses")
+    tries = service.call_service(service.with_logged_replies(requests, log), service.replay, service.REPLAY_POLICY)
+    return Warehouse.scratch(spark).publish("fetched", service.with_logged_bodies(service.last_tries(tries), log))
 
 
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,9 @@ def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final responses that an ingest sets aside, each with its reason."""
-    return rejections(screen_responses(_deciding(spark, data_dir), listed_cities(spark, data_dir)))
+    """The final responses of the fetched runs that an ingest sets aside, each with its reason."""
+    waiting = of_runs(_deciding(spark, data_dir), runs_at(spark, data_dir, FETCHED))
+    return rejections(screen_responses(waiting, listed_cities(spark, data_dir)))
 
 
 def ingest_fetched_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.schemas import REGISTRY
 
+JSON_LINES_SUFFIXES = (".jsonl", ".ndjson")
+
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON files that each hold a list of `{city, latitude, longitude, timezone}` objects.
 
+    One task reads a whole list. For many cities, write one object per line, in a file or folder whose
+    name ends in `.jsonl` or `.ndjson`; those are split over tasks.
+
     Coordinates may be JSON numbers or text. They stay text here, so that a bad one is reported by the
-    checks instead of vanishing. An entry without an `entry_id` gets its position in its file. A file
-    that is not such a list raises.
+    checks instead of vanishing. An entry without an `entry_id` gets its position, counted through the
+    files in the order of their names. Text that is not such JSON raises.
     """
-    entries = F.from_json("value", ArrayType(REGISTRY), {"mode": "FAILFAST"})
+    split = ["file_path", "file_block_start"]
+    entries = (
+        spark.read.text(path, wholetext=not path.rstrip("/").endswith(JSON_LINES_SUFFIXES))
+        .select("value", *(f"_metadata.{name}" for name in split))
+        .select(*split, F.inline(F.from_json("value", ArrayType(REGISTRY), {"mode": "FAILFAST"})))
+        .withColumn("order", F.monotonically_increasing_id())
+    )
+    sizes = entries.groupBy(*split).count().agg(F.collect_list(F.struct(F.struct(*split).alias("split"), "count")))
+    earlier_splits = F.filter("sizes", lambda size: size["split"] < F.struct(*split))
+    before_split = F.aggregate(earlier_splits, F.lit(0).cast("long"), lambda total, size: total + size["count"])
+    position = F.col("before_split") + F.row_number().over(Window.partitionBy(*split).orderBy("order"))
     return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(entries).alias("index", "entry"))
-        .select("index", "entry.*")
-        .withColumn("entry_id", F.coalesce("entry_id", F.col("index") + 1))
-        .drop("index")
+        entries.withColumn("sizes", sizes.scalar())
+        .withColumn("before_split", before_split)
+        .withColumn("entry_id", F.coalesce("entry_id", position))
+        .select(*REGISTRY.names)
     )

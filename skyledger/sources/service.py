@@ -87,9 +87,9 @@ class HttpService:
 
 
 def replay(request: Request, attempt: int) -> Reply:
-    """Answer a request from `with_logged_replies`. An attempt that was never logged times out."""
+    """Answer a request from `with_logged_replies`, without a body. An attempt that was never logged times out."""
     logged = {reply["attempt"]: reply for reply in request[_LOGGED] or ()}.get(attempt)
-    return Reply(logged["status"], logged["body"], logged["response_id"]) if logged else Reply()
+    return Reply(logged["status"], response_id=logged["response_id"]) if logged else Reply()
 
 
 def with_logged_replies(requests: DataFrame, log: DataFrame, policy: CallPolicy = REPLAY_POLICY) -> DataFrame:
@@ -98,11 +98,18 @@ def with_logged_replies(requests: DataFrame, log: DataFrame, policy: CallPolicy
     replies = (
         top_per_group(usable, ["run_id", "city", "attempt"], ["response_id"], 1)
         .groupBy("run_id", "city")
-        .agg(F.collect_list(F.struct("attempt", "response_id", "status", "body")).alias(_LOGGED))
+        .agg(F.collect_list(F.struct("attempt", "response_id", "status")).alias(_LOGGED))
     )
     return requests.join(never_broadcast(replies), ["run_id", "city"], "left")
 
 
+def with_logged_bodies(tries: DataFrame, log: DataFrame) -> DataFrame:
+    """Give replayed tries the bodies of their responses, which so never pass through Python."""
+    key = ["run_id", "city", "response_id"]
+    bodies = top_per_group(log, key, ["attempt"], 1).select(*key, "body")
+    return tries.drop("body").join(never_broadcast(bodies), key, "left").select(*tries.columns)
+
+
 def call_service(requests: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
     """One row per try of each request, until it gets status 200 or runs out of tries.
 
