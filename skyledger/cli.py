@@ -8,8 +8,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,12 @@ from skyledger.plans import charts, runs
 from skyledger.plans.loading import COMMITTED
 from skyledger.plans.registry import valid_cities
 from skyledger.queries.catalog import Query, all_queries
-from skyledger.session import build_session, discarding_intermediates
+from skyledger.session import LOCAL_WORK_VARIABLE, build_session, discarding_intermediates
 from skyledger.sources import service
 from skyledger.sources.codes import read_codes, standard_codes
 from skyledger.sources.inputs import stream_files
 from skyledger.sources.registry import read_registry
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Warehouse, read_dates
 from skyledger.streaming import days, records, responses, spells, windows
 
 Options = argparse.Namespace
@@ -50,10 +52,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
+    if "warehouse" in options:
+        os.environ.setdefault(LOCAL_WORK_VARIABLE, f"{options.warehouse}/work")
     with nullcontext() if options.command is list_queries else discarding_intermediates(_session()):
         try:
             return options.command(options) or 0
-        except (FileNotFoundError, refresh.DataQualityError) as error:
+        except (FileNotFoundError, refresh.DataQualityError, snapshots.SnapshotOrderError) as error:
             raise SystemExit(str(error)) from error
 
 
@@ -89,7 +93,7 @@ def load_records(options: Options) -> int:
     batches, known = _parquet(options.records, schemas.BATCHES), _parquet(options.runs, schemas.RUNS)
     waiting, results = runs.waiting_runs(known, runs.TRANSFORMED), []
     if options.mode == "gated":
-        results = load.load_runs(warehouse.raw, batches, waiting)
+        results = load.load_runs(warehouse, batches, waiting)
     elif options.mode == "catch-up":
         results = snapshots.catch_up(warehouse, batches, waiting)
     elif options.mode == "append":
@@ -127,10 +131,16 @@ def update_metrics(options: Options) -> None:
     refresh.update_metrics(warehouse, _codes(warehouse, options), _settings(options))
 
 
-def publish_months(options: Options) -> None:
-    """Publish the metrics as monthly folders, in the table `monthly_metrics`."""
-    warehouse = _warehouse(options)
-    warehouse.monthly_metrics.replace(warehouse.metrics.read())
+def publish_names(options: Options) -> None:
+    """Give the main tables and the staging view lasting names in the catalog, for other SQL tools to read."""
+    if not options.namespace:
+        raise SystemExit("Say where with --namespace.")
+    refresh.publish_names(_warehouse(options))
+
+
+def merge_streamed(options: Options) -> None:
+    """Apply what a running stream of responses has gathered to the raw table."""
+    responses.merge_streamed_rows(_warehouse(options))
 
 
 def follow_stream(options: Options) -> None:
@@ -145,11 +155,13 @@ def follow_stream(options: Options) -> None:
     else:
         raise SystemExit("The stream of responses needs --cities.")
     query.awaitTermination()
+    if follow is responses.follow_responses:
+        responses.merge_streamed_rows(warehouse)
 
 
 def show_chart(options: Options) -> None:
     """Give the points of one dashboard chart."""
-    metrics = _warehouse(options).metrics.read()
+    metrics = read_dates(_warehouse(options).metrics, options.start, options.end)
     _deliver(charts.chart_series(metrics, options.chart, options.city, options.start, options.end), options)
 
 
@@ -226,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command("refresh", refresh_models, _warehouse_option, _model_options, _time_option)
     add("--set-aside-failing", action="store_true", help="snapshot the cities that pass even if others fail")
     command("update-metrics", update_metrics, _warehouse_option, _model_options)
-    command("publish-months", publish_months, _warehouse_option)
+    command("publish-names", publish_names, _warehouse_option)
+    command("merge-streamed", merge_streamed, _warehouse_option)
 
     add = command("stream", follow_stream, _warehouse_option)
     add("job", choices=STREAMS)
@@ -258,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse_option(add: Callable) -> None:
     add("--warehouse", required=True, help="folder of the tables, on storage that all executors share")
+    add("--namespace", help="catalog namespace in which to keep views of the main tables current")
 
 
 def _fetch_options(add: Callable) -> None:
@@ -278,10 +292,9 @@ def _strict_option(add: Callable) -> None:
 
 
 def _model_options(add: Callable) -> None:
-    defaults = refresh.ModelSettings()
-    add("--codes", help="CSV lookup of weather codes; by default the WMO list")
-    add("--wet-day-mm", type=float, default=defaults.wet_day_mm, help="precipitation from which a day is wet")
-    add("--min-values", type=int, default=defaults.min_values, help="temperatures that a 30-day mean needs")
+    add("--codes", help="CSV lookup of weather codes; by default that of the last build, or the WMO list")
+    add("--wet-day-mm", type=float, help="precipitation from which a day is wet; by default as last built, or 1.0")
+    add("--min-values", type=int, help="temperatures that a 30-day mean needs; by default as last built, or 20")
 
 
 def _output_options(add: Callable) -> None:
@@ -305,7 +318,7 @@ def _session() -> SparkSession:
 
 
 def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(_session(), options.warehouse)
+    return Warehouse(_session(), options.warehouse, options.namespace)
 
 
 def _parquet(path: str, schema: StructType) -> DataFrame:
@@ -313,11 +326,14 @@ def _parquet(path: str, schema: StructType) -> DataFrame:
 
 
 def _codes(warehouse: Warehouse, options: Options) -> DataFrame:
-    return read_codes(warehouse.spark, options.codes) if options.codes else standard_codes(warehouse.spark)
+    if options.codes:
+        return read_codes(warehouse.spark, options.codes)
+    return warehouse.codes.read() if warehouse.codes.exists() else standard_codes(warehouse.spark)
 
 
 def _settings(options: Options) -> refresh.ModelSettings:
-    return refresh.ModelSettings(options.wet_day_mm, options.min_values)
+    given = {name: value for name in ("wet_day_mm", "min_values") if (value := getattr(options, name)) is not None}
+    return replace(refresh.ModelSettings.stored(_warehouse(options)), **given)
 
 
 def _fetch(warehouse: Warehouse, cities: DataFrame, options: Options) -> tuple[DataFrame, DataFrame]:

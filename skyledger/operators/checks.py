@@ -7,22 +7,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.ranges import join_ranges
-
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys that occur more than once, with their number of `copies` and any further aggregates."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *aggregates).where(F.col("copies") > 1)
 
 
-def miscounted_ranges(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], expected: str) -> DataFrame:
-    """The date ranges in which `rows` has another number of `stored_rows` than their column `expected` says."""
-    found = join_ranges(rows.select(*keys, "date"), ranges, keys).select(*ranges.columns, F.lit(1).alias("_rows"))
+def audit_ranges(before: DataFrame, after: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Compare two states of a dated table in one pass, given at most one date range per key.
+
+    Each key gets its range's columns, the `rows_before` and `rows_after` in that range, and the first
+    `repeated` date of `after` with its copies, in range or not. A key without a range is listed only
+    if it has such a date.
+    """
+    states = [rows.select(key, "date", F.lit(is_new).alias("is_new")) for rows, is_new in ((before, 0), (after, 1))]
+    copies = F.sum("is_new")
+    days = states[0].union(states[1]).groupBy(key, "date").agg(copies.alias("copies"), F.count("*").alias("both"))
+    in_range, is_repeated = F.col("date").between(F.col("first_date"), F.col("last_date")), F.col("copies") > 1
     return (
-        found.unionByName(ranges.withColumn("_rows", F.lit(0)))
+        days.join(ranges, key, "full")
+        .where(F.col("first_date").isNotNull() | is_repeated)
         .groupBy(*ranges.columns)
-        .agg(F.sum("_rows").alias("stored_rows"))
-        .where(F.col("stored_rows") != F.col(expected))
+        .agg(
+            F.sum(F.when(in_range, F.col("both") - F.col("copies")).otherwise(0)).alias("rows_before"),
+            F.sum(F.when(in_range, F.col("copies")).otherwise(0)).alias("rows_after"),
+            F.min(F.when(is_repeated, F.struct("date", "copies"))).alias("repeated"),
+        )
     )
 
 

@@ -17,7 +17,7 @@ from skyledger.operators.ranges import join_ranges
 from skyledger.operators.series import DailySeries
 from skyledger.operators.versions import differences
 from skyledger.plans.staging import finite_measures, latest_rows
-from skyledger.schemas import COORDINATE, DAY_KEY, MAX_NAME_LENGTH, MAX_RUN_ID_LENGTH, RAW, READINGS
+from skyledger.schemas import COORDINATE, DAY_KEY, MAX_NAME_LENGTH, MAX_RUN_ID_LENGTH, PLACE, RAW, READINGS
 from skyledger.session import materialize
 
 COMMITTED = "committed"
@@ -32,8 +32,8 @@ def has_long_name() -> Column:
     return F.greatest(F.length("city"), F.length("timezone")) > MAX_NAME_LENGTH
 
 
-def to_raw_rows(records: DataFrame, run_id: Column, loaded_at: Column) -> DataFrame:
-    """Give records the raw table's columns: rounded coordinates, finite measures and the load's stamp."""
+def to_raw_rows(records: DataFrame, run_id: Column, loaded_at: Column, *keep: str) -> DataFrame:
+    """Give records the raw table's columns and any to `keep`: rounded coordinates, finite measures and a stamp."""
     return (
         finite_measures(records)
         .withColumns(
@@ -44,7 +44,7 @@ def to_raw_rows(records: DataFrame, run_id: Column, loaded_at: Column) -> DataFr
                 "loaded_at": loaded_at,
             }
         )
-        .select(*RAW.names)
+        .select(*RAW.names, *keep)
     )
 
 
@@ -64,16 +64,21 @@ def conform(batches: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def batch_ranges(batches: DataFrame) -> DataFrame:
-    """Per run and city: the date range, row counts, dates given twice and rows that the raw table refuses."""
+    """Per run and city: the date range, row counts, dates given twice, refused rows, and a `digest` of the rows."""
     faults = _record_faults()
+    faults["too_long"] |= F.length("run_id") > MAX_RUN_ID_LENGTH
+    # A hash skips nulls, so without the flags a value would hash alike in neighbouring columns.
+    values = [value for name in ("date", *PLACE, *READINGS) for value in (F.isnull(name), name)]
     days = batches.groupBy("run_id", *DAY_KEY).agg(
         F.count("*").alias("batch_rows"),
         F.count_if("is_forecast").alias("forecast_rows"),
+        F.sum(F.xxhash64(*values).cast("decimal(28)")).alias("digest"),
         *[F.count_if(fault).alias(name) for name, fault in faults.items()],
     )
     return _BATCH_SERIES.spans(
         days,
         F.count_if(F.col("batch_rows") > 1).alias("repeated_in_batch"),
+        F.bit_xor(F.xxhash64("digest")).alias("digest"),
         *[F.sum(name).alias(name) for name in ("batch_rows", "forecast_rows", *faults)],
     )
 

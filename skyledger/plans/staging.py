@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import weather_key
 from skyledger.functions.values import finite
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.series import DailySeries
@@ -16,6 +15,14 @@ WET_DAY_MM = 1.0
 # The latest load wins a repeated key. The other columns only make a tie come out the same every time.
 LOAD_PRECEDENCE = ("loaded_at", "load_run_id", *PLACE, *READINGS)
 
+STAGED_COLUMNS = (
+    *("weather_key", "city", *PLACE, "date"),
+    *(*MEASURES[:3], "diurnal_range_c", *MEASURES[3:]),
+    *("weather_code", "is_wet_day", "is_forecast", "loaded_at"),
+)
+
+_FILLED_MEAN = "coalesce(temp_mean_c, (temp_max_c + temp_min_c) / 2)"
+
 
 def finite_measures(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite measures into null. Spark would otherwise count NaN as a wet day."""
@@ -41,29 +48,12 @@ def blank_readings_after(raw: DataFrame, last_needed: str) -> DataFrame:
 
 def filled_mean_temperature() -> Column:
     """The reported mean temperature, or else the midpoint of the day's maximum and minimum."""
-    return F.coalesce("temp_mean_c", (F.col("temp_max_c") + F.col("temp_min_c")) / 2)
+    return F.expr(_FILLED_MEAN)
 
 
 def staged_columns(rows: DataFrame, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
     """Derive the staging columns from raw rows that already hold each city and date once."""
-    return rows.select(
-        weather_key().alias("weather_key"),
-        "city",
-        *PLACE,
-        "date",
-        "temp_max_c",
-        "temp_min_c",
-        filled_mean_temperature().alias("temp_mean_c"),
-        (F.col("temp_max_c") - F.col("temp_min_c")).alias("diurnal_range_c"),
-        "precipitation_mm",
-        "rain_mm",
-        "precipitation_hours",
-        "wind_speed_max_kmh",
-        "weather_code",
-        (F.col("precipitation_mm") >= wet_day_mm).alias("is_wet_day"),
-        "is_forecast",
-        "loaded_at",
-    )
+    return rows.selectExpr(*_staged_expressions(wet_day_mm))
 
 
 def stage(raw: DataFrame, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
@@ -72,3 +62,22 @@ def stage(raw: DataFrame, wet_day_mm: float = WET_DAY_MM) -> DataFrame:
     The flag is null when the precipitation is unknown. Nothing is rounded and implausible values stay.
     """
     return staged_columns(latest_rows(raw), wet_day_mm)
+
+
+def staging_sql(raw_name: str, wet_day_mm: float = WET_DAY_MM) -> str:
+    """`stage` as the text of a view over a named raw table."""
+    measures = ", ".join(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in MEASURES)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(DAY_KEY)} ORDER BY {' DESC, '.join(LOAD_PRECEDENCE)} DESC)"
+    cleaned = f"SELECT * EXCEPT ({', '.join(MEASURES)}), {measures} FROM {raw_name}"
+    ranked = f"SELECT *, {rank} AS position FROM ({cleaned})"
+    return f"SELECT {', '.join(_staged_expressions(wet_day_mm))} FROM ({ranked}) WHERE position = 1"
+
+
+def _staged_expressions(wet_day_mm: float) -> list[str]:
+    derived = {
+        "weather_key": "concat(city, '|', string(date))",
+        "temp_mean_c": _FILLED_MEAN,
+        "diurnal_range_c": "temp_max_c - temp_min_c",
+        "is_wet_day": f"precipitation_mm >= double('{float(wet_day_mm)}')",
+    }
+    return [f"{derived[name]} AS {name}" if name in derived else name for name in STAGED_COLUMNS]

@@ -44,9 +44,9 @@ def runs_at(spark: SparkSession, data_dir: str, stage_name: str) -> DataFrame:
     return waiting_runs(read_input(spark, data_dir, "load_runs"), stage_name)
 
 
-def repaired_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def repaired_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Warehouse:
     """A new warehouse whose raw table is `weather_daily` with one row per city and date."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, namespace)
     repair(warehouse.raw, read_input(spark, data_dir, "weather_daily"))
     return warehouse
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import load
+from skyledger.jobs import ledger, load
 from skyledger.plans import loading
 from skyledger.plans.runs import TRANSFORMED
 from skyledger.queries.inputs import repaired_warehouse, runs_at
@@ -39,9 +39,12 @@ def replace_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_batches_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired table after each waiting run has committed whole or been rolled back."""
-    raw = repaired_warehouse(spark, data_dir).raw
-    load.load_runs(raw, _batches(spark, data_dir), runs_at(spark, data_dir, TRANSFORMED))
-    return raw.read()
+    return _loaded_warehouse(spark, data_dir).raw.read()
+
+
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the gated load really did to each city: its range and rows deleted and inserted, or why it was refused."""
+    return ledger.read_ledger(_loaded_warehouse(spark, data_dir))
 
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,12 @@ def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.pending_changes(read_input(spark, data_dir, "weather_daily"), rows)
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = repaired_warehouse(spark, data_dir)
+    load.load_runs(warehouse, _batches(spark, data_dir), runs_at(spark, data_dir, TRANSFORMED))
+    return warehouse
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "weather_batches")
 

@@ -2,7 +2,7 @@ SELECT
     run_id,
     CASE
         WHEN count(city) = 0 THEN 'empty'
-        WHEN max(greatest(length(city), length(timezone))) > 50 THEN 'too_long'
+        WHEN max(greatest(length(city), length(timezone))) > 50 OR length(run_id) > 250 THEN 'too_long'
         WHEN max(greatest(abs(latitude), abs(longitude))) >= 999.9999995 THEN 'bad_coordinate'
         WHEN count(DISTINCT (city, date)) < count(*) THEN 'duplicate_keys'
         ELSE 'committed'

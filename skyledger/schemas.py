@@ -151,3 +151,16 @@ SUMMARY = schema(
     forecast_max_dry_spell_days=LONG,
     updated_at=INSTANT,
 )
+# The digest tells a repeated delivery from a changed one. An entry that changed no row has no raw version.
+LEDGER = schema(
+    run_id=TEXT,
+    city=TEXT,
+    outcome=TEXT,
+    first_date=DATE,
+    last_date=DATE,
+    batch_rows=LONG,
+    deleted_rows=LONG,
+    inserted_rows=LONG,
+    digest=LONG,
+    raw_version=LONG,
+)

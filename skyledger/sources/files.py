@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._store.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` with its file system, which names the same place in any session."""
+        return self._store.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The full URI of `path`, by which a library other than Hadoop finds the same place."""
         return self._store.makeQualified(self._path(path)).toUri().toASCIIString()

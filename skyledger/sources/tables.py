@@ -27,12 +27,12 @@ UNPARTITIONED = "all"
 class Partitioning:
     """How rows are spread over folders named `<name>=<label>`. Labels are few, plain and never null.
 
-    A write shuffles its rows by label, unless they are known to come `grouped` into tasks by it.
+    Within a file, rows are in the given `order`, which lets a filter on those columns skip pages.
     """
 
     name: str
     label: Callable[[], Column]
-    grouped: bool = False
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -43,24 +43,30 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def changed_since(self, other: Version) -> set[str]:
-        """The partitions whose folders differ from those in `other`."""
-        labels = self.folders.keys() | other.folders.keys()
-        return {label for label in labels if self.folders.get(label) != other.folders.get(label)}
+    def changed_since(self, folders: dict[str, list[str]]) -> set[str]:
+        """The partitions whose folders differ from those that a job has noted earlier."""
+        labels = self.folders.keys() | folders.keys()
+        return {label for label in labels if self.folders.get(label) != folders.get(label)}
 
 
 class Table:
     """A table under `path`. One that was never written reads as empty, and its first commit creates it."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        after_commit: Callable[[Table], None] = lambda table: None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partitioning = partitioning
+        self._after_commit = after_commit
         self._files = Files(spark, path)
-        self._last_committed = Version()
+        self._last_seen = Version()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -71,14 +77,11 @@ class Table:
             raise FileNotFoundError(f"No table at {path}.")
         return cls(spark, path, StructType.fromJson(version.notes["schema"]))
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, by default the current one. Version 0 is the empty table."""
-        number = self._latest_number() if number is None else number
-        if not number:
-            return Version()
-        if number != self._last_committed.number:
-            return Version(**json.loads(self._files.read_text(self._version_file(number))))
-        return self._last_committed
+    def version(self) -> Version:
+        """The current version. Number 0 is the empty table."""
+        if self._files.exists(self._version_file(self._last_seen.number + 1)):
+            self._last_seen = self._stored(self._latest_number())
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -113,7 +116,8 @@ class Table:
         """Publish a draft together with updated notes. Raises `FileExistsError` if another got there first."""
         version = Version(draft.number, draft.folders, draft.notes | notes | {"schema": self.schema.jsonValue()})
         self._files.create_text(self._version_file(draft.number), json.dumps(asdict(version)))
-        self._last_committed = version
+        self._last_seen = version
+        self._after_commit(self)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
         """Replace some partitions, by default the whole table, in one commit."""
@@ -134,7 +138,7 @@ class Table:
         Ask while no job is writing, as the folder of a draft in progress counts as unused.
         """
         latest = self._latest_number()
-        kept = [self.version(number) for number in range(latest, max(latest - keep_versions, 0), -1)]
+        kept = [self._stored(number) for number in range(latest, max(latest - keep_versions, 0), -1)]
         used = {folder for version in kept for folders in version.folders.values() for folder in folders}
         unused = []
         for name in self._files.names(f"{self.path}/data"):
@@ -153,7 +157,8 @@ class Table:
             name = self.partitioning.name
             rows = rows.withColumn(name, self.partitioning.label())
             # Rebalancing splits a large partition over many tasks and packs small ones together.
-            writer = (rows if self.partitioning.grouped else rows.hint("rebalance", name)).write.partitionBy(name)
+            rows = rows.hint("rebalance", name).sortWithinPartitions(name, *self.partitioning.order)
+            writer = rows.write.partitionBy(name)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{folder}")
@@ -166,6 +171,9 @@ class Table:
         names = self._files.names(f"{self.path}/{folder}")
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
+    def _stored(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search finds the last without listing them all."""
 

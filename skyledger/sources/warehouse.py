@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,34 +15,78 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.functions.dates import key_month, month_label
 from skyledger.session import work_folder
+from skyledger.sources.changes import CHANGE_COLUMNS, CURRENT_BY, ChangeLog
 from skyledger.sources.tables import Partitioning, Table
-
-CITY_BUCKETS = 32
+from skyledger.sources.views import current_rows_sql, define_view
 
 # Loads reach nearly all cities but only recent dates, so by month they rewrite a few partitions.
 BY_MONTH = Partitioning("month", lambda: month_label("date"))
+# For tables of which readers often want a few cities.
+BY_MONTH_AND_CITY = Partitioning("month", BY_MONTH.label, order=("city",))
 # The history is matched on its key, so the key decides the partition.
 BY_KEY_MONTH = Partitioning("month", key_month)
-# A revised day can change all of its city's metrics, so those are replaced city by city. Buckets use
-# the hash by which Spark has already shuffled the cities, which spares the write a shuffle of its own.
-BY_CITY = Partitioning("bucket", lambda: F.pmod(F.hash("city"), CITY_BUCKETS).cast("string"), grouped=True)
+# A run id can be any text, so its hash names the folder.
+BY_RUN = Partitioning("run", lambda: F.sha2("run_id", 256))
+
+# Note of a derived table: the folders of the raw table that it reflects.
+RAW_FOLDERS = "raw_folders"
+# The names under which the main tables appear in a namespace.
+PUBLIC_NAMES = {
+    "raw": "weather_daily",
+    "codes": "wmo_weather_codes",
+    "metrics": "weather_daily_metrics",
+    "summary": "weather_city_summary",
+    "history": "snapshot_weather_daily",
+}
+
+
+def run_label(run_id: str) -> str:
+    """A run's label in `BY_RUN`."""
+    return hashlib.sha256(run_id.encode()).hexdigest()
+
+
+def read_dates(table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The rows of a table by month from `start` until before `end`, without listing the files of other months."""
+    first, last = start or date.min, end - timedelta(days=1) if end else date.max
+    months = [month for month in table.version().folders if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
+    return table.read(months).where(f"date BETWEEN DATE'{first}' AND DATE'{last}'")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `root`, which all executors must be able to reach."""
+    """The tables under `root`, which all executors must be able to reach.
+
+    Given a `namespace` of the session's catalog, every commit of a main table also updates its view there.
+    """
 
     spark: SparkSession
     root: str
+    namespace: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """A new, empty warehouse in the session's shared work folder."""
-        return cls(spark, work_folder(spark, "warehouse"))
+        return cls(spark, work_folder(spark, "warehouse"), namespace)
 
     def table(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
         """The table of that name."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, partial(self._update_view, name))
+
+    def change_log(
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: Sequence[str] = ("batch_id",),
+        partitioning: Partitioning | None = BY_MONTH_AND_CITY,
+    ) -> ChangeLog:
+        """The table of that name, kept as a log of changes to rows of `schema`."""
+        return ChangeLog(self.table(name, StructType([*schema, *CHANGE_COLUMNS]), partitioning), keys, precedence)
+
+    def update_views(self) -> None:
+        """Bring the views of all main tables up to date, also those that a stopped job or another session left."""
+        for name in PUBLIC_NAMES:
+            self._update_view(name, getattr(self, name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report table by `rows` and return what was written."""
@@ -58,7 +104,9 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that has been written."""
-        return self.open(name).read()
+        table = self.open(name)
+        current_by = table.version().notes.get(CURRENT_BY)
+        return (ChangeLog(table, *current_by) if current_by else table).read()
 
     @cached_property
     def responses(self) -> Table:
@@ -70,6 +118,11 @@ class Warehouse:
         """The loaded daily rows."""
         return self.table("raw", schemas.RAW, BY_MONTH)
 
+    @cached_property
+    def ledger(self) -> Table:
+        """What each load did to each city."""
+        return self.table("load_ledger", schemas.LEDGER, BY_RUN)
+
     @cached_property
     def codes(self) -> Table:
         """The weather code lookup."""
@@ -78,12 +131,7 @@ class Warehouse:
     @cached_property
     def metrics(self) -> Table:
         """The daily metrics."""
-        return self.table("metrics", schemas.METRICS, BY_CITY)
-
-    @cached_property
-    def monthly_metrics(self) -> Table:
-        """The daily metrics laid out for readers that filter by date."""
-        return self.table("monthly_metrics", schemas.METRICS, BY_MONTH)
+        return self.table("metrics", schemas.METRICS, BY_MONTH_AND_CITY)
 
     @cached_property
     def summary(self) -> Table:
@@ -94,3 +142,7 @@ class Warehouse:
     def history(self) -> Table:
         """Every version of each forecast and observation."""
         return self.table("history", schemas.HISTORY, BY_KEY_MONTH)
+
+    def _update_view(self, name: str, table: Table) -> None:
+        if self.namespace and name in PUBLIC_NAMES:
+            define_view(self.spark, self.namespace, PUBLIC_NAMES[name], current_rows_sql(table))

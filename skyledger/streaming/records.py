@@ -13,9 +13,10 @@ from skyledger.operators.versions import versions_from_readings
 from skyledger.plans.staging import filled_mean_temperature, finite_measures
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, INSTANT, TEXT, TRACKED, TRACKED_TYPES, schema
 from skyledger.session import materialize
+from skyledger.sources.changes import ChangeLog, append_once
 from skyledger.sources.tables import Table
-from skyledger.sources.warehouse import BY_MONTH, Warehouse
-from skyledger.streaming.batches import append_once, start, upsert
+from skyledger.sources.warehouse import BY_MONTH, BY_MONTH_AND_CITY, Warehouse
+from skyledger.streaming.batches import cities_of, start
 
 # The service forecasts up to 16 days, and a day is observed on the day after.
 MAX_WAIT_DAYS = 17
@@ -34,9 +35,9 @@ _READINGS = schema(city=TEXT, date=DATE, fetched_at=INSTANT, **TRACKED_TYPES)
 _TEMPERATURES = schema(city=TEXT, date=DATE, fetched_at=INSTANT, is_forecast=FLAG, temp_mean_c=DOUBLE)
 
 
-def versions_table(warehouse: Warehouse) -> Table:
+def versions_table(warehouse: Warehouse) -> ChangeLog:
     """The type-2 history of the fetched records, by fetch time."""
-    return warehouse.table("record_versions", VERSIONS, BY_MONTH)
+    return warehouse.change_log("record_versions", VERSIONS, [*DAY_KEY, "valid_from"])
 
 
 def follow_versions(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -44,16 +45,20 @@ def follow_versions(stream: DataFrame, warehouse: Warehouse, every: str | None =
 
     Readings that change nothing are held too: a late record before one can make it start a version.
     """
-    readings, versions = warehouse.table("record_readings", _READINGS, BY_MONTH), versions_table(warehouse)
+    readings = warehouse.change_log("record_readings", _READINGS, [*DAY_KEY, "fetched_at"], TRACKED)
+    versions = versions_table(warehouse)
 
-    def update(batch: DataFrame, _: int) -> None:
-        arrived = finite_measures(batch).withColumn("temp_mean_c", filled_mean_temperature()).select(*_READINGS.names)
-        months = upsert(readings, arrived, [*DAY_KEY, "fetched_at"], TRACKED)
-        touched = batch.select(*DAY_KEY).distinct()
-        held = join_around_hot_keys(readings.read(months), touched, DAY_KEY, "left_semi")
-        rebuilt = versions_from_readings(held, DAY_KEY, "fetched_at", TRACKED).withColumn("weather_key", weather_key())
-        kept = join_around_hot_keys(versions.read(months), touched, DAY_KEY, "left_anti")
-        versions.replace(kept.unionByName(rebuilt), months)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        readings.put(finite_measures(batch).withColumn("temp_mean_c", filled_mean_temperature()), batch_id)
+        touched = materialize(batch.select(*DAY_KEY).distinct(), "touched-days")
+        months, of_cities = versions.table.partitions_of(touched), cities_of(touched)
+
+        def of_days(rows: DataFrame) -> DataFrame:
+            return join_around_hot_keys(of_cities(rows), touched, DAY_KEY, "left_semi")
+
+        rebuilt = versions_from_readings(readings.read(months, of_days), DAY_KEY, "fetched_at", TRACKED)
+        old = versions.read(months, of_days)
+        versions.put(versions.changes(old, rebuilt.withColumn("weather_key", weather_key())), batch_id)
 
     return start(stream, warehouse, "record_versions", update, every)
 
@@ -67,19 +72,19 @@ def follow_forecast_errors(
     stream: DataFrame, warehouse: Warehouse, every: str | None = None, max_wait_days: int = MAX_WAIT_DAYS
 ) -> StreamingQuery:
     """Append each pair to `forecast_errors_table` once, when the later of its two sides arrives."""
-    temperatures = warehouse.table("record_temperatures", _TEMPERATURES, BY_MONTH)
+    temperatures = warehouse.table("record_temperatures", _TEMPERATURES, BY_MONTH_AND_CITY)
     errors = forecast_errors_table(warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(finite("temp_mean_c").isNotNull()).select(*_TEMPERATURES.names)
-        held = temperatures.read(temperatures.partitions_of(arrived))
+        held = cities_of(arrived)(temperatures.read(temperatures.partitions_of(arrived)))
         fresh = materialize(arrived.distinct().join(held, _TEMPERATURES.names, "left_anti"), "fresh-temperatures")
         known = held.unionByName(fresh)
         is_hot = F.xxhash64(*DAY_KEY).isin(hot_keys(known, DAY_KEY))
         pairs = _match(fresh, known, max_wait_days, is_hot).unionByName(_match(held, fresh, max_wait_days, is_hot))
         # The pairs go first: once the rows are held, a repeated batch no longer finds them fresh.
         append_once(errors, pairs, batch_id)
-        temperatures.append(fresh)
+        append_once(temperatures, fresh, batch_id)
 
     return start(stream, warehouse, "forecast_errors", update, every)
 

@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from skyledger.functions.dates import utc_date
 from skyledger.jobs.ingest import rejections, screen_responses
 from skyledger.operators.ranges import covered_days
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.plans.loading import to_raw_rows
 from skyledger.plans.responses import distinct_responses, flatten
-from skyledger.schemas import DATE, DAY_KEY, DOUBLE, HTTP_OK, INSTANT, LONG, TEXT, schema
-from skyledger.sources.tables import Table
-from skyledger.sources.warehouse import BY_MONTH, Warehouse
-from skyledger.streaming.batches import append_once, start, upsert
+from skyledger.plans.staging import LOAD_PRECEDENCE, finite_measures
+from skyledger.schemas import DAY_KEY, DOUBLE, HTTP_OK, INSTANT, LONG, RAW, TEXT, schema
+from skyledger.session import materialize
+from skyledger.sources.changes import ChangeLog, append_once
+from skyledger.sources.tables import Partitioning
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.batches import start
 
 HTTP_THROTTLED = 429
+# Note of the raw table: the folders of the streamed rows that it includes.
+STREAMED_FOLDERS = "streamed_folders"
 
 HEALTH = schema(
     run_id=TEXT,
@@ -29,19 +36,25 @@ HEALTH = schema(
     retries=LONG,
     failure_rate=DOUBLE,
 )
-_CLAIMS = schema(city=TEXT, date=DATE, fetched_at=INSTANT, response_id=LONG)
+_SEEN = schema(response_id=LONG, fetched_at=INSTANT)
+_BY_FETCH_DAY = Partitioning("day", lambda: utc_date("fetched_at").cast("string"), order=("fetched_at",))
+
+
+def streamed_rows(warehouse: Warehouse) -> ChangeLog:
+    """The raw rows of the streamed responses, each with its `response_id`."""
+    columns = StructType([*RAW, *schema(response_id=LONG)])
+    return warehouse.change_log("streamed_raw", columns, DAY_KEY, ["loaded_at", "response_id"])
 
 
 def follow_responses(
     stream: DataFrame, warehouse: Warehouse, cities: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Let each usable response replace its city's date range in the raw table; log the rest as `unusable_responses`.
+    """Let each usable response replace its city's date range in `streamed_rows`; log the rest as `unusable_responses`.
 
-    A response claims every day from its first to its last date, also those that it skips, and the
+    A response claims every day from its first to its last date, deleting those that it skips, and the
     latest claim on a day wins. A late, older response thus fills only days that no newer one covers.
     """
-    raw, claims = warehouse.raw, warehouse.table("response_claims", _CLAIMS, BY_MONTH)
-    claim_key, precedence = [*DAY_KEY, "response_id"], ["fetched_at", "response_id"]
+    table = streamed_rows(warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         screened = screen_responses(distinct_responses(batch), cities)
@@ -49,57 +62,65 @@ def follow_responses(
         append_once(warehouse.table("unusable_responses", unusable.schema), unusable, batch_id)
 
         usable = screened.where(F.col("reason").isNull())
+        records = flatten(usable, "response_id", "fetched_at")
+        rows = to_raw_rows(records, F.col("run_id"), F.col("fetched_at"), "response_id")
         bounds = F.array_min("dates").alias("first_date"), F.array_max("dates").alias("last_date")
-        claimed = covered_days(usable.select("city", *precedence, *bounds)).select(*_CLAIMS.names)
-        months = upsert(claims, claimed, DAY_KEY, precedence)
-        won = claims.read(months).join(usable, "response_id", "left_semi")
-        records = flatten(usable, "response_id", "fetched_at").join(won, claim_key, "left_semi")
-        rows = to_raw_rows(records, F.col("run_id"), F.col("fetched_at"))
-        raw.replace(raw.read(months).join(won, list(DAY_KEY), "left_anti").unionByName(rows), months)
+        claims = usable.select("city", "response_id", F.col("fetched_at").alias("loaded_at"), "dates", *bounds)
+        with_gaps = claims.where("datediff(last_date, first_date) >= size(dates)")
+        skipped = covered_days(with_gaps).where("NOT array_contains(dates, date)").withColumn("is_deleted", F.lit(True))
+        table.put(rows.withColumn("is_deleted", F.lit(False)).unionByName(skipped, allowMissingColumns=True), batch_id)
 
     return start(stream, warehouse, "responses", update, every)
 
 
-def health_table(warehouse: Warehouse) -> Table:
+def merge_streamed_rows(warehouse: Warehouse) -> None:
+    """Apply the streamed months that have changed to the raw table, in one commit. A row that was loaded later stays.
+
+    This rewrites whole months, so call it when the batch jobs need the rows and not for every micro-batch.
+    """
+    raw, streamed = warehouse.raw, streamed_rows(warehouse)
+    version = streamed.table.version()
+    if months := version.changed_since(raw.version().notes.get(STREAMED_FOLDERS, {})):
+        rows = streamed.table.read(months, version).unionByName(raw.read(months), allowMissingColumns=True)
+        latest = greatest_per_key(finite_measures(rows), DAY_KEY, [*streamed.precedence, *LOAD_PRECEDENCE[1:]])
+        raw.replace(latest.where("is_deleted IS NOT TRUE"), months, **{STREAMED_FOLDERS: version.folders})
+
+
+def health_table(warehouse: Warehouse) -> ChangeLog:
     """Calls to the service per run and window, by their result. It grows with time, not with cities."""
-    return warehouse.table("fetch_health", HEALTH)
+    return warehouse.change_log("fetch_health", HEALTH, ["run_id", "window_start"], partitioning=None)
 
 
 def follow_fetch_health(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    window: str = "5 minutes",
-    max_lateness: str | None = None,
+    stream: DataFrame, warehouse: Warehouse, every: str | None = None, window: str = "5 minutes"
 ) -> StreamingQuery:
-    """Keep `health_table` current, counting each response once however often it is delivered.
+    """Keep `health_table` current, counting each response once however often or late it is delivered.
 
-    By default no response is ever too late, at the price of one id each in the state store.
-    `max_lateness` sets a watermark that bounds the state and drops what comes later.
+    The ids seen are kept by day of the fetch, and a micro-batch reads only those of its own days.
     """
-    table = health_table(warehouse)
-    calls = stream.drop("body", "city")
-    if max_lateness:
-        calls = calls.withWatermark("fetched_at", max_lateness)
-    status, total = F.col("status"), F.count("*")
-    counts = (
-        calls.dropDuplicates(["response_id", "fetched_at"])
-        .groupBy("run_id", F.window("fetched_at", window))
-        .agg(
-            total.alias("calls"),
-            F.count_if(status == HTTP_OK).alias("ok"),
-            F.count_if(status == HTTP_THROTTLED).alias("throttled"),
-            F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if(~status.isin(HTTP_OK, HTTP_THROTTLED)).alias("other_errors"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            (F.count_if(~status.eqNullSafe(HTTP_OK)) / total).alias("failure_rate"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
+    health, seen = health_table(warehouse), warehouse.table("fetch_health_ids", _SEEN, _BY_FETCH_DAY)
+    status = F.col("status")
+    counted = {
+        "calls": F.lit(True),
+        "ok": status == HTTP_OK,
+        "throttled": status == HTTP_THROTTLED,
+        "timeouts": status.isNull(),
+        "other_errors": ~status.isin(HTTP_OK, HTTP_THROTTLED),
+        "retries": F.col("attempt") > 1,
+    }
 
-    def publish(changed: DataFrame, _: int) -> None:
-        # A window's count only grows, so its greatest row is its newest.
-        table.replace(greatest_per_key(table.read().unionByName(changed), ["run_id", "window_start"], ["calls"]))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct().join(seen.read(seen.partitions_of(batch)), _SEEN.names, "left_anti")
+        fresh = materialize(fresh, "fresh-calls")
+        added = (
+            fresh.groupBy("run_id", F.window("fetched_at", window))
+            .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+            .select("run_id", F.col("window.start").alias("window_start"), *counted)
+        )
+        so_far = health.read().join(added.select(*health.keys), list(health.keys), "left_semi").drop("failure_rate")
+        totals = added.unionByName(so_far).groupBy(*health.keys).agg(*(F.sum(name).alias(name) for name in counted))
+        # The counts go first: once the ids are seen, a repeated batch no longer finds them fresh.
+        health.put(totals.withColumn("failure_rate", F.expr("(calls - ok) / calls")), batch_id)
+        append_once(seen, fresh, batch_id)
 
-    return start(counts, warehouse, "fetch_health", publish, every, mode="update")
+    return start(stream.drop("body", "city"), warehouse, "fetch_health", update, every)

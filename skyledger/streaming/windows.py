@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.values import first_label
-from skyledger.operators.ranges import covered_months, replace_ranges
-from skyledger.operators.versions import differences
+from skyledger.operators.ranges import covered_months
 from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
-from skyledger.plans.staging import CITY_DAYS, staged_columns
+from skyledger.plans.staging import CITY_DAYS, finite_measures, staged_columns
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, TEXT, schema
 from skyledger.session import materialize
-from skyledger.sources.tables import Table, Version
-from skyledger.sources.warehouse import BY_MONTH, Warehouse
-from skyledger.streaming.batches import append_once, start
-from skyledger.streaming.days import held_days, hold
+from skyledger.sources.changes import ChangeLog, Selection, append_once
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.batches import cities_of, start
+from skyledger.streaming.days import held_days
 
 ALERT_SCORE = 3.0
 
@@ -40,24 +39,24 @@ ALERTS = schema(
 _SPANS = schema(city=TEXT, first_date=DATE, last_date=DATE)
 
 
-def rolling_table(warehouse: Warehouse) -> Table:
+def rolling_table(warehouse: Warehouse) -> ChangeLog:
     """The 7-day mean temperature and precipitation total of every city and calendar day."""
-    return warehouse.table("rolling_metrics", ROLLING, BY_MONTH)
+    return warehouse.change_log("rolling_metrics", ROLLING, DAY_KEY)
 
 
 def follow_rolling_metrics(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `rolling_table` current: a day corrects the seven windows that contain it."""
     table = rolling_table(warehouse)
 
-    def publish(stale: DataFrame, metrics: DataFrame, _: int) -> None:
-        table.commit(_draft_ranges(table, stale, metrics))
+    def publish(old: DataFrame, metrics: DataFrame, batch_id: int) -> None:
+        table.put(table.changes(old, metrics), batch_id)
 
-    return _follow_windows(stream, warehouse, "rolling_metrics", WEEK_DAYS - 1, publish, every)
+    return _follow_windows(stream, warehouse, "rolling_metrics", table, WEEK_DAYS - 1, publish, every)
 
 
-def alerts_table(warehouse: Warehouse) -> Table:
+def alerts_table(warehouse: Warehouse) -> ChangeLog:
     """The standing alerts for extreme temperature anomalies."""
-    return warehouse.table("anomaly_alerts", ALERTS, BY_MONTH)
+    return warehouse.change_log("anomaly_alerts", ALERTS, DAY_KEY)
 
 
 def follow_anomaly_alerts(
@@ -69,41 +68,42 @@ def follow_anomaly_alerts(
     """
     table = alerts_table(warehouse)
 
-    def publish(stale: DataFrame, metrics: DataFrame, batch_id: int) -> None:
-        draft = _draft_ranges(table, stale, metrics.withColumn("kind", anomaly_kind(min_score)).dropna(subset="kind"))
-        months = draft.changed_since(table.version())
-        events = _alert_events(table.read(months), table.read(months, draft), batch_id)
-        # The events go first: once the alerts are committed, a repeated batch finds no difference.
+    def publish(old: DataFrame, metrics: DataFrame, batch_id: int) -> None:
+        alerts = metrics.withColumn("kind", anomaly_kind(min_score)).dropna(subset="kind")
+        changes = materialize(table.changes(old, alerts), "alert-changes")
+        event = first_label({"raised": F.col("is_new"), "withdrawn": F.col("is_deleted"), "updated": F.lit(True)})
+        events = changes.select(F.lit(batch_id).cast("long").alias("batch_id"), event.alias("event"), *ALERTS.names)
         append_once(warehouse.table("alert_events", events.schema), events, batch_id)
-        table.commit(draft)
+        table.put(changes, batch_id)
 
-    return _follow_windows(stream, warehouse, "anomaly_alerts", MONTH_DAYS, publish, every)
+    return _follow_windows(stream, warehouse, "anomaly_alerts", table, MONTH_DAYS, publish, every)
 
 
 def _follow_windows(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
+    output: ChangeLog,
     reach: int,
     publish: Callable[[DataFrame, DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """For each micro-batch, `publish` the date ranges that it makes stale, their new metrics and the batch id.
+    """For each micro-batch, `publish` the rows of `output` that it makes stale, their new metrics and the batch id.
 
     `reach` is the number of later days whose windows contain a day.
     """
-    held, spans = held_days(warehouse, job), warehouse.table(f"{job}_spans", _SPANS)
+    held, spans = held_days(warehouse, job), warehouse.change_log(f"{job}_spans", _SPANS, ["city"], partitioning=None)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        hold(held, batch)
-        stale = materialize(_stale_ranges(batch, spans.read(), reach), "stale-ranges")
-        publish(stale, _recomputed_metrics(held, stale, reach), batch_id)
+        held.put(batch, batch_id)
+        of_cities = cities_of(batch)
+        stale = materialize(_stale_ranges(batch, spans.read(only=of_cities, before=batch_id), reach), "stale-ranges")
+        old = output.read(output.table.partitions_of(covered_months(stale)), of_cities, before=batch_id)
+        old = old.join(stale, "city").where("date BETWEEN first_date AND last_date")
+        publish(old, _recomputed_metrics(held, of_cities, stale, reach), batch_id)
+        spans.put(stale.select("city", "series_first", "series_last").toDF(*_SPANS.names), batch_id)
 
-        # Committed last, so that a repeated batch still sees by how much it extends each series.
-        extended = stale.select("city", "series_first", "series_last").toDF(*_SPANS.names)
-        spans.replace(spans.read().join(stale, "city", "left_anti").unionByName(extended))
-
-    return start(stream, warehouse, job, update, every)
+    return start(finite_measures(stream), warehouse, job, update, every)
 
 
 def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
@@ -128,29 +128,12 @@ def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _recomputed_metrics(held: Table, stale: DataFrame, reach: int) -> DataFrame:
+def _recomputed_metrics(held: ChangeLog, of_cities: Selection, stale: DataFrame, reach: int) -> DataFrame:
     """The metrics of every calendar day in the stale ranges, from those days and the `reach` days before."""
     bounds = ("first_date", "last_date")
     context_from = F.greatest("series_first", F.date_sub("first_date", reach))
     needed = stale.withColumns({"stale_from": F.col("first_date"), "first_date": context_from})
-    known = staged_columns(held.read(held.partitions_of(covered_months(needed))))
+    known = staged_columns(held.read(held.table.partitions_of(covered_months(needed)), of_cities))
     context = known.join(needed, "city").where(F.col("date").between(*map(F.col, bounds)))
     days = CITY_DAYS.fill_gaps(context, "is_missing_day", ["series_first", "stale_from"], bounds)
     return with_metrics(days, day_number=F.datediff("date", "series_first") + 1).where("date >= stale_from")
-
-
-def _draft_ranges(table: Table, ranges: DataFrame, rows: DataFrame) -> Version:
-    """A draft in which `rows` replace the cities' date ranges."""
-    months = table.partitions_of(covered_months(ranges))
-    return table.draft(replace_ranges(table.read(months), ranges, rows.select(*table.schema.names), ["city"]), months)
-
-
-def _alert_events(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-    """The alerts that differ between two states. A withdrawn one shows its last values."""
-    before, after = F.col("old"), F.col("new")
-    event = first_label({"raised": before.isNull(), "withdrawn": after.isNull(), "updated": F.lit(True)})
-    return (
-        differences(old, new, DAY_KEY, [name for name in ALERTS.names if name not in DAY_KEY])
-        .withColumns({"batch_id": F.lit(batch_id).cast("long"), "event": event, "alert": F.coalesce(after, before)})
-        .select("batch_id", "event", *DAY_KEY, "alert.*")
-    )

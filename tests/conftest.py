@@ -6,12 +6,13 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.session import build_session
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC and off the hour, so that anything that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -54,6 +56,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every Parquet write during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    return plans
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """A context in which a job is killed just before its n-th commit, as a lost process would be."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +24,9 @@ from skyledger.queries.statements import statement
 from skyledger.schemas import VARIABLES
 from skyledger.sources.inputs import INPUT_SCHEMAS
 
+# Joins without a key, Python called row by row, and sorting all rows in one task.
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+
 
 def day(number: int) -> date:
     """Day 1 is 1 May 2026."""
@@ -115,6 +121,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not len(wrong), f"{name} differs in {len(wrong)} rows: {shown[0]} instead of {shown[1]}"
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def assert_scalable(*plans: str) -> None:
+    for plan in plans:
+        assert not re.search(UNSCALABLE, plan), plan
+
+
 def groups_of(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
     """The connected components of a small graph."""
     group_of = {node: {node} for node in nodes}

@@ -74,8 +74,8 @@ def test_taking_over_a_table_with_repeated_keys(warehouse, call, cities, data, c
     assert (call(*load), call("repair"), call(*load)) == (1, 0, 0)
     assert call("refresh") == 1
     assert call("ingest", "--cities", cities, "--responses", data / "api_responses.parquet", *runs) == 0
-    assert (call("update-metrics"), call("publish-months")) == (0, 0)
-    assert values_of(warehouse.read("monthly_metrics"), "city") == ["A", "A", "A", "B"]
+    assert (call("update-metrics"), call("publish-names", "--namespace", "taken_over")) == (0, 0)
+    assert values_of(warehouse.spark.table("taken_over.weather_daily_metrics"), "city") == ["A", "A", "A", "B"]
 
     call("show", "test_results", "--rows", 22)
     assert "city_coverage" in capsys.readouterr().out

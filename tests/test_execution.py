@@ -2,34 +2,24 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from skyledger.plans.metrics import daily_metrics
 from skyledger.plans.summary import city_summary
 from skyledger.queries import inputs, loads, quality, series
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.inputs import read_input
-from tests.support import write_inputs
+from tests.support import assert_scalable, plan_of, write_inputs
 
 ROWS_WITHOUT_INPUT = {
     "check_city_registry": 1,
     "monthly_climate_rollup": 1,
+    "publish_named_relations": 12,
     "quality_test_suite": 22,
     "refresh_models": 5,
 }
-# Joins without a key, Python called row by row, and sorting all rows in one task.
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
-
-
-def plan_of(rows, mode="simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -38,20 +28,23 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_and_scalable_plans(spark, empty_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def write_and_note_plan(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+def test_empty_tables_and_scalable_plans(spark, empty_dir, written_plans, name):
     result = all_queries()[name](spark, empty_dir)
-    for plan in (*plans, plan_of(result)):
-        assert not re.search(UNSCALABLE, plan)
+    assert_scalable(*written_plans, plan_of(result))
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize(("name", "scans"), [("snapshot_history", 1), ("dashboard_charts", 2)])
+def test_the_raw_table_is_scanned_no_more_often_than_needed(spark, sample_dir, written_plans, name, scans):
+    result = all_queries()[name](spark, sample_dir)
+    assert "".join([*written_plans, plan_of(result)]).count("weather_daily.parquet") == scans
+
+
+def test_charts_choose_their_cities_below_the_windows(spark, awkward_dir):
+    plan = plan_of(all_queries()["dashboard_charts"](spark, awkward_dir))
+    assert plan.index("LeftSemi") > plan.rindex("Window ")
+
+
 def test_metrics_and_summary_take_two_shuffles_and_drop_repeats_before_the_first(spark, sample_dir):
     metrics = daily_metrics(inputs.staged_days(spark, sample_dir), read_input(spark, sample_dir, "weather_codes"))
     for model in (metrics, city_summary(inputs.reported_day_metrics(spark, sample_dir))):

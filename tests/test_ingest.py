@@ -17,11 +17,12 @@ import pytest
 from skyledger.jobs import ingest
 from skyledger.plans import responses
 from skyledger.plans.registry import valid_cities
+from skyledger.queries.ingest import check_responses, rejected_responses
 from skyledger.schemas import REGISTRY, RESPONSES, RUNS, VARIABLES
 from skyledger.sources.codes import read_codes
 from skyledger.sources.registry import read_registry
 from skyledger.sources.service import CallPolicy, HttpService, Reply
-from tests.support import day, entry, frame, moment, payload, response, run_row, values_of
+from tests.support import day, entry, frame, moment, payload, response, run_row, values_of, write_inputs
 
 REQUEST = {"latitude": 1.5, "longitude": -2.0, "timezone": "Etc/GMT+1", "past_days": 90, "forecast_days": 7}
 
@@ -48,6 +49,15 @@ def test_a_city_list_with_fewer_than_two_entries_is_reported(warehouse, tmp_path
     assert values_of(warehouse.read("rejected_entries"), "entry_id", "problem") == [(None, "too_few_cities")]
 
 
+@pytest.mark.parametrize("folder", ["cities", "cities.jsonl"])
+def test_entries_are_numbered_through_all_files_of_lists_or_lines(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir()
+    for name, cities in {"1.json": "BA", "2.json": "EDC"}.items():
+        objects = [json.dumps({"city": city}) for city in cities]
+        (tmp_path / folder / name).write_text("\n\n".join(objects) if "." in folder else f"[{','.join(objects)}]")
+    assert values_of(read_registry(spark, str(tmp_path / folder)), "entry_id", "city") == list(enumerate("BAEDC", 1))
+
+
 def test_a_cut_off_city_list_raises(spark, tmp_path):
     (tmp_path / "cities.json").write_text('[{"city": "A"')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -120,6 +130,35 @@ def test_fetching_retries_logs_every_try_and_later_asks_only_for_what_is_missing
     assert values_of(log.where("city = 'down' AND run_id = 'r2'"), "attempt") == list(range(1, 9))
 
 
+def test_a_fetch_that_was_stopped_halfway_asks_only_for_the_rest(spark, warehouse, stop_before_commit):
+    cities = valid_cities(frame(spark, REGISTRY, [entry(number, f"City {number}") for number in range(12)]))
+
+    def fetch(answer):
+        runs = frame(spark, RUNS, [run_row("r", 70)])
+        return ingest.fetch(warehouse, cities, runs, lambda *_: Reply(200, answer), tasks=1, requests_per_commit=6)
+
+    with stop_before_commit(2):
+        fetch("first call")
+    log = fetch("second call")
+    assert values_of(log, "city") == values_of(cities, "city")
+    assert set(values_of(log, "body")) == {"first call", "second call"}
+
+
+def test_a_body_must_be_one_object_with_nothing_around_it(spark, tmp_path):
+    good = json.dumps(payload([1], seal=[1]))
+    bad = [f'{good},"x":1', f'0,"body":{good}', f'{good},"whole":true}} junk', f"{good}]", f"[{good}]", good * 2]
+    log = [response(number, "r", str(number), body) for number, body in enumerate([f" {good}\n", *bad])]
+    verdicts = check_responses(spark, write_inputs(tmp_path, api_responses=log))
+    assert values_of(verdicts, "response_id", "verdict") == list(enumerate(["ok"] + ["malformed"] * len(bad)))
+
+
+def test_only_responses_of_fetched_runs_are_reported_as_rejected(spark, tmp_path):
+    log = [response(1, "old", "A", ""), response(2, "new", "A", "")]
+    runs = [run_row("old", 69, "loaded"), run_row("new", 70, "fetched")]
+    folder = write_inputs(tmp_path, api_responses=log, load_runs=runs)
+    assert values_of(rejected_responses(spark, folder), "run_id") == ["new"]
+
+
 def test_fetching_pauses_between_tries_and_bounds_the_open_calls(spark, warehouse):
     def service(request, attempt):
         started = time.time()

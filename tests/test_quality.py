@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from skyledger.operators.checks import miscounted_ranges
+from skyledger.operators.checks import audit_ranges
+from skyledger.operators.series import DailySeries
 from skyledger.plans import quality
 from skyledger.queries.quality import check_dry_spell
 from skyledger.schemas import CODES, METRICS, RAW, SUMMARY
-from tests.support import day, frame, raw_row, values_of
+from tests.support import day, frame, raw_row, values_of, write_inputs
 
 
 def test_every_test_can_fail(spark):
@@ -39,11 +40,19 @@ def test_computed_dry_spells_pass_their_rule(spark, data_dir):
     assert check_dry_spell(spark, data_dir).isEmpty()
 
 
+def test_a_fault_in_the_dry_spell_model_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DailySeries, "streak", lambda self, counted, count_so_far: count_so_far)
+    rows = [raw_row("A", n, precipitation_mm=amount) for n, amount in enumerate((5, 0, 5))]
+    found = check_dry_spell(spark, write_inputs(tmp_path, weather_daily=rows))
+    assert values_of(found, "date", "is_wet_day", "dry_spell_length_days") == [(day(2), True, 1)]
+
+
 def test_range_counts_report_too_few_too_many_and_none(spark):
     stored = {"right": (1, 2, 3, 9), "few": (2,), "many": (2, 2, 3)}
     rows = frame(spark, RAW, [raw_row(city, n) for city, numbers in stored.items() for n in numbers])
     ranges = spark.createDataFrame(
-        [(city, day(2), day(3), 2) for city in (*stored, "none")], "city string, first_date date, last_date date, n int"
+        [(city, day(2), day(3)) for city in (*stored, "none")], "city string, first_date date, last_date date"
     )
-    found = miscounted_ranges(rows, ranges, ["city"], "n")
-    assert values_of(found, "city", "stored_rows") == [("few", 1), ("many", 3), ("none", 0)]
+    audit = audit_ranges(rows.limit(0), rows, ranges, "city").select("*", "repeated.copies")
+    found = values_of(audit, "city", "rows_after", "copies")
+    assert found == [("few", 1, None), ("many", 3, 2), ("none", 0, None), ("right", 2, None)]

@@ -4,16 +4,30 @@ from __future__ import annotations
 
 import shutil
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.queries.inputs import listed_cities
-from skyledger.schemas import RAW, RESPONSES
+from skyledger.schemas import INT, LONG, RAW, RESPONSES, schema
+from skyledger.session import materialize
+from skyledger.sources import changes
 from skyledger.sources.inputs import INPUT_SCHEMAS, stream_files, stream_input
-from skyledger.streaming import batches, days, records, responses, spells, windows
-from tests.support import arrow_table, assert_same_rows, day, moment, raw_row, response, stated, values_of
+from skyledger.streaming import days, records, responses, spells, windows
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    day,
+    moment,
+    payload,
+    raw_row,
+    record,
+    response,
+    stated,
+    values_of,
+)
 
 # The statement of each job's result: its input, the job, its table, and its commits per micro-batch.
 JOBS = {
@@ -21,8 +35,8 @@ JOBS = {
     "stream_rolling_metrics": ("weather_daily", windows.follow_rolling_metrics, "rolling_metrics", 3),
     "stream_anomaly_alerts": ("weather_daily", windows.follow_anomaly_alerts, "anomaly_alerts", 4),
     "stream_current_dry_spell": ("weather_daily", spells.follow_dry_spells, "dry_spells", 3),
-    "stream_ingest_responses": ("api_responses", responses.follow_responses, "raw", 3),
-    "stream_fetch_health": ("api_responses", responses.follow_fetch_health, "fetch_health", 1),
+    "stream_ingest_responses": ("api_responses", responses.follow_responses, "streamed_raw", 2),
+    "stream_fetch_health": ("api_responses", responses.follow_fetch_health, "fetch_health", 2),
     "stream_version_history": ("weather_batches", records.follow_versions, "record_versions", 2),
     "stream_forecast_verification": ("weather_batches", records.follow_forecast_errors, "forecast_errors", 2),
 }
@@ -39,9 +53,9 @@ def deliver(spark, warehouse, inbox):
     """Drop rows into the inbox as one file, and let a job catch up."""
     numbers = count()
 
-    def deliver_to(follow, rows, schema=RAW, **settings):
-        pq.write_table(arrow_table(schema, rows), inbox / f"{next(numbers)}.parquet")
-        follow(stream_files(spark, str(inbox), schema), warehouse, **settings).awaitTermination()
+    def deliver_to(follow, rows, columns=RAW, **settings):
+        pq.write_table(arrow_table(columns, rows), inbox / f"{next(numbers)}.parquet")
+        follow(stream_files(spark, str(inbox), columns), warehouse, **settings).awaitTermination()
 
     return deliver_to
 
@@ -62,7 +76,33 @@ def test_shuffled_repeated_files_and_a_crash(spark, warehouse, awkward_dir, inbo
     with stop_before_commit(2 * commits):
         run()
     run()
-    assert_same_rows(warehouse.read(table) if table else days.read_staged_days(warehouse), stated(awkward_dir, name))
+    result = warehouse.read(table) if table else days.read_staged_days(warehouse)
+    assert_same_rows(result.drop("response_id"), stated(awkward_dir, name))
+    if follow is responses.follow_responses:
+        responses.merge_streamed_rows(warehouse)
+        assert_same_rows(warehouse.raw.read(), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_late_row_writes_nothing_for_the_other_stored_cities(spark, warehouse, deliver, name):
+    source, follow, _, _ = JOBS[name]
+    cities = [f"City {number}" for number in range(1000)]
+
+    def row_of(number: int, hours: int) -> dict:
+        city, at, values = cities[number], moment(2, hours), {"temp_mean_c": 1.0 + hours, "precipitation_mm": hours}
+        return {
+            "weather_daily": raw_row(city, 1, loaded_at=at, **values),
+            "weather_batches": record("r", city, 1, fetched_at=at, is_forecast=not hours, **values),
+            "api_responses": response(number + 1000 * hours, city, city, payload([1]), fetched_at=at),
+        }[source]
+
+    listed = spark.createDataFrame([(city, 1.0, 2.0) for city in cities], ["city", "latitude", "longitude"])
+    settings = {"cities": materialize(listed, "cities")} if follow is responses.follow_responses else {}
+    deliver(follow, [row_of(number, 0) for number in range(1000)], INPUT_SCHEMAS[source], **settings)
+    stored = set(Path(warehouse.root).rglob("*.parquet"))
+    deliver(follow, [row_of(0, 5)], INPUT_SCHEMAS[source], **settings)
+    written = set(Path(warehouse.root).rglob("*.parquet")) - stored
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 3
 
 
 @pytest.mark.parametrize("name", ["stream_rolling_metrics", "stream_anomaly_alerts", "stream_current_dry_spell"])
@@ -75,14 +115,23 @@ def test_stretches_of_dates_in_any_order(warehouse, awkward_dir, deliver, name):
 
 
 def test_appends_are_made_once_and_do_not_pile_up_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(changes, "MAX_FOLDERS", 3)
     table = warehouse.table("log", spark.range(1).schema)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        batches.append_once(table, spark.range(batch_id, batch_id + 1), batch_id)
+        changes.append_once(table, spark.range(batch_id, batch_id + 1), batch_id)
     assert values_of(table.read(), "id") == [0, 1, 2, 3, 4]
     assert [len(folders) for folders in table.version().folders.values()] == [2]
 
 
+def test_a_change_log_is_condensed_and_still_knows_the_state_before_its_last_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_FOLDERS", 3)
+    log = warehouse.change_log("log", schema(id=LONG, value=INT), ["id"], partitioning=None)
+    for batch_id in range(4):
+        log.put(spark.range(1).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert values_of(log.table.read(), "value") == [2, 3]
+    assert (values_of(log.read(before=3), "value"), values_of(warehouse.read("log"), "value")) == ([2], [3])
+
+
 def test_with_an_interval_a_job_waits_for_more_files(spark, warehouse, inbox, tmp_path):
     query = days.follow_staged_days(stream_files(spark, str(inbox), RAW), warehouse, every="100 milliseconds")
     try:
@@ -111,9 +160,9 @@ def test_days_far_outside_a_series_extend_its_calendar_and_reveal_hidden_windows
     assert values_of(table.read(), "temp_mean_ma_7d_c") == [None]
 
     deliver(windows.follow_rolling_metrics, [raw_row("A", -59)])
-    before = table.version()
+    before = table.table.version()
     deliver(windows.follow_rolling_metrics, [raw_row("A", 40)])
-    assert table.version().changed_since(before) == {"2026-05", "2026-06"}
+    assert table.table.version().changed_since(before.folders) == {"2026-05", "2026-06"}
     assert values_of(table.read(), "date") == [day(n) for n in range(-59, 41)]
     assert values_of(table.read().where("temp_mean_ma_7d_c = 10"), "date") == [day(n) for n in range(1, 8)]
 
@@ -143,8 +192,8 @@ def test_a_dry_spell_follows_revisions_of_earlier_months(warehouse, deliver):
     assert state() == [("A", day(1), 69)]
 
 
-def test_a_lateness_limit_drops_responses_from_the_health_counts(warehouse, deliver):
-    for response_id, number in enumerate((10, 20, 10)):
-        arriving = [response(response_id, "r", "A", "", fetched_at=moment(number))]
-        deliver(responses.follow_fetch_health, arriving, RESPONSES, max_lateness="2 days")
-    assert values_of(warehouse.read("fetch_health"), "window_start", "calls") == [(moment(10), 1), (moment(20), 1)]
+def test_a_response_of_any_lateness_counts_once_in_its_own_window(warehouse, deliver):
+    for arriving in ([(1, 10)], [(2, 20)], [(1, 10), (3, 10)]):
+        log = [response(response_id, "r", "A", "", fetched_at=moment(number)) for response_id, number in arriving]
+        deliver(responses.follow_fetch_health, log, RESPONSES)
+    assert values_of(warehouse.read("fetch_health"), "window_start", "calls") == [(moment(10), 2), (moment(20), 1)]

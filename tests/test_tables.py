@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import RAW
 from skyledger.session import discarding_intermediates, materialize, work_folder
-from skyledger.sources.warehouse import Warehouse
-from tests.support import frame, raw_row, values_of
+from skyledger.sources.warehouse import Warehouse, read_dates
+from tests.support import day, frame, raw_row, values_of
 
 
 @pytest.fixture
@@ -43,10 +43,17 @@ def test_replacing_a_partition_keeps_the_other_folders_and_the_notes(spark, ware
     table.replace(frame(spark, RAW, [raw_row("new", 41)]), {"2026-06"})
     reopened = Warehouse(spark, warehouse.root).open("raw")
     assert values_of(reopened.read(), "city") == ["may", "new"]
-    assert reopened.version().changed_since(before) == {"2026-06"}
+    assert reopened.version().changed_since(before.folders) == {"2026-06"}
     assert reopened.version().notes["origin"] == "fixture"
 
 
+def test_a_read_of_one_month_lists_only_its_files(table):
+    may = read_dates(table, day(1), day(32))
+    assert values_of(may, "city") == ["may"]
+    assert [name.split("/")[-2] for name in may.inputFiles()] == ["month=2026-05"]
+    assert read_dates(table).count() == 2
+
+
 def test_a_failed_write_changes_nothing(table):
     with pytest.raises(PySparkException, match="planted"):
         table.replace(table.read().withColumn("city", F.raise_error("planted").cast("string")))
