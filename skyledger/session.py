@@ -58,12 +58,13 @@ def spread(rows: DataFrame) -> DataFrame:
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    A local session may name the folder in the environment variable `SKYLEDGER_LOCAL_WORK_DIR` instead.
+    Only a local session may leave that setting out. It then uses the folder in the environment variable
+    `SKYLEDGER_LOCAL_WORK_DIR`, or else its `spark.sql.warehouse.dir`.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root and context.master.partition("[")[0] == "local":
-        root = os.environ.get(LOCAL_WORK_VARIABLE)
+        root = os.environ.get(LOCAL_WORK_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if not root:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"{root.rstrip('/')}/skyledger/{context.applicationId}/{label}-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.schemas import RAW
-from skyledger.session import discarding_intermediates, materialize, work_folder
+from skyledger.session import LOCAL_WORK_VARIABLE, discarding_intermediates, materialize, work_folder
 from skyledger.sources.warehouse import Warehouse, read_dates
 from tests.support import day, frame, raw_row, values_of
 
@@ -95,6 +95,15 @@ def test_work_folders_follow_the_setting_and_are_never_local_on_a_cluster():
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
 
 
+def test_a_local_session_without_the_setting_uses_a_folder_that_it_was_given(monkeypatch):
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/catalog"})
+    monkeypatch.delenv(LOCAL_WORK_VARIABLE, raising=False)
+    assert work_folder(session, "x").startswith("file:/catalog/skyledger/")
+    monkeypatch.setenv(LOCAL_WORK_VARIABLE, "/scratch")
+    assert work_folder(session, "x").startswith("/scratch/skyledger/")
+
+
 def test_only_the_intermediates_made_inside_a_scope_are_discarded(spark, table):
     outside = materialize(table.read(), "outside")
     with discarding_intermediates(spark):
