@@ -139,7 +139,7 @@ def _copies() -> Column:
 
 
 def _union(start: Column, end: Column) -> Column:
-    """Aggregate a group's spans into the ordered maximal spans that they cover.
+    """Aggregate a group's distinct spans, which one text bounds, into the ordered maximal spans that they cover.
 
     With starts and ends sorted apart, there is a gap exactly where a start lies past the end before it.
     """
@@ -149,7 +149,8 @@ def _union(start: Column, end: Column) -> Column:
         closing = F.filter(ends, lambda at, place: F.coalesce(at < F.get(starts, place + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-    all_starts, all_ends = (F.sort_array(F.collect_list(edge)) for edge in (start, end))
+    spans = F.collect_set(F.struct(start.alias("start"), end.alias("end")))
+    all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     return bind(all_starts, lambda starts: bind(all_ends, partial(merged, starts)))
 
 
