@@ -62,24 +62,29 @@ def weekly_series(metrics: DataFrame) -> DataFrame:
     )
 
 
-def serve_requests(
-    requests: DataFrame, metrics: DataFrame, spans: DataFrame | None = None, limit: int = ROW_LIMIT
-) -> DataFrame:
-    """Answer many chart requests at once, each with its first `limit` points by date and then city.
+def serve_requests(requests: DataFrame, metrics: DataFrame, limit: int = ROW_LIMIT) -> DataFrame:
+    """Answer many chart requests at once, each with its first `limit` points by date and then city."""
+    return chart_points(requested_ranges(requests, CITY_DAYS.spans(metrics), limit), metrics)
+
+
+def requested_ranges(requests: DataFrame, spans: DataFrame, limit: int = ROW_LIMIT) -> DataFrame:
+    """The cities and date ranges that make up each request's first `limit` points.
 
-    A city has metrics for every day of its span, so the points are worked out from the `spans` alone
-    and then looked up by city and date. No request is ever compared with all the metrics, and if those
-    are still to be computed, Spark computes them only for the cities that have points.
+    A city has metrics for every day of its span, so these are worked out from the `spans` alone. No
+    request is ever compared with all the metrics.
     """
-    spans = materialize(CITY_DAYS.spans(metrics) if spans is None else spans, "city-spans")
+    spans = materialize(spans, "city-spans")
     requests = requests.where(F.col("chart").isin(list(CHARTS)))
     names_cities = F.coalesce(F.array_size("cities") > 0, F.lit(False))
     ranges = _ranges_of_named_cities(requests.where(names_cities), spans, limit).unionByName(
         _ranges_of_all_cities(requests.where(~names_cities), spans, limit)
     )
-    ranges = materialize(ranges, "chart-ranges")
+    return materialize(ranges, "chart-ranges")
+
+
+def chart_points(ranges: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Look up the value of each day in the `requested_ranges`. `metrics` need hold only their cities."""
     points = covered_days(ranges).select("request_id", "chart", *DAY_KEY)
-    metrics = metrics.join(broadcast_if_small(ranges.select("city")), "city", "left_semi")
     value = F.coalesce(*[F.when(F.col("chart") == name, F.col(chart.metric)) for name, chart in CHARTS.items()])
     return metrics.join(never_broadcast(points), list(DAY_KEY)).select(
         "request_id", "chart", "date", "city", value.cast("double").alias("value")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans import charts, comparisons, reports, summary
-from skyledger.plans.staging import CITY_DAYS
+from skyledger.plans.metrics import calendar_metrics
+from skyledger.plans.staging import CITY_DAYS, stage
 from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
 from skyledger.sources.inputs import read_input
 
@@ -13,7 +16,8 @@ from skyledger.sources.inputs import read_input
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every chart request, with its city filter, time range and the 5,000-row limit."""
     spans = CITY_DAYS.spans(read_input(spark, data_dir, "weather_daily"))
-    return charts.serve_requests(read_input(spark, data_dir, "chart_requests"), all_day_metrics(spark, data_dir), spans)
+    ranges = charts.requested_ranges(read_input(spark, data_dir, "chart_requests"), spans)
+    return charts.chart_points(ranges, _metrics_of(ranges.select("city"), data_dir))
 
 
 def weekly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +27,9 @@ def weekly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_requested_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature gap, anomaly correlation and shared wet days of each two cities that users viewed together."""
-    pairs = comparisons.requested_pairs(read_input(spark, data_dir, "chart_requests"))
-    return comparisons.compare_pairs(pairs, all_day_metrics(spark, data_dir))
+    requests = read_input(spark, data_dir, "chart_requests")
+    named = requests.select(F.explode("cities").alias("city"))
+    return comparisons.compare_pairs(comparisons.requested_pairs(requests), _metrics_of(named, data_dir))
 
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +60,9 @@ def top_anomalies_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_cell_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart measures per one-degree map cell and day, for when there are too many cities to draw."""
     return reports.grid_cells(reported_day_metrics(spark, data_dir))
+
+
+def _metrics_of(cities: DataFrame, data_dir: str) -> DataFrame:
+    """The daily metrics of some cities, which are picked out before any window is computed."""
+    raw = read_input(cities.sparkSession, data_dir, "weather_daily")
+    return calendar_metrics(stage(raw.join(broadcast_if_small(cities.distinct()), "city", "left_semi")))
