@@ -82,10 +82,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """All rows and columns of `docs`, with `mask` in place of each secret in `text`.
 
-    Overlapping secrets get one mask. A text without findings is unchanged, and a null stays null.
+    Overlapping secrets get one mask, and a column `n_chars` gets the new length. A row without
+    findings is unchanged, so a null text stays null.
     """
     redacted = _for_suspects(lambda text: mask_secrets(text, mask), pa.string(), None)
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changed = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns({name: F.coalesce(changed[name], name) for name in changed if name in docs.columns})
 
 
 def find_secrets(text: str) -> list[Finding]:

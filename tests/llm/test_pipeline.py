@@ -30,7 +30,7 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark, folder):
-    docs = documents(spark, ROWS + odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
+    docs = documents(spark, ROWS + odd_rows()).withColumn("n_chars", F.lit(-1).cast("long"))
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -40,9 +40,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, folder):
     always = [1, 5, 906, 907, 908, 908, None]
     ids = [Counter(row["doc_id"] for row in rows if not row.get("piece")) for rows in results]
     assert ids == [Counter(always + extra) for extra in ([2, 4, 907], [4], [], [], [])]
-    assert all(row["n_chars"] == len(row["text"]) and row["row"] == "extra" for row in results[3])
-    changed = {row["text"] for row in results[3]} - {row["text"] for row in results[2]}
-    assert changed == {f"{prose(5, 100)} password=[REDACTED]"}
+    masked = f"{prose(5, 100)} password=[REDACTED]"
+    changed = [(row["text"], row["n_chars"], row["row"]) for row in results[3] if row not in results[0]]
+    assert changed == [(masked, len(masked), "extra")]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "")]], ids=["no rows", "no words"])
