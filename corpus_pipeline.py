@@ -7,7 +7,6 @@ whatever their names. No rows give no rows, and texts of any length are processe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import read_table
 from skyledger.llm.decontamination import drop_contaminated
@@ -34,8 +33,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count the characters anew. All rows stay, and a null text has a null count."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret and count those texts' characters anew. All other rows, null texts too, stay as they are."""
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
