@@ -9,10 +9,16 @@ from skyledger.sources.tables import Table
 
 
 def define_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
-    """Create a view, or change its query in one step, so that readers find the old or the new one."""
+    """Create a view, or change its query in one step, so that readers find the old or the new one.
+
+    A view that already has the query is left alone, as defining it lists all its files.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    verb = "ALTER" if spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
-    spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
+    view = f"{namespace}.{name}"
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE VIEW {view} AS {query}")
+    elif not spark.sql(f"SHOW CREATE TABLE {view}").first()[0].rstrip().endswith(f"AS {query}"):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
 
 
 def current_rows_sql(table: Table) -> str:
