@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import SpanHasher, expand_ranges, flat_bytes, text_ranges
-from skyledger.llm.corpus import or_empty
-from skyledger.llm.edit_search import EditIndex, Sequences
-from skyledger.session import ship_with_tasks
+from skyledger.llm.corpus import ROW_KEY, or_empty, row_key
+from skyledger.llm.edit_search import EditIndex, Matches, Sequences
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -35,7 +37,8 @@ class Matching:
 
     Up to `max_edit_share` of an item's words may be inserted, deleted or replaced. Items of fewer than
     `min_words` occur in any text by chance and are not looked for. `target_recall` holds for quotes with
-    the most edits allowed. The benchmark is indexed in blocks of about `block_bytes`.
+    the most edits allowed. The benchmark is indexed in blocks of about `block_bytes`. Each block takes
+    one pass over the documents, so that no task holds more than one.
     """
 
     max_edit_share: float = 0.2
@@ -55,16 +58,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `start_word` and `end_word`: of several quotes the closest, then the first. Words are runs of letters
     and digits, compared in lower case. An unchanged quote is always found, and no row is a false alarm.
 
-    Null and empty texts neither quote nor are quoted. Texts are searched whole and are not shuffled.
+    Null and empty texts neither quote nor are quoted. Texts are searched whole, where they lie.
     Null ids and repeated rows on either side pass through, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    return docs.select("doc_id", F.inline(_quotes(benchmark, matching)))
+
+    def quotes_of(block: DataFrame) -> DataFrame:
+        return docs.select("doc_id", F.inline(_quotes(block, matching)))
+
+    *earlier, last = _blocks(benchmark, matching.block_bytes)
+    return reduce(DataFrame.unionByName, [*(materialize(quotes_of(one), "quotes") for one in earlier), quotes_of(last)])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `docs` that quote no benchmark item, with all their columns."""
-    return docs.where(F.size(_quotes(benchmark, matching)) == 0)
+    """The rows of `docs` that quote no benchmark item, with all their columns.
+
+    The last block of the benchmark filters the texts as they pass. Those before it only note the keys of
+    the rows that go, so the texts are joined at most once, however many blocks there are.
+    """
+
+    def is_clean(block: DataFrame) -> Column:
+        return F.size(_quotes(block, matching)) == 0
+
+    *earlier, last = _blocks(benchmark, matching.block_bytes)
+    quoting = [materialize(docs.where(~is_clean(block)).select(*row_key()), "quoting") for block in earlier]
+    kept = docs.where(is_clean(last))
+    if not quoting:
+        return kept
+    keys = broadcast_if_small(reduce(DataFrame.unionByName, quoting).distinct())
+    return kept.select(*row_key(), F.struct("*").alias("row")).join(keys, list(ROW_KEY), "left_anti").select("row.*")
 
 
 def hashed_words(texts: pa.Array, hasher: SpanHasher) -> Sequences:
@@ -106,30 +128,32 @@ def _edited(index: EditIndex, item: int, random: np.random.Generator) -> np.ndar
     return np.array(noise(16) + words + noise(16))
 
 
-def _quotes(benchmark: DataFrame, matching: Matching) -> Column:
-    """The quotes in the column `text`, from one search per block of the benchmark."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items with their `count`, dealt into one block or more. Repeats so cannot swell a block."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / matching.block_bytes)
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
     in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    searches = (_block_quotes(items.where(in_block == block).toArrow(), matching) for block in range(blocks))
-    return F.concat(F.array().cast(QUOTES_TYPE), *searches)
+    return [items.where(in_block == block).groupBy("item_id", "text").count() for block in range(blocks)]
 
 
-def _block_quotes(items: pa.Table, matching: Matching) -> Column:
+def _quotes(block: DataFrame, matching: Matching) -> Column:
+    """The quotes of a block's items in the column `text`."""
+    items = block.toArrow().sort_by("text")
     words = hashed_words(items["text"].combine_chunks(), SpanHasher())
     long_enough = np.flatnonzero(np.diff(words.offsets) >= matching.min_words)
     if not len(long_enough):
-        return F.array()
+        return F.array().cast(QUOTES_TYPE)
     starts, ends = words.offsets[long_enough], words.offsets[long_enough + 1]
     symbols = words.symbols[expand_ranges(starts, ends)[1]]
     index = build_index(Sequences(symbols, np.cumsum([0, *(ends - starts)])), matching)
-    item_ids = items["item_id"].combine_chunks().take(long_enough)
+    item_ids, copies = items["item_id"].combine_chunks().take(long_enough), items["count"].to_numpy()[long_enough]
 
     @F.arrow_udf(QUOTES_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = SpanHasher()
         for texts in (batch[rows] for batch in batches for rows in text_ranges(batch, BYTES_AT_ONCE)):
-            found = index.search(hashed_words(texts, hasher))
+            distinct = index.search(hashed_words(texts, hasher))
+            found = Matches(*np.repeat(distinct, copies[distinct.item], axis=1))
             fields = item_ids.take(found.item), found.distance, index.lengths[found.item], found.start, found.end
             offsets = np.searchsorted(found.text, np.arange(len(texts) + 1))
             yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, QUOTE_FIELDS))

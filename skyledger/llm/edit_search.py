@@ -23,6 +23,7 @@ MIN_GAP, MAX_GAP = 2, 4
 # A key whose samples fell on fewer different words of an item would fit too much ordinary text.
 MIN_KEY_WORDS = 3
 CELLS_AT_ONCE = 2**18
+COLLISIONS_AT_ONCE = 2**18
 
 
 class Sequences(NamedTuple):
@@ -100,8 +101,8 @@ class Embedding:
         self._filter = np.zeros(2 ** (64 - self._filter_shift), bool)
         self._filter[self._keys >> self._filter_shift] = True
 
-    def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Embed the windows from every start. Return positions in `symbols` and in the items where keys agree.
+    def collisions(self, symbols: np.ndarray) -> np.ndarray:
+        """Embed the windows from every start. Return where in `symbols` a key is known, and its range of `positions`.
 
         Walkers that have met stay together, so all but one of them are dropped along the way.
         """
@@ -118,8 +119,8 @@ class Embedding:
                 hit_at.append(walkers.at[hits])
         keys, at = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (hit_keys, hit_at))
         keys, at = keys[at < len(symbols)], at[at < len(symbols)]
-        hits, entries = expand_ranges(np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right"))
-        return at[hits], self.positions[entries]
+        buckets = np.vstack([at, np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")])
+        return buckets[:, buckets[1] < buckets[2]]
 
 
 class EditIndex:
@@ -128,19 +129,41 @@ class EditIndex:
     def __init__(self, items: Sequences, max_edits: np.ndarray) -> None:
         self.items, self.max_edits, self.lengths = items, max_edits, np.diff(items.offsets)
         self.embeddings: list[Embedding] = []
+        self._positions = np.zeros(0, np.int64)
 
     def repeat(self) -> None:
         """Add an independent embedding, which raises the recall and the cost of a search."""
         self.embeddings.append(Embedding(self.items, seed=len(self.embeddings)))
+        self._positions = np.append(self._positions, self.embeddings[-1].positions)
 
     def holds_every_item(self) -> bool:
         """Whether each item has a key, and so is certain to be found in a text that quotes it unchanged."""
-        held = [self.items.holding(embedding.positions) for embedding in self.embeddings]
-        return bool(held) and len(np.unique(np.concatenate(held))) == len(self.lengths)
+        return len(np.unique(self.items.holding(self._positions))) == len(self.lengths)
 
-    def search(self, texts: Sequences) -> Matches:
-        """The closest verified window for each text and item; of equally close ones, the first."""
-        at, item_at = np.concatenate([embedding.collisions(texts.symbols) for embedding in self.embeddings], axis=1)
+    def search(self, texts: Sequences, collisions_at_once: int = COLLISIONS_AT_ONCE) -> Matches:
+        """The closest verified window for each text and item; of equally close ones, the first.
+
+        A phrase that many items share collides with all of them wherever a text has it, so the
+        collisions are spelt out and verified for one stretch of the texts at a time.
+        """
+        at, first, end = self._buckets(texts.symbols)
+        close = [np.zeros((len(Matches._fields), 0), np.int64)]
+        for part in bounded_ranges(end - first, collisions_at_once):
+            hits, entries = expand_ranges(first[part], end[part])
+            close.append(_closest(self._verify(texts, at[part][hits], self._positions[entries])))
+        return Matches(*_closest(np.hstack(close)))
+
+    def _buckets(self, symbols: np.ndarray) -> np.ndarray:
+        """The collisions of all embeddings in the order of the texts, as ranges of their joint positions."""
+        parts, before = [], 0
+        for embedding in self.embeddings:
+            parts.append(embedding.collisions(symbols) + [[0], [before], [before]])
+            before += len(embedding.positions)
+        buckets = np.hstack(parts)
+        return buckets[:, np.argsort(buckets[0])]
+
+    def _verify(self, texts: Sequences, at: np.ndarray, item_at: np.ndarray) -> np.ndarray:
+        """The fields of `Matches` for the windows around these collisions that are close enough to their item."""
         item = self.items.holding(item_at)
         text, item, start = np.unique([texts.holding(at), item, at - (item_at - self.items.offsets[item])], axis=1)
         # Insertions and deletions on either side of the collision shift the window by at most `max_edits`.
@@ -152,8 +175,7 @@ class EditIndex:
             some = longest_first[part]
             found[:, some] = self._align(texts.symbols, item[some], low[some], high[some])
         found[1:] += low - texts.offsets[text]
-        close = np.unique(np.vstack([text, item, found])[:, found[0] <= self.max_edits[item]], axis=1)
-        return Matches(*close[:, run_starts(close[0]) | run_starts(close[1])])
+        return np.vstack([text, item, found])[:, found[0] <= self.max_edits[item]]
 
     def _align(self, symbols: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The least Levenshtein distance of each item, longest first, to a part of its window, and that part.
@@ -177,6 +199,11 @@ class EditIndex:
         return np.vstack([*np.divmod(table.min(axis=1), unit), end])
 
 
+def _closest(matches: np.ndarray) -> np.ndarray:
+    ordered = np.unique(matches, axis=1)
+    return ordered[:, run_starts(ordered[0]) | run_starts(ordered[1])]
+
+
 def _table_keys(keys: np.ndarray, table: int) -> np.ndarray:
     """Mix the table's number into its keys, so that one sorted array serves all tables."""
     mixed = keys + table

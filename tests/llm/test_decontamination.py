@@ -6,12 +6,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyledger.llm.arrays import SpanHasher
 from skyledger.llm.decontamination import Matching, build_index, drop_contaminated, find_contamination, hashed_words
+from skyledger.llm.edit_search import EditIndex
 from skyledger.llm.queries import benchmark_quotes
+from skyledger.session import materialize
 from tests.llm.corpora import documents, odd_rows, prose, records, sample_rows, tuples
 
 
@@ -78,6 +81,29 @@ def test_odd_rows_on_both_sides_and_a_benchmark_in_blocks(spark):
     assert Counter(tuples(kept, "doc_id", "text")) == Counter(odd_rows())
 
 
+def test_no_pass_holds_two_blocks_of_the_benchmark(spark, written_plans):
+    items = [(seed, prose(seed, 30)) for seed in range(9)]
+    benchmark, matching = documents(spark, items, "item_id"), Matching(block_bytes=700)
+    docs = documents(spark, [*odd_rows(), *items, (None, items[0][1]), (908, items[1][1])])
+    kept = drop_contaminated(docs, benchmark, matching)
+    assert kept.columns == docs.columns
+    assert Counter(tuples(materialize(kept, "kept"), "doc_id", "text")) == Counter(odd_rows())
+    assert len(written_plans) > 2
+    assert all(plan.count("search(") == 1 for plan in written_plans)
+
+
+def test_items_that_share_a_phrase_are_verified_in_stretches_with_the_same_result():
+    opening = prose(0, 12)
+    items = [f"{opening} {prose(seed, 20)}" for seed in range(1, 80)]
+    texts = hashed_words(pa.array([f"{opening} " * 5 + items[7], opening, f"{items[3]} {items[3]}"]), SpanHasher())
+    words = hashed_words(pa.array(items), SpanHasher())
+    index = EditIndex(words, np.full(len(items), 6))
+    index.repeat()
+    index.repeat()
+    expected = [(0, 7, 0, 60, 92), (2, 3, 0, 0, 32)]
+    assert list(zip(*index.search(texts, collisions_at_once=50))) == list(zip(*index.search(texts))) == expected
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 30))]
     assert not records(find_contamination(documents(spark, []), documents(spark, rows, "item_id")))
