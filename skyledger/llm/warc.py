@@ -31,6 +31,7 @@ ARCHIVE_BYTES = 1024**3
 MAX_GAP_BYTES = 64 * 1024
 BYTES_AT_ONCE = 4 * 1024**2
 
+PLACE = ("archive", "offset", "length")
 PAGE_FIELDS = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -81,25 +82,46 @@ class WarcStore:
 
         Each task takes a stretch of the rows in archive order, and fetches neighbouring records with one read.
         """
+        return self._fetch(selected.select(*PLACE, "url"), max_gap_bytes)
+
+    def pages(self, selected: DataFrame, max_gap_bytes: int = MAX_GAP_BYTES) -> DataFrame:
+        """The `page_id`, `url` and `html` of each `selected` row of the index, revisits included.
+
+        A revisit is read from the response with its digest, selected or not. Only that response's place
+        is joined to it, so no payload is shuffled. A null `html` comes back empty.
+        """
+        is_revisit = F.col("record_type") == REVISIT
+        places = self.index().where(~is_revisit).groupBy("payload_digest").agg(F.min(F.struct(*PLACE)).alias("place"))
+        revisits = selected.where(is_revisit).select("page_id", "url", "payload_digest")
+        placed = salted_lookup(revisits, places, "payload_digest", ["page_id", "url"], "inner")
+        responses = selected.where(~is_revisit).select(*PLACE, "url", "page_id")
+        records = self._fetch(responses.unionByName(placed.select("place.*", "url", "page_id")), max_gap_bytes)
+        return records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+    def _fetch(self, entries: DataFrame, max_gap_bytes: int) -> DataFrame:
+        """Entries start with their place. Their other columns spread the readers of one record over the tasks."""
         read = partial(_read_ranges, folder=self._archives, max_gap_bytes=max_gap_bytes)
         return (
-            selected.select("archive", "offset", "length", "url")
-            .repartitionByRange(shuffle_partitions(self._spark), "archive", "offset")
+            entries.repartitionByRange(shuffle_partitions(self._spark), *entries.columns)
             .sortWithinPartitions("archive", "offset")
             .mapInArrow(read, from_arrow_schema(RECORDS))
         )
 
 
 def coalesce_ranges(entries: Iterable[dict], max_gap_bytes: int, max_read_bytes: int) -> Iterator[list[dict]]:
-    """Group index rows of one archive, in the order of their offsets, into the reads that fetch them."""
-    group: list[dict] = []
+    """Group index rows of one archive, in the order of their offsets, into the reads that fetch them.
+
+    A record counts towards `max_read_bytes` each time that it is asked for, which bounds a group's rows too.
+    """
+    group, asked = [], 0
     for entry in entries:
         if group:
-            gap = entry["offset"] - _end(group[-1])
-            if gap > max_gap_bytes or _end(entry) - group[0]["offset"] > max_read_bytes:
+            gap, size = entry["offset"] - _end(group[-1]), _end(entry) - group[0]["offset"]
+            if gap > max_gap_bytes or max(size, asked + entry["length"]) > max_read_bytes:
                 yield group
-                group = []
+                group, asked = [], 0
         group.append(entry)
+        asked += entry["length"]
     if group:
         yield group
 
@@ -154,5 +176,5 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str, max_gap_bytes:
             for group in coalesce_ranges(entries, max_gap_bytes, BYTES_AT_ONCE):
                 start = group[0]["offset"]
                 data = archive.read_at(_end(group[-1]) - start, start)
-                records = [row | decode_record(data[row["offset"] - start : _end(row) - start]) for row in group]
+                records = [decode_record(data[row["offset"] - start : _end(row) - start]) | row for row in group]
                 yield pa.RecordBatch.from_pylist(records, RECORDS)

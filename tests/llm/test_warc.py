@@ -59,6 +59,16 @@ def test_round_trip(store):
     assert Counter(tuples(store.read(store.index()), *names)) == Counter(expected)
 
 
+def test_pages_come_back_whole_even_if_their_response_is_not_selected(store):
+    expected = [(page_id, url, html or "") for (page_id, url, html), _ in CASES if page_id != 3]
+    assert Counter(tuples(store.pages(store.index().where("NOT page_id <=> 3")))) == Counter(expected)
+
+
+def test_a_record_that_is_asked_for_again_and_again_fills_several_reads():
+    reads = coalesce_ranges([{"offset": 0, "length": 10}] * 10, max_gap_bytes=5, max_read_bytes=40)
+    assert list(map(len, reads)) == [4, 4, 2]
+
+
 def test_a_selection_reads_only_its_records(store):
     selected = store.index().where("url IN ('http://a.example/1', 'http://a.example/9')")
     assert sorted(tuples(store.read(selected, max_gap_bytes=0), "page_id")) == [(1,), (9,)]
