@@ -33,6 +33,12 @@ MAY_HOLD_SECRET = rf"""(?i:{KEYWORDS})["']? *[:=]|AKIA|[A-Za-z0-9+/_-]{{24}}"""
 BASE64, BASE64_URL, HEX = "[A-Za-z0-9+/_-]", "[A-Za-z0-9_-]", "[0-9A-Fa-f]"
 # Keys are wrapped over lines, whose breaks are spelt out when the key stands in a string literal.
 LINE_BREAK = r"(?:\s|\\[nr])+"
+NEW_LINE = r"(?:\r?\n|\\n)[ \t]*"
+LINE_END = r"""[="'\r\n]|\\n|\Z"""
+PADDING = re.compile("={0,2}")
+# A whole key file or token is often encoded once more, as in a deployment manifest, and that manifest again.
+MAX_LAYERS, MIN_WRAPPED_LINE = 3, 60
+NOT_TEXT = re.compile(r"[\x00-\x08\x0E-\x1F\uFFFD]")
 WORD_START = r"(?:(?<![A-Za-z0-9+])|(?<=\\n)|(?<=0x))"
 TOKEN = re.compile(rf"(?<!{BASE64_URL})(?=(e[wy]{BASE64_URL}+)\.{BASE64_URL}*\.({BASE64_URL}+))")
 
@@ -56,6 +62,7 @@ class Finding(NamedTuple):
 class Armour(NamedTuple):
     """A way of writing a key as text: its digits, their worth in bits, and how a key begins in it."""
 
+    name: str
     digit: str
     bits: int
     opening: str
@@ -63,8 +70,8 @@ class Armour(NamedTuple):
 
 
 ARMOURS = (
-    Armour(BASE64, 6, "M[A-I]|b3BlbnNz", decode_base64),
-    Armour(HEX, 4, "30|6[fF]70656[eE]", lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2])),
+    Armour("base64", BASE64, 6, "M[A-I]|b3BlbnNz", decode_base64),
+    Armour("hex", HEX, 4, "30|6[fF]70656[eE]", lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2])),
 )
 
 
@@ -73,6 +80,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     The kinds of `PATTERNS` are reported on sight. A private key is reported only if its base64 or hex
     digits decode to a whole key, and a signed token only if its header parses and fits its signature.
+    Digits that decode to a text with either are reported whole, with a `format` such as `base64/pkcs8`.
     A null or empty text has no findings. Texts are scanned whole, and each row is judged alone, so null
     ids and repeated rows pass through. Other columns are ignored, and no rows give no rows.
     """
@@ -92,7 +100,7 @@ def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
 
 def find_secrets(text: str) -> list[Finding]:
     """All findings of one text."""
-    findings = [*_pattern_findings(text), *_private_keys(text), *_signed_tokens(text)]
+    findings = [*_pattern_findings(text), *_confirmed(text, MAX_LAYERS)]
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 
@@ -126,6 +134,27 @@ def _pattern_findings(text: str) -> Iterator[Finding]:
                 yield Finding(kind, *match.span(), match.start(pattern.groups))
 
 
+def _confirmed(text: str, layers: int) -> Iterator[Finding]:
+    """The keys and tokens that stand in a text, or under up to so many `layers` of encoding."""
+    yield from _private_keys(text)
+    yield from _signed_tokens(text)
+    for armour in ARMOURS if layers else ():
+        yield from _wrapped_secrets(text, armour, layers - 1)
+
+
+def _wrapped_secrets(text: str, armour: Armour, layers: int) -> Iterator[Finding]:
+    """Decode each block of long lines, with a last short one if that holds nothing else and decodes to text too."""
+    line = f"{armour.digit}{{{MIN_WRAPPED_LINE},}}+"
+    last_line = rf"{NEW_LINE}{armour.digit}++(?={LINE_END})"
+    for block in re.finditer(rf"(?<!\\){WORD_START}({line}(?:{NEW_LINE}{line})*+)(?:{last_line})?", text):
+        for end in dict.fromkeys((block.end(), block.end(1))):
+            inner = armour.decode(re.sub(NEW_LINE, "", text[block.start() : end])).decode(errors="replace")
+            if not NOT_TEXT.search(inner) and (found := next(_confirmed(inner, layers), None)):
+                start, end = block.start(), PADDING.match(text, end).end()
+                yield Finding(found.kind, start, end, start, f"{armour.name}/{found.format}")
+                break
+
+
 def _private_keys(text: str) -> Iterator[Finding]:
     for armour in ARMOURS:
         done = 0
@@ -148,7 +177,7 @@ def _private_key(text: str, start: int, armour: Armour) -> Finding | None:
     encoding, length = key
     needed = -(-8 * length // armour.bits)
     end = next(line.end() - (so_far - needed) for line, so_far in lines if so_far >= needed)
-    return Finding("private_key", start, re.compile("={0,2}").match(text, end).end(), start, encoding)
+    return Finding("private_key", start, PADDING.match(text, end).end(), start, encoding)
 
 
 def _signed_tokens(text: str) -> Iterator[Finding]:
