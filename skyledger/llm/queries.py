@@ -126,7 +126,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *("page_id", "host", "path"),
         F.when(is_site, rule).alias("rule"),
         "verdict",
-        F.when(~is_site, rule).alias("wildcard_rule"),
+        F.coalesce(F.when(~is_site, rule), "resolved_rule").alias("wildcard_rule"),
     )
 
 

@@ -5,16 +5,24 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import ascii_lower, or_empty
 from skyledger.llm.wildcards import GlobAutomaton
+from skyledger.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# Signs that a host and path may be another spelling of a plainer one.
+MAY_BE_DISGUISED = r"[%@:\\]|//|\./|/\.|[^.]\.+$"
 
 
 @dataclass(frozen=True)
@@ -53,19 +61,29 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     """One row per input row: `page_id`, `url`, `host`, `path`, the first `rule` that fits, and its `verdict`.
 
     The host follows the first `://` and has A to Z lower-cased; the path ends before a query or fragment.
-    Both are empty for a null URL and for one without `://`. Where no rule fits, `rule` is null and the
-    verdict is `default`. URLs are matched whole, and each row is judged alone, so null ids and repeated
-    rows pass through. Other columns are ignored, and no rows give no rows.
+    Both are empty for a null URL and for one without `://`. Where no rule fits, `rule` is null. The
+    verdict is then that of the `resolved_rule`, the first to fit the URL's `resolved` spelling, or else
+    `default`. URLs are matched whole, and each row is judged alone, so null ids and repeated rows pass
+    through. Other columns are ignored, and no rows give no rows.
     """
     automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
     names = pa.array([rule.name for rule in rules for _ in rule.globs], pa.string())
     verdicts = pa.array([rule.verdict for rule in rules for _ in rule.globs], pa.string())
 
-    @F.arrow_udf("rule string, verdict string")
+    @F.arrow_udf("rule string, verdict string, resolved_rule string")
     def decide(canonical: pa.Array) -> pa.Array:
-        matches = automaton.first_match(canonical)
-        chosen = pa.array(matches, mask=matches < 0)
-        fields = {"rule": names.take(chosen), "verdict": verdicts.take(chosen).fill_null(default)}
+        written = automaton.first_match(canonical)
+        suspects = np.flatnonzero((written < 0) & pc.match_substring_regex(canonical, MAY_BE_DISGUISED).to_numpy(False))
+        matches = written.copy()
+        if len(suspects):
+            spellings = canonical.take(suspects).cast(pa.large_binary()).to_pylist()
+            plain = pa.array([resolved(spelling.decode(errors="replace")) for spelling in spellings])
+            matches[suspects] = automaton.first_match(plain)
+        fields = {
+            "rule": names.take(pa.array(written, mask=written < 0)),
+            "verdict": verdicts.take(pa.array(matches, mask=matches < 0)).fill_null(default),
+            "resolved_rule": names.take(pa.array(matches, mask=matches == written)),
+        }
         return pa.record_batch(fields).to_struct_array()
 
     host, path = (F.regexp_extract(or_empty("url"), HOST_AND_PATH, group) for group in (1, 2))
@@ -73,5 +91,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     return parts.withColumn("outcome", decide(F.concat(F.lit("."), "host", "path"))).select(*parts.columns, "outcome.*")
 
 
+def resolved(canonical: str) -> str:
+    """A canonical form without user, port, closing dots, percent escapes, backslashes, and empty or dot segments."""
+    authority, _, path = canonical[1:].replace("\\", "/").partition("/")
+    host = unquote(re.sub(r":\d*\Z", "", authority.rpartition("@")[2])).lower().rstrip(".")
+    segments, kept = unquote(path).split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    is_folder = segments[-1] in ("", ".", "..")
+    return "/".join([f".{host}", *kept]) + "/" * is_folder
+
+
 def _whole_host(host_glob: str) -> tuple[str, str]:
     return host_glob, f"{host_glob}/**"

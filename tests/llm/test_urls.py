@@ -25,7 +25,7 @@ CASES = [
     ("https://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
     ("https://casino.example.com/de/", "casino.example.com", "/de/", "com/", ALLOW),
     ("https://example.com?/en/", "example.com", "", None, ALLOW),
-    ("https://example.net:80/es/", "example.net:80", "/es/", None, ALLOW),
+    ("https://example.net:80/es/", "example.net:80", "/es/", None, BLOCK),
     ("https://a.example/b.net/es/://c", "a.example", "/b.net/es/://c", None, ALLOW),
     ("://net/fr/\n", "net", "/fr/\n", "net/fr/", BLOCK),
     ("https://Äfree-bets.example", "Äfree-bets.example", "", "bets", BLOCK),
@@ -61,6 +61,23 @@ def test_odd_rows_and_precedence(spark):
     assert not records(judge_urls(pages(spark, []), rules))
 
 
+def test_other_spellings_of_a_blocked_url_are_blocked(spark):
+    rules = [*site_rules(SITES), host_word_rule(BLOCK, "bets"), file_type_rule(BLOCK, "exe")]
+    cases = [
+        ("https://guest@bets.example:8080", "bets", BLOCK),
+        ("https://%42ets.example/", "bets", BLOCK),
+        ("https://example.net./fr/a", "net/fr/", BLOCK),
+        ("https://example.net//de/../../%65s/.", "net/es/", BLOCK),
+        ("https://example.net\\es\\a", "net/es/", BLOCK),
+        ("https://a.example/setup%2Eexe", "*.exe", BLOCK),
+        ("https://www.example.com:443/en/", "www.example.com/en/", ALLOW),
+        ("https://example.net/de/a%20b/%ff", None, ALLOW),
+        ("https://@:/..", None, ALLOW),
+    ]
+    judged = judge_urls(pages(spark, [(1, case[0], None) for case in cases]), rules)
+    assert sorted(tuples(judged.where("rule IS NULL"), "url", "resolved_rule", "verdict")) == sorted(cases)
+
+
 def test_the_query_against_string_comparisons(spark, sample_dir):
     found = {row["page_id"]: row for row in records(url_verdicts(spark, sample_dir))}
     for page_id, url in sample_rows(sample_dir, "pages", "page_id", "url"):
