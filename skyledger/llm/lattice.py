@@ -52,34 +52,43 @@ class PieceTrie:
 
 
 class Lattice:
-    """A node between any two bytes of each word, and an edge wherever a piece fits, weighted by its log-probability."""
+    """A node between any two bytes of each word, and an edge wherever a piece fits, weighted by its log-probability.
+
+    Every path goes through the nodes that no edge passes over. The stretches between those are summed
+    side by side, so a text without spaces takes as many steps as its longest stretch, not its length.
+    """
 
     def __init__(self, trie: PieceTrie, log_probs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
-        word = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        self._words = len(offsets) - 1
+        word = np.repeat(np.arange(self._words), np.diff(offsets))
         lengths, starts, pieces = zip(*trie.matches(data, offsets[word + 1] - np.arange(len(data))))
         length, start = np.repeat(lengths, [len(found) for found in starts]), np.concatenate(starts)
+        entered, left = (np.bincount(at, minlength=len(data) + 1) for at in (start + 1, start + length))
+        is_cut = np.cumsum(entered - left) == 0
+        cuts = np.flatnonzero(is_cut)
+        self._word, self._stretch = word[cuts[:-1]], (np.cumsum(is_cut) - 1)[start]
         self._pieces, self._vocabulary_size = np.concatenate(pieces), len(log_probs)
-        self._weights, self._word = log_probs[self._pieces], word[start]
-        self._sources, self._targets = start + self._word, start + self._word + length
-        self._first, self._last = (edge + np.arange(len(edge)) for edge in (offsets[:-1], offsets[1:]))
+        self._weights = log_probs[self._pieces]
+        self._sources, self._targets = start + self._stretch, start + self._stretch + length
+        self._first, self._last = (edge + np.arange(len(edge)) for edge in (cuts[:-1], cuts[1:]))
         self._forward = self._sum_paths(self._first, self._sources, self._targets)
 
     def log_likelihoods(self) -> np.ndarray:
         """The logarithm of each word's probability, summed over its segmentations."""
-        return self._forward[self._last]
+        return np.bincount(self._word, self._forward[self._last], self._words)
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used when the words occur so often, weighting segmentations by their probability."""
         backward = self._sum_paths(self._last, self._targets, self._sources)
         through = self._forward[self._sources] + self._weights + backward[self._targets]
-        uses = np.exp(through - self.log_likelihoods()[self._word]) * word_counts[self._word]
+        uses = np.exp(through - self._forward[self._last][self._stretch]) * word_counts[self._word][self._stretch]
         return np.bincount(self._pieces, uses, self._vocabulary_size)
 
     def _sum_paths(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The log of the total weight of the paths from its word's origin to each node, for all words in step."""
+        """The log of the total weight of the paths from its stretch's origin to each node, all in step."""
         sums = np.full(self._last[-1] + 1, -np.inf)
         sums[origins] = 0
-        distance = abs(tails - origins[self._word])
+        distance = abs(tails - origins[self._stretch])
         order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
         tails, heads, weights = tails[order], heads[order], self._weights[order]
         # The edges that leave from one distance all arrive at different nodes.

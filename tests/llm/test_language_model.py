@@ -112,3 +112,10 @@ def test_the_query_counts_exactly_and_learning_helps_on_held_out_texts(spark, sa
     unseen = read_table(spark, sample_dir, "documents").where(is_held_out(5))
     untrained = tuples(score_documents(unseen, vocabulary, F.lit(True), iterations=0), "score")
     assert 0 > sum(row[-1] for row in found if row[1]) > 0.8 * sum(score for (score,) in untrained)
+
+
+def test_a_very_long_word_is_the_product_of_the_stretches_that_no_piece_joins():
+    trie, log_probs, copies = PieceTrie([b"a", b"b", b"ab"]), np.log([0.5, 0.2, 0.3]), 500_000
+    lattice = Lattice(trie, log_probs, np.frombuffer(b"ab" * copies + b"b", np.uint8), np.cumsum([0, 2 * copies, 1]))
+    assert lattice.log_likelihoods() == pytest.approx([copies * np.log(0.4), np.log(0.2)])
+    assert lattice.expected_counts(np.array([4, 1])) == pytest.approx([copies, copies + 1, 3 * copies], rel=1e-9)
