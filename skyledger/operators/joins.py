@@ -42,17 +42,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def join_around_hot_keys(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str | Callable[..., DataFrame] = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str | Callable[..., DataFrame] = "inner",
+    hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join rows of which a key may have any number to rows of which it has few.
 
     The rows of hot keys stay where they are and get their partners by broadcast, once those are
     counted. The rest are joined as usual. Spark's own skew handling does not apply when
     a side is aggregated by the join key, as `few` often is. `how` is the name of an inner or left join,
-    or a function of both sides. The key columns must have the same types on both.
+    or a function of both sides. The key columns must have the same types on both. Several joins can share
+    one search for `hot_keys` by passing its `hashes`.
     """
     join = how if callable(how) else lambda left, right: left.join(right, list(keys), how)
-    hashes = hot_keys(many, keys)
+    hashes = hot_keys(many, keys) if hashes is None else list(hashes)
     if not hashes:
         return join(many, few)
     is_hot = F.xxhash64(*keys).isin(hashes)

@@ -6,13 +6,14 @@ its last batch date, so a stored day that the batch skips disappears.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import month_number
 from skyledger.functions.values import first_label
-from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys
+from skyledger.operators.joins import broadcast_if_small, hot_keys, join_around_hot_keys
 from skyledger.operators.ranges import join_ranges
 from skyledger.operators.series import DailySeries
 from skyledger.operators.versions import differences
@@ -23,6 +24,7 @@ from skyledger.session import materialize
 COMMITTED = "committed"
 EMPTY = "empty"
 DUPLICATE_KEYS = "duplicate_keys"
+MAX_BROADCAST_MONTHS = 100_000
 
 _BATCH_SERIES = DailySeries(("run_id", "city"))
 
@@ -115,7 +117,8 @@ def run_ranges(rows: DataFrame) -> DataFrame:
 
 def apply_runs(raw: DataFrame, rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Load the stamped rows of many runs, given their `run_ranges`, in one pass but as if one by one."""
-    return finite_measures(_join_city_ranges(raw, ranges, "left_anti")).unionByName(_surviving(rows, ranges))
+    prepared = _CityRanges(ranges, raw, rows)
+    return finite_measures(prepared.uncovered(raw)).unionByName(_surviving(rows, prepared))
 
 
 def preview(raw: DataFrame, batches: DataFrame) -> DataFrame:
@@ -157,7 +160,8 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
     rows = stored.withColumn("since", F.lit(0)).unionByName(inserted.withColumnRenamed("turn", "since"))
     ranges = DailySeries(("city", "turn")).spans(inserted)
     deleted = (
-        _join_city_ranges(rows, ranges, "inner", also=F.col("turn") > F.col("since"))
+        _CityRanges(ranges, rows)
+        .join(rows, "inner", also=F.col("turn") > F.col("since"))
         .groupBy(*DAY_KEY, "since")
         .agg(F.min("turn").alias("turn"))
         .groupBy("turn")
@@ -178,8 +182,8 @@ def run_report(raw: DataFrame, batches: DataFrame, screened: DataFrame) -> DataF
 
 def pending_changes(raw: DataFrame, rows: DataFrame) -> DataFrame:
     """The `changes` that loading stamped `rows` would make. Only stored rows in their ranges are compared."""
-    ranges = run_ranges(rows)
-    return changes(latest_rows(_join_city_ranges(raw, ranges, "left_semi")), _surviving(rows, ranges))
+    ranges = _CityRanges(run_ranges(rows), raw, rows)
+    return changes(latest_rows(ranges.join(raw, "left_semi")), _surviving(rows, ranges))
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -211,18 +215,32 @@ def _load_order() -> Column:
     return F.struct("loaded_at", "load_run_id")
 
 
-def _surviving(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    unreplaced = partial(join_ranges, keys=["city"], how="left_anti", also=F.col("load_order") > _load_order())
-    return join_around_hot_keys(rows, ranges, ["city"], unreplaced)
+def _surviving(rows: DataFrame, ranges: _CityRanges) -> DataFrame:
+    return ranges.join(rows, "left_anti", also=F.col("load_order") > _load_order())
 
 
-def _join_city_ranges(rows: DataFrame, ranges: DataFrame, how: str, also: Column | None = None) -> DataFrame:
-    """`join_ranges` for a whole raw table, in which one city can have a large share of the rows.
+class _CityRanges:
+    """Date ranges, prepared once for joins with `tables` in which one city can have a large share of the rows.
 
-    Ranges are recent, so most rows lie before all of them and are settled at the scan, without a shuffle.
+    Ranges are recent, so most rows lie before all of them and are settled at the scan. The months of the
+    ranges are counted: few are broadcast, and otherwise one sketch finds the hot cities of all the tables.
     """
-    first, last = ranges.agg(F.min("first_date"), F.max("last_date")).first()
-    in_reach = F.col("date").between(first, last) if first else F.lit(False)
-    join = partial(join_ranges, keys=["city"], how=how, also=also)
-    joined = join_around_hot_keys(rows.where(in_reach), ranges, ["city"], join)
-    return joined.unionByName(rows.where(~in_reach | F.isnull("date"))) if how == "left_anti" else joined
+
+    def __init__(self, ranges: DataFrame, *tables: DataFrame) -> None:
+        months = F.sum(month_number("last_date") - month_number("first_date") + 1)
+        first, last, size = ranges.agg(F.min("first_date"), F.max("last_date"), F.coalesce(months, F.lit(0))).first()
+        self._in_reach = F.col("date").between(first, last) if first else F.lit(False)
+        if size <= MAX_BROADCAST_MONTHS:
+            self._ranges, self._hot = F.broadcast(ranges), []
+        else:
+            cities = reduce(DataFrame.union, (rows.where(self._in_reach).select("city") for rows in tables))
+            self._ranges, self._hot = ranges, hot_keys(cities, ["city"])
+
+    def join(self, rows: DataFrame, how: str, also: Column | None = None) -> DataFrame:
+        """`join_ranges` by city, for the rows from the first date of any range to the last."""
+        join = partial(join_ranges, keys=["city"], how=how, also=also)
+        return join_around_hot_keys(rows.where(self._in_reach), self._ranges, ["city"], join, self._hot)
+
+    def uncovered(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie in no range of their city."""
+        return self.join(rows, "left_anti").unionByName(rows.where(~self._in_reach | F.isnull("date")))

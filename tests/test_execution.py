@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from skyledger.operators import joins
+from skyledger.plans import loading
 from skyledger.plans.metrics import daily_metrics
 from skyledger.plans.summary import city_summary
 from skyledger.queries import inputs, loads, quality, series
@@ -40,6 +43,21 @@ def test_the_raw_table_is_scanned_no_more_often_than_needed(spark, sample_dir, w
     assert "".join([*written_plans, plan_of(result)]).count("weather_daily.parquet") == scans
 
 
+def test_the_test_suite_needs_no_join_and_six_scans(spark, sample_dir):
+    plan = plan_of(quality.quality_test_suite(spark, sample_dir))
+    assert "Join" not in plan
+    assert plan.count("FileScan") == 6
+
+
+@pytest.mark.parametrize(("max_months", "sketches"), [(0, 1), (loading.MAX_BROADCAST_MONTHS, 0)])
+def test_replacing_ranges_looks_for_hot_cities_at_most_once(spark, awkward_dir, monkeypatch, max_months, sketches):
+    sketch = Mock(wraps=joins.frequent_values)
+    monkeypatch.setattr(joins, "frequent_values", sketch)
+    monkeypatch.setattr(loading, "MAX_BROADCAST_MONTHS", max_months)
+    loads.replace_date_ranges(spark, awkward_dir)
+    assert sketch.call_count == sketches
+
+
 def test_charts_choose_their_cities_below_the_windows(spark, awkward_dir):
     plan = plan_of(all_queries()["dashboard_charts"](spark, awkward_dir))
     assert plan.index("LeftSemi") > plan.rindex("Window ")
