@@ -35,9 +35,11 @@ ITERATIONS = 2
 PRIOR_PIECES = 10_000
 PRIOR_END_PROBABILITY = 1e-3
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 2**18, 64
+COUNT_LEVELS_PER_DOUBLING = 8
 TEXT_BYTES_AT_ONCE, WORD_BYTES_AT_ONCE = 2**24, 2**16
 SUMS = ("n_known", "base_score", "score")
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+RARE_TOKENS = "rare array<struct<token: binary, uses: long>>"
 
 
 @dataclass(frozen=True)
@@ -122,14 +124,30 @@ def fit_pieces(counts: DataFrame, vocabulary: PieceModel, iterations: int = ITER
     return model
 
 
-def _add_up(texts: DataFrame, tokens: DataFrame, frequent_words: int) -> DataFrame:
-    """Sum the tokens' values per text. The most frequent tokens go to the texts, and only the others are shuffled."""
+def most_frequent(tokens: DataFrame, most: int) -> DataFrame:
+    """About the `most` frequent short tokens, and never more, without ranking the vocabulary in one task.
+
+    A histogram of the counts, of a few hundred levels at any size, gives the threshold. The tokens on
+    that level fill the room that is left by their hash.
+    """
     short = tokens.where(F.length("token") <= FREQUENT_WORD_BYTES)
-    frequent = short.orderBy(F.desc("count")).limit(frequent_words).toArrow()
-    partial_sums = texts.mapInArrow(partial(_add_up_frequent, frequent=frequent), f"{SCORES}, rare array<binary>")
+    level, room = F.floor(F.log2(F.col("count") + 1) * COUNT_LEVELS_PER_DOUBLING), most
+    for threshold, size in sorted(short.groupBy(level).count().collect(), reverse=True):
+        if size > room:
+            tied = short.where((level == threshold) & (F.pmod(F.xxhash64("token"), F.lit(size)) < room))
+            return short.where(level > threshold).unionByName(tied.limit(room))
+        room -= size
+    return short
+
+
+def _add_up(texts: DataFrame, tokens: DataFrame, frequent_words: int) -> DataFrame:
+    """Sum the tokens' values per text. Frequent tokens go to the texts; the others are shuffled, once per text."""
+    frequent = most_frequent(tokens, frequent_words).toArrow()
+    partial_sums = texts.mapInArrow(partial(_add_up_frequent, frequent=frequent), f"{SCORES}, {RARE_TOKENS}")
     rows = materialize(partial_sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = join_around_hot_keys(rows.select("row", F.explode("rare").alias("token")), tokens, ["token"])
-    rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in SUMS)).alias("rest"))
+    rare = join_around_hot_keys(rows.select("row", F.inline("rare")), tokens, ["token"])
+    sums = (F.sum(F.col(name) * F.col("uses")).alias(name) for name in SUMS)
+    rest = rare.groupBy("row").agg(F.struct(*sums).alias("rest"))
     whole_sums = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0)) for name in SUMS}
     return rows.drop("rare").join(rest, "row", "left").withColumns(whole_sums)
 
@@ -182,8 +200,15 @@ def _add_up_frequent(batches: Iterator[pa.RecordBatch], frequent: pa.Table) -> I
         tokens, text = _tokenize(batch["text"])
         entry = pc.index_in(tokens, frequent["token"]).fill_null(-1).to_numpy()
         sums = {name: np.bincount(text, each[entry]).astype(each.dtype) for name, each in values.items()}
-        rare = np.flatnonzero(entry < 0)
-        rare = rare[np.argsort(text[rare], kind="stable")]
-        lists = pa.ListArray.from_arrays(np.searchsorted(text[rare], np.arange(len(batch) + 1)), tokens.take(rare))
+        rare = _token_lists(tokens.filter(entry < 0), text[entry < 0], len(batch))
         ids = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": np.bincount(text)}
-        yield pa.record_batch(ids | sums | {"rare": lists})
+        yield pa.record_batch(ids | sums | {"rare": rare})
+
+
+def _token_lists(tokens: pa.Array, text: np.ndarray, texts: int) -> pa.Array:
+    """For each of so many `texts`, its distinct tokens with their uses."""
+    encoded = tokens.dictionary_encode()
+    distinct = max(len(encoded.dictionary), 1)
+    pairs, uses = np.unique(text * distinct + encoded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([encoded.dictionary.take(pairs % distinct), uses], ["token", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs // distinct, np.arange(texts + 1)), entries)

@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import flat_bytes
 from skyledger.llm.corpus import is_held_out, read_table
-from skyledger.llm.language_model import END, PRIOR_PIECES, PieceModel, fit_pieces, load_sentencepiece, score_documents
+from skyledger.llm.language_model import (
+    END,
+    PRIOR_PIECES,
+    PieceModel,
+    fit_pieces,
+    load_sentencepiece,
+    most_frequent,
+    score_documents,
+)
 from skyledger.llm.lattice import Lattice, PieceTrie
 from skyledger.llm.queries import SCORING_VOCABULARY, language_model_scores
 from skyledger.llm.vocabulary import vocabulary_path
 from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, records, sample_rows, table_of, tuples, words_of
+from tests.support import plan_of
 
 PIECES = {b" ": 0.2, b"a": 0.2, b"b": 0.1, b" a": 0.1, b"ab": 0.1, b"bab": 0.1, b" aba": 0.1}
 SMALL_MODEL = PieceModel(tuple(PIECES), np.log(list(PIECES.values())), math.log(0.1))
@@ -119,3 +128,18 @@ def test_a_very_long_word_is_the_product_of_the_stretches_that_no_piece_joins():
     lattice = Lattice(trie, log_probs, np.frombuffer(b"ab" * copies + b"b", np.uint8), np.cumsum([0, 2 * copies, 1]))
     assert lattice.log_likelihoods() == pytest.approx([copies * np.log(0.4), np.log(0.2)])
     assert lattice.expected_counts(np.array([4, 1])) == pytest.approx([copies, copies + 1, 3 * copies], rel=1e-9)
+
+
+def test_frequent_tokens_are_chosen_without_a_ranking_and_ties_cannot_exceed_the_room(spark):
+    counts = [(b"tied%d" % number, 1) for number in range(3000)] + [(b"a", 10**12), (b"b", 2), (b"long" * 20, 10**13)]
+    chosen = most_frequent(table_of(spark, counts, {"token": pa.binary(), "count": pa.int64()}), 500)
+    assert "TakeOrdered" not in plan_of(chosen)
+    found = Counter(count for _, count in tuples(chosen))
+    assert 400 < found.pop(1) <= 498
+    assert found == {10**12: 1, 2: 1}
+
+
+def test_scores_are_the_same_whether_tokens_are_sent_or_joined(spark):
+    docs = documents(spark, [(1, "ab ab ba ab"), (2, None), (3, "ba b ba")])
+    joined, sent = (tuples(score_documents(docs, SMALL_MODEL, F.col("doc_id") == 3, 0, most)) for most in (0, 99))
+    assert_close(joined, sent)
