@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyledger.llm.arrays import bounded_batches
 from skyledger.llm.corpus import LAST_ID, or_empty
 from skyledger.llm.lookup import salted_lookup
-from skyledger.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record
+from skyledger.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record, scan_records
 from skyledger.session import materialize, ship_with_tasks, shuffle_partitions
 from skyledger.sources.files import Files
 
@@ -30,6 +30,7 @@ ARCHIVE_BYTES = 1024**3
 # Reading over a gap this small is cheaper than another request.
 MAX_GAP_BYTES = 64 * 1024
 BYTES_AT_ONCE = 4 * 1024**2
+ENTRIES_AT_ONCE = 4096
 
 PLACE = ("archive", "offset", "length")
 PAGE_FIELDS = {
@@ -47,12 +48,15 @@ class WarcStore:
     """A folder of `archives` and their Parquet `index`, on a store that all executors reach through Arrow.
 
     Every task attempt writes archives under new names, and Spark commits the index rows of one attempt.
-    What a lost executor leaves behind is therefore in no index, and is never read.
+    What a lost executor leaves behind is therefore in no index, and is never read. Archives that lie
+    elsewhere, such as a crawler's, are named by `archives` and only read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, archives: str | None = None) -> None:
+        archives = archives or f"{folder}/archives"
+        files = Files(spark, archives)
         self._spark, self._index = spark, f"{folder}/index"
-        self._archives = Files(spark, folder).uri(f"{folder}/archives")
+        self._archives, self._archives_for_spark = files.uri(archives), files.qualified(archives)
 
     def write(
         self,
@@ -73,6 +77,20 @@ class WarcStore:
         write = partial(_write_archives, folder=self._archives, date=date, archive_bytes=archive_bytes)
         _typed_records(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(self._index)
 
+    def index_archives(self) -> None:
+        """Give a new store the index of the `*.warc.gz` files that exist, at any depth, in one streaming pass each.
+
+        Responses and revisits of WARC 1.0 and 1.1 are indexed. `page_id` and `payload_digest` are null where
+        a record does not state them, and a digest other than SHA-256 keeps its prefix. An empty file has no
+        rows; a damaged one, or one that is not compressed record by record, raises an error that names it.
+        """
+        listed = self._spark.read.load(
+            self._archives_for_spark, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+        )
+        name = F.substr("path", F.lit(len(self._archives_for_spark.rstrip("/")) + 2))
+        scan = partial(_scan_archives, folder=self._archives)
+        listed.select(name.alias("archive")).mapInArrow(scan, from_arrow_schema(INDEX)).write.parquet(self._index)
+
     def index(self) -> DataFrame:
         """One row per record: its page, URL and digest, and its `archive`, `offset` and `length`."""
         return self._spark.read.schema(from_arrow_schema(INDEX)).parquet(self._index)
@@ -88,15 +106,18 @@ class WarcStore:
         """The `page_id`, `url` and `html` of each `selected` row of the index, revisits included.
 
         A revisit is read from the response with its digest, selected or not. Only that response's place
-        is joined to it, so no payload is shuffled. A null `html` comes back empty.
+        is joined to it, so no payload is shuffled. A null `html` comes back empty, and a revisit whose
+        response is not in the store has a null one. A payload is returned as it is stored, without decoding.
         """
         is_revisit = F.col("record_type") == REVISIT
         places = self.index().where(~is_revisit).groupBy("payload_digest").agg(F.min(F.struct(*PLACE)).alias("place"))
         revisits = selected.where(is_revisit).select("page_id", "url", "payload_digest")
-        placed = salted_lookup(revisits, places, "payload_digest", ["page_id", "url"], "inner")
+        placed = materialize(salted_lookup(revisits, places, "payload_digest", ["page_id", "url"], "left"), "revisits")
+        found = placed.where("place IS NOT NULL").select("place.*", "url", "page_id")
         responses = selected.where(~is_revisit).select(*PLACE, "url", "page_id")
-        records = self._fetch(responses.unionByName(placed.select("place.*", "url", "page_id")), max_gap_bytes)
-        return records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        records = self._fetch(responses.unionByName(found), max_gap_bytes)
+        pages = records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        return pages.unionByName(placed.where("place IS NULL").select("page_id", "url"), allowMissingColumns=True)
 
     def _fetch(self, entries: DataFrame, max_gap_bytes: int) -> DataFrame:
         """Entries start with their place. Their other columns spread the readers of one record over the tasks."""
@@ -169,6 +190,18 @@ def _write_archives(
             yield pa.RecordBatch.from_pylist(pages, INDEX)
 
 
+def _scan_archives(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    store, path = FileSystem.from_uri(folder)
+    for name in (name for batch in batches for name in batch["archive"].to_pylist()):
+        with store.open_input_stream(f"{path}/{name}", compression=None, buffer_size=BYTES_AT_ONCE) as archive:
+            entries = (page | {"url": page["target_uri"], "archive": name} for page in scan_records(archive))
+            try:
+                while some := list(islice(entries, ENTRIES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(some, INDEX)
+            except ValueError as error:
+                raise ValueError(f"{name}: {error}") from error
+
+
 def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str, max_gap_bytes: int) -> Iterator[pa.RecordBatch]:
     store, path = FileSystem.from_uri(folder)
     for name, entries in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive")):

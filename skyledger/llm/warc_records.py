@@ -1,11 +1,15 @@
-"""Single WARC 1.1 records, each a gzip member of its own so that it can be read from its offset."""
+"""Single WARC records, each a gzip member of its own so that it can be read from its offset."""
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import string
 import uuid
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 from skyledger.session import ship_with_tasks
@@ -14,9 +18,14 @@ ship_with_tasks(__name__)
 
 RESPONSE, REVISIT = "response", "revisit"
 VERSION = "WARC/1.1"
+READABLE_VERSIONS = ("WARC/1.0", VERSION)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
 COMPRESSION_LEVEL = 1
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
+# Deflate expands at most about a thousandfold, so a scan holds some 16 MB however large a record is.
+SCANNED_AT_ONCE = 2**14
+MAX_HEAD_BYTES = 2**24
 
 
 def encode_record(page: dict, payload: bytes, date: str) -> bytes:
@@ -41,25 +50,73 @@ def encode_record(page: dict, payload: bytes, date: str) -> bytes:
 
 
 def decode_record(member: bytes) -> dict:
-    """What a record says of its page. Raises `ValueError` unless its lengths and its digest hold."""
+    """What a record says of its page. Raises `ValueError` unless its length and any digest that it states hold."""
     version, fields, rest = _split_head(gzip.decompress(member))
-    length = int(fields["Content-Length"])
-    if version != VERSION or rest[length:] != BLANK_LINE:
+    length = int(fields.get("content-length", 0))
+    if version not in READABLE_VERSIONS or rest[length:] != BLANK_LINE:
         raise ValueError("Not one whole WARC record.")
-    _, http, payload = _split_head(rest[:length])
-    page = {
-        "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "target_uri": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": int(fields["Refers-To-Page-ID"]) if "Refers-To-Page-ID" in fields else None,
-        "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-    }
+    page, http, payload = _page(fields), {}, rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        _, http, payload = _split_head(payload)
     if page["record_type"] == REVISIT:
-        return page | {"payload": None}
-    if (len(payload), hashlib.sha256(payload).hexdigest()) != (page["payload_bytes"], page["payload_digest"]):
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not have its stated length and digest.")
-    return page | {"payload": payload}
+        stated = http.get("content-length", "")
+        return page | {"payload_bytes": int(stated) if stated.isdecimal() else None, "payload": None}
+    if "warc-payload-digest" in fields and not _has_digest(payload, fields["warc-payload-digest"]):
+        raise ValueError(f"The payload of {fields.get('warc-record-id')} does not have its stated digest.")
+    return page | {"payload_bytes": len(payload), "payload": payload}
+
+
+def scan_records(archive: BinaryIO) -> Iterator[dict]:
+    """What the head of each response and revisit says of its page, with the record's `offset` and `length`.
+
+    Raises `ValueError` unless the archive is whole and each of its gzip members is exactly one record.
+    """
+    for offset, length, opening, plain_length in _members(archive):
+        version, fields, rest = _split_head(opening)
+        stated_length = len(opening) - len(rest) + int(fields.get("content-length", 0)) + len(BLANK_LINE)
+        if version not in READABLE_VERSIONS or stated_length != plain_length:
+            raise ValueError(f"The gzip member at offset {offset} is not one whole WARC record.")
+        if fields.get("warc-type") in (RESPONSE, REVISIT):
+            yield _page(fields) | {"offset": offset, "length": length}
+
+
+def _members(archive: BinaryIO) -> Iterator[tuple[int, int, bytes, int]]:
+    """Each gzip member's offset and length, its content at least up to the first blank line, and its plain length."""
+    offset, pending = 0, b""
+    while pending := pending or archive.read(SCANNED_AT_ONCE):
+        inflater, length, opening, plain_length = zlib.decompressobj(GZIP_WINDOW), 0, b"", 0
+        while not inflater.eof:
+            if not (pending := pending or archive.read(SCANNED_AT_ONCE)):
+                raise ValueError(f"The gzip member at offset {offset} is cut off.")
+            try:
+                plain = inflater.decompress(pending)
+            except zlib.error as error:
+                raise ValueError(f"The gzip member at offset {offset} is damaged.") from error
+            if len(opening) < MAX_HEAD_BYTES and BLANK_LINE not in opening:
+                opening += plain
+            length += len(pending) - len(inflater.unused_data)
+            pending, plain_length = inflater.unused_data, plain_length + len(plain)
+        yield offset, length, opening, plain_length
+        offset += length
+
+
+def _page(fields: dict[str, str]) -> dict:
+    uri = fields.get("warc-target-uri", "")
+    return {
+        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+        # The grammar of version 1.0 puts the URI in angle brackets.
+        "target_uri": uri[1:-1] if uri.startswith("<") and uri.endswith(">") else uri,
+        "record_type": fields.get("warc-type"),
+        "refers_to": int(fields["refers-to-page-id"]) if "refers-to-page-id" in fields else None,
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+    }
+
+
+def _has_digest(payload: bytes, stated: str) -> bool:
+    """Whether `stated`, an algorithm's name, a colon and a value in hex or base32, is the payload's digest."""
+    algorithm, _, value = stated.lower().partition(":")
+    digest = hashlib.new(algorithm.replace("-", ""), payload).digest()
+    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -72,6 +129,8 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(data: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line, the fields by their lower-cased names, and what follows the blank line."""
     head, _, rest = data.partition(BLANK_LINE)
-    first_line, *lines = head.decode().split("\r\n")
-    return first_line, dict(line.split(": ", 1) for line in lines), rest
+    first_line, *lines = head.decode(errors="replace").split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first_line, {name.lower(): value.strip() for name, _, value in fields}, rest

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import io
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from skyledger.llm.queries import archived_pages
 from skyledger.llm.warc import WarcStore, coalesce_ranges
-from skyledger.llm.warc_records import decode_record, encode_record
+from skyledger.llm.warc_records import decode_record, encode_record, scan_records
 from tests.llm.corpora import pages, prose, records, sample_rows, tuples
 
 SHARED, TOO_SMALL = "é" * 50, "x" * 99
@@ -109,3 +112,49 @@ def test_the_query_returns_every_page(spark, sample_dir):
         first = first_with.setdefault(html, page_id) if described(html)[0] >= 100 else page_id
         expected.append((page_id, *described(html), *(("response", None) if first == page_id else ("revisit", first))))
     assert sorted(tuples(archived_pages(spark, sample_dir))) == expected
+
+
+def crawled(kind: str, uri: str, payload: bytes, with_digest: bool = True) -> bytes:
+    """A made-up record, not yet compressed, in a crawler's style: version 1.0, SHA-1, and an untidy HTTP head."""
+    block = b"HTTP/1.1 200 OK\r\nserver:caf\xe9\r\nno colon\r\n\r\n" + (b"" if kind == "revisit" else payload)
+    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Target-URI: <{uri}>", "Content-Type: application/http"]
+    lines += [f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"] * with_digest
+    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_a_crawlers_archives_are_indexed_and_read(spark, tmp_path):
+    long, crawl = prose(1, 50_000), tmp_path / "the crawl"
+    archives = {
+        "one.warc.gz": [("warcinfo", "", b""), ("request", "a:1", b""), ("response", "a:1", long.encode())],
+        "deep/two.warc.gz": [("revisit", "a:2", long.encode()), ("revisit", "a:3", b"?"), ("response", "a:4", b"x", 0)],
+        "empty.warc.gz": [],
+    }
+    (crawl / "deep").mkdir(parents=True)
+    for name, contents in archives.items():
+        (crawl / name).write_bytes(b"".join(gzip.compress(crawled(*record)) for record in contents))
+    store = WarcStore(spark, str(tmp_path / "store"), str(crawl))
+    store.index_archives()
+    found = tuples(store.pages(store.index()), "url", "html")
+    assert sorted(found) == [("a:1", long), ("a:2", long), ("a:3", None), ("a:4", "x")]
+
+
+def test_scanning_the_written_archives_gives_the_written_index(store, folder):
+    names = "archive", "offset", "length", "page_id", "record_type", "refers_to", "payload_digest"
+    written, scanned = tuples(store.index(), *names), []
+    for archive in {entry[0] for entry in written}:
+        entries = scan_records(io.BytesIO((folder / "archives" / archive).read_bytes()))
+        scanned += [(archive, *map(entry.get, names[1:])) for entry in entries]
+    assert Counter(scanned) == Counter(written)
+
+
+def test_damaged_archives_are_refused_by_name(spark, tmp_path):
+    record = crawled("response", "a:1", b"text")
+    # Deliberately corrupted for the test.
+    damaged = {"cut off": gzip.compress(record)[:-3], "damaged": record, "not one whole": gzip.compress(record * 2)}
+    for reason, data in damaged.items():
+        with pytest.raises(ValueError, match=reason):
+            list(scan_records(io.BytesIO(gzip.compress(record) + data)))
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "half.warc.gz").write_bytes(damaged["cut off"])
+    with pytest.raises(PySparkException, match="half.warc.gz: .* cut off"):
+        WarcStore(spark, str(tmp_path)).index_archives()
