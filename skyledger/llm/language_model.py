@@ -36,7 +36,7 @@ PRIOR_PIECES = 10_000
 PRIOR_END_PROBABILITY = 1e-3
 FREQUENT_WORDS, FREQUENT_WORD_BYTES = 2**18, 64
 COUNT_LEVELS_PER_DOUBLING = 8
-TEXT_BYTES_AT_ONCE, WORD_BYTES_AT_ONCE = 2**24, 2**16
+TEXT_BYTES_AT_ONCE, WORD_BYTES_AT_ONCE = 2**22, 2**16
 SUMS = ("n_known", "base_score", "score")
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 RARE_TOKENS = "rare array<struct<token: binary, uses: long>>"
