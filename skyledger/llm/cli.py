@@ -45,6 +45,8 @@ def _parser() -> ArgumentParser:
 
     option = command("filter", _filter)
     option("--policy", type=int, choices=POLICIES, default=rules.STANDARD.version, help="a policy's version")
+    command("ledger", _ledger)
+    command("ablate", _ablate)
     option = command("classify", _classify)
     option("--labels", required=True, help="a table of doc_id and quality, 0 or 1")
     option = command("dedup", _dedup)
@@ -66,7 +68,9 @@ def _parser() -> ArgumentParser:
     for verdict in (urls.ALLOW, urls.BLOCK):
         option(f"--{verdict}", nargs="+", default=[], metavar="SITE", help="such as example.com/en/")
     command("archive", _archive)
+    command("index", _index)
     option = command("extract", _extract)
+    option("--archives", help="the folder that was indexed, if the store does not hold its archives")
     option("--where", default="true", help="a condition on the index, such as \"url LIKE '%%/en/%%'\"")
     return parser
 
@@ -76,6 +80,16 @@ def _filter(spark: SparkSession, options: Namespace) -> DataFrame:
     return rules.keep_passing(spark.read.parquet(options.input), POLICIES[options.policy])
 
 
+def _ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store each document's measurements and the bits of the rules that it fails."""
+    return rules.build_ledger(spark.read.parquet(options.input))
+
+
+def _ablate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """From a stored ledger alone, count what each rule removes under each policy."""
+    return rules.ablations(spark.read.parquet(options.input))
+
+
 def _classify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Learn quality from all labels, and score every document."""
     features = materialize(classifier.text_features(spark.read.parquet(options.input)), "features")
@@ -127,7 +141,12 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
     WarcStore(spark, options.output).write(spark.read.parquet(options.input))
 
 
+def _index(spark: SparkSession, options: Namespace) -> None:
+    """Index a folder of existing WARC archives, which stay where they are, as a new store."""
+    WarcStore(spark, options.output, options.input).index_archives()
+
+
 def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read pages back from a store of WARC archives."""
-    store = WarcStore(spark, options.input)
+    store = WarcStore(spark, options.input, options.archives)
     return store.pages(store.index().where(options.where))

@@ -56,6 +56,19 @@ def test_commands_for_pages(spark, run, folder):
     assert tuples(run("extract", "--where", "url LIKE '%/de/'", table="store")) == PAGES[1:]
 
 
+def test_existing_archives_are_indexed_where_they_lie(spark, run, folder):
+    archives = f"{folder}/crawl/archives"
+    main(["archive", f"{folder}/pages", f"{folder}/crawl"], spark)
+    main(["index", archives, f"{folder}/indexed"], spark)
+    assert sorted(tuples(run("extract", "--archives", archives, table="indexed"))) == PAGES
+
+
+def test_ablations_come_from_a_stored_ledger(spark, run, folder):
+    main(["ledger", f"{folder}/docs", f"{folder}/ledger"], spark)
+    few_words = run("ablate", table="ledger").where("policy_version = 1 AND rule = 'few_words'")
+    assert tuples(few_words, "kept_docs", "failing_docs", "regained_docs") == [(3, 1, 1)]
+
+
 def test_an_existing_output_is_refused(spark, folder):
     with pytest.raises(AnalysisException, match="already exists"):
         main(["filter", f"{folder}/docs", f"{folder}/pages"], spark)
