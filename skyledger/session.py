@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark lists more than 32 folders by a job with a task for each. On one machine that only adds a delay.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
@@ -39,7 +41,11 @@ _materialized: ContextVar[list[str]] = ContextVar("materialized")
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, which `settings` override."""
     builder = SparkSession.builder.appName("skyledger").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,7 +69,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root and context.master.partition("[")[0] == "local":
+    if not root and _is_local(spark):
         root = os.environ.get(LOCAL_WORK_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if not root:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
@@ -95,3 +101,7 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so workers need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -54,6 +54,14 @@ def test_a_read_of_one_month_lists_only_its_files(table):
     assert read_dates(table).count() == 2
 
 
+def test_a_local_session_lists_years_of_monthly_folders_without_a_job(spark, warehouse):
+    warehouse.raw.replace(frame(spark, RAW, [raw_row("A", 1 + 31 * month) for month in range(40)]))
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    assert len(warehouse.raw.read().inputFiles()) == 40
+    assert jobs_so_far() == before
+
+
 def test_a_failed_write_changes_nothing(table):
     with pytest.raises(PySparkException, match="planted"):
         table.replace(table.read().withColumn("city", F.raise_error("planted").cast("string")))
