@@ -13,11 +13,13 @@ from tests.support import assert_same_rows, moment, plan_of, raw_row, record, ru
 ROW_SHUFFLES = (
     r"Exchange .*\n.*WindowGroupLimit \[city#\d+, date#\d+\], \[loaded_at",
     r"hashpartitioning\(month#\d+, \d+\), REBALANCE",
+    r"hashpartitioning\(weather_key#",
     r"Exchange .*\n.*Project .* struct\(weather_key",
 )
 QUERIES = (
     "publish_named_relations",
     "incremental_daily_metrics",
+    "history_catch_up",
 )
 
 
