@@ -20,6 +20,7 @@ QUERIES = (
     "publish_named_relations",
     "incremental_daily_metrics",
     "history_catch_up",
+    "refresh_passing_cities",
 )
 
 
