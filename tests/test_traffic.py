@@ -21,6 +21,7 @@ QUERIES = (
     "incremental_daily_metrics",
     "history_catch_up",
     "refresh_passing_cities",
+    "daily_run_end_to_end",
 )
 
 
