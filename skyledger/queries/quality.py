@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.blocks import task_count
 from skyledger.plans import profiling, quality
 from skyledger.plans.metrics import calendar_metrics
+from skyledger.plans.staging import latest_by_month, staged_columns
 from skyledger.plans.summary import city_summary
 from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
 from skyledger.schemas import DAY_KEY
@@ -83,10 +85,11 @@ def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _relations(spark: SparkSession, data_dir: str) -> quality.Relations:
     """The relations under test. Those that several tests start from are computed once."""
-    staged = materialize(staged_days(spark, data_dir), "staging")
-    metrics = calendar_metrics(staged)
+    raw = read_input(spark, data_dir, "weather_daily")
+    staged = staged_columns(materialize(latest_by_month(raw), "latest-days", compact=True))
+    metrics = calendar_metrics(staged.repartition(task_count(spark, staged.count()), "city"))
     return quality.Relations(
-        raw=read_input(spark, data_dir, "weather_daily"),
+        raw=raw,
         staging=staged,
         metrics=metrics,
         summary=city_summary(metrics),
