@@ -16,7 +16,7 @@ from skyledger.functions.values import first_label
 from skyledger.operators.ranges import covered_months
 from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
-from skyledger.plans.staging import CITY_DAYS, finite_measures, staged_columns
+from skyledger.plans.staging import CITY_DAYS, by_city, finite_measures, staged_columns
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, TEXT, schema
 from skyledger.session import materialize
 from skyledger.sources.changes import ChangeLog, Selection, append_once
@@ -96,7 +96,7 @@ def _follow_windows(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         held.put(batch, batch_id)
-        of_cities = cities_of(batch)
+        of_cities = cities_of(batch, by_city)
         stale = materialize(_stale_ranges(batch, spans.read(only=of_cities, before=batch_id), reach), "stale-ranges")
         old = output.read(output.table.partitions_of(covered_months(stale)), of_cities, before=batch_id)
         old = old.join(stale, "city").where("date BETWEEN first_date AND last_date")

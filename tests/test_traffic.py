@@ -23,6 +23,7 @@ QUERIES = (
     "refresh_passing_cities",
     "daily_run_end_to_end",
     "quality_test_suite",
+    "stream_rolling_metrics",
 )
 
 
