@@ -24,6 +24,7 @@ QUERIES = (
     "daily_run_end_to_end",
     "quality_test_suite",
     "stream_rolling_metrics",
+    "refresh_models",
 )
 
 
