@@ -25,6 +25,7 @@ QUERIES = (
     "quality_test_suite",
     "stream_rolling_metrics",
     "refresh_models",
+    "stream_stage_daily",
 )
 
 
