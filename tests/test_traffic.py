@@ -26,6 +26,7 @@ QUERIES = (
     "stream_rolling_metrics",
     "refresh_models",
     "stream_stage_daily",
+    "stream_current_dry_spell",
 )
 
 
