@@ -27,6 +27,7 @@ QUERIES = (
     "refresh_models",
     "stream_stage_daily",
     "stream_current_dry_spell",
+    "stream_anomaly_alerts",
 )
 
 
