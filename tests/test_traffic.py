@@ -29,6 +29,7 @@ QUERIES = (
     "stream_current_dry_spell",
     "stream_anomaly_alerts",
     "load_batches_atomically",
+    "snapshot_history",
 )
 
 
