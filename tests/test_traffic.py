@@ -30,6 +30,7 @@ QUERIES = (
     "stream_anomaly_alerts",
     "load_batches_atomically",
     "snapshot_history",
+    "ingest_fetched_runs",
 )
 
 
