@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number
 from skyledger.functions.values import finite
-from skyledger.operators.blocks import gather, greatest_by_period
+from skyledger.operators.blocks import gather, greatest_by_period, task_count
+from skyledger.operators.joins import hot_keys
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.series import DailySeries
 from skyledger.schemas import DAY_KEY, MEASURES, PLACE, READINGS
@@ -85,6 +86,18 @@ def stage_series(days: DataFrame, wet_day_mm: float = WET_DAY_MM, size: int | No
     return staged_columns(series.withColumn("loaded_at", F.lit(None).cast("timestamp")), wet_day_mm)
 
 
+def stage_by_city(raw: DataFrame) -> DataFrame:
+    """`stage` by the one shuffle and sort that later windows share, in as many tasks as the rows call for.
+
+    Only a city that was loaded again and again loses its repeats beforehand.
+    """
+    tasks = task_count(raw.sparkSession, raw.count())
+    if hashes := hot_keys(raw, ["city"]):
+        is_hot = F.xxhash64("city").isin(hashes)
+        raw = raw.where(~is_hot).unionByName(latest_rows(raw.where(is_hot)))
+    return stage(raw.repartition(tasks, "city"))
+
+
 def staging_sql(raw_name: str, wet_day_mm: float = WET_DAY_MM, unique_keys: bool = False) -> str:
     """`stage` as the text of a view over a raw table or subquery. One with `unique_keys` needs no ranking."""
     measures = ", ".join(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in MEASURES)

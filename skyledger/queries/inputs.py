@@ -10,7 +10,7 @@ from skyledger.jobs.load import repair
 from skyledger.plans.metrics import calendar_metrics, reported_metrics
 from skyledger.plans.registry import valid_cities
 from skyledger.plans.runs import waiting_runs
-from skyledger.plans.staging import blank_readings_after, stage
+from skyledger.plans.staging import blank_readings_after, stage, stage_by_city
 from skyledger.schemas import READINGS
 from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
@@ -24,6 +24,11 @@ def staged_days(spark: SparkSession, data_dir: str, last_needed: str = READINGS[
     return stage(blank_readings_after(read_input(spark, data_dir, "weather_daily"), last_needed))
 
 
+def staged_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`staged_days` for windows over all cities: partitioned by city, in as many tasks as its rows call for."""
+    return stage_by_city(read_input(spark, data_dir, "weather_daily"))
+
+
 def all_day_metrics(spark: SparkSession, data_dir: str, last_needed: str = READINGS[-1]) -> DataFrame:
     """The unlabelled daily metrics of every calendar day, from the readings up to `last_needed`."""
     return calendar_metrics(staged_days(spark, data_dir, last_needed))

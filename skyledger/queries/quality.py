@@ -11,7 +11,7 @@ from skyledger.plans import profiling, quality
 from skyledger.plans.metrics import calendar_metrics
 from skyledger.plans.staging import latest_by_month, staged_columns
 from skyledger.plans.summary import city_summary
-from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
+from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days, staged_series
 from skyledger.schemas import DAY_KEY
 from skyledger.session import materialize
 from skyledger.sources.inputs import read_input
@@ -80,7 +80,7 @@ def missing_day_ranges(spark: SparkSession, data_dir: str, run_date: date = NEXT
 
 def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of a week or more with the same temperatures, which flatten a city's anomaly baseline."""
-    return profiling.stuck_temperatures(staged_days(spark, data_dir))
+    return profiling.stuck_temperatures(staged_series(spark, data_dir))
 
 
 def _relations(spark: SparkSession, data_dir: str) -> quality.Relations:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from skyledger.operators import blocks
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.statements import statement_names
 from tests.support import assert_same_rows, moment, plan_of, raw_row, record, run_row, stated, write_inputs
@@ -32,6 +33,9 @@ QUERIES = (
     "snapshot_history",
     "ingest_fetched_runs",
 )
+SERIES_QUERIES = (
+    "stuck_temperature_runs",
+)
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +58,12 @@ def test_days_travel_in_blocks(spark, many_cities_dir, written_plans, name):
     assert [shuffle for shuffle in ROW_SHUFFLES if re.search(shuffle, plans)] == []
     if name in statement_names():
         assert_same_rows(result, stated(many_cities_dir, name))
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_series_take_one_shuffle_into_tasks_of_bounded_size(spark, many_cities_dir, written_plans, monkeypatch, name):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    result = all_queries()[name](spark, many_cities_dir)
+    plans = "".join([*written_plans, plan_of(result)])
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans) == ["17"]
+    assert "RangeFrame" not in re.sub(r"RangeFrame, unboundedpreceding\$\(\), currentrow", "", plans)
