@@ -12,7 +12,7 @@ from skyledger.operators.smoothing import with_smoothed
 from skyledger.plans import spells
 from skyledger.plans.metrics import WEEK_DAYS, calendar_days
 from skyledger.plans.staging import CITY_DAYS
-from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days
+from skyledger.queries.inputs import all_day_metrics, reported_day_metrics, staged_days, staged_series
 from skyledger.schemas import DAY_KEY, METRICS
 
 ROLLING_SETTINGS = (("wind_speed_max_kmh", 7), ("temp_mean_c", 30), ("precipitation_hours", 90))
@@ -74,4 +74,4 @@ def warm_and_cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wet_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's wet days and dry spells change with the wet-day threshold."""
-    return spells.threshold_sensitivity(staged_days(spark, data_dir))
+    return spells.threshold_sensitivity(staged_series(spark, data_dir))

@@ -35,6 +35,7 @@ QUERIES = (
 )
 SERIES_QUERIES = (
     "stuck_temperature_runs",
+    "wet_threshold_sensitivity",
 )
 
 
