@@ -32,6 +32,7 @@ QUERIES = (
     "load_batches_atomically",
     "snapshot_history",
     "ingest_fetched_runs",
+    "load_ledger",
 )
 SERIES_QUERIES = (
     "stuck_temperature_runs",
