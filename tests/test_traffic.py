@@ -33,6 +33,7 @@ QUERIES = (
     "snapshot_history",
     "ingest_fetched_runs",
     "load_ledger",
+    "publish_metrics_by_month",
 )
 SERIES_QUERIES = (
     "stuck_temperature_runs",
