@@ -38,6 +38,7 @@ QUERIES = (
 SERIES_QUERIES = (
     "stuck_temperature_runs",
     "wet_threshold_sensitivity",
+    "city_summary",
 )
 
 
