@@ -98,10 +98,10 @@ def _sampled_cells(points: DataFrame, side: float, capacity: int) -> DataFrame:
 def _adjacent_cells(cells: DataFrame, reach: float, side: float) -> DataFrame:
     """Pair cells through blocks of 4 x 4 x 4, so that each meets a fixed number of others at most."""
     low, high = grid.grown(F.col("summary.low"), F.col("summary.high"), reach + MARGIN_KM)
-    visitors = grid.with_cells(cells, low, high, 4 * side, "block").select(
-        F.explode(F.array("_day", F.col("_day") + 1)), "block", "node", "summary"
-    )
-    residents = cells.select("_day", geo.per_axis(lambda axis: F.shiftright(f"cell.{axis}", 2)), "node", "summary")
+    visitors = grid.with_cells(cells, low, high, 4 * side, "block").select("_day", "block", "node", "summary")
+    # A cell visits several blocks but resides in one, so it is the resident that is repeated for the day before.
+    days = F.explode(F.array("_day", F.col("_day") - 1))
+    residents = cells.select(days, geo.per_axis(lambda axis: F.shiftright(f"cell.{axis}", 2)), "node", "summary")
     meeting = ["day", "block"]
     pairs = never_broadcast(visitors.toDF(*meeting, "a", "of_a")).join(residents.toDF(*meeting, "b", "of_b"), meeting)
     return pairs.where("a < b")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.blocks import task_count
 from skyledger.plans import climate, indices, regions
 from skyledger.plans.metrics import calendar_days, reported_days
+from skyledger.plans.staging import latest_by_month, staged_columns
 from skyledger.queries.inputs import reported_day_metrics, staged_days
+from skyledger.session import SHORT_ROW_SETTINGS, using_settings
 from skyledger.sources.inputs import read_input
 
 
@@ -22,7 +25,10 @@ def dry_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy precipitation traced across neighbouring cities and following days into single events."""
-    return regions.rain_systems(reported_days(staged_days(spark, data_dir)))
+    raw = read_input(spark, data_dir, "weather_daily")
+    staged = staged_columns(latest_by_month(raw)).repartition(task_count(spark, raw.count()), "city")
+    with using_settings(spark, SHORT_ROW_SETTINGS):
+        return regions.rain_systems(reported_days(staged))
 
 
 def clipped_temperature_normals(spark: SparkSession, data_dir: str) -> DataFrame:

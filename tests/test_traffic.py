@@ -34,6 +34,7 @@ QUERIES = (
     "ingest_fetched_runs",
     "load_ledger",
     "publish_metrics_by_month",
+    "heavy_rain_systems",
 )
 SERIES_QUERIES = (
     "stuck_temperature_runs",
