@@ -38,7 +38,7 @@ Batches = Iterator[pa.RecordBatch]
 def task_count(spark: SparkSession, size: int) -> int:
     """The tasks for `size` rows. Spark goes by compressed bytes, which say little about the memory of a sort."""
     busy = min(spark.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
-    return max(math.ceil(size / ROWS_PER_TASK), busy, 1)
+    return max(math.ceil(size / ROWS_PER_TASK), busy, 2)
 
 
 def gather(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
