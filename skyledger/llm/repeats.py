@@ -7,7 +7,8 @@ No index could hold a corpus, so the windows are dealt into shards such that equ
    and travel as one piece of text. Equal pieces are reduced to two before they travel.
 3. A shard that is still too large is dealt out again by longer anchors, at last by whole windows.
 
-Each shard is then put in a run-length index, whose matching statistics alone decide what repeats.
+Each shard is then put in a run-length index, whose matching statistics alone decide what repeats. It reports
+the windows that do not: each of those has a single place, so nothing is joined back to a passage's copies.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.samples import bind
 from skyledger.llm.anchors import BLOCK_BYTES, anchor_segments
-from skyledger.llm.arrays import bounded_batches, flat_bytes, run_starts, whole_groups
+from skyledger.llm.arrays import bounded_batches, flat_bytes, whole_groups
 from skyledger.llm.corpus import ROW_KEY, or_empty, row_key
-from skyledger.llm.lookup import salted_lookup
 from skyledger.llm.run_index import RunLengthIndex
 from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys
 from skyledger.session import materialize, ship_with_tasks, shuffle_partitions
@@ -50,13 +50,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     """
     texts = docs.select("doc_id", *row_key(), or_empty("text").cast("binary").alias("bytes"))
     passages = _even_shards(_suspect_passages(texts, min_length), min_length, shard_bytes)
-    matches = _long_matches(passages, min_length)
-    spans = (
-        salted_lookup(passages.select(*ROW_KEY, "start", "digest"), matches, "digest", [*ROW_KEY, "start"], "inner")
-        .select(*ROW_KEY, "start", F.explode("matches").alias("match"))
-        .groupBy(*ROW_KEY)
-        .agg(_union(F.col("start") + F.col("match.start"), F.col("start") + F.col("match.end")).alias("removed"))
-    )
+    suspects = passages.select(*ROW_KEY, "start", (F.col("start") + F.length("bytes") - min_length + 1).alias("end"))
+    spans = _covered_bytes(suspects, _lone_windows(passages, min_length), min_length)
     return (
         texts.join(spans, list(ROW_KEY), "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
@@ -111,16 +106,16 @@ def _even_shards(passages: DataFrame, min_length: int, shard_bytes: int) -> Data
         slack = slack // SLACK_DIVISOR if slack else None
 
 
-def _long_matches(passages: DataFrame, min_length: int) -> DataFrame:
-    """The `matches` (`start`, `end`) within the passage of each `digest` that has any."""
+def _lone_windows(passages: DataFrame, min_length: int) -> DataFrame:
+    """The row key, `start` and `end` of each run of the passages' windows that occur nowhere else."""
+    # Only a passage without copies has such windows, and then these are its own place.
+    place = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
     return (
-        passages.groupBy("shard", "digest", "bytes")
-        .agg(_copies().alias("copies"))
+        passages.groupBy("shard", "bytes")
+        .agg(_copies().alias("copies"), *place)
         .repartition(shuffle_partitions(passages.sparkSession), "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_index_shards, min_length=min_length), "digest binary, start long, end long")
-        .groupBy("digest")
-        .agg(_union(F.col("start"), F.col("end")).alias("matches"))
+        .mapInArrow(partial(_index_shards, min_length=min_length), "id_key long, text_key long, start long, end long")
     )
 
 
@@ -128,9 +123,30 @@ def _index_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
     """Small shards share an index. Passages have no window in common, so each match is between two real places."""
     for batch in whole_groups(bounded_batches(batches, "bytes", BYTES_AT_ONCE), "shard"):
         rows = np.repeat(np.arange(len(batch)), batch["copies"].to_numpy())
-        passage, start, end = RunLengthIndex(*flat_bytes(batch["bytes"].take(rows))).long_matches(min_length)
-        matches = pa.record_batch({"digest": batch["digest"].take(rows[passage]), "start": start, "end": end})
-        yield matches.filter(run_starts(rows)[passage])
+        data, offsets = flat_bytes(batch["bytes"].take(rows))
+        matched, start, end = RunLengthIndex(data, offsets).long_matches(min_length)
+        # Lone windows reach from a passage's start or the end of a match to the next match or the passage's end.
+        passage = np.append(matched, np.arange(len(rows)))
+        starts = np.append(end - min_length + 1, np.zeros(len(rows), np.int64))
+        ends = np.append(start, np.diff(offsets) - min_length + 1)
+        starts, ends = (edges[np.lexsort((edges, passage))] for edges in (starts, ends))
+        real = starts < ends
+        row = rows[np.sort(passage)[real]]
+        keys, shift = {name: batch[name].take(row) for name in ROW_KEY}, batch["start"].to_numpy()[row]
+        yield pa.record_batch(keys | {"start": starts[real] + shift, "end": ends[real] + shift})
+
+
+def _covered_bytes(suspects: DataFrame, lone: DataFrame, min_length: int) -> DataFrame:
+    """Per text, the maximal spans `removed` that its runs of suspect windows cover, less the lone ones among them.
+
+    Repeated windows start where suspects start or lone ones end, and end at the next edge of the other sort.
+    """
+    edges = F.collect_set(F.struct("start", "end"))
+    runs = F.zip_with(F.sort_array(edges["start"]), F.sort_array(edges["end"]), _span)
+    repeated = F.filter(runs, lambda run: run["start"] < run["end"])
+    covered = F.transform(repeated, lambda run: _span(run["start"], run["end"] + min_length - 1))
+    by_text = suspects.union(lone.select(*ROW_KEY, "end", "start")).groupBy(*ROW_KEY)
+    return by_text.agg(bind(covered, _merged).alias("removed"))
 
 
 def _copies() -> Column:
@@ -139,17 +155,22 @@ def _copies() -> Column:
 
 
 def _union(start: Column, end: Column) -> Column:
-    """Aggregate a group's distinct spans, which one text bounds, into the ordered maximal spans that they cover.
+    """Aggregate a group's distinct spans, which one text bounds, into the ordered maximal spans that they cover."""
+    return _merged(F.collect_set(_span(start, end)))
 
-    With starts and ends sorted apart, there is a gap exactly where a start lies past the end before it.
-    """
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _merged(spans: Column) -> Column:
+    """With starts and ends sorted apart, there is a gap exactly where a start lies past the end before it."""
 
     def merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda at, place: F.coalesce(at > F.get(ends, place - 1), F.lit(True)))
         closing = F.filter(ends, lambda at, place: F.coalesce(at < F.get(starts, place + 1), F.lit(True)))
-        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        return F.zip_with(opening, closing, _span)
 
-    spans = F.collect_set(F.struct(start.alias("start"), end.alias("end")))
     all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     return bind(all_starts, lambda starts: bind(all_ends, partial(merged, starts)))
 

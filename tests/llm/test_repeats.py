@@ -17,6 +17,7 @@ from skyledger.llm.queries import repeated_passages
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.run_index import END, RunLengthIndex
 from tests.llm.corpora import documents, odd_rows, prose, records, sample_rows, tuples
+from tests.support import plan_of
 
 PASSAGES = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=4)
 
@@ -115,6 +116,14 @@ def test_a_passage_that_most_documents_share_in_different_surroundings(spark, sh
     assert_exact(spark, rows + [(200 + copy, rows[0][1]) for copy in range(50)], 24, shard_bytes=shard_bytes)
 
 
+def test_matches_are_not_joined_back_to_every_copy_of_a_passage(spark):
+    text = prose(4, 40)
+    rows = [(number, f"{text[:number]}#{text[number:]}") for number in range(60)] + [(60, text), (61, text)]
+    plan = plan_of(remove_repeats(documents(spark, rows), 24))
+    assert not [line for line in plan.splitlines() if "Join" in line and "digest" in line]
+    assert_exact(spark, rows, 24, shard_bytes=2000)
+
+
 def test_no_documents(spark):
     assert not records(remove_repeats(documents(spark, [])))
 
