@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,3 +60,14 @@ def test_the_stored_summary_keeps_the_last_days_of_cities_that_ended_early(spark
     rows = [raw_row(str(last), n, temp_mean_c=n) for last in (5, 45, 90) for n in range(last)]
     metrics = materialize(calendar_metrics(stage(frame(spark, RAW, rows))), "metrics")
     assert_same_rows(summary.stored_city_summary(metrics, moment(99)), summary.city_summary(metrics, moment(99)))
+
+
+def test_a_short_block_takes_about_two_bytes_a_reading_and_restores_every_double():
+    draw = random.Random(0).randrange
+    readings = {f"reading_{n}": [draw(-2000, 4000) / 100 for _ in range(520)] for n in range(10)}
+    rows = pa.record_batch({"odd": [*NUMBERS, -0.0] * 40, **readings, "unknown": pa.nulls(520, pa.float64())})
+    block = blocks._packed(rows)
+    (restored,) = blocks._unpacked([pa.record_batch({"block": block})])
+    assert restored.schema == rows.schema
+    assert repr(restored.to_pydict()) == repr(rows.to_pydict())
+    assert block.nbytes < 2.5 * 10 * 520
