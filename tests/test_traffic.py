@@ -72,3 +72,10 @@ def test_series_take_one_shuffle_into_tasks_of_bounded_size(spark, many_cities_d
     plans = "".join([*written_plans, plan_of(result)])
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans) == ["17"]
     assert "RangeFrame" not in re.sub(r"RangeFrame, unboundedpreceding\$\(\), currentrow", "", plans)
+
+
+def test_a_refresh_builds_its_windows_without_a_second_shuffle_of_the_days(spark, many_cities_dir, written_plans):
+    all_queries()["refresh_models"](spark, many_cities_dir)
+    (metrics,) = [plan for plan in written_plans if "stddev" in plan]
+    assert "Exchange hashpartitioning(city" not in metrics
+    assert not spark.sql("SHOW TABLES LIKE 'skyledger_*'").collect()
