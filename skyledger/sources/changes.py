@@ -17,6 +17,8 @@ CHANGE_COLUMNS = schema(batch_id=LONG, is_deleted=FLAG)
 # Notes of a table: the last batch in it, and the keys and precedence by which a reader picks the current rows.
 LAST_BATCH = "last_batch"
 CURRENT_BY = "current_by"
+# Note of a table: the folder with which each partition began. While it has no other, it holds a single batch.
+FIRST_FOLDERS = "first_folders"
 MAX_FOLDERS = 64
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -54,6 +56,20 @@ class ChangeLog:
             rows = rows.where(F.col("batch_id") < before)
         return self._current(rows).where("NOT is_deleted").select(*self.columns)
 
+    def read_columns(self, names: Sequence[str], partitions: Collection[str], only: Selection = all_rows) -> DataFrame:
+        """The keys and some columns of the current rows.
+
+        A batch holds each key once, so the columns of the precedence are read only in partitions with several.
+        """
+        version, columns = self.table.version(), [*self.keys, *names]
+        revised = version.changed_since(version.notes.get(FIRST_FOLDERS, {})) & set(partitions)
+        rows = self.table.read(set(partitions) - revised, version).select(*columns, "is_deleted")
+        if revised:
+            rows = self._current(only(self.table.read(revised, version).unionByName(rows, allowMissingColumns=True)))
+        else:
+            rows = only(rows)
+        return rows.where("NOT is_deleted").select(*columns)
+
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows without reading the table. One with a true `is_deleted` stands for a key's removal."""
         stamp = {"batch_id": F.lit(batch_id).cast("long")}
@@ -88,4 +104,7 @@ def append_once(
         rows = rows.select(*table.schema.names)
         if scattered:
             rows = rows.unionByName(condense(table.read(scattered)))
-        table.commit(table.draft(rows, scattered, grouped), **notes, **{LAST_BATCH: batch_id})
+        draft = table.draft(rows, scattered, grouped)
+        begun = {label: folders for label, folders in draft.folders.items() if label not in version.folders}
+        first_folders = version.notes.get(FIRST_FOLDERS, {}) | begun
+        table.commit(draft, **notes, **{LAST_BATCH: batch_id, FIRST_FOLDERS: first_folders})

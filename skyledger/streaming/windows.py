@@ -6,7 +6,7 @@ stretch of days per city and leaves the rest of the series alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from skyledger.operators.ranges import covered_months
 from skyledger.plans.metrics import MONTH_DAYS, WEEK_DAYS, with_metrics
 from skyledger.plans.spells import anomaly_kind
 from skyledger.plans.staging import CITY_DAYS, by_city, finite_measures, staged_columns
-from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, TEXT, schema
+from skyledger.schemas import DATE, DAY_KEY, DOUBLE, FLAG, RAW, TEXT, schema
 from skyledger.session import materialize
 from skyledger.sources.changes import ChangeLog, Selection, append_once
 from skyledger.sources.warehouse import Warehouse
@@ -37,6 +37,7 @@ ALERTS = schema(
     temp_anomaly_zscore=DOUBLE,
 )
 _SPANS = schema(city=TEXT, first_date=DATE, last_date=DATE)
+_TEMPERATURES = ("temp_max_c", "temp_min_c", "temp_mean_c")
 
 
 def rolling_table(warehouse: Warehouse) -> ChangeLog:
@@ -51,7 +52,8 @@ def follow_rolling_metrics(stream: DataFrame, warehouse: Warehouse, every: str |
     def publish(old: DataFrame, metrics: DataFrame, batch_id: int) -> None:
         table.put(table.changes(old, metrics), batch_id)
 
-    return _follow_windows(stream, warehouse, "rolling_metrics", table, WEEK_DAYS - 1, publish, every)
+    readings = (*_TEMPERATURES, "precipitation_mm")
+    return _follow_windows(stream, warehouse, "rolling_metrics", table, readings, WEEK_DAYS - 1, publish, every)
 
 
 def alerts_table(warehouse: Warehouse) -> ChangeLog:
@@ -76,7 +78,8 @@ def follow_anomaly_alerts(
         append_once(warehouse.table("alert_events", events.schema), events, batch_id)
         table.put(changes, batch_id)
 
-    return _follow_windows(stream, warehouse, "anomaly_alerts", table, MONTH_DAYS, publish, every)
+    readings = (*_TEMPERATURES, "is_forecast")
+    return _follow_windows(stream, warehouse, "anomaly_alerts", table, readings, MONTH_DAYS, publish, every)
 
 
 def _follow_windows(
@@ -84,13 +87,14 @@ def _follow_windows(
     warehouse: Warehouse,
     job: str,
     output: ChangeLog,
+    readings: Sequence[str],
     reach: int,
     publish: Callable[[DataFrame, DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
     """For each micro-batch, `publish` the rows of `output` that it makes stale, their new metrics and the batch id.
 
-    `reach` is the number of later days whose windows contain a day.
+    The metrics are built from `readings` alone. `reach` is the number of later days whose windows contain a day.
     """
     held, spans = held_days(warehouse, job), warehouse.change_log(f"{job}_spans", _SPANS, ["city"], partitioning=None)
 
@@ -100,7 +104,7 @@ def _follow_windows(
         stale = materialize(_stale_ranges(batch, spans.read(only=of_cities, before=batch_id), reach), "stale-ranges")
         old = output.read(output.table.partitions_of(covered_months(stale)), of_cities, before=batch_id)
         old = old.join(stale, "city").where("date BETWEEN first_date AND last_date")
-        publish(old, _recomputed_metrics(held, of_cities, stale, reach), batch_id)
+        publish(old, _recomputed_metrics(held, readings, of_cities, stale, reach), batch_id)
         spans.put(stale.select("city", "series_first", "series_last").toDF(*_SPANS.names), batch_id)
 
     return start(finite_measures(stream), warehouse, job, update, every)
@@ -128,12 +132,16 @@ def _stale_ranges(batch: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _recomputed_metrics(held: ChangeLog, of_cities: Selection, stale: DataFrame, reach: int) -> DataFrame:
+def _recomputed_metrics(
+    held: ChangeLog, readings: Sequence[str], of_cities: Selection, stale: DataFrame, reach: int
+) -> DataFrame:
     """The metrics of every calendar day in the stale ranges, from those days and the `reach` days before."""
     bounds = ("first_date", "last_date")
     context_from = F.greatest("series_first", F.date_sub("first_date", reach))
     needed = stale.withColumns({"stale_from": F.col("first_date"), "first_date": context_from})
-    known = staged_columns(held.read(held.table.partitions_of(covered_months(needed)), of_cities))
+    rows = held.read_columns(readings, held.table.partitions_of(covered_months(needed)), of_cities)
+    unread = {field.name: F.lit(None).cast(field.dataType) for field in RAW if field.name not in rows.columns}
+    known = staged_columns(rows.withColumns(unread))
     context = known.join(needed, "city").where(F.col("date").between(*map(F.col, bounds)))
     days = CITY_DAYS.fill_gaps(context, "is_missing_day", ["series_first", "stale_from"], bounds)
     return with_metrics(days, day_number=F.datediff("date", "series_first") + 1).where("date >= stale_from")

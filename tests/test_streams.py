@@ -197,3 +197,17 @@ def test_a_response_of_any_lateness_counts_once_in_its_own_window(warehouse, del
         log = [response(response_id, "r", "A", "", fetched_at=moment(number)) for response_id, number in arriving]
         deliver(responses.follow_fetch_health, log, RESPONSES)
     assert values_of(warehouse.read("fetch_health"), "window_start", "calls") == [(moment(10), 2), (moment(20), 1)]
+
+
+def test_some_columns_of_a_log_are_current_in_fresh_revised_and_condensed_months(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_FOLDERS", 2)
+    held = days.held_days(warehouse, "job")
+    batches = [
+        ([raw_row("A", 1, temp_mean_c=1.0, loaded_at=moment(50)), raw_row("A", 40, temp_mean_c=9.0)], 1.0),
+        ([raw_row("A", 1, temp_mean_c=2.0, loaded_at=moment(52))], 2.0),
+        ([raw_row("A", 1, temp_mean_c=3.0, loaded_at=moment(51))], 2.0),
+    ]
+    for batch_id, (rows, winner) in enumerate(batches):
+        held.put(spark.createDataFrame(arrow_table(RAW, rows), RAW), batch_id)
+        current = held.read_columns(["temp_mean_c"], ["2026-05", "2026-06", "2026-07"])
+        assert sorted(map(tuple, current.collect())) == [("A", day(1), winner), ("A", day(40), 9.0)]

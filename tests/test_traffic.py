@@ -79,3 +79,9 @@ def test_a_refresh_builds_its_windows_without_a_second_shuffle_of_the_days(spark
     (metrics,) = [plan for plan in written_plans if "stddev" in plan]
     assert "Exchange hashpartitioning(city" not in metrics
     assert not spark.sql("SHOW TABLES LIKE 'skyledger_*'").collect()
+
+
+def test_alerts_move_only_the_readings_that_they_need(spark, many_cities_dir, written_plans):
+    all_queries()["stream_anomaly_alerts"](spark, many_cities_dir)
+    (alerts,) = [plan for plan in written_plans if "stddev" in plan]
+    assert "wind_speed" not in alerts
