@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from skyledger.jobs import load
 from skyledger.operators import blocks
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.statements import statement_names
-from tests.support import assert_same_rows, moment, plan_of, raw_row, record, run_row, stated, write_inputs
+from tests.support import assert_same_rows, day, moment, plan_of, raw_row, record, run_row, stated, write_inputs
 
 ROW_SHUFFLES = (
     r"Exchange .*\n.*WindowGroupLimit \[city#\d+, date#\d+\], \[loaded_at",
@@ -85,3 +87,10 @@ def test_alerts_move_only_the_readings_that_they_need(spark, many_cities_dir, wr
     all_queries()["stream_anomaly_alerts"](spark, many_cities_dir)
     (alerts,) = [plan for plan in written_plans if "stddev" in plan]
     assert "wind_speed" not in alerts
+
+
+def test_a_load_shuffles_no_stored_day_outside_its_dates(spark, many_cities_dir, monkeypatch):
+    monkeypatch.setattr(load, "by_city", shuffle := Mock(wraps=load.by_city))
+    loaded = all_queries()["load_batches_atomically"](spark, many_cities_dir)
+    assert {row.date for row in shuffle.call_args.args[0].collect()} == set(map(day, range(30, 37)))
+    assert loaded.count() == 120 * 12 - 7 + 2
