@@ -18,6 +18,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *aggregates).where(F.col("copies") > 1)
 
 
+def day_counts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key and stretch of dates from `_start`, with each date's rows in `_counts`, and any aggregates."""
+    return (
+        rows.withColumn("_slot", F.coalesce(F.pmod(F.unix_date("date"), DAYS_PER_ROW), F.lit(0)))
+        .groupBy(*keys, F.date_sub("date", "_slot").alias("_start"))
+        .agg(_slot_counts(DAYS_PER_ROW), *aggregates)
+    )
+
+
 def audit_ranges(before: DataFrame, after: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
     """Compare two states of a dated table in one pass, given at most one date range per key.
 
@@ -26,11 +35,7 @@ def audit_ranges(before: DataFrame, after: DataFrame, ranges: DataFrame, key: st
     if it has such a date.
     """
     states = before.select(key, "date", F.lit(False).alias("is_new")).union(after.select(key, "date", F.lit(True)))
-    stretches = (
-        states.withColumn("_slot", F.coalesce(F.pmod(F.unix_date("date"), DAYS_PER_ROW), F.lit(0)))
-        .groupBy(key, "is_new", F.date_sub("date", "_slot").alias("_start"))
-        .agg(_slot_counts(DAYS_PER_ROW))
-    )
+    stretches = day_counts(states, [key, "is_new"])
     is_new, in_range = F.col("is_new"), F.col("date").between(F.col("first_date"), F.col("last_date"))
     is_repeated = is_new & (F.col("copies") > 1)
     return (

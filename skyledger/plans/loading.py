@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number
 from skyledger.functions.values import first_label
+from skyledger.operators.checks import day_counts
 from skyledger.operators.joins import broadcast_if_small, hot_keys, join_around_hot_keys
 from skyledger.operators.ranges import join_ranges
 from skyledger.operators.series import DailySeries
@@ -71,16 +72,25 @@ def batch_ranges(batches: DataFrame) -> DataFrame:
     faults["too_long"] |= F.length("run_id") > MAX_RUN_ID_LENGTH
     # A hash skips nulls, so without the flags a value would hash alike in neighbouring columns.
     values = [value for name in ("date", *PLACE, *READINGS) for value in (F.isnull(name), name)]
-    days = batches.groupBy("run_id", *DAY_KEY).agg(
+    row_hash = F.xxhash64(*values).cast("decimal(28)")
+    stretches = day_counts(
+        batches,
+        _BATCH_SERIES.keys,
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
         F.count("*").alias("batch_rows"),
         F.count_if("is_forecast").alias("forecast_rows"),
-        F.sum(F.xxhash64(*values).cast("decimal(28)")).alias("digest"),
+        F.bit_xor(F.xxhash64(row_hash)).alias("_xor"),
+        F.sum(row_hash).alias("_sum"),
         *[F.count_if(fault).alias(name) for name, fault in faults.items()],
     )
-    return _BATCH_SERIES.spans(
-        days,
-        F.count_if(F.col("batch_rows") > 1).alias("repeated_in_batch"),
-        F.bit_xor(F.xxhash64("digest")).alias("digest"),
+    repeated = F.sum(F.array_size(F.filter("_counts", lambda copies: copies > 1)))
+    return stretches.groupBy(*_BATCH_SERIES.keys).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        repeated.alias("repeated_in_batch"),
+        # Two equal rows cancel out in an exclusive or, but not in a sum.
+        F.when(repeated == 0, F.bit_xor("_xor")).otherwise(F.xxhash64(F.sum("_sum"))).alias("digest"),
         *[F.sum(name).alias(name) for name in ("batch_rows", "forecast_rows", *faults)],
     )
 

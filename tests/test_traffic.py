@@ -9,9 +9,11 @@ import pytest
 
 from skyledger.jobs import load
 from skyledger.operators import blocks
+from skyledger.plans.loading import batch_ranges
 from skyledger.queries.catalog import all_queries
 from skyledger.queries.statements import statement_names
-from tests.support import assert_same_rows, day, moment, plan_of, raw_row, record, run_row, stated, write_inputs
+from skyledger.schemas import BATCHES
+from tests.support import assert_same_rows, day, frame, moment, plan_of, raw_row, record, run_row, stated, write_inputs
 
 ROW_SHUFFLES = (
     r"Exchange .*\n.*WindowGroupLimit \[city#\d+, date#\d+\], \[loaded_at",
@@ -94,3 +96,16 @@ def test_a_load_shuffles_no_stored_day_outside_its_dates(spark, many_cities_dir,
     loaded = all_queries()["load_batches_atomically"](spark, many_cities_dir)
     assert {row.date for row in shuffle.call_args.args[0].collect()} == set(map(day, range(30, 37)))
     assert loaded.count() == 120 * 12 - 7 + 2
+
+
+def test_batches_are_screened_without_a_shuffle_of_single_days(spark):
+    days = {"once": [1, 2, 70], "turned": [70, 2, 1], "twice": [1, 1, 2, 70, 70], "thrice": [1, 1, 1, 2, 70]}
+    rows = [record("r", city, n) for city, numbers in days.items() for n in numbers]
+    ranges = batch_ranges(frame(spark, BATCHES, rows))
+    assert not re.search(r"Exchange hashpartitioning\(.* date#", plan_of(ranges))
+    found = {row.city: row for row in ranges.collect()}
+    assert [found[city].batch_rows for city in days] == [3, 3, 5, 5]
+    assert [found[city].repeated_in_batch for city in days] == [0, 0, 2, 1]
+    assert {(row.first_date, row.last_date) for row in found.values()} == {(day(1), day(70))}
+    assert found["once"].digest == found["turned"].digest
+    assert len({row.digest for row in found.values()}) == 3
