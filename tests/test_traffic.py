@@ -109,3 +109,10 @@ def test_batches_are_screened_without_a_shuffle_of_single_days(spark):
     assert {(row.first_date, row.last_date) for row in found.values()} == {(day(1), day(70))}
     assert found["once"].digest == found["turned"].digest
     assert len({row.digest for row in found.values()}) == 3
+
+
+def test_a_load_leaves_other_cities_where_they_are_and_still_counts_its_own(spark, many_cities_dir, monkeypatch):
+    monkeypatch.setattr(load, "by_city", shuffle := Mock(wraps=load.by_city))
+    (entry,) = all_queries()["load_ledger"](spark, many_cities_dir).collect()
+    assert {row.city for row in shuffle.call_args.args[0].collect()} == {"City 1"}
+    assert (entry.city, entry.deleted_rows, entry.inserted_rows) == ("City 1", 7, 2)
