@@ -20,6 +20,7 @@ from skyledger.session import materialize, work_folder
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = "byte_bpe_50k.json", 1024, 2
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 3, 5
+PASSAGE_WORDS = 51
 
 SITES = (
     (urls.ALLOW, "com/"),
@@ -76,14 +77,21 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many bytes and spans go as repeats of 400 bytes or more, and a digest of the rest."""
-    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """Per document: how many bytes and spans go as repeats of 400 bytes or more, and a digest of the rest.
+
+    `n_repeated_words` counts its words in repeated passages of over 50 words, however few bytes those have.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
-        removed_bytes.alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("repeated_words").alias("n_repeated_words"),
     )
 
 

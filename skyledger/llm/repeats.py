@@ -9,11 +9,14 @@ No index could hold a corpus, so the windows are dealt into shards such that equ
 
 Each shard is then put in a run-length index, whose matching statistics alone decide what repeats. It reports
 the windows that do not: each of those has a single place, so nothing is joined back to a passage's copies.
+
+Repeated runs of words are found in the same way, in texts rewritten with a code of fixed width for each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from functools import partial, reduce
 
 import numpy as np
@@ -23,15 +26,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.samples import bind
 from skyledger.llm.anchors import BLOCK_BYTES, anchor_segments
-from skyledger.llm.arrays import bounded_batches, flat_bytes, whole_groups
+from skyledger.llm.arrays import GOLDEN, SpanHasher, bounded_batches, cut_bytes, flat_bytes, whole_groups
 from skyledger.llm.corpus import ROW_KEY, or_empty, row_key
 from skyledger.llm.run_index import RunLengthIndex
 from skyledger.operators.joins import broadcast_if_small, join_around_hot_keys
-from skyledger.session import materialize, ship_with_tasks, shuffle_partitions
+from skyledger.session import discarding_intermediates, materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 MIN_LENGTH = 400
+WORD_CODE_BYTES = 4
 # Building an index takes about a hundred times the size of its shard.
 SHARD_BYTES = 2 * 1024**2
 BYTES_AT_ONCE = 2**16
@@ -39,7 +43,9 @@ SLACK_DIVISOR = 8
 SEGMENTS = "id_key long, text_key long, start long, end long, anchor long, recurs boolean"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the maximal `removed` spans (`start`, `end`), and the `kept` bytes.
 
     A byte of a text in UTF-8 goes if a string of `min_length` bytes covers it that also starts anywhere
@@ -47,16 +53,51 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     remove each other. `kept` is binary, as a cut can fall inside a character. A null text counts as
     empty, and texts of any length are searched whole. Null ids pass through, other columns are ignored,
     and no rows give no rows.
+
+    A long passage of short words can have too few bytes to go. With `min_words`, a second search adds
+    `repeated_words`: the maximal spans, in words from 0, covered by runs of that many words that also start
+    anywhere else in the input. Words lie between ASCII white space and are compared by a 32-bit hash.
+    These spans are only reported, and change neither `removed` nor `kept`.
     """
     texts = docs.select("doc_id", *row_key(), or_empty("text").cast("binary").alias("bytes"))
+    reported = {"repeated_words": _repeated_words(texts, min_words, shard_bytes)} if min_words else {}
+    found = reported | {"removed": _repeated_spans(texts, min_length, shard_bytes)}
+    for name, spans in found.items():
+        texts = texts.join(spans, list(ROW_KEY), "left").withColumn(name, F.coalesce("spans", F.array())).drop("spans")
+    n_bytes = F.length("bytes").cast("long")
+    return texts.select("doc_id", n_bytes.alias("n_bytes"), "removed", _kept_bytes().alias("kept"), *reported)
+
+
+def _repeated_spans(texts: DataFrame, min_symbols: int, shard_bytes: int, width: int = 1) -> DataFrame:
+    """The row key and the `spans` that repeated windows cover, in symbols of `width` bytes."""
+    min_length = min_symbols * width
     passages = _even_shards(_suspect_passages(texts, min_length), min_length, shard_bytes)
     suspects = passages.select(*ROW_KEY, "start", (F.col("start") + F.length("bytes") - min_length + 1).alias("end"))
-    spans = _covered_bytes(suspects, _lone_windows(passages, min_length), min_length)
-    return (
-        texts.join(spans, list(ROW_KEY), "left")
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "removed", _kept_bytes().alias("kept"))
-    )
+    return _covered_symbols(suspects, _lone_windows(passages, min_length), min_symbols, width)
+
+
+def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    """Only the `spans` outlast this search, so that its working data need not share the disk with the next one's."""
+    coded = texts.select(*ROW_KEY, "bytes").mapInArrow(_code_words, "id_key long, text_key long, bytes binary")
+    outside = copy_context()
+    with discarding_intermediates(texts.sparkSession):
+        return outside.run(materialize, _repeated_spans(coded, min_words, shard_bytes, WORD_CODE_BYTES), "word-spans")
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text's `bytes` by the hashes of its words, end to end."""
+    hasher = SpanHasher()
+    for batch in bounded_batches(batches, "bytes", BYTES_AT_ONCE):
+        data, offsets = flat_bytes(batch["bytes"])
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        goes_on = np.append(in_word, False) & np.append(False, in_word)
+        goes_on[offsets] = False
+        starts, ends = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+        # The length tells apart words that differ only in zero bytes at their end.
+        hashes = (hasher(data, starts, ends) + (ends - starts).astype(np.uint64)) * np.uint64(GOLDEN)
+        codes = (hashes >> 32).astype("<u4").view(np.uint8)
+        coded = cut_bytes(codes, np.searchsorted(starts, offsets) * WORD_CODE_BYTES)
+        yield batch.drop_columns("bytes").append_column("bytes", coded.cast(pa.binary()))
 
 
 def _suspect_passages(texts: DataFrame, min_length: int) -> DataFrame:
@@ -136,17 +177,22 @@ def _index_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
         yield pa.record_batch(keys | {"start": starts[real] + shift, "end": ends[real] + shift})
 
 
-def _covered_bytes(suspects: DataFrame, lone: DataFrame, min_length: int) -> DataFrame:
-    """Per text, the maximal spans `removed` that its runs of suspect windows cover, less the lone ones among them.
+def _covered_symbols(suspects: DataFrame, lone: DataFrame, min_symbols: int, width: int) -> DataFrame:
+    """Per text, the maximal `spans` that its runs of suspect windows cover, less the lone ones among them.
 
     Repeated windows start where suspects start or lone ones end, and end at the next edge of the other sort.
+    Only those count that start with a whole symbol.
     """
+
+    def in_symbols(start: Column, end: Column) -> Column:
+        return _span(F.ceil(start / width), F.ceil(end / width))
+
     edges = F.collect_set(F.struct("start", "end"))
-    runs = F.zip_with(F.sort_array(edges["start"]), F.sort_array(edges["end"]), _span)
+    runs = F.zip_with(F.sort_array(edges["start"]), F.sort_array(edges["end"]), in_symbols)
     repeated = F.filter(runs, lambda run: run["start"] < run["end"])
-    covered = F.transform(repeated, lambda run: _span(run["start"], run["end"] + min_length - 1))
+    covered = F.transform(repeated, lambda run: _span(run["start"], run["end"] + min_symbols - 1))
     by_text = suspects.union(lone.select(*ROW_KEY, "end", "start")).groupBy(*ROW_KEY)
-    return by_text.agg(bind(covered, _merged).alias("removed"))
+    return by_text.agg(bind(covered, _merged).alias("spans"))
 
 
 def _copies() -> Column:

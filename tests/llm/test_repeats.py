@@ -16,7 +16,7 @@ from skyledger.llm.arrays import flat_bytes
 from skyledger.llm.queries import repeated_passages
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.run_index import END, RunLengthIndex
-from tests.llm.corpora import documents, odd_rows, prose, records, sample_rows, tuples
+from tests.llm.corpora import documents, odd_rows, prose, records, sample_rows, tuples, words_of
 from tests.support import plan_of
 
 PASSAGES = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=4)
@@ -42,6 +42,28 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def brute_force_words(rows: list[tuple], length: int) -> list[tuple]:
+    """Each row's spans of repeated words, from counting every window."""
+    texts = [words_of(text) for _, text in rows]
+    windows = [[" ".join(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for each in windows for window in each)
+    results = []
+    for text, each in zip(texts, windows):
+        covered = np.zeros(len(text) + 1, bool)
+        for at, window in enumerate(each):
+            covered[at : at + length] |= counts[window] > 1
+        results.append(tuple(map(tuple, np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist())))
+    return results
+
+
+def assert_exact_words(spark, rows: list[tuple], length: int, **settings) -> None:
+    found = [
+        (row["doc_id"], tuple((span["start"], span["end"]) for span in row["repeated_words"]))
+        for row in records(remove_repeats(documents(spark, rows), min_words=length, **settings))
+    ]
+    assert Counter(found) == Counter(zip((doc_id for doc_id, _ in rows), brute_force_words(rows, length)))
+
+
 def assert_exact(spark, rows: list[tuple], length: int, **settings) -> None:
     found = [
         (row["doc_id"], row["n_bytes"], tuple((span["start"], span["end"]) for span in row["removed"]), row["kept"])
@@ -124,13 +146,50 @@ def test_matches_are_not_joined_back_to_every_copy_of_a_passage(spark):
     assert_exact(spark, rows, 24, shard_bytes=2000)
 
 
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{at}" for at in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    passages = [over, over, fifty, fifty, ""]
+    rows = [(at, f"{prose(at, 30)} <{at} {passage} {at}> {prose(10 + at, 30)}") for at, passage in enumerate(passages)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words")
+    assert sorted(found) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_repeated_words_in_odd_rows_and_with_other_white_space(spark):
+    shared = words_of(prose(1, 51))
+    rows = [
+        (1, " ".join(shared)),
+        (2, "\r\n\t".join(shared)),
+        (3, " ".join(shared) + "\0"),
+        (4, "x" + " ".join(shared)),
+        (5, "\xa0".join(shared)),
+        (6, " ".join(shared[:25])),
+        (7, " ".join(shared[25:])),
+        (8, "x " * 51),
+        (9, "y " * 52),
+    ]
+    assert_exact_words(spark, odd_rows() + rows, 51)
+
+
+def test_repeated_words_end_with_the_passage_however_many_neighbours_it_has(spark):
+    rows = [(number, f"before{number} {prose(2, 8)} after{number} {prose(3, 7)} end{number}") for number in range(600)]
+    assert_exact_words(spark, rows, 8, shard_bytes=300)
+
+
 def test_no_documents(spark):
     assert not records(remove_repeats(documents(spark, [])))
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_no_words(spark, rows):
+    assert_exact_words(spark, rows, 51)
+
+
 def test_the_query_against_brute_force(spark, sample_dir):
+    rows = sample_rows(sample_dir)
+    word_counts = [sum(end - start for start, end in spans) for spans in brute_force_words(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows(sample_dir), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words)
+        for (doc_id, size, spans, kept), n_words in zip(brute_force(rows, 400), word_counts)
     ]
     assert sorted(tuples(repeated_passages(spark, sample_dir))) == sorted(expected)
